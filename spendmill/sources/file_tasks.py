@@ -1,0 +1,192 @@
+"""The only Python that runs in tasks: listing, unpacking and splitting report files.
+
+Spark's CSV reader can't tell which file was broken: it either fails the whole job or silently
+keeps the file's first rows. Here every file gets a verdict of its own. Trimming, conversion and
+everything after them are Spark expressions.
+"""
+
+import csv
+import gzip
+import hashlib
+import io
+import re
+import sys
+import zlib
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import partial
+from itertools import chain
+from typing import BinaryIO
+
+import pyarrow as pa
+from pyarrow.fs import FileSelector, FileSystem
+from pyspark import cloudpickle
+
+# Tasks carry this module with them, so executors need no copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+Batches = Iterator[pa.RecordBatch]
+Opener = Callable[[], BinaryIO]
+
+_FILE = [("object_name", pa.string()), ("last_modified", pa.timestamp("us"))]
+_VERDICT = [("file_records", pa.int64()), ("file_rejects", pa.int64()), ("error", pa.string())]
+_RECORD = pa.schema(
+    [("record_no", pa.int64()), ("fields", pa.list_(pa.string())), ("oversize_at", pa.int32())]
+)
+
+ENTRIES = pa.schema([*_FILE, ("size_bytes", pa.int64()), ("is_file", pa.bool_())])
+RECORDS = pa.schema([*_FILE, *_VERDICT, *_RECORD])
+HEADERS = pa.schema([*_FILE, ("fields", pa.list_(pa.string()))])
+DIGESTS = pa.schema([*_FILE, ("size_bytes", pa.int64()), ("digest", pa.string())])
+
+_UNREADABLE = (OSError, EOFError, zlib.error, csv.Error)
+_CHUNK_SIZE = 1 << 20
+
+# The csv module ends a line at any CR. A CR without LF is escaped to stay plain text, with a
+# surrogate as the escape character because decoded UTF-8 never holds one.
+_LONE_CR = re.compile(r"\r(?!\n)")
+_ESCAPE = "\ud800"
+
+
+def list_entries(batches: Batches, folder: str, recursive: bool) -> Batches:
+    """Replace each sub-folder by what it holds, and pass files on as they are."""
+    store, base = FileSystem.from_uri(folder)
+    for batch in batches:
+        yield batch.filter(batch["is_file"])
+        for name, is_file in zip(batch["object_name"].to_pylist(), batch["is_file"].to_pylist()):
+            if is_file:
+                continue
+            below = FileSelector(f"{base}/{name}", allow_not_found=bool(name), recursive=recursive)
+            entries = [
+                {
+                    "object_name": info.path.removeprefix(f"{base}/"),
+                    "last_modified": info.mtime,
+                    "size_bytes": info.size,
+                    "is_file": info.is_file,
+                }
+                for info in store.get_file_info(below)
+            ]
+            yield pa.RecordBatch.from_pylist(entries, ENTRIES)
+
+
+def split_records(
+    batches: Batches, limits: Sequence[int], hold_bytes: int = 256 * 1024 * 1024
+) -> Batches:
+    """Give the records of each file, then one row without a record; all carry the file's verdict.
+
+    No record leaves before its file has been read to the end, so a broken file gives none.
+    Up to `hold_bytes` of records wait in memory; a larger file is read a second time instead.
+    """
+    for file, opener in _files(batches):
+        held, size, records, rejects = [], 0, 0, 0
+        try:
+            for chunk in _record_chunks(opener, limits):
+                size += chunk.nbytes
+                records += len(chunk)
+                rejects += len(chunk) - chunk["oversize_at"].null_count
+                if size <= hold_bytes:
+                    held.append(chunk)
+        except _UNREADABLE as error:
+            yield _one_row(RECORDS, **file, error=f"{type(error).__name__}: {error}")
+            continue
+        verdict = _one_row(RECORDS, **file, file_records=records, file_rejects=rejects)
+        shared = [column[0] for column in verdict.columns[: -len(_RECORD)]]
+        for chunk in held if size <= hold_bytes else _record_chunks(opener, limits):
+            repeated = [pa.repeat(value, len(chunk)) for value in shared]
+            yield pa.record_batch(repeated + chunk.columns, schema=RECORDS)
+        yield verdict
+
+
+def split_headers(batches: Batches) -> Batches:
+    """Give the fields of the first line of each file that unpacks completely to some text."""
+    for file, opener in _files(batches):
+        try:
+            with opener() as stored, gzip.open(stored) as unpacked:
+                line = unpacked.readline()
+                while unpacked.read(_CHUNK_SIZE):
+                    pass
+        except _UNREADABLE:
+            continue
+        if line:
+            header = re.sub(r"\r?\n", "", line.decode("utf-8-sig", "replace"))
+            yield _one_row(HEADERS, **file, fields=next(_csv_reader([header])) or [""])
+
+
+def digest_files(batches: Batches) -> Batches:
+    """Give the size and SHA-256 of each file that can be read."""
+    for file, opener in _files(batches):
+        digest, size = hashlib.sha256(), 0
+        try:
+            with opener() as stored:
+                while chunk := stored.read(_CHUNK_SIZE):
+                    digest.update(chunk)
+                    size += len(chunk)
+        except OSError:
+            continue
+        yield _one_row(DIGESTS, **file, size_bytes=size, digest=digest.hexdigest())
+
+
+def _files(batches: Batches) -> Iterator[tuple[dict, Opener]]:
+    """Each listed file with a way to open it: from its `folder`, or else from its `content`."""
+    stores = {}
+    for batch in batches:
+        for file in batch.to_pylist():
+            if folder := file.pop("folder", None):
+                if folder not in stores:
+                    stores[folder] = FileSystem.from_uri(folder)
+                store, base = stores[folder]
+                path = f"{base}/{file['object_name']}"
+                yield file, partial(store.open_input_stream, path, None, _CHUNK_SIZE)
+            else:
+                yield file, partial(_open_content, file.pop("content"))
+
+
+def _open_content(content: bytes | None) -> BinaryIO:
+    if content is None:
+        raise FileNotFoundError("the file vanished after it was listed")
+    return io.BytesIO(content)
+
+
+def _record_chunks(opener: Opener, limits: Sequence[int]) -> Batches:
+    """A file's numbered records, each with the position of its first oversize field, if any."""
+    chunk, size, least_limit = [], 0, min(limits)
+    for record_no, fields in enumerate(_records(opener), start=1):
+        length = len(",".join(fields))
+        oversize_at = _first_oversize(fields, limits) if length > least_limit else None
+        chunk.append((record_no, fields, oversize_at))
+        size += length + 1
+        if size >= _CHUNK_SIZE:
+            yield pa.record_batch(list(zip(*chunk)), schema=_RECORD)
+            chunk, size = [], 0
+    if chunk:
+        yield pa.record_batch(list(zip(*chunk)), schema=_RECORD)
+
+
+def _first_oversize(fields: list[str], limits: Sequence[int]) -> int | None:
+    lengths = (len(field.strip(" ")) for field in fields)
+    return next((at for at, (n, limit) in enumerate(zip(lengths, limits)) if n > limit), None)
+
+
+def _records(opener: Opener) -> Iterator[list[str]]:
+    """The records after the header, without empty lines."""
+    with (
+        opener() as stored,
+        gzip.open(stored, "rt", encoding="utf-8-sig", errors="replace", newline="\n") as lines,
+    ):
+        # An added empty line comes back as such, unless an open quote swallows it.
+        reader = _csv_reader(chain(lines, ["\n", "\n"]))
+        fields = next(reader)
+        for fields in reader:
+            if fields:
+                yield fields
+        if fields:
+            raise csv.Error("the file ends inside a quoted field")
+
+
+def _csv_reader(lines: Iterable[str]) -> Iterator[list[str]]:
+    csv.field_size_limit(2**31 - 1)
+    escaped = (_LONE_CR.sub(_ESCAPE + "\r", line) if "\r" in line else line for line in lines)
+    return csv.reader(escaped, skipinitialspace=True, escapechar=_ESCAPE)
+
+
+def _one_row(schema: pa.Schema, **values) -> pa.RecordBatch:
+    return pa.RecordBatch.from_pylist([values], schema)
