@@ -65,9 +65,10 @@ def merge_daily_cost(warehouse: Warehouse, root_id: str) -> DataFrame:
     """Add the files loaded since the snapshot was last written, and return the groups they touch.
 
     The outcome equals a rebuild, but older raw rows aren't read, and only months with new charges
-    or changed paths are rewritten. Each returned row tells whether it `is_new`.
+    or changed paths are rewritten. Each returned row tells whether it `is_new`. Where there is
+    nothing to merge into, the snapshot is rebuilt.
     """
-    if not warehouse.view().notes(DAILY_COST):
+    if not _can_merge(warehouse.view()):
         return rebuild_daily_cost(warehouse, root_id).withColumn("is_new", F.lit(True))
     with warehouse.run(DAILY_COST_JOB) as run:
         _note_inputs(run)
@@ -91,6 +92,12 @@ def merge_daily_cost(warehouse: Warehouse, root_id: str) -> DataFrame:
     return touched.select(*DAILY_COLUMNS, (F.col("first_run") == run.id).alias("is_new"))
 
 
+def _can_merge(tables: View) -> bool:
+    """True if the raw table has only been appended to since the snapshot was built from it."""
+    built_from = tables.notes(DAILY_COST)
+    return bool(built_from) and tables.replaced_by(COST_ROWS) <= built_from[COST_ROWS.name]
+
+
 def _paths(tables: View, root_id: str) -> DataFrame:
     """A table that a refresh has written holds its paths; an adopted one may not."""
     compartments = tables.read(COMPARTMENTS)

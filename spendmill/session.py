@@ -4,6 +4,12 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+_AT_START = {
+    "spark.ui.enabled": "false",
+    # Recording the Python line behind every expression doubles the time to build a wide plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 TUNING = {
     "spark.sql.session.timeZone": "UTC",
     # Split the hot keys of a join even where that costs the next step a shuffle.
@@ -21,7 +27,7 @@ TUNING = {
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. What the cluster or `settings` name wins over the tuning."""
     builder = SparkSession.builder.appName("spendmill")
-    spark = builder.config(map={"spark.ui.enabled": "false", **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**_AT_START, **(settings or {})}).getOrCreate()
     for key, value in TUNING.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)

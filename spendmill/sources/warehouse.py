@@ -113,6 +113,7 @@ class View:
 
     def __init__(self, warehouse: Warehouse):
         self._warehouse = warehouse
+        self._listed: dict[Table, list[_Write]] = {}
         events = warehouse.log.events()
         self.last_reset = max((run_id for run_id, status in events if status == RESET), default=0)
         self._published = {
@@ -135,12 +136,11 @@ class View:
 
     def paths(self, table: Table, parts: Collection[str] | None = None) -> list[str]:
         """The folders that make up the table; any Parquet reader can be pointed at them."""
-        writes = self._writes(table)
-        start = max((write.run_id for write in writes if write.mode == _REPLACE), default=0)
+        start = self.replaced_by(table)
         by_part: dict[str, list[str]] = {}
         if not start and not self.last_reset:
             by_part[MAIN_PART] = list(self._warehouse.adopted_paths.get(table.name, []))
-        for write in writes:
+        for write in self._writes(table):
             if write.run_id < start:
                 continue
             for part, path in self._warehouse.part_paths(table, write.folder).items():
@@ -155,18 +155,37 @@ class View:
         """The last run that changed the table; 0 if none has."""
         return max((write.run_id for write in self._writes(table)), default=0)
 
+    def replaced_by(self, table: Table) -> int:
+        """The last run that replaced the whole table; 0 if none has."""
+        return max((w.run_id for w in self._writes(table) if w.mode == _REPLACE), default=0)
+
     def notes(self, table: Table) -> dict:
         """The notes of the last run that changed the table."""
         version = self.version(table)
         return self._warehouse.log.notes(version) if version else {}
 
+    def unused_folders(self, table: Table) -> list[str]:
+        """The folders of the table's earlier runs that hold nothing of it any more.
+
+        An earlier run that is still open is included: it can no longer publish.
+        """
+        in_use = {path.rpartition("/")[0] for path in self.paths(table)}
+        newest = max(self.version(table), self.last_reset)
+        earlier = (w for w in self._all_writes(table) if w.run_id < newest)
+        return [path for w in earlier if (path := f"{self._warehouse.root}/{w.folder}") not in in_use]
+
     def _writes(self, table: Table) -> list[_Write]:
-        matches = map(_WRITE_NAME.fullmatch, self._warehouse.folder.names(table.name))
-        return sorted(
-            _Write(int(match[1]), match[2], f"{table.name}/{match[0]}")
-            for match in matches
-            if match and int(match[1]) in self._published
-        )
+        return [write for write in self._all_writes(table) if write.run_id in self._published]
+
+    def _all_writes(self, table: Table) -> list[_Write]:
+        if table not in self._listed:
+            matches = map(_WRITE_NAME.fullmatch, self._warehouse.folder.names(table.name))
+            self._listed[table] = sorted(
+                _Write(int(match[1]), match[2], f"{table.name}/{match[0]}")
+                for match in matches
+                if match
+            )
+        return self._listed[table]
 
 
 class Run:

@@ -280,3 +280,27 @@ HOURLY_FAILURES = Table(
     key=("hour_start",),
     dated_by="hour_start",
 )
+
+# The tables that a warehouse can take over from an earlier system, and all that it can hold.
+
+ADOPTABLE_TABLES = (
+    COST_ROWS,
+    LOADED_FILES,
+    LOAD_FAILURES,
+    COMPARTMENTS,
+    REFRESH_RUNS,
+    JOB_RUNS,
+    SCHEDULED_JOBS,
+)
+
+STORED_TABLES = (
+    *ADOPTABLE_TABLES,
+    QUARANTINE,
+    DAILY_COST,
+    MERGED_FILES,
+    LIVE_DAILY_COST,
+    UNKNOWN_COMPARTMENTS,
+    DISTINCT_CHARGES,
+    HOURLY_FILE_FAILURES,
+    HOURLY_FAILURES,
+)
