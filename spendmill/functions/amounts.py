@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 
 from spendmill.tables import AMOUNT, TOTAL
 
-_DIGITS = r"^[+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)"
-_PLAIN_NUMBER = _DIGITS + r"\z"
-_EXPONENT_NUMBER = _DIGITS + r"[eE][+-]?[0-9]++\z"
+# A cast alone would also take padded text and digits of other scripts, and would stall on an
+# exponent of many digits. Such a number is either far too large or rounds to 0.
+_DIGITS = r"(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)"
+_NUMBER = rf"^[+-]?{_DIGITS}(?:[eE][+-]?0*[0-9]{{1,4}})?\z"
+_NOTHING = rf"^[+-]?(?:{_DIGITS}[eE]-0*+[0-9]{{5,}}|(?:0++\.?0*+|\.0++)[eE][+-]?[0-9]++)\z"
 
 
 def _column(value: Column | str) -> Column:
@@ -16,11 +18,10 @@ def _column(value: Column | str) -> Column:
 
 def parse_amount(text: Column) -> Column:
     """Read a number under 1e16, rounded half up to 12 places; anything else is null."""
-    exact = text.try_cast(AMOUNT)
-    # Rescaling a decimal such as 1e-999999999 would stall the task: extremes go by their size.
-    size = F.abs(text.try_cast("double"))
-    scaled = F.when(size < 1e-13, F.lit(0).cast(AMOUNT)).when(size < 1e17, exact)
-    return F.when(text.rlike(_PLAIN_NUMBER), exact).when(text.rlike(_EXPONENT_NUMBER), scaled)
+    return F.coalesce(
+        F.when(text.rlike(_NUMBER), text.try_cast(AMOUNT)),
+        F.when(text.rlike(_NOTHING), F.lit(0).cast(AMOUNT)),
+    )
 
 
 def or_zero(amount: Column | str) -> Column:

@@ -5,8 +5,12 @@ from pyspark.sql import functions as F
 
 from spendmill.tables import REPORT_COLUMNS
 
+# Two bytes that no UTF-8 text holds: one parts the fields and one stands for null.
+_BORDER = "CAST(X'FF' AS string)"
+_NULL = "CAST(X'FE' AS string)"
+
 
 def charge_fingerprint() -> Column:
-    """SHA-256 over all report columns. JSON keeps nulls, empty text and field borders apart."""
-    values = ", ".join(f"CAST({name} AS string)" for name in REPORT_COLUMNS)
-    return F.unhex(F.sha2(F.to_json(F.expr(f"array({values})")), 256))
+    """SHA-256 over all report columns; null, empty text and shifted text all differ."""
+    values = ", ".join(f"coalesce(CAST({name} AS string), {_NULL})" for name in REPORT_COLUMNS)
+    return F.expr(f"unhex(sha2(concat_ws({_BORDER}, {values}), 256))")

@@ -1,6 +1,12 @@
-"""Follow links (child to parent, correction to charge) to their end, at any depth."""
+"""Follow links (child to parent, correction to charge) to their end, at any depth.
+
+A recursive query takes one pass per level and never leaves a cycle. Here each pass joins the
+stretches found so far end to end (pointer jumping), so the passes grow with the logarithm of the
+depth, every row stays one row, and cycles are recognised.
+"""
 
 from collections.abc import Callable, Mapping, Sequence
+from itertools import pairwise
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -8,15 +14,24 @@ from pyspark.sql import functions as F
 
 from spendmill.sources.scratch import materialize
 
-# Each pass joins this many stretches end to end, so a depth of d takes log4(d) passes.
-_STRETCHES_PER_PASS = 4
+# Two passes then cover 23 levels, and three cover 123.
+_STRETCHES_PER_PASS = 5
 
 
 class Gather(NamedTuple):
-    """A value built up along a chain from each row's `own`; `combine(near, far)` is associative."""
+    """A value that is built up along a walk from each row's `own`.
+
+    `combine` gets the values of successive stretches, nearest first and null past the walk's end.
+    It must be associative.
+    """
 
     own: Column
-    combine: Callable[[Column, Column], Column]
+    combine: Callable[[Sequence[str]], Column]
+
+
+def farthest(values: Sequence[str]) -> Column:
+    """Combine to the last value on the walk that is not null."""
+    return F.coalesce(*reversed(values))
 
 
 def follow_links(
@@ -34,59 +49,57 @@ def follow_links(
     of its own. The rows come back with the gathered values and these columns:
 
     - `end` and `steps`: where the walk stopped and how many links it followed;
-    - `dangling`: whether `end` is an id that no row has;
+    - `dangling`: whether it stopped at anything but a row without a link;
     - `onward`: null, unless the walk runs into a cycle and so never ends.
 
     With `around_cycles`, endless walks are continued until each has gone all the way around its
     cycle. Their `onward` values are then exactly the nodes that lie on a cycle.
     """
-    gather = gather or {}
-    start = {"end": F.col(node), "steps": F.lit(0).cast("bigint"), "dangling": F.lit(False)}
-    own = {name: value.own for name, value in gather.items()}
-    walks = rows.withColumns({**start, "onward": link, **own})
+    values = {
+        "end": Gather(F.coalesce(link, node), farthest),
+        "steps": Gather(link.isNotNull().cast("bigint"), _sum),
+        "dangling": Gather(link.isNotNull(), farthest),
+        "onward": Gather(link, lambda links: F.col(links[-1])),
+        **(gather or {}),
+    }
+    walks = rows.withColumns({name: value.own for name, value in values.items()})
     reach = 1
     while True:
-        stretches = walks.select(
-            *(F.col(name).alias(f"_far_{name}") for name in [node, *within]),
-            F.struct(*start, "onward", *gather).alias("_far"),
-        )
-        for _ in range(_STRETCHES_PER_PASS - 1):
-            walks = _extend(walks, stretches, node, within, gather)
-        walks = materialize(walks, "walks")
+        walks = materialize(_lengthen(walks, node, within, values), "walks")
         reach *= _STRETCHES_PER_PASS
-        ended_steps = F.when(F.col("onward").isNull(), F.col("steps"))
+        ended_steps = F.when(F.isnull("onward"), F.col("steps"))
         still_open, longest = walks.agg(F.count("onward"), F.max(ended_steps)).first()
-        # A longer chain that ends would have a tail of exactly `reach` nodes. Without such a
-        # tail, every open walk is endless.
-        all_ends_found = longest is None or longest + 1 < reach
+        # A longer chain that ends would have a tail of `reach - 1` links. Without such a tail,
+        # every open walk is endless.
+        all_ends_found = longest is None or longest < reach - 1
         if not still_open or (all_ends_found and (not around_cycles or reach >= still_open)):
             return walks
 
 
-def _extend(
-    walks: DataFrame,
-    stretches: DataFrame,
-    node: str,
-    within: Sequence[str],
-    gather: Mapping[str, Gather],
+def _lengthen(
+    walks: DataFrame, node: str, within: Sequence[str], values: Mapping[str, Gather]
 ) -> DataFrame:
-    """Lengthen every open walk by the stretch that starts where it points."""
-    # An ended walk looks itself up, so that no task receives all the null keys.
-    meets = [f"coalesce(onward, {node}) = _far_{node}", *(f"{n} = _far_{n}" for n in within)]
-    joined = walks.join(stretches, F.expr(" AND ".join(meets)), "left")
-
-    def by_case(ended: str, dangling: str, continued: str) -> Column:
-        cases = f"WHEN onward IS NULL THEN {ended} WHEN _far IS NULL THEN {dangling}"
-        return F.expr(f"CASE {cases} ELSE {continued} END")
-
-    continues = F.expr("onward IS NOT NULL AND _far IS NOT NULL")
-    changes = {
-        "end": by_case("`end`", "onward", "_far.`end`"),
-        "steps": by_case("steps", "steps + 1", "steps + 1 + _far.steps"),
-        "dangling": by_case("dangling", "true", "_far.dangling"),
-        "onward": by_case("NULL", "NULL", "_far.onward"),
-    }
-    for name, value in gather.items():
-        near, far = F.col(name), F.col(f"_far.{name}")
-        changes[name] = F.when(continues, value.combine(near, far)).otherwise(near)
-    return joined.withColumns(changes).drop(*stretches.columns)
+    """Continue each open walk with the walk that starts where it points, several times over."""
+    aliases = [f"stretch{number}" for number in range(_STRETCHES_PER_PASS)]
+    start = aliases[0]
+    stretches = walks.select(node, *within, *values)
+    joined = walks.alias(start)
+    for near, far in pairwise(aliases):
+        # An ended walk is keyed by its own node, so that no task receives all the null keys.
+        meets = [
+            f"{near}.onward IS NOT NULL",
+            f"coalesce({near}.onward, {start}.{node}) = {far}.{node}",
+            *(f"{start}.{name} = {far}.{name}" for name in within),
+        ]
+        joined = joined.join(stretches.alias(far), F.expr(" AND ".join(meets)), "left")
+    return joined.select(
+        *(f"{start}.{name}" for name in walks.columns if name not in values),
+        *(
+            value.combine([f"{alias}.{name}" for alias in aliases]).alias(name)
+            for name, value in values.items()
+        ),
+    )
+
+
+def _sum(counts: Sequence[str]) -> Column:
+    return F.expr(" + ".join(f"coalesce({count}, 0)" for count in counts))

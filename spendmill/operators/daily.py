@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from spendmill.functions.amounts import total
 from spendmill.functions.times import charge_day, day_text
-from spendmill.operators.joins import lookup
+from spendmill.operators.joins import lookup, sift
 from spendmill.settings import TEXT_LIMIT
 from spendmill.tables import DAILY_COST
 
@@ -49,13 +49,14 @@ def daily_cost(cost_rows: DataFrame, paths: DataFrame) -> DataFrame:
 
 def add_daily_sums(stored: DataFrame, added: DataFrame, paths: DataFrame) -> DataFrame:
     """Add new sums to stored rows, inserting groups that are new, and set the current paths."""
-    both = stored.drop("compartmentpath").unionByName(added)
-    merged = both.groupBy(*DAILY_KEYS).agg(
+    touched, untouched = sift(stored.drop("compartmentpath"), added, DAILY_KEYS)
+    groups = touched.unionByName(added).groupBy(*DAILY_KEYS)
+    merged = groups.agg(
         *(total(name).alias(name) for name in DAILY_SUMS),
         F.min("first_run").alias("first_run"),
         F.max("last_run").alias("last_run"),
     )
-    return lookup(merged, paths, "compartmentid")
+    return lookup(merged.unionByName(untouched), paths, "compartmentid")
 
 
 def with_outdated_path(stored: DataFrame, paths: DataFrame) -> DataFrame:

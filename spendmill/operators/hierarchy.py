@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendmill.operators.chains import Gather, follow_links
+from spendmill.operators.chains import Gather, farthest, follow_links
 
 PATH_SEPARATOR = " / "
 PLACE = ["hierarchy_level", "hierarchy_path"]
@@ -36,22 +36,24 @@ def with_paths(
     """
     stored = [name for name in compartments.columns if name in PLACE]
     path = Gather(
-        F.coalesce("name", F.lit("")), lambda near, far: F.concat(far, F.lit(PATH_SEPARATOR), near)
+        F.coalesce("name", F.lit("")), lambda parts: F.concat_ws(PATH_SEPARATOR, *reversed(parts))
     )
     return _climb(compartments, root_id, ["name", *keep, *stored], within, hierarchy_path=path)
 
 
 def with_ancestors(compartments: DataFrame, root_id: str, fields: Sequence[str]) -> DataFrame:
     """Add `ancestors`: the given fields of the row itself, its parent and so on up to the root."""
-    lineage = Gather(F.array(F.struct(*fields)), F.concat)
+    lineage = Gather(
+        F.array(F.struct(*fields)),
+        lambda parts: F.concat(*(F.coalesce(part, F.array()) for part in parts)),
+    )
     return _climb(compartments, root_id, fields, ancestors=lineage)
 
 
 def with_top_level(compartments: DataFrame, root_id: str) -> DataFrame:
     """Add `top`: the id and name of the root's child at or above the row, or of the root itself."""
     is_root, own = F.col("compartment_id") == root_id, F.struct("compartment_id", "name")
-    highest = Gather(F.when(~is_root, own), lambda near, far: F.coalesce(far, near))
-    placed = _climb(compartments, root_id, ["name"], top=highest)
+    placed = _climb(compartments, root_id, ["name"], top=Gather(F.when(~is_root, own), farthest))
     return placed.withColumn("top", F.when(is_root, own).otherwise(F.col("top")))
 
 

@@ -1,4 +1,8 @@
-"""Joins that hold up when one key owns a large share of the rows."""
+"""Joins that hold up when one key owns a large share of the rows.
+
+Nothing is broadcast unless it has been measured and found to fit `BROADCAST_LIMIT_SETTING`. What
+is measured is read twice, so it should be a stored table.
+"""
 
 from collections.abc import Sequence
 
@@ -14,11 +18,10 @@ _SALTS = 32
 def lookup(facts: DataFrame, dimension: DataFrame, key: str, how: str = "left") -> DataFrame:
     """Join many facts, batch or stream, to a dimension that has one row per key.
 
-    The dimension is measured first, so it should be a stored table. If it fits the broadcast
-    limit, the facts aren't shuffled at all. Otherwise each key is spread over several tasks.
+    If the dimension fits the broadcast limit, the facts aren't shuffled at all. Otherwise each key
+    is spread over several tasks.
     """
-    limit = facts.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT))
-    if _size_in_memory(dimension) <= int(limit):
+    if _fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), key, how)
     # Unlike a random salt, the partition id comes out the same when a lost task is run again.
     salted = facts.withColumn("_salt", F.spark_partition_id() % _SALTS)
@@ -26,6 +29,19 @@ def lookup(facts: DataFrame, dimension: DataFrame, key: str, how: str = "left")
     return salted.join(copies.hint("merge"), [key, "_salt"], how).drop("_salt")
 
 
+def sift(facts: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Part the facts, without a shuffle, into those that may have a wanted key and all others.
+
+    This spares the others a costly step that wouldn't change them. The first part can hold more
+    than was asked for: keys are compared by hash, and if they are too many, it holds all facts.
+    """
+    hashes = wanted.select(F.xxhash64(*keys).alias("_hash"))
+    if not _fits_broadcast(hashes):
+        return facts, facts.limit(0)
+    hashes, matches = F.broadcast(hashes), F.xxhash64(*keys) == F.col("_hash")
+    return facts.join(hashes, matches, "left_semi"), facts.join(hashes, matches, "left_anti")
+
+
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Join on group keys, where null matches null. The keys are taken from the left side."""
     renamed = {key: f"_right_{key}" for key in keys}
@@ -44,8 +60,9 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], **totals: Column) ->
     return join_on(rows, groups, keys, "left")
 
 
-def _size_in_memory(rows: DataFrame) -> int:
-    """File sizes won't do: paths and ids shrink tenfold in Parquet."""
+def _fits_broadcast(rows: DataFrame) -> bool:
+    """Go by the size in memory. File sizes won't do: paths and ids shrink tenfold in Parquet."""
+    limit = rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT))
     lengths = [f"coalesce(octet_length(CAST({name} AS string)), 0)" for name in rows.columns]
     row_size = " + ".join([f"{_BYTES_PER_HASH_ENTRY}L", *lengths])
-    return rows.selectExpr(f"coalesce(sum({row_size}), 0)").first()[0]
+    return rows.selectExpr(f"coalesce(sum({row_size}), 0)").first()[0] <= int(limit)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from spendmill.functions.times import moment
 from spendmill.operators.hierarchy import PLACE, with_last_place, with_paths
 from spendmill.settings import Tenancy
+from spendmill.sources.parquet import one_row
 from spendmill.sources.scratch import materialize
 from spendmill.tables import COMPARTMENTS
 
@@ -129,7 +130,7 @@ def _last_fetched(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def _root_items(spark: SparkSession, tenancy: Tenancy, timeline: Column) -> DataFrame:
     values = {name: F.lit(value) for name, value in ROOT_VALUES.items()}
-    times = spark.range(1, numPartitions=1).select(F.explode(timeline).alias("listed_at"))
+    times = one_row(spark).select(F.explode(timeline).alias("listed_at"))
     return times.withColumns(
         {"compartment_id": F.lit(tenancy.root_id), "time_created": F.col("listed_at"), **values}
     )

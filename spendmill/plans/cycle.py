@@ -4,14 +4,18 @@ Starting them on time is left to cron or an orchestrator.
 """
 
 from collections.abc import Collection
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
+from functools import partial
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendmill.plans.compartments import refresh_compartments
 from spendmill.plans.daily import rebuild_daily_cost
 from spendmill.plans.load import Reports, load_reports
+from spendmill.session import tuned
 from spendmill.settings import (
     COMPARTMENT_JOB,
     DAILY_COST_JOB,
@@ -20,16 +24,20 @@ from spendmill.settings import (
     SCHEDULE,
     Tenancy,
 )
+from spendmill.sources.parquet import one_row
 from spendmill.sources.warehouse import Warehouse
 from spendmill.tables import SCHEDULED_JOBS
 
 SWITCH_JOB = "switch_jobs"
 
+# The jobs of one step write different tables and run side by side.
+_STEPS = [[LOAD_JOB, COMPARTMENT_JOB], [DAILY_COST_JOB]]
+
 
 def switch_jobs(warehouse: Warehouse, job_names: Collection[str], enabled: bool) -> None:
     """Record recurring jobs, with their schedule, as enabled or disabled."""
     entries = [F.struct(F.lit(name), F.lit(enabled), F.lit(SCHEDULE[name])) for name in job_names]
-    switched = warehouse.spark.range(1, numPartitions=1).select(F.inline(F.array(*entries)))
+    switched = one_row(warehouse.spark).select(F.inline(F.array(*entries)))
     with warehouse.run(SWITCH_JOB) as run:
         others = run.view.read(SCHEDULED_JOBS).where(~F.col("job_name").isin(*job_names))
         run.replace(SCHEDULED_JOBS, others.union(switched))
@@ -49,23 +57,23 @@ def run_cycle(
     now: datetime | None = None,
     job_names: Collection[str] = tuple(SCHEDULE),
 ) -> None:
-    """Load the last day's reports, refresh the compartments, then rebuild the daily snapshot.
+    """Load the last day's reports and refresh the compartments; then rebuild the daily snapshot.
 
-    Only the enabled ones of `job_names` run. A job that fails doesn't hold up the others, which
-    go on from its last good table; the errors are raised together at the end.
+    Only the enabled ones of `job_names` run, and each logs its own run. A job that fails doesn't
+    hold up the others, which go on from its last good table; the errors are raised together at the
+    end.
     """
     jobs = {
-        LOAD_JOB: lambda: load_reports(warehouse, reports, HOURLY_DAYS, now),
-        COMPARTMENT_JOB: lambda: refresh_compartments(warehouse, listings, tenancy),
-        DAILY_COST_JOB: lambda: rebuild_daily_cost(warehouse, tenancy.root_id),
+        LOAD_JOB: partial(load_reports, warehouse, reports, HOURLY_DAYS, now),
+        COMPARTMENT_JOB: partial(refresh_compartments, warehouse, listings, tenancy),
+        DAILY_COST_JOB: partial(rebuild_daily_cost, warehouse, tenancy.root_id),
     }
     wanted = set(job_names) - disabled_jobs(warehouse)
+    in_thread = inheritable_thread_target(warehouse.spark)
     errors = {}
-    for name, job in jobs.items():
-        if name in wanted:
-            try:
-                job()
-            except Exception as error:
-                errors[name] = error
+    with tuned(warehouse.spark), ThreadPoolExecutor() as threads:
+        for step in _STEPS:
+            runs = {name: threads.submit(in_thread(jobs[name])) for name in step if name in wanted}
+            errors |= {name: error for name, run in runs.items() if (error := run.exception())}
     if errors:
         raise ExceptionGroup(f"failed jobs: {', '.join(errors)}", list(errors.values()))

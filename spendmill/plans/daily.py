@@ -1,9 +1,12 @@
 """Publish the daily cost snapshot: rebuilt from the raw table, or merged with what is new."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendmill.functions.amounts import total
+from spendmill.functions.times import charge_day
 from spendmill.operators.daily import (
     DAILY_COLUMNS,
     RUN_COLUMNS,
@@ -36,23 +39,25 @@ def rebuild_daily_cost(
     warehouse: Warehouse,
     root_id: str,
     *,
-    cost_rows: DataFrame | None = None,
+    before: date | None = None,
     strict: bool = False,
     audit: Audit | None = None,
 ) -> DataFrame:
     """Replace the snapshot by one built from the whole raw table, and return it.
 
     Readers keep the previous snapshot until the new one is written and its total is checked.
-    Charges whose period is no date get a null day, or fail the run if `strict` is set. `audit`
-    sees the new snapshot before it is published. `cost_rows` stands in for the raw table where
-    that is kept elsewhere; such a snapshot can only be rebuilt, not merged into.
+    Charges whose period is no date get a null day, or fail the run if `strict` is set. With
+    `before`, only charges that start on an earlier day count, which keeps unfinished days off
+    dashboards. `audit` sees the new snapshot before it is published.
     """
     with warehouse.run(DAILY_COST_JOB) as run:
-        if cost_rows is None:
-            cost_rows = run.view.read(COST_ROWS)
-            _note_inputs(run)
+        cost_rows = run.view.read(COST_ROWS)
         if strict:
             _ensure_valid_days(cost_rows)
+        if before:
+            cost_rows = cost_rows.where(charge_day() < F.lit(before))
+        else:
+            _note_inputs(run)
         rows = _stamped(daily_cost(cost_rows, _paths(run.view, root_id)), run)
         snapshot = run.replace(DAILY_COST, rows)
         _ensure_same_total(run, snapshot, expected=cost_rows.select("effectivecost"))
@@ -93,7 +98,7 @@ def merge_daily_cost(warehouse: Warehouse, root_id: str) -> DataFrame:
 
 
 def _can_merge(tables: View) -> bool:
-    """True if the raw table has only been appended to since the snapshot was built from it."""
+    """True if the snapshot covered the whole raw table, which has only been appended to since."""
     built_from = tables.notes(DAILY_COST)
     return bool(built_from) and tables.replaced_by(COST_ROWS) <= built_from[COST_ROWS.name]
 

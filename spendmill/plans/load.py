@@ -14,11 +14,16 @@ from pyspark.sql import functions as F
 
 from spendmill.functions.amounts import or_zero, tally
 from spendmill.functions.times import hour_start, moment
-from spendmill.operators.pending import modified_within, not_loaded, only_reports, with_modified_time
+from spendmill.operators.pending import (
+    modified_within,
+    not_loaded,
+    only_reports,
+    with_modified_time,
+)
 from spendmill.reports.contents import rejected_records
 from spendmill.settings import BACKFILL_DAYS, HOURLY_DAYS, LOAD_JOB, REJECT_LIMIT, utc_now
-from spendmill.sources.report_files import list_folder
-from spendmill.sources.report_records import file_verdicts, is_accepted, read_records, with_values
+from spendmill.sources.report_files import Volume, list_folder, volume_measures
+from spendmill.sources.report_records import file_verdicts, is_charge, read_records, with_values
 from spendmill.sources.warehouse import Audit, View, Warehouse
 from spendmill.tables import COST_ROWS, LOAD_FAILURES, LOADED_FILES, QUARANTINE
 
@@ -38,11 +43,12 @@ Reports = str | DataFrame
 class LoadOptions:
     """How a load works through its files.
 
-    It publishes after about `files_per_batch` files, oldest first, so a stop loses one batch at
-    most. `audit` sees the rows of each batch after they are written and before they are recorded.
+    It publishes after about `batch_bytes` of stored files, oldest first, so a stop loses one batch
+    at most. A file with more than `reject_limit` rejected records fails. `audit` sees the rows of
+    each batch after they are written and before they are recorded.
     """
 
-    files_per_batch: int = 50_000
+    batch_bytes: int = 500 * 1024**3
     reject_limit: int = REJECT_LIMIT
     audit: Audit | None = None
 
@@ -128,16 +134,23 @@ def retry_failed_files(
 
 
 def load_batch(
-    warehouse: Warehouse, files: DataFrame, options: LoadOptions = LoadOptions()
+    warehouse: Warehouse,
+    files: DataFrame,
+    options: LoadOptions = LoadOptions(),
+    volume: Volume | None = None,
 ) -> LoadCounts:
-    """Load the listed files that the ledger lacks, and publish them together."""
+    """Load the listed files that the ledger lacks, and publish them together.
+
+    The raw table gets their accepted records, the ledger one row per loaded file, even an empty
+    one, and the failure log one row per failed file. A known `volume` saves measuring the files.
+    """
     with warehouse.run(BATCH_JOB) as run:
-        records = with_values(read_records(not_loaded(files, run.view.read(LOADED_FILES))))
-        remainder = run.append_with_remainder(COST_ROWS, records, is_accepted(options.reject_limit))
+        due = not_loaded(files, run.view.read(LOADED_FILES))
+        records = with_values(read_records(due, reject_limit=options.reject_limit, volume=volume))
+        verdicts = file_verdicts(run.append_with_remainder(COST_ROWS, records, is_charge()))
         if options.audit:
             options.audit(run.appended(COST_ROWS))
 
-        verdicts = file_verdicts(remainder, options.reject_limit)
         failed = F.col("error_message").isNotNull()
         counts = LoadCounts(
             *verdicts.agg(F.count_if(~failed), F.count_if(failed), tally("rows_loaded")).first()
@@ -191,21 +204,20 @@ def _listed(warehouse: Warehouse, reports: Reports) -> DataFrame:
 def _load_in_batches(warehouse: Warehouse, files: DataFrame, options: LoadOptions) -> LoadCounts:
     due = not_loaded(files, warehouse.read(LOADED_FILES))
     batches = [
-        load_batch(warehouse, files.where(span), options)
-        for span in _time_spans(due, options.files_per_batch)
+        load_batch(warehouse, files.where(span), options, volume)
+        for span, volume in _time_spans(due, options.batch_bytes)
     ]
     return LoadCounts(*map(sum, zip(*batches)))
 
 
-def _time_spans(due: DataFrame, files_per_span: int) -> Iterator[Column]:
-    """Cut the due files, oldest first, into spans of whole hours. Spans reach the scan as filters."""
+def _time_spans(due: DataFrame, bytes_per_span: int) -> Iterator[tuple[Column, Volume]]:
+    """Cut the due files, oldest first, into spans of whole hours that reach the scan as filters."""
     modified = F.col("last_modified")
-    hours = due.groupBy(hour_start(modified)).agg(F.min(modified), F.max(modified), F.count("*"))
-    start, files = None, 0
-    for _, first, last, count in sorted(hours.collect()):
-        start, files = start or first, files + count
-        if files >= files_per_span:
-            yield modified.between(moment(start), moment(last))
-            start, files = None, 0
-    if files:
-        yield modified.between(moment(start), moment(last))
+    per_hour = due.groupBy(hour_start(modified))
+    hours = sorted(per_hour.agg(F.min(modified), F.max(modified), *volume_measures(due)).collect())
+    start, volume = None, Volume()
+    for hour, first, last, *measures in hours:
+        start, volume = start or first, volume.plus(Volume(*measures))
+        if volume.total_bytes >= bytes_per_span or hour == hours[-1][0]:
+            yield modified.between(moment(start), moment(last)), volume
+            start, volume = None, Volume()

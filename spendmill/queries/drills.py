@@ -4,23 +4,27 @@ They rehearse, on a location's own data and file system, what the jobs promise a
 """
 
 from contextlib import suppress
+from datetime import timedelta
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spendmill.functions.amounts import total
 from spendmill.operators.listings import DELETED
 from spendmill.operators.pending import due_reports
 from spendmill.plans.compartments import refresh_compartments
+from spendmill.plans.daily import rebuild_daily_cost
 from spendmill.plans.load import LoadOptions, load_reports, with_raw_totals
 from spendmill.settings import BACKFILL_DAYS, HOURLY_DAYS
 from spendmill.sources.locations import open_location, trial_warehouse
-from spendmill.sources.scratch import materialize
+from spendmill.sources.report_files import measure
 from spendmill.sources.warehouse import Warehouse
 from spendmill.tables import (
     COMPARTMENT_LISTINGS,
     COMPARTMENTS,
     COST_ROWS,
+    DAILY_COST,
     LOADED_FILES,
     REFRESH_RUNS,
     REPORT_FILES,
@@ -36,7 +40,11 @@ class DrillError(RuntimeError):
 
 
 def load_rerun_idempotent(spark: SparkSession, path: str) -> DataFrame:
-    """Load 1 day, 90 days and 90 days again; give what each of the three loads did."""
+    """Load 1 day, 90 days and 90 days again; give what each of the three loads did.
+
+    The ledger lets no file in twice, so the third load adds nothing. Files that failed never reach
+    the ledger, so they are due, and fail, again.
+    """
     data = open_location(spark, path)
     warehouse, reports = trial_warehouse(data, LOADED_FILES), data.read(REPORT_FILES)
     summaries = []
@@ -54,55 +62,96 @@ def load_rerun_idempotent(spark: SparkSession, path: str) -> DataFrame:
 
 
 def load_restart_after_stop(spark: SparkSession, path: str) -> DataFrame:
-    """Kill a backfill between writing and recording, and start it again; give the ledger."""
+    """Kill a backfill between writing and recording, and start it again; give the ledger.
+
+    The stop comes once the rows of half the files are written. For every file in the final ledger,
+    `rows_added` counts the rows that the raw table shows of it: as many as without a stop.
+    """
     data = open_location(spark, path)
     warehouse, reports = trial_warehouse(data, LOADED_FILES), data.read(REPORT_FILES)
     old_ledger = warehouse.read(LOADED_FILES)
 
-    def stop_second_batch(_rows: DataFrame) -> None:
-        if warehouse.view().version(COST_ROWS) or half == 0:
-            raise Stopped
-
-    half = due_reports(reports, old_ledger, BACKFILL_DAYS, data.now).count() // 2
+    due = measure(due_reports(reports, old_ledger, BACKFILL_DAYS, data.now))
     with suppress(Stopped):
-        options = LoadOptions(files_per_batch=half, audit=stop_second_batch)
-        load_reports(warehouse, reports, BACKFILL_DAYS, data.now, options)
+        halfway = LoadOptions(batch_bytes=due.total_bytes // 2, audit=_stop)
+        load_reports(warehouse, reports, BACKFILL_DAYS, data.now, halfway)
 
     reopened = Warehouse(spark, warehouse.root)
     load_reports(reopened, reports, BACKFILL_DAYS, data.now)
     ledger = reopened.read(LOADED_FILES).withColumn("object_name", F.col("filename"))
     old_names = old_ledger.select("filename", F.lit(True).alias("is_old"))
-    return (
-        with_raw_totals(ledger, reopened.read(COST_ROWS))
-        .join(old_names, "filename", "left")
-        .select("filename", F.isnull("is_old").alias("is_new"), F.col("raw_rows").alias("rows_added"))
+    counted = with_raw_totals(ledger, reopened.read(COST_ROWS)).join(old_names, "filename", "left")
+    return counted.select(
+        "filename", F.isnull("is_old").alias("is_new"), F.col("raw_rows").alias("rows_added")
     )
 
 
 def refresh_compartments_rollback(spark: SparkSession, path: str) -> DataFrame:
-    """Fail a refresh after its upserts and run it again; give the log and table after each."""
+    """Fail a refresh after its upserts and run it again; give the log and table after each.
+
+    The failed run is logged with its error and item count, and leaves the table as it was.
+    """
     data = open_location(spark, path)
     warehouse = trial_warehouse(data, COMPARTMENTS, REFRESH_RUNS)
     listings = data.read(COMPARTMENT_LISTINGS)
-
-    def fail(_table: DataFrame) -> None:
-        raise DrillError("the refresh was made to fail before publishing")
-
-    summaries = []
-    for run_no, audit in enumerate((fail, None), start=1):
+    sizes = []
+    for run_no, audit in enumerate((_fail, None), start=1):
         with suppress(DrillError):
             refresh_compartments(warehouse, listings, data.tenancy, audit=audit)
-        table = warehouse.read(COMPARTMENTS)
-        deleted = F.count_if(F.col("lifecycle_state") == DELETED)
-        last_run = warehouse.runs().orderBy(F.desc("run_id")).limit(1)
-        summary = last_run.select(
+        size = warehouse.read(COMPARTMENTS).select(
             F.lit(run_no).alias("run_no"),
-            "run_id",
-            "status",
-            "rows_loaded",
-            table.agg(F.count("*")).scalar().alias("total_compartments"),
-            table.agg(deleted).scalar().alias("deleted_compartments"),
-            "error_message",
+            F.lit(warehouse.log.last_id()).alias("run_id"),
+            F.count("*").alias("total_compartments"),
+            F.count_if(F.col("lifecycle_state") == DELETED).alias("deleted_compartments"),
         )
-        summaries.append(materialize(summary, "summary"))
-    return reduce(DataFrame.unionByName, summaries)
+        sizes.append(size)
+    logged = warehouse.runs().join(reduce(DataFrame.unionByName, sizes), "run_id")
+    return logged.select(
+        "run_no",
+        "run_id",
+        "status",
+        "rows_loaded",
+        "total_compartments",
+        "deleted_compartments",
+        "error_message",
+    )
+
+
+def rebuild_daily_cost_restart(spark: SparkSession, path: str) -> DataFrame:
+    """Kill a rebuild of the snapshot and start it again; give what dashboards read at each stage.
+
+    Stage 1 is last night's snapshot, which ends before yesterday. In stage 2 a rebuild is killed
+    with its output written but not published, and readers stay on stage 1. Stage 3 is the restart.
+    """
+    data = open_location(spark, path)
+    root_id = data.tenancy.root_id
+    warehouse = trial_warehouse(data, COST_ROWS, COMPARTMENTS)
+
+    rebuild_daily_cost(warehouse, root_id, before=data.now.date() - timedelta(days=1))
+    stages = [_published_totals(warehouse, stage=1)]
+
+    with suppress(Stopped):
+        rebuild_daily_cost(warehouse, root_id, audit=_stop)
+    stages.append(_published_totals(warehouse, stage=2))
+
+    reopened = Warehouse(spark, warehouse.root)
+    rebuild_daily_cost(reopened, root_id)
+    stages.append(_published_totals(reopened, stage=3))
+    return reduce(DataFrame.unionByName, stages)
+
+
+def _published_totals(warehouse: Warehouse, stage: int) -> DataFrame:
+    snapshot = warehouse.read(DAILY_COST).withColumn("stage", F.lit(stage))
+    return snapshot.groupBy("stage", "billingcurrency").agg(
+        F.count("*").alias("daily_rows"),
+        F.max("cost_day").alias("last_day"),
+        total("daily_effectivecost").alias("effective_cost"),
+    )
+
+
+def _stop(_written: DataFrame) -> None:
+    raise Stopped
+
+
+def _fail(_written: DataFrame) -> None:
+    raise DrillError("the run was made to fail before publishing")

@@ -53,7 +53,7 @@ def report_rejected_records(spark: SparkSession, path: str) -> DataFrame:
     """Quarantine the records with an oversize field; give where each stands and why."""
     data = open_location(spark, path)
     quarantined = quarantine_rejects(trial_warehouse(data), data.read(REPORT_FILES))
-    return quarantined.drop("reason", "fields")
+    return quarantined.drop("reason", "record")
 
 
 def report_conversion_errors(spark: SparkSession, path: str) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendmill.functions.amounts import total
+from spendmill.functions.times import charge_day
 from spendmill.plans.load import file_outcomes, with_raw_totals
 from spendmill.sources.locations import open_location, trial_warehouse
 from spendmill.streaming import ingest, monitors
@@ -54,7 +55,8 @@ def stream_dedupe_charges(spark: SparkSession, path: str) -> DataFrame:
     data = open_location(spark, path)
     warehouse = trial_warehouse(data)
     ingest.stream_distinct_charges(warehouse, data.stream(COST_ROWS)).awaitTermination()
-    days = warehouse.read(DISTINCT_CHARGES).groupBy("cost_day", "billingcurrency")
+    kept = warehouse.read(DISTINCT_CHARGES)
+    days = kept.groupBy(charge_day().alias("cost_day"), "billingcurrency")
     return days.agg(F.count("*").alias("kept_rows"), total("effectivecost").alias("effective_cost"))
 
 

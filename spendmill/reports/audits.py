@@ -7,20 +7,23 @@ from spendmill.functions.amounts import difference, total
 from spendmill.functions.fingerprints import charge_fingerprint
 from spendmill.functions.times import charge_day
 from spendmill.operators.chains import follow_links
-from spendmill.operators.joins import join_on
+from spendmill.operators.joins import join_on, sift
 from spendmill.settings import TEXT_LIMIT
 from spendmill.sources.scratch import materialize
 
+_NUMBER = "referencenumber"
+
 
 def duplicate_charges(cost_rows: DataFrame) -> DataFrame:
     """Charge numbers held by several rows; `surplus_cost` is what their exact repeats add."""
-    versions = (
-        cost_rows.where(F.col("referencenumber").isNotNull())
-        .groupBy("referencenumber", "effectivecost", charge_fingerprint().alias("fingerprint"))
-        .agg(F.count("*").alias("copies"), F.sum("effectivecost").alias("cost"))
+    numbered = cost_rows.where(F.col(_NUMBER).isNotNull())
+    repeated = materialize(numbered.groupBy(_NUMBER).count().where("count > 1"), "repeated")
+    suspects, _ = sift(numbered, repeated, [_NUMBER])
+    versions = suspects.groupBy(_NUMBER, "effectivecost", charge_fingerprint()).agg(
+        F.count("*").alias("copies"), F.sum("effectivecost").alias("cost")
     )
     return (
-        versions.groupBy("referencenumber")
+        versions.groupBy(_NUMBER)
         .agg(
             F.sum("copies").alias("copies"),
             F.count("*").alias("versions"),
@@ -33,30 +36,32 @@ def duplicate_charges(cost_rows: DataFrame) -> DataFrame:
 
 def correction_chains(cost_rows: DataFrame) -> DataFrame:
     """Trace each correction to the charge it goes back to, and net all that leads there."""
-    number = "referencenumber"
-    links = (
-        cost_rows.where(F.col(number).isNotNull() & F.col("backreferencenumber").isNotNull())
-        .groupBy(number)
-        .agg(F.max("backreferencenumber").alias("corrects"))
+    corrections = cost_rows.where(F.isnotnull(_NUMBER) & F.isnotnull("backreferencenumber"))
+    links = materialize(
+        corrections.groupBy(_NUMBER).agg(F.max("backreferencenumber").alias("corrects")), "links"
     )
     # Only corrections are walked, so every walk that ends does so just outside them: at its origin.
     ends = F.col("onward").isNull()
-    chains = follow_links(materialize(links, "links"), number, F.col("corrects")).select(
-        number,
+    chains = follow_links(links, _NUMBER, F.col("corrects")).select(
+        _NUMBER,
         F.when(ends, F.col("end")).alias("origin"),
         F.when(ends, F.col("steps")).cast("int").alias("depth"),
     )
     members = (
         chains.where(F.col("origin").isNotNull())
-        .select(F.explode(F.array(number, "origin")).alias(number), "origin")
+        .select(F.explode(F.array(_NUMBER, "origin")).alias(_NUMBER), "origin")
         .distinct()
     )
+    linked = links.select(F.explode(F.array(_NUMBER, "corrects")).alias(_NUMBER))
+    involved, _ = sift(cost_rows, linked, [_NUMBER])
     totals = (
-        cost_rows.join(members, number)
+        involved.groupBy(_NUMBER)
+        .agg(F.sum("effectivecost").alias("cost"))
+        .join(members, _NUMBER)
         .groupBy("origin")
         .agg(
-            total("effectivecost").alias("chain_net_cost"),
-            F.bool_or(F.col(number) == F.col("origin")).alias("origin_is_charged"),
+            total("cost").alias("chain_net_cost"),
+            F.bool_or(F.col(_NUMBER) == F.col("origin")).alias("origin_is_charged"),
         )
     )
     status = (
@@ -65,7 +70,7 @@ def correction_chains(cost_rows: DataFrame) -> DataFrame:
         .otherwise("DANGLING")
     )
     return join_on(chains, totals, ["origin"], "left").select(
-        number, status.alias("status"), "origin", "depth", "chain_net_cost"
+        _NUMBER, status.alias("status"), "origin", "depth", "chain_net_cost"
     )
 
 

@@ -6,65 +6,67 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendmill.functions.amounts import or_zero, total
+from spendmill.functions.amounts import or_zero, tally, total
 from spendmill.functions.times import charge_day
 from spendmill.operators.joins import join_on
 from spendmill.operators.pending import due_reports, only_reports
 from spendmill.settings import BACKFILL_DAYS, REJECT_LIMIT
+from spendmill.sources.parquet import one_row
 from spendmill.sources.report_records import (
-    FIELD_LIMITS,
-    conversions,
-    file_verdicts,
-    is_accepted,
-    is_over_limit,
-    is_rejected,
+    PARSERS,
+    is_charge,
     read_charges,
     read_headers,
     read_records,
-    with_texts,
+    read_rejects,
+    read_verdicts,
 )
 from spendmill.tables import REPORT_COLUMNS
 
 
 def dry_run_verdicts(files: DataFrame, reject_limit: int = REJECT_LIMIT) -> DataFrame:
     """For each report, the rows that a load would add and reject, or the error it would log."""
-    return file_verdicts(read_records(only_reports(files)), reject_limit)
+    return read_verdicts(only_reports(files), reject_limit)
 
 
 def rejected_records(files: DataFrame, reject_limit: int = REJECT_LIMIT) -> DataFrame:
     """The records with an oversize field, whole, with the reason and their file's reject count."""
-    at = F.col("oversize_at")
-    column_name = F.get(_column_names(), at)
-    length = F.length(F.trim(F.get("fields", at))).cast("bigint")
-    reason = F.format_string(
-        "%s has %d characters; the limit is %d", column_name, length, F.get(F.lit(FIELD_LIMITS), at)
-    )
-    rejected = read_records(only_reports(files)).where(is_rejected())
-    return rejected.select(
+    reason = F.format_string("%s is too long: %d characters", "column_name", "field_length")
+    return read_rejects(only_reports(files)).select(
         "object_name",
         "record_no",
-        column_name.alias("column_name"),
-        length.alias("field_length"),
+        "column_name",
+        "field_length",
         "file_rejects",
-        is_over_limit(reject_limit).alias("over_limit"),
+        (F.col("file_rejects") > reject_limit).alias("over_limit"),
         reason.alias("reason"),
-        "fields",
+        F.make_valid_utf8(F.col("text").cast("string")).alias("record"),
     )
 
 
 def conversion_errors(files: DataFrame) -> DataFrame:
     """Per number and time column: how many values are blank, convert, or silently become null."""
-    texts = with_texts(read_records(only_reports(files)).where(is_accepted()))
-    counts = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            (F.count("*") - F.count(name)).alias("blank"),
-            F.count(value).alias("converted"),
-            (F.count(name) - F.count(value)).alias("unconvertible"),
-        )
-        for name, value in conversions().items()
+    names = [name for name, kind in REPORT_COLUMNS.items() if kind in PARSERS]
+    records = read_records(only_reports(files), names).where(is_charge())
+    column, text = F.col("column_name"), F.col("text")
+
+    def converts(kind: str) -> Column:
+        is_of_kind = column.isin([name for name in names if REPORT_COLUMNS[name] == kind])
+        return F.when(is_of_kind, PARSERS[kind](text).isNotNull())
+
+    outcome = (
+        F.when(text.isNull(), "blank")
+        .when(F.coalesce(*map(converts, PARSERS)), "converted")
+        .otherwise("unconvertible")
+    )
+    values = records.unpivot([], names, "column_name", "text")
+    counts = values.groupBy(column, outcome.alias("outcome")).count()
+    every_column = one_row(files.sparkSession).select(F.explode(F.lit(names)).alias("column_name"))
+    totals = [
+        tally("count", F.col("outcome") == name).alias(name)
+        for name in ("blank", "converted", "unconvertible")
     ]
-    return texts.agg(F.array(*counts).alias("columns")).select(F.inline("columns"))
+    return counts.unionByName(every_column, allowMissingColumns=True).groupBy(column).agg(*totals)
 
 
 def header_alignment(files: DataFrame) -> DataFrame:
@@ -90,8 +92,9 @@ def late_charge_impact(
 ) -> DataFrame:
     """The days that pending reports restate, with charges over `grace_days` older than the file."""
     keys = ["cost_day", "billingcurrency"]
+    pending = due_reports(files, ledger, BACKFILL_DAYS, now)
     late = (
-        read_charges(due_reports(files, ledger, BACKFILL_DAYS, now))
+        read_charges(pending, ["chargeperiodstart", "billingcurrency", "effectivecost"])
         .withColumn("cost_day", charge_day())
         .withColumn("lag", F.datediff(F.col("last_modified").cast("date"), "cost_day"))
         .where(F.col("lag") > grace_days)

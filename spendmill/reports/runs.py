@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from spendmill.functions.times import moment, seconds_between
 from spendmill.operators.ordering import first_rows
 from spendmill.settings import DAILY_COST_JOB, SCHEDULE
+from spendmill.sources.parquet import one_row
 from spendmill.sources.run_log import SUCCEEDED, SUCCESS
 
 
@@ -56,7 +57,7 @@ def daily_cost_freshness(
     changes = F.col("files_since") + F.col("compartment_refreshes_since")
     staleness = F.when(F.isnull("last_refresh"), "NEVER_BUILT").when(changes > 0, "STALE")
     return (
-        job_runs.sparkSession.range(1, numPartitions=1)
+        one_row(job_runs.sparkSession)
         .select(
             moment(last_refresh).alias("last_refresh"),
             count_since(ledger, "load_date").alias("files_since"),

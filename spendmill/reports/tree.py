@@ -23,6 +23,7 @@ from spendmill.operators.listings import (
     latest_listing_time,
 )
 from spendmill.operators.ordering import number_rows
+from spendmill.sources.parquet import one_row
 from spendmill.sources.scratch import materialize
 
 _NODE = ["compartment_id", "parent_id", "name"]
@@ -72,7 +73,7 @@ def unreachable_compartments(compartments: DataFrame, root_id: str) -> DataFrame
     The cut is at a parentless row, at an unknown parent, or at the least id of a cycle.
     """
     nodes = compartments.select("compartment_id", "parent_id")
-    least = {"least_id": Gather(F.col("compartment_id"), F.least)}
+    least = {"least_id": Gather(F.col("compartment_id"), lambda ids: F.least(*ids))}
     walks = follow_links(nodes, "compartment_id", parent_link(root_id), least, around_cycles=True)
 
     ended = walks.where(F.isnull("onward") & (F.col("dangling") | (F.col("end") != root_id)))
@@ -134,7 +135,7 @@ def path_change_cost_impact(
 ) -> DataFrame:
     """The past cost that moves to another path once the latest listing is applied."""
     latest = listings.where(F.col("listed_at") == moment(latest_listing_time(listings)))
-    root = compartments.sparkSession.range(1, numPartitions=1).select(
+    root = one_row(compartments.sparkSession).select(
         F.lit(root_id), F.lit(None), F.lit(ROOT_VALUES["name"])
     )
     items = kept_items(latest, root_id).select(*_NODE).union(root)

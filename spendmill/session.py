@@ -1,6 +1,7 @@
-"""A Spark session tuned for these jobs. Their results don't depend on any of its settings."""
+"""Session settings that make the jobs faster. No result depends on any of them."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -11,24 +12,42 @@ _AT_START = {
 }
 
 TUNING = {
-    "spark.sql.session.timeZone": "UTC",
     # Split the hot keys of a join even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # A load writes charges and file verdicts side by side; two open files spare it a sort.
-    "spark.sql.maxConcurrentOutputFileWriters": "2",
+    # A load writes charges and file verdicts side by side; open files for both spare it a sort.
+    "spark.sql.maxConcurrentOutputFileWriters": "3",
+    # The JVM never compiles a longer method, and code over all 49 columns easily gets that long.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # No charge is ever too late, so streaming totals never expire: keep them off the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or join a session. What the cluster or `settings` name wins over the tuning."""
+    """Start or join a tuned session. What the cluster or `settings` name wins over the tuning."""
     builder = SparkSession.builder.appName("spendmill")
     spark = builder.config(map={**_AT_START, **(settings or {})}).getOrCreate()
-    for key, value in TUNING.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
+    _set_where_unset(spark)
     return spark
+
+
+@contextmanager
+def tuned(spark: SparkSession) -> Iterator[None]:
+    """Tune a caller's session for the length of a job, and leave it as it was."""
+    added = _set_where_unset(spark)
+    try:
+        yield
+    finally:
+        for key in added:
+            spark.conf.unset(key)
+
+
+def _set_where_unset(spark: SparkSession) -> list[str]:
+    unset = [key for key in TUNING if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, TUNING[key])
+    return unset

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spendmill.settings import Tenancy, utc_now
 from spendmill.sources.folders import Folder
-from spendmill.sources.parquet import STREAM_OPTIONS, scan, scan_stream
+from spendmill.sources.parquet import STREAM_OPTIONS, Reader, scan, scan_stream
 from spendmill.sources.report_files import list_folder, watch_folder
 from spendmill.sources.run_log import as_job_runs, as_refresh_runs
 from spendmill.sources.scratch import scratch_path
@@ -116,7 +116,7 @@ class Deployment:
         tables = self.warehouse.view()
         return tables.read(DAILY_COST) if tables.version(DAILY_COST) else None
 
-    def _listings(self, reader) -> DataFrame:
+    def _listings(self, reader: Reader) -> DataFrame:
         # A page that is skipped as unreadable would get its compartments marked as deleted.
         return reader.load(
             self.inputs.listing_folder,

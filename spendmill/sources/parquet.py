@@ -2,18 +2,32 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from spendmill.tables import Table
 
+Reader = DataFrameReader | DataStreamReader
+
 # A file stream would otherwise skip files a week older than the newest one it has seen.
 STREAM_OPTIONS = {"maxFileAge": "36500d", "maxFilesPerTrigger": "10000"}
 
 
+def one_row(spark: SparkSession) -> DataFrame:
+    """A single row without columns, to select literals from."""
+    return spark.range(1, numPartitions=1).select()
+
+
 def no_rows(spark: SparkSession, table: Table) -> DataFrame:
     """An empty table that the optimizer knows to be empty."""
     nulls = [f"CAST(NULL AS {kind}) AS {name}" for name, kind in table.columns.items()]
-    return spark.range(0).selectExpr(*nulls).where("false")
+    return one_row(spark).selectExpr(*nulls).where("false")
+
+
+def conform(rows: DataFrame, table: Table) -> DataFrame:
+    """The rows with just the table's columns, in its order and types."""
+    columns = (f"CAST({name} AS {kind}) AS {name}" for name, kind in table.columns.items())
+    return rows.selectExpr(*columns)
 
 
 def scan(spark: SparkSession, table: Table, paths: Sequence[str]) -> DataFrame:

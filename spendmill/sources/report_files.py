@@ -1,4 +1,4 @@
-"""Listings of report files.
+"""Listings of report files, and how the work on their bytes is spread over the cluster.
 
 A listing has one row per file with its `object_name` (the path below the report folder) and
 `last_modified`, and one of two ways to the bytes: a `content` column, or the `folder` from which a
@@ -6,32 +6,59 @@ task can stream the file, together with its `size_bytes`.
 """
 
 import math
+from collections.abc import Callable
 from functools import partial
 from pathlib import Path
+from typing import NamedTuple
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from spendmill.sources import file_tasks
 from spendmill.sources.folders import Folder
-from spendmill.sources.parquet import STREAM_OPTIONS
+from spendmill.sources.parquet import STREAM_OPTIONS, Reader, one_row
 from spendmill.sources.scratch import materialize
+from spendmill.sources.tasks.files import DIGESTS, ENTRIES, Batches, digest_files, list_entries
 from spendmill.tables import TIME
 
+Task = Callable[[Batches], Batches]
+
 # URI schemes of the stores that tasks can stream from, with the name Arrow has for each.
 _ARROW_SCHEMES = {"file": "file", "hdfs": "hdfs", "gs": "gs", "s3": "s3", "s3a": "s3"}
 
 # Reports lie in year/month/day folders: each of these levels is spread over the cluster anew.
 _SPREAD_LEVELS = 3
-_PACKED_BYTES_PER_TASK = 64 * 1024 * 1024
+
+# A task's share of the stored bytes, which unpack to about ten times as many, and of the files.
+_LEAST_TASK_BYTES = 256 * 1024
+_MOST_TASK_BYTES = 64 * 1024 * 1024
+_MOST_TASK_FILES = 5000
+
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
+class Volume(NamedTuple):
+    """How many files a listing holds, their stored bytes, and those of the largest."""
+
+    files: int = 0
+    total_bytes: int = 0
+    largest_bytes: int = 0
+
+    def plus(self, other: "Volume") -> "Volume":
+        largest = max(self.largest_bytes, other.largest_bytes)
+        return Volume(self.files + other.files, self.total_bytes + other.total_bytes, largest)
+
+    def tasks(self, spark: SparkSession) -> int:
+        """One task per core, but fewer for a small volume and more for a large one."""
+        worthwhile = self.total_bytes // _LEAST_TASK_BYTES
+        needed = max(self.total_bytes / _MOST_TASK_BYTES, self.files / _MOST_TASK_FILES, 1)
+        return max(min(spark.sparkContext.defaultParallelism, worthwhile), math.ceil(needed))
+
+
 def list_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """List a report folder, sub-folders included, without opening a file.
+    """List a report folder, sub-folders included, on the executors and without opening a file.
 
     Stores that only Hadoop can reach go through Spark's binary file source, which leaves out
     empty files and reads up to 2 GB per file.
@@ -39,7 +66,7 @@ def list_folder(spark: SparkSession, folder: str) -> DataFrame:
     uri = _arrow_uri(folder)
     if uri is None:
         return _binary_files(spark, spark.read, folder)
-    entries = spark.range(1, numPartitions=1).selectExpr(
+    entries = one_row(spark).selectExpr(
         "'' AS object_name",
         f"CAST(NULL AS {TIME}) AS last_modified",
         "CAST(NULL AS bigint) AS size_bytes",
@@ -48,8 +75,8 @@ def list_folder(spark: SparkSession, folder: str) -> DataFrame:
     for level in range(_SPREAD_LEVELS + 1):
         if level:
             entries = entries.repartition(spark.sparkContext.defaultParallelism, "object_name")
-        task = partial(file_tasks.list_entries, folder=uri, recursive=level == _SPREAD_LEVELS)
-        entries = entries.mapInArrow(task, _spark_schema(file_tasks.ENTRIES))
+        task = partial(list_entries, folder=uri, recursive=level == _SPREAD_LEVELS)
+        entries = run_task(entries, task, ENTRIES)
     files = materialize(entries.where("is_file").drop("is_file"), "listing")
     return files.withColumn("folder", F.lit(uri))
 
@@ -61,37 +88,57 @@ def watch_folder(spark: SparkSession, folder: str, **options: str) -> DataFrame:
     return files if uri is None else files.drop("content").withColumn("folder", F.lit(uri))
 
 
-def map_files(files: DataFrame, task, schema: pa.Schema) -> DataFrame:
-    """Spread the listed files over the cluster and run a task function on their bytes."""
-    spark = files.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if "content" in files.columns:
-        source, tasks = "content", max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    else:
-        size = files.agg(F.sum("size_bytes")).first()[0] or 0
-        source, tasks = "folder", max(cores, math.ceil(size / _PACKED_BYTES_PER_TASK))
-    spread = files.select("object_name", "last_modified", source).repartition(tasks, "object_name")
-    return spread.mapInArrow(task, _spark_schema(schema))
+def stored_size(files: DataFrame) -> Column:
+    """Each listed file's size in bytes; 0 for one that has vanished."""
+    if "size_bytes" in files.columns:
+        return F.col("size_bytes")
+    return F.coalesce(F.octet_length("content"), F.lit(0)).cast("bigint")
+
+
+def volume_measures(files: DataFrame) -> list[Column]:
+    """The aggregates that make up a `Volume`."""
+    size = stored_size(files)
+    return [F.count("*"), F.coalesce(F.sum(size), F.lit(0)), F.coalesce(F.max(size), F.lit(0))]
+
+
+def measure(files: DataFrame) -> Volume:
+    return Volume(*files.agg(*volume_measures(files)).first())
+
+
+def map_files(
+    files: DataFrame, task: Task, schema: pa.Schema, volume: Volume | None = None
+) -> DataFrame:
+    """Deal the listed files out over the cluster and run a task function on their bytes."""
+    tasks = (volume or measure(files)).tasks(files.sparkSession)
+    source = "content" if "content" in files.columns else "folder"
+    dealt = files.select("object_name", "last_modified", source).repartition(tasks)
+    return run_task(dealt, task, schema)
+
+
+def run_task(rows: DataFrame, task: Task, schema: pa.Schema) -> DataFrame:
+    return rows.mapInArrow(task, from_arrow_schema(schema, prefer_timestamp_ntz=True))
 
 
 def file_digests(files: DataFrame) -> DataFrame:
     """The `size_bytes` and SHA-256 `digest` of each listed file that is still there."""
     if "content" not in files.columns:
-        return map_files(files, file_tasks.digest_files, file_tasks.DIGESTS)
+        return map_files(files, digest_files, DIGESTS)
     return files.where(F.col("content").isNotNull()).select(
         "object_name",
         "last_modified",
-        F.octet_length("content").cast("bigint").alias("size_bytes"),
+        stored_size(files).alias("size_bytes"),
         F.sha2("content", 256).alias("digest"),
     )
 
 
-def _binary_files(spark: SparkSession, reader, folder: str) -> DataFrame:
+def _binary_files(spark: SparkSession, reader: Reader, folder: str) -> DataFrame:
     files = reader.load(
         folder, format="binaryFile", schema=_BINARY_FILE_SCHEMA, recursiveFileLookup=True
     )
     prefix = Folder(spark.sparkContext, folder).qualified() + "/"
-    modified = F.convert_timezone(None, F.lit("UTC"), F.col("modificationTime").cast(TIME))
+    # Counted from the epoch: a cast would go by the session's zone, where an hour can repeat.
+    epoch = F.lit("1970-01-01").cast(TIME)
+    modified = F.timestamp_add("microsecond", F.unix_micros("modificationTime"), epoch)
     return files.select(
         F.substr("path", F.lit(len(prefix) + 1)).alias("object_name"),
         modified.alias("last_modified"),
@@ -107,7 +154,3 @@ def _arrow_uri(folder: str) -> str | None:
     if scheme not in _ARROW_SCHEMES:
         return None
     return f"{_ARROW_SCHEMES[scheme]}://{quote(rest, safe='/:@')}"
-
-
-def _spark_schema(schema: pa.Schema):
-    return from_arrow_schema(schema, prefer_timestamp_ntz=True)

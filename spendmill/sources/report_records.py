@@ -1,11 +1,12 @@
 """From listed report files to typed charges.
 
-A report is gzip-packed UTF-8 CSV with a header. Fields bind to the report columns by position:
+A report is gzip-packed UTF-8 CSV with a header. Fields bind to the 49 report columns by position:
 missing ones are null and extra ones are dropped. Values are trimmed of spaces, and blank or
 unconvertible ones become null. A record with an oversize field is rejected. A file fails as a
 whole if it is gone, doesn't unpack, ends inside a quote or holds too many rejected records.
 """
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -14,82 +15,86 @@ from pyspark.sql import functions as F
 from spendmill.functions.amounts import parse_amount
 from spendmill.functions.times import parse_billing_time
 from spendmill.settings import REJECT_LIMIT, TAGS_LIMIT, TEXT_LIMIT
-from spendmill.sources import file_tasks
-from spendmill.sources.report_files import map_files
+from spendmill.sources.report_files import Volume, map_files, measure, run_task, stored_size
+from spendmill.sources.tasks import reports as tasks
 from spendmill.tables import AMOUNT, REPORT_COLUMNS, TIME
 
-FIELD_LIMITS = [TAGS_LIMIT if name == "tags" else TEXT_LIMIT for name in REPORT_COLUMNS]
+FIELD_LIMITS = {name: TAGS_LIMIT if name == "tags" else TEXT_LIMIT for name in REPORT_COLUMNS}
+PARSERS = {AMOUNT: parse_amount, TIME: parse_billing_time}
 
-_PARSERS = {AMOUNT: parse_amount, TIME: parse_billing_time}
+LARGE_FILE_SETTING = "spark.spendmill.largeFileBytes"
+_DEFAULT_LARGE_FILE = 8 * 1024 * 1024
 
 
-def read_records(files: DataFrame) -> DataFrame:
-    """One row per record of the listed files, and one more per file with a null `record_no`.
+def read_records(
+    files: DataFrame,
+    columns: Sequence[str] = tuple(REPORT_COLUMNS),
+    reject_limit: int = REJECT_LIMIT,
+    volume: Volume | None = None,
+) -> DataFrame:
+    """One row per accepted record, with the given columns as text, and one `verdict` per file.
 
-    A record has its raw `fields` and `oversize_at`, the position from 0 of its first field that is
-    too long. Every row has its file's `file_records`, `file_rejects` and read `error`.
+    Gzip can't be split, so each file is unpacked by one task. Where a large file would keep its
+    task busy twice as long as the others, that task only cuts it into blocks for all to share.
     """
-    task = partial(file_tasks.split_records, limits=FIELD_LIMITS)
-    return map_files(files, task, file_tasks.RECORDS)
+    spark, volume = files.sparkSession, volume or measure(files)
+    rules = {"limits": FIELD_LIMITS, "reject_limit": reject_limit}
+    read = partial(tasks.read_records, **rules, columns=columns)
+    schema = tasks.records_schema(columns)
 
+    least_large = int(spark.conf.get(LARGE_FILE_SETTING, str(_DEFAULT_LARGE_FILE)))
+    large = max(least_large, 2 * volume.total_bytes // volume.tasks(spark))
+    if volume.largest_bytes <= large:
+        return map_files(files, read, schema, volume)
 
-def read_headers(files: DataFrame) -> DataFrame:
-    """The header `fields` of each listed file that unpacks completely to some text."""
-    return map_files(files, file_tasks.split_headers, file_tasks.HEADERS)
-
-
-def read_charges(files: DataFrame) -> DataFrame:
-    """The typed rows that loading the listed files would add, with their file's name and time."""
-    charges = with_values(read_records(files).where(is_accepted()))
-    return charges.select("object_name", "last_modified", *REPORT_COLUMNS)
-
+    is_large = stored_size(files) > large
+    cut = partial(tasks.cut_pieces, **rules)
+    bind = partial(tasks.bind_pieces, limits=FIELD_LIMITS, columns=columns)
+    pieces = map_files(files.where(is_large), cut, tasks.PIECES, volume)
+    shared = pieces.repartition(volume.tasks(spark), "object_name", "block_no")
+    others = map_files(files.where(~is_large), read, schema, volume)
+    return others.unionByName(run_task(shared, bind, schema))
 
-def is_file_row() -> Column:
-    return F.col("record_no").isNull()
 
+def read_verdicts(files: DataFrame, reject_limit: int = REJECT_LIMIT) -> DataFrame:
+    """`file_verdicts` of the listed files, without splitting their records into fields."""
+    task = partial(tasks.read_verdicts, limits=FIELD_LIMITS, reject_limit=reject_limit)
+    return file_verdicts(map_files(files, task, tasks.VERDICTS))
 
-def is_rejected() -> Column:
-    return F.col("oversize_at").isNotNull()
 
+def read_rejects(files: DataFrame) -> DataFrame:
+    """The `text` of each rejected record, with its number and its first oversize field."""
+    return map_files(files, partial(tasks.read_rejects, limits=FIELD_LIMITS), tasks.REJECTS)
 
-def is_over_limit(reject_limit: int = REJECT_LIMIT) -> Column:
-    return F.col("file_rejects") > reject_limit
 
-
-def is_accepted(reject_limit: int = REJECT_LIMIT) -> Column:
-    """True for the records that a load keeps."""
-    return ~is_file_row() & ~is_rejected() & ~is_over_limit(reject_limit)
+def read_headers(files: DataFrame) -> DataFrame:
+    """The header `fields` of each listed file that unpacks completely to some text."""
+    return map_files(files, tasks.read_headers, tasks.HEADERS)
 
 
-def with_texts(records: DataFrame) -> DataFrame:
-    """Replace `fields` by one column of trimmed text per report column, null where blank."""
-    trimmed = [f"trim(get(fields, {at})) AS {name}" for at, name in enumerate(REPORT_COLUMNS)]
-    others = [name for name in records.columns if name != "fields"]
-    blanks_as_null = [f"nullif({name}, '') AS {name}" for name in REPORT_COLUMNS]
-    return records.selectExpr(*others, *trimmed).selectExpr(*others, *blanks_as_null)
+def read_charges(files: DataFrame, columns: Sequence[str] = tuple(REPORT_COLUMNS)) -> DataFrame:
+    """The typed rows that loading the listed files would add, with their file's name and time."""
+    return with_values(read_records(files, columns)).where(is_charge()).drop("verdict")
 
 
-def conversions() -> dict[str, Column]:
-    """For each report column that is not text, its value as read from the like-named text."""
-    return {
-        name: _PARSERS[kind](F.col(name))
-        for name, kind in REPORT_COLUMNS.items()
-        if kind in _PARSERS
-    }
+def is_charge() -> Column:
+    """Tells the records among the rows of `read_records` from the verdicts."""
+    return F.col("verdict").isNull()
 
 
 def with_values(records: DataFrame) -> DataFrame:
-    """Replace `fields` by the report columns in their declared types."""
-    return with_texts(records).withColumns(conversions())
+    """Turn the text of the number and time columns into their declared types."""
+    kinds = {name: REPORT_COLUMNS.get(name) for name in records.columns}
+    return records.withColumns(
+        {name: PARSERS[kind](F.col(name)) for name, kind in kinds.items() if kind in PARSERS}
+    )
 
 
-def file_verdicts(records: DataFrame, reject_limit: int = REJECT_LIMIT) -> DataFrame:
+def file_verdicts(records: DataFrame) -> DataFrame:
     """One row per file: its `rows_loaded` and `rows_rejected`, or else an `error_message`."""
-    too_many = F.format_string(f"%d rejected records, over the limit of {reject_limit}", "file_rejects")
-    error = F.coalesce("error", F.when(is_over_limit(reject_limit), too_many))
-    return records.where(is_file_row()).select(
+    return records.where(~is_charge()).select(
         "object_name",
-        F.when(error.isNull(), F.col("file_records") - F.col("file_rejects")).alias("rows_loaded"),
-        F.when(error.isNull(), F.col("file_rejects")).alias("rows_rejected"),
-        F.substring(error, 1, TEXT_LIMIT).alias("error_message"),
+        "verdict.rows_loaded",
+        "verdict.rows_rejected",
+        F.substring("verdict.error_message", 1, TEXT_LIMIT).alias("error_message"),
     )

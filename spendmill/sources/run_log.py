@@ -2,6 +2,7 @@
 
 import re
 from dataclasses import asdict, dataclass, field
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +25,9 @@ RUNS = Table("runs", {"job_name": TEXT, **REFRESH_RUNS.columns}, key=("run_id",)
 
 _RECORD_NAME = re.compile(r"(\d+)\.([A-Z]+)\.json")
 
+# Not every file system claims a name in one step, so the jobs of one application take turns.
+_CLAIMING_ID = Lock()
+
 
 @dataclass
 class RunRecord:
@@ -52,13 +56,17 @@ class RunLog:
         matches = map(_RECORD_NAME.fullmatch, self._folder.names())
         return [(int(match[1]), match[2]) for match in matches if match]
 
+    def last_id(self) -> int:
+        """The greatest run id given out so far."""
+        return max([self._ids_after, *(run_id for run_id, _ in self.events())])
+
     def open(self, job_name: str) -> RunRecord:
         """Log a run as RUNNING under an id greater than every earlier one."""
-        last_id = max([self._ids_after, *(run_id for run_id, _ in self.events())])
-        record = RunRecord(last_id + 1, job_name, utc_now().isoformat())
+        record = RunRecord(self.last_id() + 1, job_name, utc_now().isoformat())
         while True:
             try:
-                self._folder.create_json(_record_name(record.run_id, RUNNING), asdict(record))
+                with _CLAIMING_ID:
+                    self._folder.create_json(_record_name(record.run_id, RUNNING), asdict(record))
                 return record
             except FileExistsError:
                 record.run_id += 1

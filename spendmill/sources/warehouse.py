@@ -13,8 +13,9 @@ from typing import NamedTuple, Self
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spendmill.session import tuned
 from spendmill.sources.folders import Folder
-from spendmill.sources.parquet import scan
+from spendmill.sources.parquet import conform, scan
 from spendmill.sources.run_log import FAILED, RESET, SUCCESS, RunLog, RunRecord
 from spendmill.tables import JOB_RUNS, REFRESH_RUNS, Table
 
@@ -24,6 +25,7 @@ Audit = Callable[[DataFrame], None]
 # The parts of a dated table are its months; any other table has the one part MAIN_PART.
 PART = "part"
 MAIN_PART = "rows"
+_REMAINDER = "remainder"
 
 _APPEND, _REPLACE, _REPLACE_PARTS = "append", "replace", "parts"
 _WRITE_NAME = re.compile(rf"(\d+)\.({_APPEND}|{_REPLACE}|{_REPLACE_PARTS})")
@@ -83,7 +85,8 @@ class Warehouse:
         record = self.log.open(job_name)
         try:
             run = Run(self, record)
-            yield run
+            with tuned(self.spark):
+                yield run
             run.ensure_sole_writer()
         except Exception as error:
             self.log.close(record, FAILED, error)
@@ -124,6 +127,11 @@ class View:
         """The table, or only the given parts of it."""
         return scan(self._warehouse.spark, table, self.paths(table, parts))
 
+    def read_around(self, table: Table, rows: DataFrame) -> DataFrame:
+        """The parts of the table in which the given rows would fall."""
+        narrows = table.dated_by and self.version(table)
+        return self.read(table, parts_touched(table, rows) if narrows else None)
+
     def appended(self, table: Table, after_run: int) -> DataFrame:
         """The rows appended by runs later than the given one. No other file is opened."""
         paths = [
@@ -171,8 +179,9 @@ class View:
         """
         in_use = {path.rpartition("/")[0] for path in self.paths(table)}
         newest = max(self.version(table), self.last_reset)
-        earlier = (w for w in self._all_writes(table) if w.run_id < newest)
-        return [path for w in earlier if (path := f"{self._warehouse.root}/{w.folder}") not in in_use]
+        earlier = (write for write in self._all_writes(table) if write.run_id < newest)
+        paths = (f"{self._warehouse.root}/{write.folder}" for write in earlier)
+        return [path for path in paths if path not in in_use]
 
     def _writes(self, table: Table) -> list[_Write]:
         return [write for write in self._all_writes(table) if write.run_id in self._published]
@@ -219,11 +228,11 @@ class Run:
         """
         folder = self._claim(table, _APPEND)
         path = f"{self._warehouse.root}/{folder}"
-        part = F.when(belongs, MAIN_PART).otherwise("remainder")
-        rows.withColumn(PART, part).write.partitionBy(PART).parquet(path)
-        for name in (MAIN_PART, "remainder"):
+        part = F.when(belongs, MAIN_PART).otherwise(_REMAINDER)
+        rows.withColumn(PART, part).write.parquet(path, partitionBy=PART)
+        for name in (MAIN_PART, _REMAINDER):
             self._warehouse.folder.make(f"{folder}/{PART}={name}")
-        return self._warehouse.spark.read.schema(rows.schema).parquet(f"{path}/{PART}=remainder")
+        return self._warehouse.spark.read.schema(rows.schema).parquet(f"{path}/{PART}={_REMAINDER}")
 
     def appended(self, table: Table) -> DataFrame:
         """The rows that this run has appended to the table."""
@@ -233,19 +242,17 @@ class Run:
         """Refuse to publish work that rests on tables which have changed since the start."""
         current = self._warehouse.view()
         for table in self._tables:
-            was_reset = current.last_reset != self.view.last_reset
-            if was_reset or current.version(table) != self.view.version(table):
+            overtaken = max(current.last_reset, current.version(table)) > self.id
+            if overtaken or current.version(table) != self.view.version(table):
                 raise ConcurrentRunError(f"another run changed {table.name} during run {self.id}")
 
     def _write(self, table: Table, rows: DataFrame, mode: str) -> DataFrame:
         folder = self._claim(table, mode)
         path = f"{self._warehouse.root}/{folder}"
-        rows = rows.selectExpr(*(f"CAST({n} AS {kind}) AS {n}" for n, kind in table.columns.items()))
+        rows = conform(rows, table)
         if table.dated_by:
-            in_order = rows.withColumn(PART, part_of(table)).sortWithinPartitions(
-                PART, table.dated_by
-            )
-            in_order.write.partitionBy(PART).parquet(path)
+            parted = rows.withColumn(PART, part_of(table))
+            parted.sortWithinPartitions(PART, table.dated_by).write.parquet(path, partitionBy=PART)
         else:
             rows.write.parquet(f"{path}/{PART}={MAIN_PART}")
         return self._read_back(table, folder)

@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from spendmill.functions.fingerprints import charge_fingerprint
-from spendmill.functions.times import charge_day
 from spendmill.operators.listings import merge_items
 from spendmill.operators.pending import only_reports
 from spendmill.plans.load import LoadOptions, load_batch
 from spendmill.settings import Tenancy
-from spendmill.sources.warehouse import Warehouse, parts_touched
-from spendmill.streaming.sinks import start_stream
+from spendmill.sources.tasks.repeats import is_first_in_batch
+from spendmill.sources.warehouse import Warehouse
+from spendmill.streaming.sinks import append_once, start_stream
 from spendmill.tables import COMPARTMENTS, DISTINCT_CHARGES, REPORT_COLUMNS
 
 
@@ -36,7 +36,11 @@ def stream_reports(
 def stream_compartments(
     warehouse: Warehouse, items: DataFrame, tenancy: Tenancy, every: str | None = None
 ) -> StreamingQuery:
-    """Merge listing pages into the compartment table as they arrive, in any order."""
+    """Merge listing pages into the compartment table as they arrive, in any order.
+
+    Each row remembers the listing, page and position it came from, so an older item never
+    overwrites a newer one and a replayed batch changes nothing.
+    """
     name = "stream_compartments"
 
     def write_batch(batch: DataFrame, _batch_id: int) -> None:
@@ -51,28 +55,20 @@ def stream_distinct_charges(
 ) -> StreamingQuery:
     """Append charges to `distinct_charges`, dropping exact repeats of those with a charge number.
 
-    A repeat may come at any time, so nothing could ever leave a state store. The written table
-    is the memory instead: a repeat has the day of its original, so only the fingerprints of the
-    batch's months are read. Repeats within a batch are merged before they are shuffled.
+    Rows without a number, or that differ in any column, are all kept. A repeat may come at any
+    time, so the stream's state keeps a 32-byte fingerprint of every charge for good. Each task
+    drops the repeats it sees itself first, so that a flood of copies doesn't meet in one task.
     """
-    name = "stream_distinct_charges"
+    charges = charges.select(*REPORT_COLUMNS)
     has_number = F.col("referencenumber").isNotNull()
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        # Charges without a number can't be recognised, so a replayed batch is skipped as a whole.
-        if warehouse.view().notes(DISTINCT_CHARGES).get("batch_id") == batch_id:
-            return
-        with warehouse.run(name) as run:
-            seen = run.view.read(DISTINCT_CHARGES, parts_touched(DISTINCT_CHARGES, batch))
-            unseen = (
-                batch.where(has_number)
-                .withColumn("fingerprint", charge_fingerprint())
-                .dropDuplicates(["fingerprint"])
-                .join(seen.select("fingerprint"), "fingerprint", "left_anti")
-            )
-            kept = unseen.unionByName(batch.where(~has_number), allowMissingColumns=True)
-            run.append(DISTINCT_CHARGES, kept)
-            run.record.notes = {"batch_id": batch_id}
-
-    dated = charges.select(*REPORT_COLUMNS, charge_day().alias("cost_day"))
-    return start_stream(dated, warehouse, name, write_batch, every)
+    is_first_here = F.pandas_udf(is_first_in_batch, "boolean").asNondeterministic()
+    distinct = (
+        charges.where(has_number)
+        .withColumn("fingerprint", charge_fingerprint())
+        .withColumn("is_first_here", is_first_here("fingerprint"))
+        .where("is_first_here")
+        .dropDuplicates(["fingerprint"])
+        .select(*REPORT_COLUMNS)
+    )
+    kept = distinct.unionByName(charges.where(~has_number))
+    return append_once(kept, warehouse, DISTINCT_CHARGES, every)

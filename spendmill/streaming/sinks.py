@@ -1,4 +1,4 @@
-"""What all streams share: starting, resuming, and upserting changed totals."""
+"""What all streams share: starting, resuming, and writing each batch with effect once."""
 
 from collections.abc import Callable
 
@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from spendmill.operators.joins import join_on
+from spendmill.session import tuned
 from spendmill.sources.scratch import materialize, short_lived_scratch
-from spendmill.sources.warehouse import Run, Warehouse, parts_touched
+from spendmill.sources.warehouse import Run, Warehouse
 from spendmill.tables import Table
 
 
@@ -29,13 +30,30 @@ def start_stream(
             write_batch(batch, batch_id)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return (
-        rows.writeStream.outputMode("update")
-        .option("checkpointLocation", warehouse.checkpoint_path(name))
-        .trigger(**trigger)
-        .foreachBatch(write)
-        .start()
-    )
+    writer = rows.writeStream.outputMode("update").trigger(**trigger).foreachBatch(write)
+    with tuned(rows.sparkSession):
+        return writer.start(checkpointLocation=warehouse.checkpoint_path(name))
+
+
+def append_once(
+    rows: DataFrame, warehouse: Warehouse, table: Table, every: str | None
+) -> StreamingQuery:
+    """Append a stream to a table that nothing else writes.
+
+    A stop between publishing a batch and checkpointing it makes Spark deliver it again. Each run
+    notes its batch, so the second delivery only passes through the stream's state.
+    """
+    name = f"stream_{table.name}"
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        if warehouse.view().notes(table).get("batch_id") == batch_id:
+            batch.write.format("noop").mode("append").save()
+            return
+        with warehouse.run(name) as run:
+            run.append(table, batch)
+            run.record.notes = {"batch_id": batch_id}
+
+    return start_stream(rows, warehouse, name, write_batch, every)
 
 
 def keep_current(
@@ -57,6 +75,6 @@ def upsert(run: Run, table: Table, changed: DataFrame) -> DataFrame:
     The rows are whole totals, not increments, so a batch that is replayed changes nothing.
     """
     changed = materialize(changed, "changed")
-    stored = run.view.read(table, parts_touched(table, changed))
+    stored = run.view.read_around(table, changed)
     unchanged = join_on(stored, changed.select(*table.key), table.key, "left_anti")
     return run.replace_parts(table, unchanged.unionByName(changed))

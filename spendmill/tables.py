@@ -127,7 +127,7 @@ QUARANTINE = Table(
         "file_rejects": "bigint",
         "over_limit": "boolean",
         "reason": TEXT,
-        "fields": "array<string>",
+        "record": TEXT,
     },
     key=("object_name", "record_no"),
 )
@@ -261,11 +261,7 @@ UNKNOWN_COMPARTMENTS = Table(
     key=("compartmentid", "billingcurrency"),
 )
 
-DISTINCT_CHARGES = Table(
-    "distinct_charges",
-    {**REPORT_COLUMNS, "cost_day": "date", "fingerprint": "binary"},
-    dated_by="cost_day",
-)
+DISTINCT_CHARGES = Table("distinct_charges", REPORT_COLUMNS)
 
 HOURLY_FILE_FAILURES = Table(
     "hourly_file_failures",
