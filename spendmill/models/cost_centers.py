@@ -1,7 +1,8 @@
 """Proposals of a cost center for resources that have none.
 
 Each trait of a resource, such as its sub-account, votes for the cost center that is commonest among
-the labelled resources sharing it. A vote weighs more the purer and larger that group is.
+the labelled resources sharing it. A vote weighs more the purer and larger that group is. A
+resource that shares nothing with any of them gets the commonest cost center of all.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -17,6 +18,9 @@ _DESCRIBED_BY = ["subaccountid", "compartmentid", "compartmentname", "resourcena
 # Imagined dissenters in every group, which keep a group of one or two from looking certain.
 _DOUBTERS = 2
 
+# The trait that all resources share. Its vote has no weight, so it wins only where it is alone.
+_ANY = "any"
+
 
 def predict_cost_center(cost_rows: DataFrame, held_out: str = r"[0-3]\z") -> DataFrame:
     """A cost center for each resource without one, and for a held-out set to judge the model by.
@@ -60,7 +64,7 @@ def describe_resources(cost_rows: DataFrame) -> DataFrame:
 
 
 def _traits() -> Column:
-    """A resource's traits as text. All resources share the last one, so each gets a vote."""
+    """A resource's traits as text."""
 
     def first_word(name: str) -> Column:
         return F.lower(F.regexp_substr(name, F.lit(r"\p{L}+")))
@@ -70,17 +74,16 @@ def _traits() -> Column:
         "compartment": F.col("compartmentid"),
         "compartment word": first_word("compartmentname"),
         "name word": first_word("resourcename"),
-        "any": F.lit(""),
     }
     traits = [F.concat(F.lit(f"{kind}:"), value) for kind, value in values.items()]
-    return F.array_compact(F.array(*traits))
+    return F.array_compact(F.array(*traits, F.lit(_ANY)))
 
 
 def _learn_votes(labelled_traits: DataFrame) -> DataFrame:
     """Each trait's `vote` and its `weight`, a decimal so that ties don't depend on row order."""
     purity = F.max("count") / (F.sum("count") + _DOUBTERS)
     # Cubed, so that several vague traits don't outvote a telling one.
-    weight = F.pow(purity, 3).cast("decimal(10,9)")
+    weight = F.when(F.col("trait") != _ANY, F.pow(purity, 3)).otherwise(0).cast("decimal(10,9)")
     return (
         labelled_traits.groupBy("trait", _LABEL)
         .count()

@@ -10,7 +10,7 @@ from spendmill.functions.times import charge_day
 from spendmill.sources.scratch import materialize
 
 _SATURDAY = 5
-_PROFILES_PER_TASK = 500_000
+_PROFILES_PER_TASK = 50_000
 _SEED = 7
 
 
@@ -39,8 +39,9 @@ def cluster_resource_usage(cost_rows: DataFrame, clusters: int = 4) -> DataFrame
     """Cluster the weekly profiles by k-means. Numbers rise from office hours to weekend use."""
     profiles = materialize(weekly_profiles(cost_rows), "profiles")
     kept = ["resourceid", "charged_days", "weekend_share"]
-    count = profiles.count()
-    if not count:
+    count, least, greatest = profiles.agg(F.count("*"), F.min("profile"), F.max("profile")).first()
+    # K-means needs two different points at least.
+    if least == greatest:
         return profiles.select(*kept, F.lit(0).alias("cluster"))
 
     # Seeding samples by partition, so the layout is made to depend on the rows alone.

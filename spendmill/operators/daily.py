@@ -44,7 +44,8 @@ def daily_sums(cost_rows: DataFrame) -> DataFrame:
 
 def daily_cost(cost_rows: DataFrame, paths: DataFrame) -> DataFrame:
     """The daily sums with their compartment path, which is null where `paths` lacks the id."""
-    return lookup(daily_sums(cost_rows), paths, "compartmentid").select(*DAILY_COLUMNS)
+    placed = lookup(daily_sums(cost_rows), paths, "compartmentid", skewed_like=cost_rows)
+    return placed.select(*DAILY_COLUMNS)
 
 
 def add_daily_sums(stored: DataFrame, added: DataFrame, paths: DataFrame) -> DataFrame:
@@ -56,7 +57,7 @@ def add_daily_sums(stored: DataFrame, added: DataFrame, paths: DataFrame) -> Dat
         F.min("first_run").alias("first_run"),
         F.max("last_run").alias("last_run"),
     )
-    return lookup(merged.unionByName(untouched), paths, "compartmentid")
+    return lookup(merged.unionByName(untouched), paths, "compartmentid", skewed_like=stored)
 
 
 def with_outdated_path(stored: DataFrame, paths: DataFrame) -> DataFrame:

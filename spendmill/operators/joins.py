@@ -1,6 +1,6 @@
 """Joins that hold up when one key owns a large share of the rows.
 
-Nothing is broadcast unless it has been measured and found to fit `BROADCAST_LIMIT_SETTING`. What
+No input is broadcast unless it has been measured and found to fit `BROADCAST_LIMIT_SETTING`. What
 is measured is read twice, so it should be a stored table.
 """
 
@@ -9,24 +9,45 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spendmill.sources.scratch import materialize
+
 BROADCAST_LIMIT_SETTING = "spark.spendmill.broadcastLimitBytes"
 _DEFAULT_BROADCAST_LIMIT = 256 * 1024 * 1024
 _BYTES_PER_HASH_ENTRY = 64
-_SALTS = 32
+
+# A key with more rows than this is hot, and gets one task for each such number of rows. Keys
+# beyond the hottest ones are left to adaptive execution, which splits what is still too large.
+_ROWS_PER_TASK = 2_000_000
+_MOST_HOT_KEYS = 10_000
+
+# The keys of a stream can't be counted beforehand, so each is spread over this many tasks.
+_STREAM_SALTS = 32
 
 
-def lookup(facts: DataFrame, dimension: DataFrame, key: str, how: str = "left") -> DataFrame:
+def lookup(
+    facts: DataFrame,
+    dimension: DataFrame,
+    key: str,
+    how: str = "left",
+    skewed_like: DataFrame | None = None,
+) -> DataFrame:
     """Join many facts, batch or stream, to a dimension that has one row per key.
 
-    If the dimension fits the broadcast limit, the facts aren't shuffled at all. Otherwise each key
-    is spread over several tasks.
+    If the dimension fits the broadcast limit, the facts aren't shuffled at all. Otherwise the hot
+    keys are salted. Where the facts are costly to compute, the keys are counted in `skewed_like`.
     """
     if _fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), key, how)
+    if facts.isStreaming:
+        salts = F.lit(_STREAM_SALTS)
+    else:
+        hot = F.broadcast(_hot_keys(facts if skewed_like is None else skewed_like, key))
+        facts, dimension = (join_on(side, hot, [key], "left") for side in (facts, dimension))
+        salts = F.coalesce("_salts", F.lit(1))
     # Unlike a random salt, the partition id comes out the same when a lost task is run again.
-    salted = facts.withColumn("_salt", F.spark_partition_id() % _SALTS)
-    copies = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
-    return salted.join(copies.hint("merge"), [key, "_salt"], how).drop("_salt")
+    salted = facts.withColumn("_salt", F.spark_partition_id() % salts)
+    copies = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(copies.hint("merge"), [key, "_salt"], how).drop("_salt", "_salts")
 
 
 def sift(facts: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
@@ -60,6 +81,14 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], **totals: Column) ->
     return join_on(rows, groups, keys, "left")
 
 
+def _hot_keys(rows: DataFrame, key: str) -> DataFrame:
+    """The hottest keys, null included, each with the number of `_salts` that it needs."""
+    hot = rows.groupBy(key).count().where(F.col("count") > _ROWS_PER_TASK)
+    hottest = hot.orderBy(F.desc("count")).limit(_MOST_HOT_KEYS)
+    salts = F.ceil(F.col("count") / _ROWS_PER_TASK).cast("int")
+    return materialize(hottest.select(key, salts.alias("_salts")), "hot-keys")
+
+
 def _fits_broadcast(rows: DataFrame) -> bool:
     """Go by the size in memory. File sizes won't do: paths and ids shrink tenfold in Parquet."""
     limit = rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT))

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spendmill.functions.times import moment
-from spendmill.operators.hierarchy import PLACE, with_last_place, with_paths
+from spendmill.operators.hierarchy import PLACE, with_last_place
 from spendmill.settings import Tenancy
 from spendmill.sources.parquet import one_row
 from spendmill.sources.scratch import materialize
@@ -48,13 +48,18 @@ def kept_items(listings: DataFrame, root_id: str) -> DataFrame:
 
 
 def apply_listings(
-    stored: DataFrame, listings: DataFrame, times: Sequence[datetime], tenancy: Tenancy
+    stored: DataFrame,
+    listings: DataFrame,
+    times: Sequence[datetime],
+    tenancy: Tenancy,
+    has_paths: bool = False,
 ) -> DataFrame:
     """The table after one refresh for each of the listings fetched at `times`, oldest first.
 
     A refresh upserts the kept items and the root, marks the rows it didn't see as deleted, and
     derives levels and paths. All refreshes are worked out together: the stored row and each
     item are versions of a compartment, and a version holds until the next one takes over.
+    Unless the stored table `has_paths`, these are derived too, for rows that become unreachable.
     """
     timeline = F.array(*map(moment, times))
     in_time = F.col("listed_at").isin(*map(moment, times))
@@ -80,25 +85,36 @@ def apply_listings(
         {name: F.when(is_deleted, value).otherwise(F.col(name)) for name, value in deletion.items()}
     )
     trees = versions.withColumn("tree_no", F.explode(F.sequence("step", "last_step")))
-    return with_last_place(current, trees, tenancy.root_id).select(*COMPARTMENTS.columns)
+    return _placed(current, trees, tenancy, has_paths)
 
 
-def merge_items(stored: DataFrame, items: DataFrame, tenancy: Tenancy) -> DataFrame:
+def merge_items(
+    stored: DataFrame, items: DataFrame, tenancy: Tenancy, has_paths: bool = False
+) -> DataFrame:
     """Upsert items of any listings, in any order; none replaces one that was fetched later.
 
     Nothing is marked as deleted, since the items need not make up a whole listing.
     """
     candidates = _union(stored, _as_rows(_live_items(items, tenancy.root_id), tenancy))
-    merged = materialize(_last_fetched(candidates, ["compartment_id"]), "merged")
+    winners = _last_fetched(candidates.drop(*PLACE), ["compartment_id"])
+    old_places = stored.select("compartment_id", *PLACE)
+    merged = materialize(winners.join(old_places, "compartment_id", "left"), "merged")
     trees = _union(stored.withColumn("tree_no", F.lit(0)), merged.withColumn("tree_no", F.lit(1)))
-    return with_last_place(merged, trees, tenancy.root_id)
+    return _placed(merged, trees, tenancy, has_paths)
 
 
 def with_root(stored: DataFrame, tenancy: Tenancy, now: datetime) -> DataFrame:
     """The table with the root written and paths derived: a refresh before any listing landed."""
     root = _as_rows(_root_items(stored.sparkSession, tenancy, F.array(moment(now))), tenancy)
     others = stored.where(F.col("compartment_id") != tenancy.root_id)
-    return with_paths(_union(others, root.drop("listed_at")), tenancy.root_id)
+    rows = _union(others, root.drop("listed_at"))
+    return with_last_place(rows, rows.withColumn("tree_no", F.lit(0)), tenancy.root_id)
+
+
+def _placed(rows: DataFrame, trees: DataFrame, tenancy: Tenancy, has_paths: bool) -> DataFrame:
+    """Tree 0 is the stored table, which needs no climbing if it has its paths."""
+    unknown = trees.where(F.col("tree_no") > 0) if has_paths else trees
+    return with_last_place(rows, unknown, tenancy.root_id).select(*COMPARTMENTS.columns)
 
 
 def _with_lifetimes(versions: DataFrame, timeline: Column, steps: int) -> DataFrame:

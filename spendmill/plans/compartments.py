@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from spendmill.functions.times import moment
 from spendmill.operators.listings import apply_listings, listing_sizes, with_root
 from spendmill.settings import COMPARTMENT_JOB, Tenancy, utc_now
-from spendmill.sources.warehouse import Audit, Run, Warehouse
+from spendmill.sources.warehouse import Audit, Run, View, Warehouse
 from spendmill.tables import COMPARTMENTS
 
 
@@ -71,6 +71,11 @@ def catch_up_compartments(
             return warehouse.read(COMPARTMENTS)
 
 
+def has_paths(tables: View) -> bool:
+    """Whether the compartment table holds its levels and paths. Only an adopted one may not."""
+    return bool(tables.version(COMPARTMENTS)) or not tables.paths(COMPARTMENTS)
+
+
 def _apply(
     runs: Sequence[Run], sizes: Sequence[Row], listings: DataFrame, tenancy: Tenancy, min_items: int
 ) -> DataFrame:
@@ -80,5 +85,6 @@ def _apply(
         if items < min_items:
             raise ListingTooSmallError(f"the listing of {listed_at} has only {items} live items")
     times = [size["listed_at"] for size in sizes]
-    stored = runs[-1].view.read(COMPARTMENTS)
-    return runs[-1].replace(COMPARTMENTS, apply_listings(stored, listings, times, tenancy))
+    tables = runs[-1].view
+    rows = apply_listings(tables.read(COMPARTMENTS), listings, times, tenancy, has_paths(tables))
+    return runs[-1].replace(COMPARTMENTS, rows)

@@ -17,6 +17,7 @@ from spendmill.operators.daily import (
     with_outdated_path,
 )
 from spendmill.operators.hierarchy import compartment_paths, path_lookup
+from spendmill.plans.compartments import has_paths
 from spendmill.settings import DAILY_COST_JOB
 from spendmill.sources.scratch import materialize
 from spendmill.sources.warehouse import Audit, Run, View, Warehouse, parts_touched
@@ -104,11 +105,8 @@ def _can_merge(tables: View) -> bool:
 
 
 def _paths(tables: View, root_id: str) -> DataFrame:
-    """A table that a refresh has written holds its paths; an adopted one may not."""
-    compartments = tables.read(COMPARTMENTS)
-    if tables.version(COMPARTMENTS) or not tables.paths(COMPARTMENTS):
-        return path_lookup(compartments)
-    return compartment_paths(compartments, root_id)
+    stored = tables.read(COMPARTMENTS)
+    return path_lookup(stored) if has_paths(tables) else compartment_paths(stored, root_id)
 
 
 def _stamped(rows: DataFrame, run: Run) -> DataFrame:

@@ -16,8 +16,6 @@ TUNING = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A load writes charges and file verdicts side by side; open files for both spare it a sort.
     "spark.sql.maxConcurrentOutputFileWriters": "3",
-    # The JVM never compiles a longer method, and code over all 49 columns easily gets that long.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
     # No charge is ever too late, so streaming totals never expire: keep them off the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

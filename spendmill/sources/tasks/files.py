@@ -7,6 +7,7 @@ from functools import cache, partial
 from typing import BinaryIO
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow.fs import FileSelector, FileSystem
 
 Batches = Iterator[pa.RecordBatch]
@@ -23,10 +24,8 @@ def list_entries(batches: Batches, folder: str, recursive: bool) -> Batches:
     """Replace each sub-folder by what it holds, and pass files on as they are."""
     store, base = FileSystem.from_uri(folder)
     for batch in batches:
-        yield batch.filter(batch["is_file"])
-        for name, is_file in zip(batch["object_name"].to_pylist(), batch["is_file"].to_pylist()):
-            if is_file:
-                continue
+        yield batch.filter(batch["is_file"]).cast(ENTRIES)
+        for name in batch["object_name"].filter(pc.invert(batch["is_file"])).to_pylist():
             below = FileSelector(f"{base}/{name}", allow_not_found=bool(name), recursive=recursive)
             entries = [
                 {

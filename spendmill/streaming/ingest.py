@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from spendmill.functions.fingerprints import charge_fingerprint
 from spendmill.operators.listings import merge_items
 from spendmill.operators.pending import only_reports
+from spendmill.plans.compartments import has_paths
 from spendmill.plans.load import LoadOptions, load_batch
 from spendmill.settings import Tenancy
 from spendmill.sources.tasks.repeats import is_first_in_batch
@@ -45,7 +46,8 @@ def stream_compartments(
 
     def write_batch(batch: DataFrame, _batch_id: int) -> None:
         with warehouse.run(name) as run:
-            run.replace(COMPARTMENTS, merge_items(run.view.read(COMPARTMENTS), batch, tenancy))
+            stored = run.view.read(COMPARTMENTS)
+            run.replace(COMPARTMENTS, merge_items(stored, batch, tenancy, has_paths(run.view)))
 
     return start_stream(items, warehouse, name, write_batch, every)
 

@@ -17,13 +17,16 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from spendmill import tables
+from spendmill.operators.joins import BROADCAST_LIMIT_SETTING
 from spendmill.settings import Tenancy
+from spendmill.sources.warehouse import Warehouse
 from spendmill.tables import REPORT_COLUMNS, Table
 
 NOW = datetime(2025, 7, 1)
 ROOT = "tenancy.main"
 TENANCY = Tenancy(ROOT, "north-harbor-1")
 HEADER = ",".join(REPORT_COLUMNS)
+NO_BROADCASTS = {BROADCAST_LIMIT_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 _ARROW_TYPES = {
     "string": pa.string(),
@@ -77,7 +80,8 @@ def write_extract(folder: Path, **rows: list[dict]) -> str:
 
 
 def read_extract(folder: str) -> dict[str, list[dict]]:
-    return {t.name: pq.read_table(f"{folder}/{t.name}.parquet").to_pylist() for t in _EXTRACT_TABLES}
+    names = (table.name for table in _EXTRACT_TABLES)
+    return {name: pq.read_table(f"{folder}/{name}.parquet").to_pylist() for name in names}
 
 
 def run_sql(folder: str, statement: str) -> pa.Table:
@@ -87,6 +91,16 @@ def run_sql(folder: str, statement: str) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
+def charge(cost: object = 1, day: str = "2025-06-01", **values: object) -> dict:
+    return {"effectivecost": Decimal(cost), "chargeperiodstart": f"{day}T10:00Z", **values}
+
+
+def store(warehouse: Warehouse, table: Table, rows: Iterable[dict]) -> None:
+    """Append rows to a table in a run of their own."""
+    with warehouse.run("test") as run:
+        run.append(table, frame(warehouse.spark, table, rows))
+
+
 def record(**values: object) -> str:
     """One CSV line of a report, without its line end."""
     line = io.StringIO()

@@ -1,0 +1,159 @@
+"""The task functions that unpack and split reports, run without Spark.
+
+All reports are made up for the tests, and the broken ones are broken on purpose.
+"""
+
+import gzip
+from functools import partial
+from unittest.mock import patch
+
+import pyarrow as pa
+import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
+from spendmill.sources.tasks import csv_text, reports
+from spendmill.tables import REPORT_FILES
+from tests.support import arrow_table, listed
+
+LIMITS = {"a": 8, "b": 8, "c": 12}
+
+
+def batches(*contents: bytes | None) -> list[pa.RecordBatch]:
+    files = (listed(str(number), content) for number, content in enumerate(contents))
+    return arrow_table(REPORT_FILES, files).to_batches()
+
+
+def rows(output) -> list[dict]:
+    return [row for batch in output for row in batch.to_pylist()]
+
+
+def read(*contents: bytes | None, reject_limit: int = 100) -> tuple[list[dict], list[tuple]]:
+    """Each file's verdict, and all records as tuples of file number and fields."""
+    found = rows(reports.read_records(batches(*contents), LIMITS, reject_limit, list(LIMITS)))
+    verdicts = [row["verdict"] for row in found if row["verdict"]]
+    records = [(int(r["object_name"]), r["a"], r["b"], r["c"]) for r in found if not r["verdict"]]
+    return verdicts, sorted(records, key=repr)
+
+
+@pytest.mark.parametrize(
+    ("text", "expected"),
+    [
+        (b"1,2,3", [("1", "2", "3")]),
+        (b"1,2,3\r\n\r\n\n4,5,6\r\n", [("1", "2", "3"), ("4", "5", "6")]),
+        (b"1\n2,3,4,5\n", [("1", None, None), ("2", "3", "4")]),
+        (b' 1 ," 2 ",\t3\n', [("1", "2", "\t3")]),
+        (b',,\n \n""\n', [(None, None, None)] * 3),
+        (b'"x,y","x\r\ny","x""y"\n', [("x,y", "x\r\ny", 'x"y')]),
+        (b'x\\,"y\\",NULL\n', [("x\\", "y\\", "NULL")]),
+        (b'5" disk,2,3\n4,5,7" disk\n', [("4", "5", '7" disk'), ('5" disk', "2", "3")]),
+        (b'1, "x,y" ,3\n\n', [("1", "x,y", "3")]),
+        (b"x\ry,\x1b,\x00\nx\ry\n", [("x\ry", "\x1b", "\x00"), ("x\ry", None, None)]),
+        (b"\xff,2,3\n\xef\xbb\xbf\n", [("\ufeff", None, None), ("\ufffd", "2", "3")]),
+    ],
+)
+def test_records_bind_to_columns_by_position(text, expected):
+    [verdict], records = read(gzip.compress(b'\xef\xbb\xbf"c",b,a\n' + text))
+
+    assert records == sorted(((0, *fields) for fields in expected), key=repr)
+    assert verdict == {"rows_loaded": len(expected), "rows_rejected": 0, "error_message": None}
+
+
+@pytest.mark.parametrize("content", [b"", gzip.compress(b""), gzip.compress(b"a,b,c")])
+def test_a_file_without_records_loads_as_empty(content):
+    assert read(content) == ([{"rows_loaded": 0, "rows_rejected": 0, "error_message": None}], [])
+
+
+GOOD = gzip.compress(b"a,b,c\n" + b"1,2,3\n" * 50)
+
+
+@pytest.mark.parametrize(
+    "content",
+    [None, b"a,b\n1,2\n", GOOD[:-9], GOOD[:-8] + bytes(8), GOOD + gzip.compress(b'4,"5\n6\n')],
+    ids=["vanished", "plain text", "cut off", "wrong checksum", "open quote"],
+)
+def test_a_broken_file_gives_no_records_and_spares_its_neighbours(content):
+    with patch.object(csv_text, "READ_SIZE", 16):
+        verdicts, records = read(GOOD, content, GOOD)
+
+    assert [verdict["rows_loaded"] for verdict in verdicts] == [50, None, 50]
+    assert verdicts[1]["error_message"]
+    assert [file for file, *_ in records] == [0] * 50 + [2] * 50
+
+
+def test_an_open_quote_cannot_fill_the_memory():
+    with patch.multiple(csv_text, READ_SIZE=16, _LONGEST_RECORD=100):
+        [verdict], _ = read(gzip.compress(b'a\n"' + b"x\n" * 1000))
+    assert "runs on" in verdict["error_message"]
+
+
+OVERSIZE = gzip.compress(
+    "\n".join(
+        [
+            "a,b,c",
+            f"  {'é' * 8}  ,,{'x' * 12},{'x' * 99}",
+            "",
+            f'"two\nrows",{"x" * 9},{"x" * 13}',
+            f",,{'x' * 13}",
+        ]
+    ).encode()
+)
+
+
+def test_oversize_fields_are_measured_in_trimmed_code_points():
+    rejects = rows(reports.read_rejects(batches(OVERSIZE, OVERSIZE[:-1]), LIMITS))
+
+    facts = ["object_name", "record_no", "column_name", "field_length", "file_rejects"]
+    assert [[reject[name] for name in facts] for reject in rejects] == [
+        ["0", 2, "b", 9, 2],
+        ["0", 3, "c", 13, 2],
+    ]
+    assert read(OVERSIZE)[1] == [(0, "é" * 8, None, "x" * 12)]
+
+
+def test_a_file_fails_only_beyond_the_reject_limit():
+    assert read(OVERSIZE, reject_limit=2)[0][0]["rows_rejected"] == 2
+    [verdict], records = read(OVERSIZE, reject_limit=1)
+    assert "2 rejected records" in verdict["error_message"] and not records
+
+
+def test_a_file_too_large_to_hold_is_read_again():
+    expected = read(GOOD, OVERSIZE, GOOD[:-1])
+    with patch.multiple(reports, _HELD_BYTES=10, _BATCH_BYTES=10):
+        assert read(GOOD, OVERSIZE, GOOD[:-1]) == expected
+
+
+FIELDS = st.text(' ,"\n\r\\\x1bxé\U0001f600', max_size=8)
+FILES = st.lists(st.lists(st.lists(FIELDS, min_size=1, max_size=4), max_size=6), max_size=3)
+
+
+@settings(deadline=None, database=None, derandomize=True, max_examples=300)
+@given(FILES, st.sampled_from(["\n", "\r\n"]), st.integers(1, 40))
+def test_written_records_come_back_wherever_reads_and_members_end(files, line_end, size):
+    def written(field: str) -> str:
+        is_plain = field and not set(field) & set(',"\r\n')
+        return field if is_plain else '"' + field.replace('"', '""') + '"'
+
+    def packed(records: list[list[str]]) -> bytes:
+        lines = ["a,b,c", *(",".join(map(written, fields)) for fields in records)]
+        data = line_end.join(lines).encode()
+        return b"".join(map(partial(gzip.compress, compresslevel=1), (data[:size], data[size:])))
+
+    expected = [
+        (number, *(field.strip(" ") or None for field in [*fields, "", ""][:3]))
+        for number, records in enumerate(files)
+        for fields in records
+    ]
+    with patch.object(csv_text, "READ_SIZE", size):
+        assert read(*map(packed, files))[1] == sorted(expected, key=repr)
+
+
+@settings(deadline=None, database=None, derandomize=True, max_examples=500)
+@given(st.text(' ,"\n\r\x1bx', max_size=30), st.integers(1, 8))
+def test_any_text_is_counted_as_it_is_split_however_it_is_read(text, size):
+    content = gzip.compress(text.encode())
+    [verdict], records = whole = read(content)
+
+    assert len(records) == (verdict["rows_loaded"] or 0)
+    with patch.object(csv_text, "READ_SIZE", size):
+        assert read(content) == whole
