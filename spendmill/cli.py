@@ -8,18 +8,30 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spendmill.plans import compartments, cycle, daily, deploy, load, upkeep
+from spendmill.plans import cycle, daily, deploy, load, upkeep
+from spendmill.plans.compartments import catch_up_compartments, refresh_compartments
 from spendmill.queries import named_queries
 from spendmill.session import build_session
-from spendmill.settings import HOURLY_DAYS, SCHEDULE, Tenancy
+from spendmill.settings import BACKFILL_DAYS, HOURLY_DAYS, SCHEDULE, Tenancy
 from spendmill.sources import catalog
 from spendmill.sources.locations import Deployment, Inputs
+from spendmill.sources.parquet import scan_stream
 from spendmill.sources.warehouse import Warehouse
-from spendmill.streaming import ingest
-from spendmill.tables import ADOPTABLE_TABLES, COMPARTMENT_LISTINGS, DAILY_COST, REPORT_FILES
+from spendmill.streaming import ingest, monitors
+from spendmill.tables import (
+    ADOPTABLE_TABLES,
+    COMPARTMENT_LISTINGS,
+    COMPARTMENTS,
+    COST_ROWS,
+    DAILY_COST,
+    LOAD_FAILURES,
+    REPORT_FILES,
+)
 
 Arguments = argparse.Namespace
 
+_WATCHED_TABLES = ["live_daily_cost", "unknown_compartments", "distinct_charges", "hourly_failures"]
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     arguments = _parser().parse_args(argv)
@@ -58,14 +70,16 @@ def _switch(spark: SparkSession, given: Arguments) -> None:
 def _load(spark: SparkSession, given: Arguments) -> None:
     """Load the new reports."""
     site = Deployment(spark, given.path)
-    result = load.load_reports(site.warehouse, site.inputs.report_folder, given.days_back, given.now)
+    reports = site.inputs.report_folder
+    result = load.load_reports(site.warehouse, reports, given.days_back, given.now)
     print("loaded {} files, {} failed; added {} rows".format(*result.counts))
 
 
 def _retry(spark: SparkSession, given: Arguments) -> None:
     """Load again the reports that have only ever failed."""
     site = Deployment(spark, given.path)
-    _put_out(load.retry_failed_files(site.warehouse, site.inputs.report_folder, now=given.now), given)
+    reports = site.inputs.report_folder
+    _put_out(load.retry_failed_files(site.warehouse, reports, given.days_back, given.now), given)
 
 
 def _quarantine(spark: SparkSession, given: Arguments) -> None:
@@ -78,7 +92,7 @@ def _quarantine(spark: SparkSession, given: Arguments) -> None:
 def _refresh_compartments(spark: SparkSession, given: Arguments) -> None:
     """Apply the latest listing to the compartment table."""
     site = Deployment(spark, given.path)
-    job = compartments.catch_up_compartments if given.catch_up else compartments.refresh_compartments
+    job = catch_up_compartments if given.catch_up else refresh_compartments
     job(site.warehouse, site.read(COMPARTMENT_LISTINGS), site.tenancy, min_items=given.min_items)
 
 
@@ -104,6 +118,20 @@ def _stream(spark: SparkSession, given: Arguments) -> None:
     stream.awaitTermination()
 
 
+def _watch(spark: SparkSession, given: Arguments) -> None:
+    """Keep a table current from charges or failures that arrive as Parquet files."""
+    site = Deployment(spark, given.path)
+    tree = site.read(COMPARTMENTS)
+    start, source, *settings = {
+        "live_daily_cost": (monitors.stream_daily_cost, COST_ROWS, tree, site.tenancy.root_id),
+        "unknown_compartments": (monitors.stream_unknown_compartments, COST_ROWS, tree),
+        "distinct_charges": (ingest.stream_distinct_charges, COST_ROWS),
+        "hourly_failures": (monitors.stream_hourly_failures, LOAD_FAILURES),
+    }[given.table]
+    rows = scan_stream(spark, source, given.source)
+    start(site.warehouse, rows, *settings, every=given.every).awaitTermination()
+
+
 def _query(spark: SparkSession, given: Arguments) -> None:
     """Run a named query on a deployment or an extract."""
     _put_out(named_queries()[given.name](spark, given.path), given)
@@ -136,13 +164,15 @@ def _parser() -> argparse.ArgumentParser:
 
     clock = argparse.ArgumentParser(add_help=False)
     clock.add_argument("--now", type=_utc_time, help="look back from this time instead of now")
+    trigger = argparse.ArgumentParser(add_help=False)
+    trigger.add_argument("--every", help='keep running and look this often, such as "5 minutes"')
     output = argparse.ArgumentParser(add_help=False)
     output.add_argument("--rows", type=int, default=50, help="how many rows to print")
     output.add_argument("--output", help="write all rows to this new folder instead of printing")
     output.add_argument("--format", choices=["parquet", "csv", "json"], default="parquet")
 
     def add(command: Callable, *shared: argparse.ArgumentParser) -> argparse.ArgumentParser:
-        name, summary = command.__name__.strip("_").replace("_", "-"), inspect.getdoc(command)
+        name, summary = command.__name__.strip("_").replace("_", "-"), _summary(command)
         added = commands.add_parser(name, help=summary, description=summary, parents=shared)
         added.formatter_class = argparse.RawDescriptionHelpFormatter
         added.add_argument("path", help="the root folder of the tables")
@@ -164,7 +194,7 @@ def _parser() -> argparse.ArgumentParser:
     switch.add_argument("jobs", nargs="+", choices=SCHEDULE)
 
     add(_load, clock).add_argument("--days-back", type=float, default=HOURLY_DAYS)
-    add(_retry, clock, output)
+    add(_retry, clock, output).add_argument("--days-back", type=float, default=BACKFILL_DAYS)
     add(_quarantine, output)
 
     refresh = add(_refresh_compartments)
@@ -177,19 +207,24 @@ def _parser() -> argparse.ArgumentParser:
     method.add_argument("--merge", action="store_true", help="add only what is new")
     method.add_argument("--strict", action="store_true", help="refuse periods that are no date")
 
-    stream = add(_stream)
-    stream.add_argument("input", choices=["reports", "listings"])
-    stream.add_argument("--every", help='keep running and look this often, such as "5 minutes"')
+    add(_stream, trigger).add_argument("input", choices=["reports", "listings"])
+    watch = add(_watch, trigger)
+    watch.add_argument("table", choices=_WATCHED_TABLES)
+    watch.add_argument("source", help="the folder in which the rows arrive")
 
     queries = named_queries()
     query = add(_query, output)
     query.add_argument("name", choices=queries, metavar="name", help="one of those below")
-    query.epilog = "\n".join(f"{name:31} {inspect.getdoc(run)}" for name, run in queries.items())
+    query.epilog = "\n".join(f"{name:31} {_summary(run)}" for name, run in queries.items())
     add(_sql, output).add_argument("statement")
     add(_upkeep)
     return parser
 
 
+def _summary(function: Callable) -> str:
+    return inspect.getdoc(function).partition("\n")[0]
+
+
 def _utc_time(text: str) -> datetime:
     time = datetime.fromisoformat(text)
     return time.astimezone(UTC).replace(tzinfo=None) if time.tzinfo else time

@@ -23,7 +23,7 @@ _ANY = "any"
 
 
 def predict_cost_center(cost_rows: DataFrame, held_out: str = r"[0-3]\z") -> DataFrame:
-    """A cost center for each resource without one, and for a held-out set to judge the model by.
+    """A cost center for each resource without one, and for a held-out set to score the model on.
 
     Resources whose id matches the pattern `held_out` are not learned from.
     """

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spendmill.operators.hierarchy import PLACE
 from spendmill.plans import compartments as job
-from spendmill.reports import tree
+from spendmill.reports import audits, listings, tree
 from spendmill.sources.locations import open_location, trial_warehouse
 from spendmill.tables import COMPARTMENT_LISTINGS, COMPARTMENTS, COST_ROWS
 
@@ -52,13 +52,13 @@ def unreachable_compartments(spark: SparkSession, path: str) -> DataFrame:
 
 def compartment_listing_summary(spark: SparkSession, path: str) -> DataFrame:
     """The size of each landed listing, to spot a cut-off one before it deletes compartments."""
-    return tree.listing_summary(open_location(spark, path).read(COMPARTMENT_LISTINGS))
+    return listings.listing_summary(open_location(spark, path).read(COMPARTMENT_LISTINGS))
 
 
 def compartment_changes(spark: SparkSession, path: str) -> DataFrame:
     """What the next refresh would change in the compartment table."""
     data = open_location(spark, path)
-    return tree.compartment_changes(
+    return listings.compartment_changes(
         data.read(COMPARTMENTS), data.read(COMPARTMENT_LISTINGS), data.tenancy.root_id
     )
 
@@ -67,18 +67,18 @@ def path_change_cost_impact(spark: SparkSession, path: str) -> DataFrame:
     """The past cost that the next refresh would move to another path."""
     data = open_location(spark, path)
     tables = map(data.read, (COST_ROWS, COMPARTMENTS, COMPARTMENT_LISTINGS))
-    return tree.path_change_cost_impact(*tables, data.tenancy.root_id)
+    return listings.path_change_cost_impact(*tables, data.tenancy.root_id)
 
 
 def cost_of_deleted_compartments(spark: SparkSession, path: str) -> DataFrame:
     """The cost of deleted compartments, before and after their deletion."""
     data = open_location(spark, path)
-    return tree.cost_of_deleted_compartments(data.read(COST_ROWS), data.read(COMPARTMENTS))
+    return audits.cost_of_deleted_compartments(data.read(COST_ROWS), data.read(COMPARTMENTS))
 
 
 def compartment_name_drift(spark: SparkSession, path: str) -> DataFrame:
     """Compartment names on charges that are not the stored name."""
     data = open_location(spark, path)
-    return tree.compartment_name_drift(
+    return audits.compartment_name_drift(
         data.read(COST_ROWS), data.read(COMPARTMENTS), data.tenancy.root_id
     )

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from spendmill.plans.load import quarantine_rejects
 from spendmill.reports import contents, files
 from spendmill.sources.locations import open_location, trial_warehouse
-from spendmill.tables import COST_ROWS, LOAD_FAILURES, LOADED_FILES, REPORT_FILES
+from spendmill.tables import COMPARTMENTS, COST_ROWS, LOAD_FAILURES, LOADED_FILES, REPORT_FILES
 
 
 def list_pending_files(spark: SparkSession, path: str) -> DataFrame:
@@ -32,6 +32,12 @@ def failure_backlog(spark: SparkSession, path: str) -> DataFrame:
     return files.failure_backlog(*tables, data.now)
 
 
+def failure_causes(spark: SparkSession, path: str) -> DataFrame:
+    """The kinds of error in the failure log, and how many files each still keeps out."""
+    data = open_location(spark, path)
+    return files.failure_causes(data.read(LOAD_FAILURES), data.read(LOADED_FILES))
+
+
 def load_latency(spark: SparkSession, path: str) -> DataFrame:
     """How long each day's reports waited to be loaded."""
     data = open_location(spark, path)
@@ -66,6 +72,13 @@ def report_header_alignment(spark: SparkSession, path: str) -> DataFrame:
     return contents.header_alignment(open_location(spark, path).read(REPORT_FILES))
 
 
+def pending_load_quality(spark: SparkSession, path: str) -> DataFrame:
+    """Counts, dates, unparsed values and coverage of what the next hourly load would add."""
+    data = open_location(spark, path)
+    tables = map(data.read, (REPORT_FILES, LOADED_FILES, COMPARTMENTS))
+    return contents.pending_load_quality(*tables, data.now)
+
+
 def late_charge_impact(spark: SparkSession, path: str) -> DataFrame:
     """How the reports that are waiting would restate earlier days."""
     data = open_location(spark, path)

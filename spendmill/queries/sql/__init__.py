@@ -11,8 +11,8 @@ _SHARED = "shared_views"
 
 def statement_names() -> list[str]:
     """The queries that have a statement."""
-    names = (file.name for file in files(__name__).iterdir())
-    return sorted({name.removesuffix(".sql") for name in names if name.endswith(".sql")} - {_SHARED})
+    names = (file.name for file in files(__name__).iterdir() if file.name.endswith(".sql"))
+    return sorted({name.removesuffix(".sql") for name in names} - {_SHARED})
 
 
 def statement(query_name: str) -> str:

@@ -1,0 +1,8 @@
+SELECT split_part(error_message, chr(10), 1)
+           .replace(coalesce(filename, ''), '<file>')
+           .regexp_replace('(^| )[0-9]+', '\1#', 'g') AS cause,
+       count(*) AS attempts, count(DISTINCT filename) AS files,
+       count(DISTINCT filename) - count(DISTINCT loaded_files.filename) AS files_not_loaded,
+       max(error_time) AS last_error
+FROM load_failures LEFT JOIN loaded_files USING (filename)
+GROUP BY ALL

@@ -8,7 +8,8 @@ days AS (
 ),
 islands AS (
     SELECT *, row_number() OVER (PARTITION BY resourceid ORDER BY cost_day)
-              - row_number() OVER (PARTITION BY resourceid, compartmentid ORDER BY cost_day) AS island
+              - row_number() OVER (PARTITION BY resourceid, compartmentid ORDER BY cost_day)
+              AS island
     FROM days
 )
 SELECT resourceid,

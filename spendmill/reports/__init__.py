@@ -1,5 +1,9 @@
 """Read-only reports. Each takes DataFrames and returns a DataFrame.
 
-Unless a report says otherwise, repeated rows all count, null amounts count as 0, text is compared
-exactly, a null key is a group of its own, and currencies are kept apart.
+Unless a report says otherwise:
+
+- cost means effective cost, summed exactly, with null amounts as 0 and currencies kept apart;
+- a charge's day is the date its charge period begins with, or null if that text is no date;
+- repeated rows all count, text is compared exactly, and a null key is a group of its own;
+- a share or ratio is null where it would divide by 0.
 """

@@ -13,7 +13,11 @@ _PERIOD = ["month", "billingcurrency"]
 
 
 def subtree_cost_rollup(cost_rows: DataFrame, compartments: DataFrame, root_id: str) -> DataFrame:
-    """Each reachable compartment's own monthly cost and that of everything below it."""
+    """Each reachable compartment's own monthly cost and that of everything below it.
+
+    This is what the owner of a compartment answers for. Charges outside the tree count nowhere, not
+    even at the root.
+    """
     lineages = with_ancestors(compartments, root_id, ["compartment_id"])
     # Only the monthly sums travel up the tree, and they are summed again before the shuffle.
     credited = (
@@ -32,7 +36,11 @@ def subtree_cost_rollup(cost_rows: DataFrame, compartments: DataFrame, root_id:
 
 
 def top_level_showback(cost_rows: DataFrame, compartments: DataFrame, root_id: str) -> DataFrame:
-    """Monthly cost and share per top-level compartment. Cost outside the tree has a null one."""
+    """Monthly cost and share of each child of the root, with everything below it.
+
+    What is charged to the root itself stays with the root. Cost outside the tree has a null
+    `top_id`, so the shares of a month add up to 1.
+    """
     tops = with_top_level(compartments, root_id).select(
         "compartment_id",
         F.col("top.compartment_id").alias("top_id"),
@@ -52,7 +60,11 @@ def top_level_showback(cost_rows: DataFrame, compartments: DataFrame, root_id: s
 
 
 def cost_by_tag(cost_rows: DataFrame) -> DataFrame:
-    """Monthly cost per tag key and value. A charge counts in full under each of its tags."""
+    """Monthly cost and resources per tag key and value, for allocation to teams and applications.
+
+    A charge counts in full under each of its tags, so only the values of one key can be added up.
+    Tags are read uncut, and only string members of a valid JSON object count.
+    """
     per_tags = cost_rows.groupBy(
         charge_month().alias("month"), "billingcurrency", "resourceid", "tags"
     ).agg(F.sum("effectivecost").alias("cost"))
@@ -60,12 +72,19 @@ def cost_by_tag(cost_rows: DataFrame) -> DataFrame:
         per_tags.where(F.col("tags").isNotNull())
         .select("*", F.explode(parse_tags()).alias("tag_key", "tag_value"))
         .groupBy(*_PERIOD, "tag_key", "tag_value")
-        .agg(total("cost").alias("effective_cost"), F.count_distinct("resourceid").alias("resources"))
+        .agg(
+            total("cost").alias("effective_cost"),
+            F.count_distinct("resourceid").alias("resources"),
+        )
     )
 
 
 def untagged_cost(cost_rows: DataFrame) -> DataFrame:
-    """Per compartment, the resource cost that names no cost center and so can't be allocated."""
+    """Per compartment, the resource cost that names no cost center and so can't be allocated.
+
+    Charges without a resource, such as taxes, can't be tagged and are left out. `malformed_rows`
+    counts those whose tags are there but are no JSON object.
+    """
     keys = ["compartmentid", "billingcurrency"]
     per_tags = (
         cost_rows.where(F.col("resourceid").isNotNull())
@@ -85,7 +104,11 @@ def untagged_cost(cost_rows: DataFrame) -> DataFrame:
 
 
 def resource_compartment_history(cost_rows: DataFrame) -> DataFrame:
-    """Each resource's spells in one compartment. A day's last charge decides where it was."""
+    """Each resource's spells in one compartment, numbered in time, to trace cost across moves.
+
+    A day's last charge decides where the resource was. Days without charges don't end a spell, and
+    a return to an earlier compartment starts a new one.
+    """
     days = (
         cost_rows.withColumn("day", charge_day())
         .dropna(subset=["resourceid", "compartmentid", "day"])

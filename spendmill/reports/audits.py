@@ -7,7 +7,8 @@ from spendmill.functions.amounts import difference, total
 from spendmill.functions.fingerprints import charge_fingerprint
 from spendmill.functions.times import charge_day
 from spendmill.operators.chains import follow_links
-from spendmill.operators.joins import join_on, sift
+from spendmill.operators.joins import join_on, lookup, sift
+from spendmill.operators.listings import DELETED
 from spendmill.settings import TEXT_LIMIT
 from spendmill.sources.scratch import materialize
 
@@ -15,7 +16,12 @@ _NUMBER = "referencenumber"
 
 
 def duplicate_charges(cost_rows: DataFrame) -> DataFrame:
-    """Charge numbers held by several rows; `surplus_cost` is what their exact repeats add."""
+    """Charge numbers that several rows hold, because they were loaded twice or sent again.
+
+    Rows that are equal in all 49 columns are copies of one of the number's `versions`, and
+    `surplus_cost` is what the copies after the first add to the total. Currencies are added
+    together.
+    """
     numbered = cost_rows.where(F.col(_NUMBER).isNotNull())
     repeated = materialize(numbered.groupBy(_NUMBER).count().where("count > 1"), "repeated")
     suspects, _ = sift(numbered, repeated, [_NUMBER])
@@ -35,7 +41,13 @@ def duplicate_charges(cost_rows: DataFrame) -> DataFrame:
 
 
 def correction_chains(cost_rows: DataFrame) -> DataFrame:
-    """Trace each correction to the charge it goes back to, and net all that leads there."""
+    """Trace each correction to the charge it goes back to, and net all that leads there.
+
+    A correction can be corrected in turn, to any `depth`. Its `status` is RESOLVED if the chain
+    ends at a charge in the table, DANGLING if it ends at an unknown number, and CYCLE if it never
+    ends. Where the rows of a number disagree on what it corrects, the greatest number counts.
+    Currencies are added together.
+    """
     corrections = cost_rows.where(F.isnotnull(_NUMBER) & F.isnotnull("backreferencenumber"))
     links = materialize(
         corrections.groupBy(_NUMBER).agg(F.max("backreferencenumber").alias("corrects")), "links"
@@ -75,7 +87,11 @@ def correction_chains(cost_rows: DataFrame) -> DataFrame:
 
 
 def missing_cost_days(cost_rows: DataFrame) -> DataFrame:
-    """Runs of days without any charge between the charged days of a sub-account and region."""
+    """Runs of days without any charge between the charged days of a sub-account and region.
+
+    Whatever runs is charged daily, so a gap usually means that reports never arrived or failed to
+    load.
+    """
     series = ["subaccountid", "region"]
     days = cost_rows.select(*series, charge_day().alias("day")).distinct()
     previous = F.lag("day").over(Window.partitionBy(*series).orderBy("day"))
@@ -88,7 +104,10 @@ def missing_cost_days(cost_rows: DataFrame) -> DataFrame:
 
 
 def tags_truncation(cost_rows: DataFrame) -> DataFrame:
-    """Resources whose tags the daily snapshot cuts, and how many values stay apart after that."""
+    """Resources whose tags the daily snapshot cuts, and how many values stay apart after that.
+
+    Where `distinct_cut` is below `distinct_full`, charges with different tags share a snapshot row.
+    """
     return (
         cost_rows.where(F.length("tags") > TEXT_LIMIT)
         .groupBy("resourceid", "tags")
@@ -101,3 +120,55 @@ def tags_truncation(cost_rows: DataFrame) -> DataFrame:
             F.count_distinct(F.substring("tags", 1, TEXT_LIMIT)).alias("distinct_cut"),
         )
     )
+
+
+def cost_of_deleted_compartments(cost_rows: DataFrame, compartments: DataFrame) -> DataFrame:
+    """The cost that stays attached to deleted compartments.
+
+    `cost_after_deletion` is the part from days after the one on which the compartment was marked.
+    It points to resources that were left running, or to a compartment that a listing only missed.
+    """
+    deleted = compartments.where(F.col("lifecycle_state") == DELETED).select(
+        "compartment_id", "name", F.col("last_refresh_ts").cast("date").alias("deleted_day")
+    )
+    charges = cost_rows.withColumnRenamed("compartmentid", "compartment_id")
+    is_after = F.col("day") > F.col("deleted_day")
+    return (
+        lookup(charges, deleted, "compartment_id", "inner")
+        .withColumn("day", charge_day())
+        .groupBy("compartment_id", "billingcurrency", "name", "deleted_day")
+        .agg(
+            total("effectivecost").alias("effective_cost"),
+            F.max("day").alias("last_cost_day"),
+            total("effectivecost", is_after).alias("cost_after_deletion"),
+        )
+    )
+
+
+def compartment_name_drift(
+    cost_rows: DataFrame, compartments: DataFrame, root_id: str
+) -> DataFrame:
+    """Names on charges that differ from their compartment's stored name, and when they were used.
+
+    The name is a key of the daily snapshot, so each such name shows as a compartment of its own.
+    The root is left out because its stored name is a placeholder.
+    """
+    current = compartments.where(F.col("compartment_id") != root_id).select(
+        F.col("compartment_id").alias("compartmentid"), F.col("name").alias("current_name")
+    )
+    reported = (
+        cost_rows.where(F.col("compartmentname").isNotNull())
+        .withColumn("day", charge_day())
+        .groupBy("compartmentid", F.col("compartmentname").alias("reported_name"))
+        .agg(
+            F.count("*").alias("charge_rows"),
+            F.min("day").alias("first_day"),
+            F.max("day").alias("last_day"),
+        )
+    )
+    drifted = reported.join(current, "compartmentid").where(
+        ~F.col("reported_name").eqNullSafe(F.col("current_name"))
+    )
+    return drifted.select(
+        "compartmentid", "reported_name", "current_name", "charge_rows", "first_day", "last_day"
+    )

@@ -11,7 +11,11 @@ CHARGE_CATEGORIES = ["Usage", "Purchase", "Tax", "Credit", "Adjustment"]
 
 
 def billing_period_statement(cost_rows: DataFrame) -> DataFrame:
-    """Billed cost per account and billing period by category, with the part charged late."""
+    """Billed cost per account and billing period by charge category, to check invoices by.
+
+    `other_cost` takes unknown and missing categories. `prior_period_cost` is the part of the total
+    that arose before the period began and was billed late.
+    """
     category = F.col("chargecategory")
     is_other = category.isNull() | ~category.isin(CHARGE_CATEGORIES)
     is_late = charge_day() < F.col("billingperiodstart").cast("date")
@@ -28,7 +32,10 @@ def billing_period_statement(cost_rows: DataFrame) -> DataFrame:
 
 
 def savings_against_list(cost_rows: DataFrame) -> DataFrame:
-    """What usage cost less than list price. Rows that lack either amount are only counted."""
+    """What discounts and commitments took off the list price of usage, by month and service.
+
+    A row that lacks either amount would distort the rate, so it only counts in `incomplete_rows`.
+    """
     complete = F.col("listcost").isNotNull() & F.col("effectivecost").isNotNull()
     list_cost, effective_cost = total("listcost", complete), total("effectivecost", complete)
     savings = difference(list_cost, effective_cost)
@@ -46,7 +53,11 @@ def savings_against_list(cost_rows: DataFrame) -> DataFrame:
 
 
 def commitment_utilization(cost_rows: DataFrame) -> DataFrame:
-    """Per commitment and month: what was paid for it, what was used and what lay idle."""
+    """Per commitment and month: what was paid for it, what was used and what lay idle.
+
+    `utilization` is the used part of what was used or idle. The purchase is left out of it, since
+    it is billed at once and not when it is used up.
+    """
     is_used = F.col("chargesubcategory") == "Used Commitment"
     used = total("effectivecost", is_used)
     unused = total("effectivecost", F.col("chargesubcategory") == "Unused Commitment")
@@ -64,7 +75,11 @@ def commitment_utilization(cost_rows: DataFrame) -> DataFrame:
 
 
 def overage_cost(cost_rows: DataFrame) -> DataFrame:
-    """Monthly overage per sub-account and SKU. Reports give it as text, which may be unreadable."""
+    """Monthly overage per sub-account and SKU, from the charges that are flagged as such.
+
+    The raw table keeps these amounts as text. Each is summed where it is a number, and
+    `unreadable_rows` counts the rows where one of the two is not.
+    """
     amounts = {
         "cost": parse_amount(F.trim("costoverage")),
         "quantity": parse_amount(F.trim("billedquantityoverage")),
@@ -83,7 +98,10 @@ def overage_cost(cost_rows: DataFrame) -> DataFrame:
 
 
 def unit_price_changes(cost_rows: DataFrame) -> DataFrame:
-    """The days on which a SKU's highest list price differs from that of its last priced day."""
+    """The days on which a SKU's highest list price differs from that of its last priced day.
+
+    Only usage counts. Taking each day's highest price keeps tiers from showing up as changes.
+    """
     series = ["skuid", "billingcurrency"]
     prices = (
         cost_rows.where(F.col("chargecategory") == "Usage")

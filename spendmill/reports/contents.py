@@ -10,7 +10,8 @@ from spendmill.functions.amounts import or_zero, tally, total
 from spendmill.functions.times import charge_day
 from spendmill.operators.joins import join_on
 from spendmill.operators.pending import due_reports, only_reports
-from spendmill.settings import BACKFILL_DAYS, REJECT_LIMIT
+from spendmill.reports.validation import load_quality
+from spendmill.settings import BACKFILL_DAYS, HOURLY_DAYS, REJECT_LIMIT
 from spendmill.sources.parquet import one_row
 from spendmill.sources.report_records import (
     PARSERS,
@@ -45,7 +46,10 @@ def rejected_records(files: DataFrame, reject_limit: int = REJECT_LIMIT) -> Data
 
 
 def conversion_errors(files: DataFrame) -> DataFrame:
-    """Per number and time column: how many values are blank, convert, or silently become null."""
+    """Per number and time column: how many values are blank, convert, or silently become null.
+
+    It covers the records that a load would accept, of all reports, loaded or not.
+    """
     names = [name for name, kind in REPORT_COLUMNS.items() if kind in PARSERS]
     records = read_records(only_reports(files), names).where(is_charge())
     column, text = F.col("column_name"), F.col("text")
@@ -70,7 +74,11 @@ def conversion_errors(files: DataFrame) -> DataFrame:
 
 
 def header_alignment(files: DataFrame) -> DataFrame:
-    """Whether each report's header names the columns that its fields will be bound to."""
+    """Whether each report's header names the columns that its fields will be bound to.
+
+    A load never looks at the header, so swapped or added columns would put values in the wrong
+    place unnoticed. `first_mismatch` counts from 1; case and surrounding spaces don't matter.
+    """
 
     def differs(field: Column, name: Column) -> Column:
         # Null, and so no mismatch, past the end of either list. `lower` would fold non-ASCII too.
@@ -87,10 +95,22 @@ def header_alignment(files: DataFrame) -> DataFrame:
     ).withColumn("aligned", is_aligned)
 
 
+def pending_load_quality(
+    files: DataFrame, ledger: DataFrame, compartments: DataFrame, now: datetime
+) -> DataFrame:
+    """`load_quality` of what the hourly load would add: a test load that writes nothing."""
+    pending = due_reports(files, ledger, HOURLY_DAYS, now)
+    return load_quality(read_charges(pending), compartments)
+
+
 def late_charge_impact(
     files: DataFrame, ledger: DataFrame, cost_rows: DataFrame, now: datetime, grace_days: int = 2
 ) -> DataFrame:
-    """The days that pending reports restate, with charges over `grace_days` older than the file."""
+    """The past days that loading the pending reports would restate, and by how much.
+
+    A charge is late if its day lies over `grace_days` before its file was last modified.
+    `current_cost` is what the raw table holds for that day now.
+    """
     keys = ["cost_day", "billingcurrency"]
     pending = due_reports(files, ledger, BACKFILL_DAYS, now)
     late = (

@@ -30,7 +30,10 @@ def list_pending_files(files: DataFrame, ledger: DataFrame, now: datetime) -> Da
 
 
 def files_not_loaded(files: DataFrame, ledger: DataFrame, now: datetime) -> DataFrame:
-    """One row: the reports that the ledger lacks, split by which load could still reach them."""
+    """One row: the reports that the ledger lacks, split by which load could still reach them.
+
+    Those that have `aged_out` are only loaded by looking further back than the backfill does.
+    """
     hourly, backfill = modified_within(HOURLY_DAYS, now), modified_within(BACKFILL_DAYS, now)
     return not_loaded(only_reports(files), ledger).agg(
         F.count("*").alias("files_not_loaded"),
@@ -53,7 +56,11 @@ def failed_loads(failures: DataFrame) -> DataFrame:
 def failure_backlog(
     failures: DataFrame, files: DataFrame, ledger: DataFrame, now: datetime
 ) -> DataFrame:
-    """One row per file that ever failed. A STRANDED one is out of the hourly load's reach."""
+    """One row per file that ever failed, with its attempts, its last error and its `state`.
+
+    It has LOADED since, is NOT_LISTED any more, is RETRYING with every hourly load, or is STRANDED:
+    too old for that load, so that somebody has to retry it.
+    """
     per_file = (
         failures.where(F.col("filename").isNotNull())
         .groupBy("filename")
@@ -78,8 +85,36 @@ def failure_backlog(
     )
 
 
+def failure_causes(failures: DataFrame, ledger: DataFrame) -> DataFrame:
+    """The failure log by kind of error, to tell a passing outage from files that stay broken.
+
+    The `cause` is the first line of the message, without the file's name and free-standing numbers.
+    `files_not_loaded` counts the affected files that the ledger still lacks.
+    """
+    first_line = F.substring_index("error_message", "\n", 1)
+    nameless = F.replace(first_line, F.coalesce("filename", F.lit("")), F.lit("<file>"))
+    cause = F.regexp_replace(nameless, "(^| )[0-9]+", "$1#")
+    per_file = failures.groupBy(cause.alias("cause"), F.col("filename").alias("object_name")).agg(
+        F.count("*").alias("attempts"), F.max("error_time").alias("last_error")
+    )
+    is_missing = F.col("object_name").isNotNull() & ~F.col("is_loaded")
+    return (
+        with_ledger_entry(per_file, ledger)
+        .groupBy("cause")
+        .agg(
+            F.sum("attempts").alias("attempts"),
+            F.count("object_name").alias("files"),
+            F.count_if(is_missing).alias("files_not_loaded"),
+            F.max("last_error").alias("last_error"),
+        )
+    )
+
+
 def load_latency(files: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Per day of arrival: how many reports were loaded, how late, and how many changed since."""
+    """Per day of arrival: how many reports were loaded, how late, and how many changed since.
+
+    A file that was rewritten after its load has no wait. Its new content is never loaded.
+    """
     waits = with_ledger_entry(only_reports(files), ledger).select(
         "object_name",
         "is_loaded",
@@ -105,7 +140,11 @@ def load_latency(files: DataFrame, ledger: DataFrame) -> DataFrame:
 
 
 def duplicate_report_files(files: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Reports whose bytes are stored under several names, which the ledger can't tell apart."""
+    """Reports whose bytes are stored under several names, which the ledger can't tell apart.
+
+    Each would add the same charges again. The oldest of a set is its original. Empty files are no
+    copies of each other.
+    """
     digests = file_digests(only_reports(files)).where(F.col("size_bytes") > 0)
     in_sets = with_group_totals(
         materialize(digests, "digests"),

@@ -25,8 +25,12 @@ def job_run_history(job_runs: DataFrame, count: int = 30) -> DataFrame:
 
 
 def job_health(scheduled_jobs: DataFrame, job_runs: DataFrame) -> DataFrame:
-    """Each recurring job's schedule, its last run and the time of its last success."""
-    last_run = F.max_by(F.struct("status", "start_ts", "run_seconds"), F.struct("log_date", "log_id"))
+    """Each recurring job's schedule, its last run and the time of its last success.
+
+    A run without a log date counts as the oldest. A job that never ran has nulls.
+    """
+    in_log = F.struct("log_date", "log_id")
+    last_run = F.max_by(F.struct("status", "start_ts", "run_seconds"), in_log)
     last_success = F.max(F.when(_succeeded(), F.col("log_date")))
     latest = job_runs.groupBy("job_name").agg(
         last_run.alias("last"), last_success.alias("last_success")
@@ -46,7 +50,11 @@ def job_health(scheduled_jobs: DataFrame, job_runs: DataFrame) -> DataFrame:
 def daily_cost_freshness(
     job_runs: DataFrame, ledger: DataFrame, refresh_runs: DataFrame
 ) -> DataFrame:
-    """One row: what has been committed since the last successful snapshot refresh began."""
+    """One row: what has been committed since the last successful snapshot refresh began.
+
+    The snapshot is STALE if files were loaded or compartments refreshed since, else FRESH or
+    NEVER_BUILT. The start of the refresh counts because that is when it read its input.
+    """
     refreshes = job_runs.where((F.col("job_name") == DAILY_COST_JOB) & _succeeded())
     last_refresh = refreshes.agg(F.max("start_ts")).first()[0]
 
@@ -68,7 +76,11 @@ def daily_cost_freshness(
 
 
 def job_reliability(job_runs: DataFrame) -> DataFrame:
-    """Each recurring job's bad runs, their longest streak, and the longest wait for a success."""
+    """Each recurring job's bad runs, their longest streak, and the longest wait for a success.
+
+    Any status but a success is bad. Runs without a log date can't be put in order and are left out,
+    and the mean duration is that of the successes.
+    """
     runs = _with_successes_before(_of_recurring_jobs(job_runs).where(F.col("log_date").isNotNull()))
     ok, before = _succeeded(), F.col("successes_before")
     # A stretch holds the bad runs between two successes. A success closes one and opens the next.

@@ -13,7 +13,11 @@ from spendmill.sources.scratch import materialize
 def cost_by_day_and_service(
     cost_rows: DataFrame, compartments: DataFrame, root_id: str
 ) -> DataFrame:
-    """Cost and distinct resources by day, service, region, compartment path and charge type."""
+    """Cost and distinct resources by day, service, region, compartment path and charge type.
+
+    This is the main dashboard dataset. Compartments with the same path fall together, and cost
+    outside the tree has a null path, so the totals equal the raw table's.
+    """
     placed = lookup(cost_rows, compartment_paths(compartments, root_id), "compartmentid")
     keys = ["servicename", "region", "compartmentpath", "chargecategory", "billingcurrency"]
     return placed.groupBy(charge_day().alias("cost_day"), *keys).agg(
@@ -25,7 +29,10 @@ def cost_by_day_and_service(
 
 
 def monthly_cost_subtotals(cost_rows: DataFrame) -> DataFrame:
-    """Monthly cost at `depth` 0 (all), 1 (service category), 2 (service) and 3 (region)."""
+    """Monthly cost at `depth` 0 (all), 1 (service category), 2 (service) and 3 (region).
+
+    The columns below a row's depth are null; `depth` tells a subtotal from a real null value.
+    """
     period, drill = ["month", "billingcurrency"], ["servicecategory", "servicename", "region"]
     # Subtotals copy every input row once per depth, so they start from sums per resource.
     per_resource = (
@@ -44,7 +51,10 @@ def monthly_cost_subtotals(cost_rows: DataFrame) -> DataFrame:
 
 
 def top_resources(cost_rows: DataFrame, count: int = 20) -> DataFrame:
-    """The dearest resources of each month, named and placed as on their latest charge."""
+    """The `count` dearest resources of each month and currency; ties go to the lesser id.
+
+    Name and compartment are those on the resource's last charge of the month.
+    """
     keys = ["month", "billingcurrency", "resourceid"]
     per_resource = (
         cost_rows.withColumn("month", charge_month())
@@ -65,7 +75,11 @@ def top_resources(cost_rows: DataFrame, count: int = 20) -> DataFrame:
 
 
 def month_over_month(cost_rows: DataFrame) -> DataFrame:
-    """Each compartment's cost per service beside the month before, also where either is 0."""
+    """Each compartment's cost per service beside that of the month before.
+
+    Cost that appeared or vanished is compared with 0. The table's first month has nothing to be
+    compared with and gives no rows.
+    """
     series = ["compartmentid", "servicename", "billingcurrency"]
     monthly = materialize(
         cost_rows.groupBy(*series, charge_month().alias("month")).agg(
@@ -91,7 +105,10 @@ def month_over_month(cost_rows: DataFrame) -> DataFrame:
 
 
 def cost_trend(cost_rows: DataFrame) -> DataFrame:
-    """Daily cost per compartment with month-to-date and trailing seven-calendar-day totals."""
+    """Daily cost per compartment with month-to-date and trailing seven-calendar-day totals.
+
+    Days without charges get no row and add nothing.
+    """
     series = ["compartmentid", "billingcurrency"]
     in_month = Window.partitionBy(*series, F.trunc("cost_day", "month")).orderBy("cost_day")
     last_week = Window.partitionBy(*series).orderBy(F.unix_date("cost_day")).rangeBetween(-6, 0)

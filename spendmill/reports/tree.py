@@ -1,10 +1,8 @@
-"""The compartment tree: its shape, its faults, and what a refresh would do to it."""
+"""The stored compartment tree: its shape and its faults."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendmill.functions.amounts import total
-from spendmill.functions.times import charge_day, moment
 from spendmill.operators.chains import Gather, follow_links
 from spendmill.operators.hierarchy import (
     PLACE,
@@ -13,24 +11,17 @@ from spendmill.operators.hierarchy import (
     with_levels,
     with_paths,
 )
-from spendmill.operators.joins import lookup, with_group_totals
-from spendmill.operators.listings import (
-    ACTIVE,
-    DELETED,
-    ROOT_VALUES,
-    is_live,
-    kept_items,
-    latest_listing_time,
-)
+from spendmill.operators.joins import with_group_totals
 from spendmill.operators.ordering import number_rows
-from spendmill.sources.parquet import one_row
 from spendmill.sources.scratch import materialize
 
-_NODE = ["compartment_id", "parent_id", "name"]
-
 
 def tree_report(compartments: DataFrame, root_id: str) -> DataFrame:
-    """All compartments with level and path, numbered level by level, unreachable ones first."""
+    """All compartments with level and path, to look the tree over by eye.
+
+    `position` orders them by level, path, name and id. Those that don't reach the root have
+    neither level nor path, and come first so that they are noticed.
+    """
     placed = with_paths(compartments, root_id, keep=["tenancy_id", "lifecycle_state"])
     order = [*map(F.asc_nulls_first, PLACE), F.asc_nulls_last("name"), "compartment_id"]
     return number_rows(placed, order, "position").select(
@@ -39,7 +30,10 @@ def tree_report(compartments: DataFrame, root_id: str) -> DataFrame:
 
 
 def hierarchy_quality(compartments: DataFrame, root_id: str) -> DataFrame:
-    """One row: how many compartments there are, how many lack a path, and the greatest depth."""
+    """One row: how many compartments there are, how many lack a path, and the greatest depth.
+
+    The tree has `passed`, and is fit for dashboards, if it has rows and all of them have a path.
+    """
     return hierarchy_summary(with_levels(compartments, root_id))
 
 
@@ -56,7 +50,10 @@ def hierarchy_summary(placed: DataFrame) -> DataFrame:
 
 
 def compartment_ancestors(compartments: DataFrame, root_id: str) -> DataFrame:
-    """One row per reachable compartment and each of its ancestors, itself and the root included."""
+    """One row per reachable compartment and each of its ancestors, itself and the root included.
+
+    Joined to cost, it lets a dashboard select a whole subtree by one `ancestor_id`.
+    """
     lineages = with_ancestors(compartments, root_id, ["compartment_id", "name"])
     return lineages.select("*", F.posexplode("ancestors").alias("distance", "ancestor")).select(
         "compartment_id",
@@ -68,152 +65,36 @@ def compartment_ancestors(compartments: DataFrame, root_id: str) -> DataFrame:
 
 
 def unreachable_compartments(compartments: DataFrame, root_id: str) -> DataFrame:
-    """Why each compartment is cut off from the root, where (`cut_id`), and with how many others.
+    """Why each compartment is cut off from the root, and where to mend it.
 
-    The cut is at a parentless row, at an unknown parent, or at the least id of a cycle.
+    `cut_id` is the row without a parent (NO_PARENT), the parent that the table lacks
+    (UNKNOWN_PARENT) or the least id of a cycle (ON_CYCLE, BELOW_CYCLE). `affected` counts the
+    compartments behind the same cut.
     """
     nodes = compartments.select("compartment_id", "parent_id")
     least = {"least_id": Gather(F.col("compartment_id"), lambda ids: F.least(*ids))}
     walks = follow_links(nodes, "compartment_id", parent_link(root_id), least, around_cycles=True)
+    cut_off = materialize(_at_dead_ends(walks, root_id).unionByName(_at_cycles(walks)), "cut-off")
+    return with_group_totals(cut_off, ["cut_id"], affected=F.count("*"))
 
+
+def _at_dead_ends(walks: DataFrame, root_id: str) -> DataFrame:
     ended = walks.where(F.isnull("onward") & (F.col("dangling") | (F.col("end") != root_id)))
-    dead_ends = ended.select(
+    return ended.select(
         "compartment_id",
         F.when(F.col("dangling"), "UNKNOWN_PARENT").otherwise("NO_PARENT").alias("cause"),
         F.col("end").alias("cut_id"),
     )
 
-    # An endless walk points at a member of its cycle, whose own walk has seen only that cycle.
-    endless = walks.where(F.col("onward").isNotNull())
-    cuts = endless.select(F.col("compartment_id").alias("onward"), F.col("least_id").alias("cut_id"))
-    members = endless.select(F.col("onward").alias("compartment_id"), F.lit("ON_CYCLE").alias("cause"))
-    cycles = (
-        endless.join(cuts, "onward")
-        .join(members.distinct(), "compartment_id", "left")
-        .select("compartment_id", F.coalesce("cause", F.lit("BELOW_CYCLE")).alias("cause"), "cut_id")
-    )
-    cut_off = materialize(dead_ends.unionByName(cycles), "cut-off")
-    return with_group_totals(cut_off, ["cut_id"], affected=F.count("*"))
-
-
-def compartment_changes(compartments: DataFrame, listings: DataFrame, root_id: str) -> DataFrame:
-    """What the latest listing would add, revive, move, rename or mark as deleted."""
-    listed_at = moment(latest_listing_time(listings))
-    items = kept_items(listings.where(F.col("listed_at") == listed_at), root_id)
-    new = items.select("compartment_id", F.struct("parent_id", "name").alias("new"))
-    old = compartments.where(F.col("compartment_id") != root_id).select(
-        "compartment_id",
-        F.struct("parent_id", "name", "lifecycle_state", "last_refresh_ts").alias("old"),
-    )
-
-    def differs(field: str) -> Column:
-        return ~F.col(f"old.{field}").eqNullSafe(F.col(f"new.{field}"))
-
-    was_deleted = F.col("old.lifecycle_state") == DELETED
-    vanishes = ~was_deleted & (F.col("old.last_refresh_ts") < listed_at)
-    change = (
-        F.when(F.isnull("new"), F.when(vanishes, DELETED))
-        .when(F.isnull("old"), "NEW")
-        .when(was_deleted, "REVIVED")
-        .when(differs("parent_id"), "MOVED")
-        .when(differs("name"), "RENAMED")
-    )
-    values = [
-        F.col(f"{side}.{field}").alias(f"{side}_{field}")
-        for field in ("parent_id", "name")
-        for side in ("old", "new")
-    ]
-    return (
-        old.join(new, "compartment_id", "full")
-        .select("compartment_id", change.alias("change"), *values)
-        .where(F.col("change").isNotNull())
-    )
 
-
-def path_change_cost_impact(
-    cost_rows: DataFrame, compartments: DataFrame, listings: DataFrame, root_id: str
-) -> DataFrame:
-    """The past cost that moves to another path once the latest listing is applied."""
-    latest = listings.where(F.col("listed_at") == moment(latest_listing_time(listings)))
-    root = one_row(compartments.sparkSession).select(
-        F.lit(root_id), F.lit(None), F.lit(ROOT_VALUES["name"])
-    )
-    items = kept_items(latest, root_id).select(*_NODE).union(root)
-    upserted = compartments.select(*_NODE).join(items, "compartment_id", "left_anti").union(items)
-    trees = compartments.withColumn("is_new", F.lit(False)).unionByName(
-        materialize(upserted, "upserted").withColumn("is_new", F.lit(True)), allowMissingColumns=True
-    )
-    old_path = F.max(F.when(~F.col("is_new"), F.col("hierarchy_path")))
-    new_path = F.max(F.when(F.col("is_new"), F.col("hierarchy_path")))
-    moves = (
-        with_paths(trees, root_id, within=["is_new"])
-        .groupBy(F.col("compartment_id").alias("compartmentid"))
-        .agg(old_path.alias("old_path"), F.coalesce(new_path, old_path).alias("new_path"))
-        .where(~F.col("old_path").eqNullSafe(F.col("new_path")))
-    )
-    keys = ["compartmentid", "billingcurrency"]
-    return (
-        cost_rows.groupBy(*keys)
-        .agg(F.count("*").alias("charge_rows"), total("effectivecost").alias("effective_cost"))
-        .join(moves, "compartmentid")
-        .select(*keys, "old_path", "new_path", "charge_rows", "effective_cost")
-    )
-
-
-def cost_of_deleted_compartments(cost_rows: DataFrame, compartments: DataFrame) -> DataFrame:
-    """The cost attached to deleted compartments, and the part charged after their deletion."""
-    deleted = compartments.where(F.col("lifecycle_state") == DELETED).select(
-        "compartment_id", "name", F.col("last_refresh_ts").cast("date").alias("deleted_day")
-    )
-    charges = cost_rows.withColumnRenamed("compartmentid", "compartment_id")
+def _at_cycles(walks: DataFrame) -> DataFrame:
+    """An endless walk points at a member of its cycle, whose own walk has seen only that cycle."""
+    endless = walks.where(F.col("onward").isNotNull())
+    cuts = endless.selectExpr("compartment_id AS onward", "least_id AS cut_id")
+    members = endless.selectExpr("onward AS compartment_id", "true AS is_member").distinct()
+    cause = F.when(F.col("is_member"), "ON_CYCLE").otherwise("BELOW_CYCLE")
     return (
-        lookup(charges, deleted, "compartment_id", "inner")
-        .withColumn("day", charge_day())
-        .groupBy("compartment_id", "billingcurrency", "name", "deleted_day")
-        .agg(
-            total("effectivecost").alias("effective_cost"),
-            F.max("day").alias("last_cost_day"),
-            total("effectivecost", F.col("day") > F.col("deleted_day")).alias("cost_after_deletion"),
-        )
-    )
-
-
-def compartment_name_drift(cost_rows: DataFrame, compartments: DataFrame, root_id: str) -> DataFrame:
-    """Names on charges that differ from the stored one. The root's stored name is a placeholder."""
-    current = compartments.where(F.col("compartment_id") != root_id).select(
-        F.col("compartment_id").alias("compartmentid"), F.col("name").alias("current_name")
-    )
-    reported = (
-        cost_rows.where(F.col("compartmentname").isNotNull())
-        .withColumn("day", charge_day())
-        .groupBy("compartmentid", F.col("compartmentname").alias("reported_name"))
-        .agg(
-            F.count("*").alias("charge_rows"),
-            F.min("day").alias("first_day"),
-            F.max("day").alias("last_day"),
-        )
-    )
-    drifted = reported.join(current, "compartmentid").where(
-        ~F.col("reported_name").eqNullSafe(F.col("current_name"))
-    )
-    return drifted.select(
-        "compartmentid", "reported_name", "current_name", "charge_rows", "first_day", "last_day"
-    )
-
-
-def listing_summary(listings: DataFrame) -> DataFrame:
-    """Per landed listing: its pages, and how many items a refresh would count, keep or skip."""
-    per_id = listings.groupBy("listed_at", "compartment_id").agg(
-        F.count("*").alias("items"),
-        F.count_if(is_live()).alias("live"),
-        F.count_if(~F.col("lifecycle_state").eqNullSafe(ACTIVE)).alias("inactive"),
-        F.max("page").alias("last_page"),
-    )
-    return per_id.groupBy("listed_at").agg(
-        F.max("last_page").alias("last_page"),
-        F.sum("items").alias("items"),
-        F.sum("inactive").alias("inactive_items"),
-        F.sum(F.col("items") - F.col("inactive") - F.col("live")).alias("inaccessible_items"),
-        F.sum("live").alias("live_items"),
-        F.count_if(F.col("live") > 0).alias("live_compartments"),
+        endless.join(cuts, "onward")
+        .join(members, "compartment_id", "left")
+        .select("compartment_id", cause.alias("cause"), "cut_id")
     )

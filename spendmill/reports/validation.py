@@ -19,7 +19,10 @@ def table_counts(
     scheduled_jobs: DataFrame,
     snapshot: DataFrame,
 ) -> DataFrame:
-    """One row: the size of each table, and whether all three recurring jobs are enabled."""
+    """One row: the size of each table, and whether all three recurring jobs are enabled.
+
+    `failed_files` counts failed attempts, so a file that failed twice counts twice.
+    """
 
     def size(rows: DataFrame) -> Column:
         return rows.agg(F.count("*")).scalar()
@@ -36,7 +39,10 @@ def table_counts(
 
 
 def cost_crosscheck(cost_rows: DataFrame, snapshot: DataFrame) -> DataFrame:
-    """The total effective cost of raw table and snapshot, over all currencies, to the cent."""
+    """The total effective cost of raw table and snapshot, over all currencies, to the cent.
+
+    They differ if the snapshot is stale, or if it has lost or multiplied rows.
+    """
 
     def grand_total(source: str, rows: DataFrame, amount: str) -> DataFrame:
         cents = F.round(F.sum(amount), 2).cast("decimal(38,2)")
@@ -71,7 +77,11 @@ def daily_cost_reconciliation(cost_rows: DataFrame, snapshot: DataFrame) -> Data
 
 
 def uncovered_cost_rows(cost_rows: DataFrame, compartments: DataFrame) -> DataFrame:
-    """One row: how many charges name an unknown compartment, none at all, or a known one."""
+    """One row: how many charges name an unknown compartment, none at all, or a known one.
+
+    `uncovered_rows` should be near 0. If it grows, the compartment refresh is behind or can't see a
+    part of the tree.
+    """
     per_id = _with_coverage(cost_rows.groupBy("compartmentid").count(), compartments)
     return per_id.agg(
         tally("count", ~F.col("is_covered")).alias("uncovered_rows"),
@@ -84,7 +94,11 @@ def uncovered_cost_rows(cost_rows: DataFrame, compartments: DataFrame) -> DataFr
 def daily_cost_missing_path(
     cost_rows: DataFrame, compartments: DataFrame, root_id: str
 ) -> DataFrame:
-    """The snapshot's rows and cost by `path_status`: OK, or why there is no path."""
+    """The snapshot's rows and cost by `path_status`: OK, or why there is no path.
+
+    The charge has NO_ID, or an UNKNOWN_ID, or its compartment is stored but UNREACHABLE from the
+    root. Dashboards that filter by path miss all three.
+    """
     per_id = (
         daily_groups(cost_rows)
         .agg(F.sum("effectivecost").alias("cost"))
@@ -108,7 +122,11 @@ def daily_cost_missing_path(
 def load_quality(
     cost_rows: DataFrame, compartments: DataFrame, keys: Sequence[str] = ("billingaccountid",)
 ) -> DataFrame:
-    """Row counts, date range, unparsed values and compartment coverage per value of `keys`."""
+    """Row counts, date range, unparsed values and compartment coverage per value of `keys`.
+
+    Shifted columns show here as bad starts and null amounts, because a load stores null for what it
+    can't convert. `coverage` is the share of known ids among the rows that have an id.
+    """
     start = F.col("chargeperiodstart")
     faults = {
         "null_start_rows": start.isNull(),
@@ -117,10 +135,11 @@ def load_quality(
         "null_billed_rows": F.isnull("billedcost"),
         "null_period_rows": F.isnull("billingperiodstart") | F.isnull("billingperiodend"),
     }
+    fault_counts = [F.count_if(is_faulty).alias(name) for name, is_faulty in faults.items()]
     counts = (
         cost_rows.withColumn("day", charge_day())
         .groupBy(*keys, "compartmentid", "day")
-        .agg(F.count("*").alias("rows"), *(F.count_if(is_so).alias(n) for n, is_so in faults.items()))
+        .agg(F.count("*").alias("rows"), *fault_counts)
     )
     covered = F.col("is_covered")
     return (

@@ -6,7 +6,8 @@ from spendmill.tables import STORED_TABLES, Table
 
 
 def create_session_views(deployment: Deployment) -> None:
-    """Make each table, as it is now, a temporary view of the same name."""
+    """Make each table, as it is now, a temporary view of the same name, and the log `runs`."""
+    deployment.warehouse.runs().createOrReplaceTempView("runs")
     for table in STORED_TABLES:
         deployment.read(table).createOrReplaceTempView(table.name)
 

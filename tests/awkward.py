@@ -14,8 +14,14 @@ from tests.support import HEADER, NOW, ROOT, hours_ago, listed, record, report
 
 _IDS = [f"c{number}" for number in range(40)]
 _NAMES = ["lab", "Lab", "a / b", "", None, 'say "hi"', "研究", "\U0001f600", "\uffff"]
-_AMOUNTS = ["0", "1.5", "-1.5", "0.000000000001", "0.005", "42.123456789012", "999999999999.9", None]
-_ODD_PERIODS = [None, "", "pending", "2025-02-30", "2025-6-1", " 2025-06-01", "0000-01-01", "2024-02-29"]
+_AMOUNTS = ["0", "1.5", "-1.5", "1e-12", "0.005", "42.123456789012", "999999999999.9", None]
+_ODD_PERIODS = [
+    *(None, "", "pending", "2025-02-30"),
+    *("2025-6-1", " 2025-06-01", "0000-01-01", "2024-02-29"),
+]
+_BILLING_TIMES = ["2025-03-09T02:30:00.123Z", "2025-06-01T24:00:00.000Z"]
+_CATEGORIES = ["Usage"] * 6 + ["Purchase", "Tax", "Credit", "usage", None]
+_LOAD_DATES = [None, NOW, hours_ago(5), hours_ago(-1.5)]
 _LONG_TAGS = [json.dumps({"note": "é" * 4000, "cost_center": x}, ensure_ascii=False) for x in "ab"]
 _TAGS = [
     *(None, "", "{}", "[]", "null", "env=prod", '{"a":"b"} x', "{'a':'b'}", '{"cost_center":"cc'),
@@ -35,7 +41,7 @@ def tables(seed: int) -> dict[str, list[dict]]:
         "cost_rows": _cost_rows(random),
         "report_files": files,
         "loaded_files": [
-            {"filename": name, "load_date": random.choice([None, NOW, hours_ago(5), hours_ago(-1.5)])}
+            {"filename": name, "load_date": random.choice(_LOAD_DATES)}
             for name in random.sample(names, len(names) // 3)
         ],
         "load_failures": [
@@ -125,7 +131,7 @@ def _charge(random: Random) -> dict:
         usual = f"{day}T{random.randrange(2):02}:00Z"
         return usual if random.random() < 0.9 else random.choice(_ODD_PERIODS)
 
-    def reference() -> str | None:
+    def charge_number() -> str | None:
         return random.choice([None, f"n{random.randrange(400)}", f"n{random.randrange(400)}"])
 
     amounts = ["effectivecost", "billedcost", "listcost", "listunitprice", "usagequantity"]
@@ -139,7 +145,7 @@ def _charge(random: Random) -> dict:
         "billingperiodstart": random.choice([None, datetime(2025, 6, 1), datetime(2025, 6, 15, 9)]),
         "billingperiodend": random.choice([None, _TIMES[2]]),
         "billingcurrency": random.choice(["USD", "USD", "USD", "usd", None]),
-        "chargecategory": random.choice(["Usage"] * 6 + ["Purchase", "Tax", "Credit", "usage", None]),
+        "chargecategory": random.choice(_CATEGORIES),
         "chargesubcategory": random.choice([None, "Used Commitment", "Unused Commitment"]),
         "commitmentdiscountid": random.choice([None, "k1", "k2"]),
         "resourceid": random.choice([None, "", "r1", "r1", "r5", f"r{random.randrange(60)}"]),
@@ -148,8 +154,8 @@ def _charge(random: Random) -> dict:
         "compartmentname": random.choice(_NAMES),
         "skuid": random.choice([None, "s1", "s2"]),
         "tags": random.choice(_TAGS),
-        "referencenumber": reference(),
-        "backreferencenumber": reference() if random.random() < 0.7 else None,
+        "referencenumber": charge_number(),
+        "backreferencenumber": charge_number() if random.random() < 0.7 else None,
         "overageflag": random.choice(["Y", "y", "N", None]),
         "costoverage": random.choice(overages),
         "billedquantityoverage": random.choice(overages),
@@ -169,14 +175,15 @@ def _report_files(random: Random) -> list[dict]:
         values = {name: value for name, value in _charge(random).items() if value is not None}
         odd = {
             "effectivecost": random.choice([" 2 ", "NaN", "1E-3", "1e16", "+.5", " "]),
-            "billingperiodstart": random.choice(["2025-03-09T02:30:00.123Z", "2025-06-01T24:00:00.000Z"]),
+            "billingperiodstart": random.choice(_BILLING_TIMES),
             "chargedescription": random.choice(["two\nlines", "a\\", "x" * 4000, " " + "x" * 4001]),
         }
         full = record(**values | dict(random.sample(sorted(odd.items()), 1)))
         return random.choice([full] * 8 + ["", "short,3", full + ",extra"])
 
     def content() -> bytes | None:
-        good = report(*(line() for _ in range(random.randrange(12))), end=random.choice(["\n", "\r\n"]))
+        lines = [line() for _ in range(random.randrange(12))]
+        good = report(*lines, end=random.choice(["\n", "\r\n"]))
         odd = [
             *(None, b"", b"plain text", good[:-9], good[:-8] + bytes(8), gzip.compress(b"")),
             *(report(), report(line(), 'open,"quote'), good + gzip.compress(line().encode())),
@@ -186,7 +193,5 @@ def _report_files(random: Random) -> list[dict]:
 
     endings = [".csv.gz"] * 8 + [" (1)+%20.csv.gz", ".CSV.GZ", ".csv.gz.tmp"]
     ages = [0, 3, 3, 24, 24.001, 500, 90 * 24, 90 * 24 + 0.001]
-    return [
-        listed(f"2025/{n % 3}/f{n}{random.choice(endings)}", content(), hours_ago(random.choice(ages)))
-        for n in range(120)
-    ]
+    names = (f"2025/{n % 3}/f{n}{random.choice(endings)}" for n in range(120))
+    return [listed(name, content(), hours_ago(random.choice(ages))) for name in names]

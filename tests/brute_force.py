@@ -89,7 +89,7 @@ def read_report(content: bytes | None) -> Report | None:
     for record_no, fields in enumerate(filter(None, lines[1:]), start=1):
         padded = fields + [""] * len(REPORT_COLUMNS)
         texts = {name: field.strip(" ") for name, field in zip(REPORT_COLUMNS, padded)}
-        oversize = [n for n, value in texts.items() if len(value) > (32767 if n == "tags" else 4000)]
+        oversize = [n for n, text in texts.items() if len(text) > (32767 if n == "tags" else 4000)]
         if oversize:
             found.rejects.append((record_no, oversize[0], len(texts[oversize[0]])))
             continue

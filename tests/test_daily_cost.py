@@ -66,12 +66,13 @@ def test_a_merge_equals_a_rebuild_and_counts_each_file_once(spark, warehouse, se
     rebuild_daily_cost(warehouse, ROOT)
     may = warehouse.view().paths(DAILY_COST, ["2025-05"])
     lines = [record(**charge(8)), record(**charge(16, "2025-07-01")), record(effectivecost=32)]
-    load_reports(warehouse, frame(spark, REPORT_FILES, [listed("a.csv.gz", report(*lines))]), 1, NOW)
+    files = frame(spark, REPORT_FILES, [listed("a.csv.gz", report(*lines))])
+    load_reports(warehouse, files, 1, NOW)
 
     with session_settings(spark, settings):
-        touched = merge_daily_cost(warehouse, ROOT)
+        touched = rows_of(merge_daily_cost(warehouse, ROOT), "daily_effectivecost", "is_new")
 
-    assert rows_of(touched, "daily_effectivecost", "is_new") == [(10, False), (16, True), (32, False)]
+    assert touched == [(10, False), (16, True), (32, False)]
     assert warehouse.view().paths(DAILY_COST, ["2025-05"]) == may
     assert merge_daily_cost(warehouse, ROOT).isEmpty()
     assert rows_of(warehouse.read(MERGED_FILES), "filename") == [("a.csv.gz",)]

@@ -139,8 +139,8 @@ def test_a_task_that_dies_after_giving_rows_adds_none_twice(warehouse, folder, m
 
 def test_one_large_file_is_shared_among_tasks(spark, warehouse, folder, monkeypatch):
     monkeypatch.setattr(report_files, "_MOST_TASK_BYTES", 500_000)
-    random = Random(1)
-    large = report(*(record(effectivecost=n, tags=random.randbytes(900).hex()) for n in range(3000)))
+    noise = Random(1).randbytes
+    large = report(*(record(effectivecost=n, tags=noise(900).hex()) for n in range(3000)))
     files = {"large.csv.gz": large, "broken.csv.gz": large[:-5], "small.csv.gz": ONE_CHARGE}
     write_folder(folder, [listed(*file) for file in files.items()])
 

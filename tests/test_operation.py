@@ -112,6 +112,20 @@ def test_single_jobs_on_adopted_tables(site, tmp_path, capsys):
     assert site.result("query", "files_not_loaded")[0]["files_not_loaded"] == 1
 
 
+def test_streams_from_the_command_line(site, tmp_path):
+    arrivals = write_extract(tmp_path, cost_rows=[charge(compartmentid=name) for name in "ab"])
+    site.init()
+    site.land([report_file("1.csv.gz", 1)], [item("a")])
+
+    site.run("stream", "reports")
+    site.run("stream", "listings")
+    site.run("watch", "unknown_compartments", f"{arrivals}/cost_rows.parquet")
+
+    [unknown] = site.result("sql", "TABLE unknown_compartments")
+    assert unknown["compartmentid"] == "b"
+    assert [run["status"] for run in site.result("sql", "TABLE runs")] == ["SUCCESS"] * 3
+
+
 def test_a_failed_job_does_not_hold_up_the_rest_of_a_cycle(spark, warehouse, tmp_path):
     store(warehouse, COST_ROWS, [charge(compartmentid="a")])
     listing = frame(spark, COMPARTMENT_LISTINGS, [item("a")])

@@ -6,11 +6,11 @@ from functools import cached_property
 import pytest
 
 from spendmill.operators.daily import DAILY_KEYS, DAILY_SUMS
-from spendmill.queries import named_queries
+from spendmill.queries import named_queries, sql
 from spendmill.tables import REPORT_COLUMNS, TEXT
 from tests import brute_force
 from tests.brute_force import day, grouped, loaded_rows, total
-from tests.support import assert_same_rows, hours_ago, read_extract, rows_of
+from tests.support import assert_same_rows, hours_ago, read_extract, rows_of, run_sql, write_extract
 
 
 class Case:
@@ -42,11 +42,11 @@ def case(request, spark, extracts) -> Case:
 
 
 def by_day_and_path(rows: list[dict], compartments: dict[str, dict]) -> dict:
-    paths = {key: row["hierarchy_path"] for key, row in compartments.items()}
-    return grouped(
-        rows,
-        lambda r: (day(r["chargeperiodstart"]), paths.get(r["compartmentid"]), r["billingcurrency"]),
-    )
+    def key(row: dict) -> tuple:
+        path = compartments.get(row["compartmentid"], {}).get("hierarchy_path")
+        return day(row["chargeperiodstart"]), path, row["billingcurrency"]
+
+    return grouped(rows, key)
 
 
 def test_backfill(case):
@@ -149,6 +149,13 @@ def test_header_alignment(case):
     assert_same_rows(case.run("report_header_alignment"), expected)
 
 
+def test_pending_load_quality(case, tmp_path):
+    added, compartments = loaded_rows(case.due(1)), case.tables["compartments"]
+    as_loaded = write_extract(tmp_path, cost_rows=added, compartments=compartments)
+    expected = run_sql(as_loaded, sql.statement("load_quality"))
+    assert_same_rows(case.run("pending_load_quality"), rows_of(expected))
+
+
 def test_late_charge_impact(case):
     def key(row: dict) -> tuple:
         return day(row["chargeperiodstart"]), row["billingcurrency"]
@@ -167,13 +174,19 @@ def test_late_charge_impact(case):
 
 def test_incremental_merge(case):
     def key(row: dict) -> tuple:
-        days = {"cost_day": day(row["chargeperiodstart"]), "cost_end_day": day(row["chargeperiodend"])}
-        values = row | days | {"tags": row["tags"] and row["tags"][:4000]}
+        values = row | {
+            "cost_day": day(row["chargeperiodstart"]),
+            "cost_end_day": day(row["chargeperiodend"]),
+            "tags": row["tags"] and row["tags"][:4000],
+        }
         return tuple(values[name] for name in DAILY_KEYS)
 
+    def sums(rows: list[dict]) -> list:
+        return [total(rows, column) for column in DAILY_SUMS.values()]
+
     old = grouped(case.tables["cost_rows"], key)
     expected = [
-        (*group, group not in old, *(total(rows + old.get(group, []), c) for c in DAILY_SUMS.values()))
+        (*group, group not in old, *sums(rows + old.get(group, [])))
         for group, rows in grouped(loaded_rows(case.due(1)), key).items()
     ]
     assert_same_rows(case.run("daily_cost_incremental_merge"), expected)

@@ -95,7 +95,8 @@ def test_daily_cost(feed, warehouse, extract, compartments):
 
 
 def test_unknown_compartments(feed, warehouse, extract, compartments):
-    feed(COST_ROWS, lambda rows: monitors.stream_unknown_compartments(warehouse, rows, compartments))
+    watch = monitors.stream_unknown_compartments
+    feed(COST_ROWS, lambda rows: watch(warehouse, rows, compartments))
     assert_as_stated(warehouse.read(UNKNOWN_COMPARTMENTS), extract, "stream_unknown_compartments")
 
 
