@@ -146,7 +146,7 @@ def load_batch(
     """
     with warehouse.run(BATCH_JOB) as run:
         due = not_loaded(files, run.view.read(LOADED_FILES))
-        records = with_values(read_records(due, reject_limit=options.reject_limit, volume=volume))
+        records = with_values(read_records(due, options.reject_limit, volume))
         verdicts = file_verdicts(run.append_with_remainder(COST_ROWS, records, is_charge()))
         if options.audit:
             options.audit(run.appended(COST_ROWS))

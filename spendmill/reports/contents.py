@@ -41,7 +41,7 @@ def rejected_records(files: DataFrame, reject_limit: int = REJECT_LIMIT) -> Data
         "file_rejects",
         (F.col("file_rejects") > reject_limit).alias("over_limit"),
         reason.alias("reason"),
-        F.make_valid_utf8(F.col("text").cast("string")).alias("record"),
+        "record",
     )
 
 
@@ -51,7 +51,7 @@ def conversion_errors(files: DataFrame) -> DataFrame:
     It covers the records that a load would accept, of all reports, loaded or not.
     """
     names = [name for name, kind in REPORT_COLUMNS.items() if kind in PARSERS]
-    records = read_records(only_reports(files), names).where(is_charge())
+    records = read_records(only_reports(files)).where(is_charge())
     column, text = F.col("column_name"), F.col("text")
 
     def converts(kind: str) -> Column:
@@ -112,9 +112,8 @@ def late_charge_impact(
     `current_cost` is what the raw table holds for that day now.
     """
     keys = ["cost_day", "billingcurrency"]
-    pending = due_reports(files, ledger, BACKFILL_DAYS, now)
     late = (
-        read_charges(pending, ["chargeperiodstart", "billingcurrency", "effectivecost"])
+        read_charges(due_reports(files, ledger, BACKFILL_DAYS, now))
         .withColumn("cost_day", charge_day())
         .withColumn("lag", F.datediff(F.col("last_modified").cast("date"), "cost_day"))
         .where(F.col("lag") > grace_days)

@@ -20,11 +20,9 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from spendmill.sources.folders import Folder
 from spendmill.sources.parquet import STREAM_OPTIONS, Reader, one_row
 from spendmill.sources.scratch import materialize
-from spendmill.sources.tasks.files import DIGESTS, ENTRIES, Batches, digest_files, list_entries
+from spendmill.sources.tasks import files as tasks
 from spendmill.tables import TIME
 
-Task = Callable[[Batches], Batches]
-
 # URI schemes of the stores that tasks can stream from, with the name Arrow has for each.
 _ARROW_SCHEMES = {"file": "file", "hdfs": "hdfs", "gs": "gs", "s3": "s3", "s3a": "s3"}
 
@@ -75,8 +73,8 @@ def list_folder(spark: SparkSession, folder: str) -> DataFrame:
     for level in range(_SPREAD_LEVELS + 1):
         if level:
             entries = entries.repartition(spark.sparkContext.defaultParallelism, "object_name")
-        task = partial(list_entries, folder=uri, recursive=level == _SPREAD_LEVELS)
-        entries = run_task(entries, task, ENTRIES)
+        task = partial(tasks.list_entries, folder=uri, recursive=level == _SPREAD_LEVELS)
+        entries = _run(entries, task, tasks.ENTRIES)
     files = materialize(entries.where("is_file").drop("is_file"), "listing")
     return files.withColumn("folder", F.lit(uri))
 
@@ -106,23 +104,19 @@ def measure(files: DataFrame) -> Volume:
 
 
 def map_files(
-    files: DataFrame, task: Task, schema: pa.Schema, volume: Volume | None = None
+    files: DataFrame, read: tasks.FileReader, schema: pa.Schema, volume: Volume | None = None
 ) -> DataFrame:
-    """Deal the listed files out over the cluster and run a task function on their bytes."""
-    tasks = (volume or measure(files)).tasks(files.sparkSession)
+    """Deal the listed files out over the cluster and give the rows that `read` makes of each."""
+    shares = (volume or measure(files)).tasks(files.sparkSession)
     source = "content" if "content" in files.columns else "folder"
-    dealt = files.select("object_name", "last_modified", source).repartition(tasks)
-    return run_task(dealt, task, schema)
-
-
-def run_task(rows: DataFrame, task: Task, schema: pa.Schema) -> DataFrame:
-    return rows.mapInArrow(task, from_arrow_schema(schema, prefer_timestamp_ntz=True))
+    dealt = files.select("object_name", "last_modified", source).repartition(shares)
+    return _run(dealt, partial(tasks.read_each, read=read, schema=schema), schema)
 
 
 def file_digests(files: DataFrame) -> DataFrame:
     """The `size_bytes` and SHA-256 `digest` of each listed file that is still there."""
     if "content" not in files.columns:
-        return map_files(files, digest_files, DIGESTS)
+        return map_files(files, tasks.read_digest, tasks.DIGESTS)
     return files.where(F.col("content").isNotNull()).select(
         "object_name",
         "last_modified",
@@ -131,6 +125,10 @@ def file_digests(files: DataFrame) -> DataFrame:
     )
 
 
+def _run(rows: DataFrame, task: Callable, schema: pa.Schema) -> DataFrame:
+    return rows.mapInArrow(task, from_arrow_schema(schema, prefer_timestamp_ntz=True))
+
+
 def _binary_files(spark: SparkSession, reader: Reader, folder: str) -> DataFrame:
     files = reader.load(
         folder, format="binaryFile", schema=_BINARY_FILE_SCHEMA, recursiveFileLookup=True

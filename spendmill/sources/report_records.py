@@ -4,9 +4,10 @@ A report is gzip-packed UTF-8 CSV with a header. Fields bind to the 49 report co
 missing ones are null and extra ones are dropped. Values are trimmed of spaces, and blank or
 unconvertible ones become null. A record with an oversize field is rejected. A file fails as a
 whole if it is gone, doesn't unpack, ends inside a quote or holds too many rejected records.
+
+Tasks only unpack the files and cut them into records. Parsing and all after it is done by Spark.
 """
 
-from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -15,9 +16,9 @@ from pyspark.sql import functions as F
 from spendmill.functions.amounts import parse_amount
 from spendmill.functions.times import parse_billing_time
 from spendmill.settings import REJECT_LIMIT, TAGS_LIMIT, TEXT_LIMIT
-from spendmill.sources.report_files import Volume, map_files, measure, run_task, stored_size
+from spendmill.sources.report_files import Volume, map_files, measure, stored_size
 from spendmill.sources.tasks import reports as tasks
-from spendmill.tables import AMOUNT, REPORT_COLUMNS, TIME
+from spendmill.tables import AMOUNT, REPORT_COLUMNS, TEXT, TIME
 
 FIELD_LIMITS = {name: TAGS_LIMIT if name == "tags" else TEXT_LIMIT for name in REPORT_COLUMNS}
 PARSERS = {AMOUNT: parse_amount, TIME: parse_billing_time}
@@ -25,56 +26,44 @@ PARSERS = {AMOUNT: parse_amount, TIME: parse_billing_time}
 LARGE_FILE_SETTING = "spark.spendmill.largeFileBytes"
 _DEFAULT_LARGE_FILE = 8 * 1024 * 1024
 
+_CSV_SCHEMA = ", ".join(f"{name} {TEXT}" for name in REPORT_COLUMNS)
+_CSV_OPTIONS = {"mode": "PERMISSIVE", "escape": '"', "charToEscapeQuoteEscaping": '"'}
+
 
 def read_records(
-    files: DataFrame,
-    columns: Sequence[str] = tuple(REPORT_COLUMNS),
-    reject_limit: int = REJECT_LIMIT,
-    volume: Volume | None = None,
+    files: DataFrame, reject_limit: int = REJECT_LIMIT, volume: Volume | None = None
 ) -> DataFrame:
-    """One row per accepted record, with the given columns as text, and one `verdict` per file.
+    """One row per accepted record, with the report columns as text, and one `verdict` per file."""
+    file = ["object_name", "last_modified", "verdict"]
+    fields = F.from_csv(F.col("record").cast(TEXT), _CSV_SCHEMA, _CSV_OPTIONS)
+    # Behind `inline`, a record is parsed once: no later filter can copy the expression.
+    return (
+        _read_blocks(files, reject_limit, volume or measure(files))
+        .select(*file, F.explode_outer("records").alias("record"))
+        .select(*file, F.inline(F.array(fields)))
+        .selectExpr(*file, *(f"nullif(trim({name}), '') AS {name}" for name in REPORT_COLUMNS))
+    )
 
-    Gzip can't be split, so each file is unpacked by one task. Where a large file would keep its
-    task busy twice as long as the others, that task only cuts it into blocks for all to share.
-    """
-    spark, volume = files.sparkSession, volume or measure(files)
-    rules = {"limits": FIELD_LIMITS, "reject_limit": reject_limit}
-    read = partial(tasks.read_records, **rules, columns=columns)
-    schema = tasks.records_schema(columns)
 
-    least_large = int(spark.conf.get(LARGE_FILE_SETTING, str(_DEFAULT_LARGE_FILE)))
-    large = max(least_large, 2 * volume.total_bytes // volume.tasks(spark))
-    if volume.largest_bytes <= large:
-        return map_files(files, read, schema, volume)
-
-    is_large = stored_size(files) > large
-    cut = partial(tasks.cut_pieces, **rules)
-    bind = partial(tasks.bind_pieces, limits=FIELD_LIMITS, columns=columns)
-    pieces = map_files(files.where(is_large), cut, tasks.PIECES, volume)
-    shared = pieces.repartition(volume.tasks(spark), "object_name", "block_no")
-    others = map_files(files.where(~is_large), read, schema, volume)
-    return others.unionByName(run_task(shared, bind, schema))
+def read_charges(files: DataFrame) -> DataFrame:
+    """The typed rows that loading the listed files would add, with their file's name and time."""
+    return with_values(read_records(files)).where(is_charge()).drop("verdict")
 
 
 def read_verdicts(files: DataFrame, reject_limit: int = REJECT_LIMIT) -> DataFrame:
-    """`file_verdicts` of the listed files, without splitting their records into fields."""
-    task = partial(tasks.read_verdicts, limits=FIELD_LIMITS, reject_limit=reject_limit)
-    return file_verdicts(map_files(files, task, tasks.VERDICTS))
+    """`file_verdicts` of the listed files, without parsing their records."""
+    read = partial(tasks.read_verdict, limits=FIELD_LIMITS, reject_limit=reject_limit)
+    return file_verdicts(map_files(files, read, tasks.VERDICTS))
 
 
 def read_rejects(files: DataFrame) -> DataFrame:
-    """The `text` of each rejected record, with its number and its first oversize field."""
+    """Each rejected `record`, with its number in the file and its first oversize field."""
     return map_files(files, partial(tasks.read_rejects, limits=FIELD_LIMITS), tasks.REJECTS)
 
 
 def read_headers(files: DataFrame) -> DataFrame:
     """The header `fields` of each listed file that unpacks completely to some text."""
-    return map_files(files, tasks.read_headers, tasks.HEADERS)
-
-
-def read_charges(files: DataFrame, columns: Sequence[str] = tuple(REPORT_COLUMNS)) -> DataFrame:
-    """The typed rows that loading the listed files would add, with their file's name and time."""
-    return with_values(read_records(files, columns)).where(is_charge()).drop("verdict")
+    return map_files(files, tasks.read_header, tasks.HEADERS)
 
 
 def is_charge() -> Column:
@@ -84,10 +73,8 @@ def is_charge() -> Column:
 
 def with_values(records: DataFrame) -> DataFrame:
     """Turn the text of the number and time columns into their declared types."""
-    kinds = {name: REPORT_COLUMNS.get(name) for name in records.columns}
-    return records.withColumns(
-        {name: PARSERS[kind](F.col(name)) for name, kind in kinds.items() if kind in PARSERS}
-    )
+    typed = {name: kind for name, kind in REPORT_COLUMNS.items() if kind in PARSERS}
+    return records.withColumns({name: PARSERS[kind](F.col(name)) for name, kind in typed.items()})
 
 
 def file_verdicts(records: DataFrame) -> DataFrame:
@@ -98,3 +85,23 @@ def file_verdicts(records: DataFrame) -> DataFrame:
         "verdict.rows_rejected",
         F.substring("verdict.error_message", 1, TEXT_LIMIT).alias("error_message"),
     )
+
+
+def _read_blocks(files: DataFrame, reject_limit: int, volume: Volume) -> DataFrame:
+    """The verdicts and the blocks of records.
+
+    Gzip can't be split, so each file is unpacked by one task, which as a rule goes on with its
+    blocks. Only those of a large file with over twice a task's share are shuffled to all tasks.
+    """
+    spark = files.sparkSession
+    read = partial(tasks.read_blocks, limits=FIELD_LIMITS, reject_limit=reject_limit)
+    unpack = partial(map_files, read=read, schema=tasks.BLOCKS, volume=volume)
+
+    least_large = int(spark.conf.get(LARGE_FILE_SETTING, str(_DEFAULT_LARGE_FILE)))
+    large = max(least_large, 2 * volume.total_bytes // volume.tasks(spark))
+    if volume.largest_bytes <= large:
+        return unpack(files)
+
+    is_large, block = stored_size(files) > large, ["object_name", "block_no"]
+    shared = unpack(files.where(is_large)).repartition(volume.tasks(spark), *block)
+    return unpack(files.where(~is_large)).unionByName(shared)

@@ -1,4 +1,4 @@
-"""Cut UTF-8 CSV into whole records, and split blocks of records into columns with Arrow.
+"""Cut UTF-8 CSV into whole records, which Spark can then parse one by one.
 
 Fields are parted by commas and may stand in double quotes, which can hold commas, line breaks and
 doubled quotes. Lines end in LF or CRLF. A backslash, a CR on its own and a quote in the middle of
@@ -8,13 +8,11 @@ a field are plain text.
 import codecs
 import csv
 import re
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator
 from itertools import pairwise
 from typing import BinaryIO
 
 import numpy as np
-import pyarrow as pa
-from pyarrow import csv as arrow_csv
 
 from spendmill.sources.tasks.files import READ_SIZE
 
@@ -22,15 +20,21 @@ from spendmill.sources.tasks.files import READ_SIZE
 _FIELD = rb'(?: *+"(?:[^"]++|"")*+"|(?! *+"))[^,\n]*+'
 _RECORD_OR_REST = re.compile(rb"(%s(?:,%s)*+)\n|(.+)" % (_FIELD, _FIELD), re.DOTALL)
 
-# CSV readers end a line at any CR, so one that is text is handed to them behind this character.
-_ESCAPE = b"\x1b"
+# The field after a comma: what stands in quotes, and what follows them.
+_QUOTED_AND_PLAIN = re.compile(rb',(?: *+"((?:[^"]++|"")*+)"?)?([^,]*+)')
+
+# Outside quotes, `from_csv` takes this character for the end of the record.
+_SPARK_LINE_END = "\uffff".encode()
 
 # An open quote would otherwise pull the rest of a file of any size into memory.
 _LONGEST_RECORD = 256 << 20
 
 
 def cut_records(stream: BinaryIO) -> Iterator[list[bytes]]:
-    """The stream's records without their line ends, a list at a time. Empty lines are kept."""
+    """The stream's records, strictly quoted and without line ends, a list at a time.
+
+    Empty lines are kept. A stream that ends inside a quote raises `csv.Error`.
+    """
     rest, at_end = stream.read(len(codecs.BOM_UTF8)).removeprefix(codecs.BOM_UTF8), False
     while not at_end:
         more = stream.read(max(READ_SIZE, len(rest)))
@@ -45,83 +49,35 @@ def cut_records(stream: BinaryIO) -> Iterator[list[bytes]]:
 
 
 def split_record(record: bytes) -> list[str]:
-    """The fields of one record."""
-    return _split_escaped(_escaped(record).decode(errors="replace"))
+    """The fields of one record, for the few that must be looked into before Spark gets them."""
+    return [
+        (quoted.replace(b'""', b'"') + plain).decode(errors="replace")
+        for quoted, plain in _QUOTED_AND_PLAIN.findall(b"," + record)
+    ]
 
 
-def split_blocks(
-    blocks: Iterable[bytes], width: int, positions: Sequence[int]
-) -> tuple[pa.Table, np.ndarray]:
-    """The fields at `positions` of blocks of non-empty records; null where a record is too short.
-
-    Records of `width` fields are split in bulk and any others one by one, which changes their
-    order: the array tells which record, counted from 0, each row of the table came from.
-    """
-    ragged = {}
-
-    def set_aside(row: arrow_csv.InvalidRow) -> str:
-        ragged[row.number - 1] = row.text
-        return "skip"
-
-    names = [str(at) for at in range(max(width, max(positions) + 1))]
-    schema = pa.schema((names[at], pa.string()) for at in positions)
-    data = _escaped(b"\n".join([b"", *map(_valid_utf8, blocks), b""]))
-    regular = arrow_csv.read_csv(
-        pa.py_buffer(data),
-        arrow_csv.ReadOptions(column_names=names[:width], block_size=len(data), use_threads=False),
-        arrow_csv.ParseOptions(
-            escape_char=_ESCAPE.decode(), newlines_in_values=True, invalid_row_handler=set_aside
-        ),
-        arrow_csv.ConvertOptions(
-            check_utf8=False,
-            column_types=schema,
-            include_columns=schema.names,
-            include_missing_columns=True,
-        ),
-    )
-    others = [dict(zip(names, _split_escaped(record))) for record in ragged.values()]
-    table = pa.concat_tables([regular, pa.Table.from_pylist(others, schema)])
-    aside = np.fromiter(ragged, np.int64)
-    return table, np.append(np.delete(np.arange(len(table)), aside), aside)
+def join_record(fields: list[str]) -> bytes:
+    """The fields as a record in which each is quoted."""
+    return ",".join('"' + field.replace('"', '""') + '"' for field in fields).encode()
 
 
 def _cut(data: bytes) -> tuple[list[bytes], bytes]:
     """The whole records that the data starts with, and what is left after them."""
-    codes = np.frombuffer(data, np.uint8)
-    quotes, breaks = np.flatnonzero(codes == ord('"')), np.flatnonzero(codes == ord("\n"))
-    openers = quotes[::2]
-    if codes[openers[openers > 0] - 1].tobytes().strip(b',\n"'):
+    # The added line feeds stand before the first byte as well as after the last.
+    codes = np.frombuffer(data + b"\n\n", np.uint8)
+    quotes, breaks = np.flatnonzero(codes == ord('"')), np.flatnonzero(codes[:-2] == ord("\n"))
+    before, after = quotes[::2] - 1, quotes[1::2] + 1
+    after += (codes[after] == ord("\r")) & (codes[after + 1] == ord("\n"))
+    if codes[np.append(before, after)].tobytes().strip(b',\n"') or _SPARK_LINE_END in data:
         return _cut_untidy(data)
-    # Quotes open at the start of fields only, so a line break is inside one after an odd number.
+    # All quotes enclose whole fields, so a line break is inside one after an odd number of them.
     ends = [-1, *breaks[np.searchsorted(quotes, breaks) % 2 == 0].tolist()]
     records = [data[last + 1 : end].removesuffix(b"\r") for last, end in pairwise(ends)]
     return records, data[ends[-1] + 1 :]
 
 
 def _cut_untidy(data: bytes) -> tuple[list[bytes], bytes]:
-    """Cut field by field where quotes follow spaces or text, and quote the records anew."""
-
-    def requoted(record: bytes) -> bytes:
-        fields = split_record(record) if record else []
-        return ",".join('"' + field.replace('"', '""') + '"' for field in fields).encode()
-
+    """Cut field by field, and quote the records anew so that every parser reads them alike."""
     found = _RECORD_OR_REST.findall(data)
-    records = [requoted(record.removesuffix(b"\r")) for record, rest in found if not rest]
-    return records, found[-1][1]
-
-
-def _valid_utf8(data: bytes) -> bytes:
-    try:
-        pa.array([data]).cast(pa.string())
-    except pa.ArrowInvalid:
-        return data.decode(errors="replace").encode()
-    return data
-
-
-def _escaped(data: bytes) -> bytes:
-    return data.replace(_ESCAPE, _ESCAPE * 2).replace(b"\r", _ESCAPE + b"\r")
-
-
-def _split_escaped(record: str) -> list[str]:
-    csv.field_size_limit(2**31 - 1)
-    return next(csv.reader([record], skipinitialspace=True, escapechar=_ESCAPE.decode())) or [""]
+    records = (record.removesuffix(b"\r") for record, rest in found if not rest)
+    return [record and join_record(split_record(record)) for record in records], found[-1][1]

@@ -1,4 +1,4 @@
-"""List stored files and get at their bytes."""
+"""List stored files and run a function on the bytes of each."""
 
 import hashlib
 import io
@@ -13,12 +13,18 @@ from pyarrow.fs import FileSelector, FileSystem
 Batches = Iterator[pa.RecordBatch]
 Opener = Callable[[], BinaryIO]
 
+# Gets a way to open one file, and gives any number of rows for it.
+FileReader = Callable[[Opener], Iterator[dict]]
+
 FILE = pa.schema([("object_name", pa.string()), ("last_modified", pa.timestamp("us"))])
 ENTRIES = pa.schema([*FILE, ("size_bytes", pa.int64()), ("is_file", pa.bool_())])
 DIGESTS = pa.schema([*FILE, ("size_bytes", pa.int64()), ("digest", pa.string())])
 
 READ_SIZE = 1 << 20
 
+# Rows go back to Spark in batches of this many. None holds much more than one read of a file.
+_BATCH_ROWS = 32
+
 
 def list_entries(batches: Batches, folder: str, recursive: bool) -> Batches:
     """Replace each sub-folder by what it holds, and pass files on as they are."""
@@ -39,22 +45,32 @@ def list_entries(batches: Batches, folder: str, recursive: bool) -> Batches:
             yield pa.RecordBatch.from_pylist(entries, ENTRIES)
 
 
-def digest_files(batches: Batches) -> Batches:
-    """Give the size and SHA-256 of each file that is still there."""
-    for file, opener in with_openers(batches):
-        digest, size = hashlib.sha256(), 0
-        try:
-            with opener() as stored:
-                while chunk := stored.read(READ_SIZE):
-                    digest.update(chunk)
-                    size += len(chunk)
-        except FileNotFoundError:
-            continue
-        entry = {**file, "size_bytes": size, "digest": digest.hexdigest()}
-        yield pa.RecordBatch.from_pylist([entry], DIGESTS)
+def read_each(batches: Batches, read: FileReader, schema: pa.Schema) -> Batches:
+    """Give the rows that `read` makes of each listed file, with the file's name and time."""
+    rows = []
+    for file, opener in _with_openers(batches):
+        for row in read(opener):
+            rows.append(file | row)
+            if len(rows) == _BATCH_ROWS:
+                yield pa.RecordBatch.from_pylist(rows, schema)
+                rows = []
+    yield pa.RecordBatch.from_pylist(rows, schema)
+
+
+def read_digest(opener: Opener) -> Iterator[dict]:
+    """Give the file's size and SHA-256, if it is still there."""
+    digest, size = hashlib.sha256(), 0
+    try:
+        with opener() as stored:
+            while chunk := stored.read(READ_SIZE):
+                digest.update(chunk)
+                size += len(chunk)
+    except FileNotFoundError:
+        return
+    yield {"size_bytes": size, "digest": digest.hexdigest()}
 
 
-def with_openers(batches: Batches) -> Iterator[tuple[dict, Opener]]:
+def _with_openers(batches: Batches) -> Iterator[tuple[dict, Opener]]:
     """Each listed file with a way to open it: from its `folder`, or else from its `content`."""
     connect = cache(FileSystem.from_uri)
     for batch in batches:

@@ -1,6 +1,6 @@
-"""Unpack report files, give each a verdict, and bind the fields of its records to columns.
+"""Unpack report files and give each a verdict.
 
-Spark's CSV reader can't tell which file was broken: it either fails the whole job or silently
+Spark's CSV file reader can't tell which file was broken: it either fails the whole job or silently
 keeps the file's first rows. Here no record leaves before its file has been read to the end.
 """
 
@@ -9,16 +9,13 @@ import csv
 import gzip
 import re
 import zlib
-from collections import defaultdict
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping
 from typing import NamedTuple
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
-from spendmill.sources.tasks.csv_text import cut_records, split_blocks, split_record
-from spendmill.sources.tasks.files import FILE, READ_SIZE, Batches, Opener, with_openers
+from spendmill.sources.tasks.csv_text import cut_records, join_record, split_record
+from spendmill.sources.tasks.files import FILE, READ_SIZE, Opener
 
 # The report columns in file order, each with the most code points that its value may have.
 Limits = Mapping[str, int]
@@ -26,30 +23,24 @@ Limits = Mapping[str, int]
 _VERDICT = pa.struct(
     [("rows_loaded", pa.int64()), ("rows_rejected", pa.int64()), ("error_message", pa.string())]
 )
-_BLOCK = [("block_no", pa.int64()), ("width", pa.int32()), ("rows", pa.int32())]
 _REJECT = [("record_no", pa.int64()), ("column_name", pa.string()), ("field_length", pa.int64())]
 
 VERDICTS = pa.schema([*FILE, ("verdict", _VERDICT)])
-PIECES = pa.schema([*VERDICTS, *_BLOCK, ("text", pa.binary())])
-REJECTS = pa.schema([*FILE, *_REJECT, ("file_rejects", pa.int64()), ("text", pa.binary())])
+BLOCKS = pa.schema([*VERDICTS, ("block_no", pa.int64()), ("records", pa.list_(pa.binary()))])
+REJECTS = pa.schema([*FILE, *_REJECT, ("file_rejects", pa.int64()), ("record", pa.string())])
 HEADERS = pa.schema([*FILE, ("fields", pa.list_(pa.string()))])
 
 _UNREADABLE = (OSError, EOFError, zlib.error, csv.Error)
 
-# A file's text waits in memory for its verdict up to this size. A larger file is
-# unpacked a second time instead.
+# Up to this size, a file's records wait in memory for its verdict. A larger file is unpacked a
+# second time instead.
 _HELD_BYTES = 256 << 20
-_BATCH_BYTES = 8 << 20
-_BATCH_ROWS = 10_000
 
 
 class _Block(NamedTuple):
-    """A stretch of a report: its accepted `rows` as `text`, and its rejected records."""
-
-    width: int
-    rows: int
-    text: bytes
+    accepted: list[bytes]
     rejects: list[dict]
+    end: int
 
 
 class _Report(NamedTuple):
@@ -58,158 +49,86 @@ class _Report(NamedTuple):
     blocks: Iterable[_Block]
 
 
-def records_schema(columns: Sequence[str]) -> pa.Schema:
-    """Rows that hold either the `verdict` on a file or the columns of one of its records."""
-    return pa.schema([*VERDICTS, *((name, pa.string()) for name in columns)])
-
-
-def read_records(
-    batches: Batches, limits: Limits, reject_limit: int, columns: Sequence[str]
-) -> Batches:
-    """Give a verdict for each file, and the accepted records of those that don't fail."""
-    return _bind(_pieces(batches, limits, reject_limit), limits, columns)
-
-
-def cut_pieces(batches: Batches, limits: Limits, reject_limit: int) -> Batches:
-    """The first half of `read_records`: verdicts and blocks of text, which any task can take on."""
-    return _batches(_pieces(batches, limits, reject_limit), PIECES)
-
-
-def bind_pieces(batches: Batches, limits: Limits, columns: Sequence[str]) -> Batches:
-    """The second half of `read_records`."""
-    return _bind((piece for batch in batches for piece in batch.to_pylist()), limits, columns)
-
-
-def read_verdicts(batches: Batches, limits: Limits, reject_limit: int) -> Batches:
-    """Give the verdicts alone."""
-    verdicts = (
-        {**file, "verdict": _judge(opener, limits, reject_limit)[0]}
-        for file, opener in with_openers(batches)
-    )
-    return _batches(verdicts, VERDICTS)
-
-
-def read_rejects(batches: Batches, limits: Limits) -> Batches:
-    """Give the rejected records of each file that can be read to its end."""
-
-    def rejects() -> Iterator[dict]:
-        for file, opener in with_openers(batches):
-            try:
-                report = _read_through(opener, limits)
-            except _UNREADABLE:
-                continue
-            for block in report.blocks if report.rejected else ():
-                for reject in block.rejects:
-                    yield {**file, **reject, "file_rejects": report.rejected}
-
-    return _batches(rejects(), REJECTS)
-
-
-def read_headers(batches: Batches) -> Batches:
-    """Give the fields of the first line of each file that unpacks completely to some text."""
+def read_blocks(opener: Opener, limits: Limits, reject_limit: int) -> Iterator[dict]:
+    """Give the file's verdict and then, unless it fails, its accepted records in blocks."""
+    try:
+        accepted, rejected, blocks = _read_through(opener, limits)
+    except _UNREADABLE as error:
+        yield {"verdict": {"error_message": f"unreadable: {error}"}}
+        return
+    if rejected > reject_limit:
+        yield {"verdict": {"error_message": f"{rejected} rejected records, over {reject_limit}"}}
+        return
+    yield {"verdict": {"rows_loaded": accepted, "rows_rejected": rejected}}
+    for block_no, block in enumerate(blocks):
+        if block.accepted:
+            yield {"block_no": block_no, "records": block.accepted}
 
-    def headers() -> Iterator[dict]:
-        for file, opener in with_openers(batches):
-            try:
-                with opener() as stored, gzip.open(stored) as unpacked:
-                    line = unpacked.readline()
-                    while unpacked.read(READ_SIZE):
-                        pass
-            except _UNREADABLE:
-                continue
-            if line:
-                header = re.sub(rb"\r?\n", b"", line.removeprefix(codecs.BOM_UTF8))
-                yield {**file, "fields": split_record(header)}
 
-    return _batches(headers(), HEADERS)
+def read_verdict(opener: Opener, limits: Limits, reject_limit: int) -> Iterator[dict]:
+    """Give the file's verdict alone."""
+    yield next(read_blocks(opener, limits, reject_limit))
 
 
-def _pieces(batches: Batches, limits: Limits, reject_limit: int) -> Iterator[dict]:
-    for file, opener in with_openers(batches):
-        verdict, blocks = _judge(opener, limits, reject_limit)
-        yield {**file, "verdict": verdict, "rows": 0}
-        for block_no, (width, rows, text, _) in enumerate(blocks):
-            if rows:
-                yield {**file, "block_no": block_no, "width": width, "rows": rows, "text": text}
+def read_rejects(opener: Opener, limits: Limits) -> Iterator[dict]:
+    """Give the file's rejected records, if it can be read to its end."""
+    try:
+        _, rejected, blocks = _read_through(opener, limits)
+    except _UNREADABLE:
+        return
+    for block in blocks if rejected else ():
+        yield from ({**reject, "file_rejects": rejected} for reject in block.rejects)
 
 
-def _judge(opener: Opener, limits: Limits, reject_limit: int) -> tuple[dict, Iterable[_Block]]:
-    """A file's verdict, and its blocks unless it fails."""
+def read_header(opener: Opener) -> Iterator[dict]:
+    """Give the fields of the file's first line, if it unpacks completely to some text."""
     try:
-        accepted, rejected, blocks = _read_through(opener, limits)
-    except _UNREADABLE as error:
-        return {"error_message": f"{type(error).__name__}: {error}"}, ()
-    if rejected > reject_limit:
-        return {"error_message": f"{rejected} rejected records; the limit is {reject_limit}"}, ()
-    return {"rows_loaded": accepted, "rows_rejected": rejected}, blocks
+        with opener() as stored, gzip.open(stored) as unpacked:
+            line = unpacked.readline()
+            while unpacked.read(READ_SIZE):
+                pass
+    except _UNREADABLE:
+        return
+    if line:
+        header = re.sub(rb"\r?\n", b"", line.removeprefix(codecs.BOM_UTF8))
+        yield {"fields": split_record(header)}
 
 
 def _read_through(opener: Opener, limits: Limits) -> _Report:
-    held, size, accepted, rejected = [], 0, 0, 0
+    held, accepted, rejected, fits = [], 0, 0, True
     for block in _blocks(opener, limits):
-        accepted += block.rows
+        accepted += len(block.accepted)
         rejected += len(block.rejects)
-        size += len(block.text) + sum(len(reject["text"]) for reject in block.rejects)
-        if size <= _HELD_BYTES:
+        if fits := block.end <= _HELD_BYTES:
             held.append(block)
-    blocks = held if size <= _HELD_BYTES else _blocks(opener, limits)
-    return _Report(accepted, rejected, blocks)
+    return _Report(accepted, rejected, held if fits else _blocks(opener, limits))
 
 
 def _blocks(opener: Opener, limits: Limits) -> Iterator[_Block]:
-    """The records after the header. `width`, that of the header, is what most of them will have."""
-    width, earlier, least_limit = None, 0, min(limits.values())
+    """The records after the header, without empty lines. Only long ones are looked into."""
+    earlier, at_header, least_limit = 0, True, min(limits.values())
     with opener() as stored, gzip.open(stored) as unpacked:
         for lines in cut_records(unpacked):
-            if width is None and lines:
-                width = len(split_record(lines.pop(0)))
+            if at_header and lines:
+                lines, at_header = lines[1:], False
             accepted, rejects = [], []
             for record_no, record in enumerate(filter(None, lines), start=earlier + 1):
-                if len(record) > least_limit and (fault := _first_oversize(record, limits)):
-                    rejects.append({"record_no": record_no, **fault, "text": record})
-                else:
+                if len(record) <= least_limit:
                     accepted.append(record)
+                    continue
+                # Extra fields are dropped here, as some 20,000 of them would fail Spark's parser.
+                fields = split_record(record)[: len(limits)]
+                if oversize := _first_oversize(fields, limits):
+                    text = record.decode(errors="replace")
+                    rejects.append({"record_no": record_no, **oversize, "record": text})
+                else:
+                    accepted.append(join_record(fields))
             earlier += len(accepted) + len(rejects)
-            yield _Block(width, len(accepted), b"\n".join(accepted), rejects)
+            yield _Block(accepted, rejects, unpacked.tell())
 
 
-def _first_oversize(record: str, limits: Limits) -> dict | None:
-    for field, (name, limit) in zip(split_record(record), limits.items()):
+def _first_oversize(fields: list[str], limits: Limits) -> dict | None:
+    for field, (name, limit) in zip(fields, limits.items()):
         if (length := len(field.strip(" "))) > limit:
             return {"column_name": name, "field_length": length}
     return None
-
-
-def _bind(pieces: Iterable[dict], limits: Limits, columns: Sequence[str]) -> Batches:
-    """Split blocks into trimmed columns, null where blank. Small files share a call to Arrow."""
-    schema, positions = records_schema(columns), [list(limits).index(name) for name in columns]
-    for group in _groups(pieces):
-        yield pa.RecordBatch.from_pylist([piece for piece in group if not piece["rows"]], schema)
-        by_width = defaultdict(list)
-        for piece in group:
-            if piece["rows"]:
-                by_width[piece["width"]].append(piece)
-        for width, blocks in by_width.items():
-            fields, origins = split_blocks((block["text"] for block in blocks), width, positions)
-            block_of = np.repeat(np.arange(len(blocks)), [block["rows"] for block in blocks])
-            files = pa.RecordBatch.from_pylist(blocks, VERDICTS).take(block_of[origins])
-            trimmed = (pc.ascii_trim(column, " ") for column in fields.columns)
-            values = [pc.if_else(pc.equal(column, ""), None, column) for column in trimmed]
-            yield from pa.table([*files.columns, *values], schema).to_batches()
-
-
-def _batches(rows: Iterable[dict], schema: pa.Schema) -> Batches:
-    return (pa.RecordBatch.from_pylist(group, schema) for group in _groups(rows))
-
-
-def _groups(rows: Iterable[dict]) -> Iterator[list[dict]]:
-    """The rows in lists that are bounded both in length and in the size of their `text`."""
-    group, size = [], 0
-    for row in rows:
-        group.append(row)
-        size += len(row.get("text") or b"")
-        if size >= _BATCH_BYTES or len(group) >= _BATCH_ROWS:
-            yield group
-            group, size = [], 0
-    if group:
-        yield group

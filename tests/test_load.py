@@ -15,7 +15,7 @@ from spendmill.settings import REJECT_LIMIT
 from spendmill.sources import report_files
 from spendmill.sources.report_files import Volume, list_folder
 from spendmill.sources.report_records import LARGE_FILE_SETTING
-from spendmill.sources.tasks import reports as report_tasks
+from spendmill.sources.tasks import files as file_tasks
 from spendmill.sources.warehouse import Warehouse
 from spendmill.tables import COST_ROWS, LOAD_FAILURES, LOADED_FILES
 from tests.support import (
@@ -123,14 +123,14 @@ def test_a_stopped_load_keeps_its_finished_batches(spark, warehouse, folder, fin
 
 
 def test_a_task_that_dies_after_giving_rows_adds_none_twice(warehouse, folder, monkeypatch):
-    read_records = report_tasks.read_records
+    read_each = file_tasks.read_each
 
-    def dying_once(batches, **rules):
-        yield from read_records(batches, **rules)
+    def dying_once(batches, **arguments):
+        yield from read_each(batches, **arguments)
         if TaskContext.get().attemptNumber() == 0:
             raise ConnectionError("the executor was lost")
 
-    monkeypatch.setattr(report_tasks, "read_records", dying_once)
+    monkeypatch.setattr(file_tasks, "read_each", dying_once)
     write_folder(folder, [listed("a.csv.gz", ONE_CHARGE), listed("b.csv.gz", CUT_OFF)])
 
     assert load_reports(warehouse, str(folder), 1, NOW).counts == (1, 1, 1)
