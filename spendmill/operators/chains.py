@@ -62,10 +62,11 @@ def follow_links(
         "onward": Gather(link, lambda links: F.col(links[-1])),
         **(gather or {}),
     }
-    walks = rows.withColumns({name: value.own for name, value in values.items()})
-    reach = 1
+    stretches = rows.withColumns({name: value.own for name, value in values.items()})
+    # Links pack so tightly that a scan would give few tasks a lot to do.
+    walks, reach = stretches.repartition(node), 1
     while True:
-        walks = materialize(_lengthen(walks, node, within, values), "walks")
+        walks = stretches = materialize(_lengthen(walks, stretches, node, within, values), "walks")
         reach *= _STRETCHES_PER_PASS
         ended_steps = F.when(F.isnull("onward"), F.col("steps"))
         still_open, longest = walks.agg(F.count("onward"), F.max(ended_steps)).first()
@@ -77,12 +78,16 @@ def follow_links(
 
 
 def _lengthen(
-    walks: DataFrame, node: str, within: Sequence[str], values: Mapping[str, Gather]
+    walks: DataFrame,
+    stretches: DataFrame,
+    node: str,
+    within: Sequence[str],
+    values: Mapping[str, Gather],
 ) -> DataFrame:
-    """Continue each open walk with the walk that starts where it points, several times over."""
+    """Continue each open walk with the stretch that starts where it points, several times over."""
     aliases = [f"stretch{number}" for number in range(_STRETCHES_PER_PASS)]
     start = aliases[0]
-    stretches = walks.select(node, *within, *values)
+    stretches = stretches.select(node, *within, *values)
     joined = walks.alias(start)
     for near, far in pairwise(aliases):
         # An ended walk is keyed by its own node, so that no task receives all the null keys.

@@ -9,6 +9,8 @@ _AT_START = {
     "spark.ui.enabled": "false",
     # Recording the Python line behind every expression doubles the time to build a wide plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One cycle of the jobs generates more than the 100 classes that are kept by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 TUNING = {

@@ -64,13 +64,14 @@ def stream_distinct_charges(
     charges = charges.select(*REPORT_COLUMNS)
     has_number = F.col("referencenumber").isNotNull()
     is_first_here = F.pandas_udf(is_first_in_batch, "boolean").asNondeterministic()
+    # As one struct, a charge passes each step in a single copy instead of 49.
     distinct = (
         charges.where(has_number)
-        .withColumn("fingerprint", charge_fingerprint())
+        .select(F.struct("*").alias("charge"), charge_fingerprint().alias("fingerprint"))
         .withColumn("is_first_here", is_first_here("fingerprint"))
         .where("is_first_here")
         .dropDuplicates(["fingerprint"])
-        .select(*REPORT_COLUMNS)
+        .select("charge.*")
     )
     kept = distinct.unionByName(charges.where(~has_number))
     return append_once(kept, warehouse, DISTINCT_CHARGES, every)
