@@ -5,6 +5,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +15,7 @@ from spendmill.queries import named_queries
 from spendmill.session import build_session
 from spendmill.settings import BACKFILL_DAYS, HOURLY_DAYS, SCHEDULE, Tenancy
 from spendmill.sources import catalog
+from spendmill.sources.folders import full_path
 from spendmill.sources.locations import Deployment, Inputs
 from spendmill.sources.parquet import scan_stream
 from spendmill.sources.warehouse import Warehouse
@@ -26,6 +28,7 @@ from spendmill.tables import (
     DAILY_COST,
     LOAD_FAILURES,
     REPORT_FILES,
+    Table,
 )
 
 Arguments = argparse.Namespace
@@ -42,10 +45,11 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _init(spark: SparkSession, given: Arguments) -> None:
     """Set up a deployment, optionally on top of existing tables."""
-    inputs = Inputs(given.reports, given.listings, given.listing_format)
+    in_full = partial(full_path, spark.sparkContext)
+    inputs = Inputs(in_full(given.reports), in_full(given.listings), given.listing_format)
     Deployment.create(spark, given.path, Tenancy(given.root_id, given.region), inputs)
     if given.adopt:
-        Warehouse.adopt(spark, given.path, dict(given.adopt))
+        Warehouse.adopt(spark, given.path, {table: [in_full(path)] for table, path in given.adopt})
 
 
 def _deploy(spark: SparkSession, given: Arguments) -> None:
@@ -202,7 +206,7 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument("--min-items", type=int, default=0, help="refuse a smaller listing")
 
     snapshot = add(_refresh_daily_cost)
-    snapshot.add_argument("--view", help="point this catalog view at the new snapshot")
+    snapshot.add_argument("--view", help="point this metastore view at the new snapshot")
     method = snapshot.add_mutually_exclusive_group()
     method.add_argument("--merge", action="store_true", help="add only what is new")
     method.add_argument("--strict", action="store_true", help="refuse periods that are no date")
@@ -230,9 +234,9 @@ def _utc_time(text: str) -> datetime:
     return time.astimezone(UTC).replace(tzinfo=None) if time.tzinfo else time
 
 
-def _adoption(text: str) -> tuple:
+def _adoption(text: str) -> tuple[Table, str]:
     name, _, path = text.partition("=")
     tables = {table.name: table for table in ADOPTABLE_TABLES}
     if name not in tables or not path:
         raise argparse.ArgumentTypeError(f"expected TABLE=PATH with one of {', '.join(tables)}")
-    return tables[name], [path]
+    return tables[name], path

@@ -57,9 +57,13 @@ def apply_listings(
     """The table after one refresh for each of the listings fetched at `times`, oldest first.
 
     A refresh upserts the kept items and the root, marks the rows it didn't see as deleted, and
-    derives levels and paths. All refreshes are worked out together: the stored row and each
-    item are versions of a compartment, and a version holds until the next one takes over.
-    Unless the stored table `has_paths`, these are derived too, for rows that become unreachable.
+    derives levels and paths. Rows that become unreachable keep their last path, which is derived
+    from the stored table unless that `has_paths`.
+
+    All refreshes are worked out together. Step 0 is the stored table and step n the nth listing.
+    Each step in which a compartment appears gives a version of it, which holds until the next. One
+    that is stored and then listed only in step 3 thus has a version for steps 0 to 2, deleted in
+    step 1, and a live one from step 3 on.
     """
     timeline = F.array(*map(moment, times))
     in_time = F.col("listed_at").isin(*map(moment, times))
@@ -72,18 +76,7 @@ def apply_listings(
         _as_rows(items, tenancy).withColumn("step", F.array_position(timeline, F.col("listed_at"))),
     )
     versions = materialize(_with_lifetimes(versions, timeline, len(times)), "versions")
-
-    deletion = {
-        "lifecycle_state": F.lit(DELETED),
-        "last_refresh_ts": F.col("deleted_at"),
-        "listed_at": F.col("deleted_at"),
-        "page": F.lit(None),
-        "pos": F.lit(None),
-    }
-    is_deleted = F.col("deleted_at").isNotNull()
-    current = versions.where(F.col("last_step") == len(times)).withColumns(
-        {name: F.when(is_deleted, value).otherwise(F.col(name)) for name, value in deletion.items()}
-    )
+    current = _with_deletion_marks(versions.where(F.col("last_step") == len(times)))
     trees = versions.withColumn("tree_no", F.explode(F.sequence("step", "last_step")))
     return _placed(current, trees, tenancy, has_paths)
 
@@ -134,6 +127,21 @@ def _with_lifetimes(versions: DataFrame, timeline: Column, steps: int) -> DataFr
     )
 
 
+def _with_deletion_marks(versions: DataFrame) -> DataFrame:
+    """Soft-delete the versions with a `deleted_at`. No item of an older listing can revive them."""
+    marks = {
+        "lifecycle_state": F.lit(DELETED),
+        "last_refresh_ts": F.col("deleted_at"),
+        "listed_at": F.col("deleted_at"),
+        "page": F.lit(None),
+        "pos": F.lit(None),
+    }
+    is_deleted = F.col("deleted_at").isNotNull()
+    return versions.withColumns(
+        {name: F.when(is_deleted, mark).otherwise(F.col(name)) for name, mark in marks.items()}
+    )
+
+
 def _live_items(listings: DataFrame, root_id: str) -> DataFrame:
     return listings.where(is_live() & (F.col("compartment_id") != root_id))
 

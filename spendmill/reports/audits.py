@@ -108,16 +108,18 @@ def tags_truncation(cost_rows: DataFrame) -> DataFrame:
 
     Where `distinct_cut` is below `distinct_full`, charges with different tags share a snapshot row.
     """
+    # Digests stand in for the long texts in the shuffles.
+    full, cut = (F.sha2(text, 256) for text in ("tags", F.substring("tags", 1, TEXT_LIMIT)))
     return (
         cost_rows.where(F.length("tags") > TEXT_LIMIT)
-        .groupBy("resourceid", "tags")
-        .agg(F.count("*").alias("rows"))
+        .groupBy("resourceid", full, cut.alias("cut"))
+        .agg(F.count("*").alias("rows"), F.max(F.length("tags")).alias("length"))
         .groupBy("resourceid")
         .agg(
             F.sum("rows").alias("long_rows"),
-            F.max(F.length("tags")).alias("max_length"),
+            F.max("length").alias("max_length"),
             F.count("*").alias("distinct_full"),
-            F.count_distinct(F.substring("tags", 1, TEXT_LIMIT)).alias("distinct_cut"),
+            F.count_distinct("cut").alias("distinct_cut"),
         )
     )
 

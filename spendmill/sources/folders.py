@@ -90,3 +90,8 @@ class Folder:
 
     def _java(self, class_name: str):
         return getattr(self._jvm, class_name)
+
+
+def full_path(context: SparkContext, path: str) -> str:
+    """The path as Spark takes it: one without a scheme lies on the session's default store."""
+    return path.rstrip("/") if "://" in path else Folder(context, path).qualified()

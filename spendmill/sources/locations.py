@@ -24,6 +24,9 @@ from spendmill.tables import (
 
 _DEPLOYMENT_FILE = "deployment.json"
 
+# Times in a JSON listing are UTC, whether or not they say so.
+_JSON_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]['Z']"
+
 # Session settings that describe an extract, with their defaults.
 _EXTRACT_SETTINGS = {
     "spark.spendmill.extract.rootId": "tenancy.main",
@@ -124,6 +127,7 @@ class Deployment:
             schema=COMPARTMENT_LISTINGS.ddl,
             recursiveFileLookup=True,
             mode="FAILFAST",
+            timestampNTZFormat=_JSON_TIME_FORMAT,
         )
 
 

@@ -8,7 +8,6 @@ task can stream the file, together with its `size_bytes`.
 import math
 from collections.abc import Callable
 from functools import partial
-from pathlib import Path
 from typing import NamedTuple
 from urllib.parse import quote
 
@@ -17,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from spendmill.sources.folders import Folder
+from spendmill.sources.folders import Folder, full_path
 from spendmill.sources.parquet import STREAM_OPTIONS, Reader, one_row
 from spendmill.sources.scratch import materialize
 from spendmill.sources.tasks import files as tasks
@@ -61,7 +60,7 @@ def list_folder(spark: SparkSession, folder: str) -> DataFrame:
     Stores that only Hadoop can reach go through Spark's binary file source, which leaves out
     empty files and reads up to 2 GB per file.
     """
-    uri = _arrow_uri(folder)
+    uri = _arrow_uri(spark, folder)
     if uri is None:
         return _binary_files(spark, spark.read, folder)
     entries = one_row(spark).selectExpr(
@@ -82,7 +81,7 @@ def list_folder(spark: SparkSession, folder: str) -> DataFrame:
 def watch_folder(spark: SparkSession, folder: str, **options: str) -> DataFrame:
     """The files arriving in a report folder, as a stream of listing rows."""
     files = _binary_files(spark, spark.readStream.options(**STREAM_OPTIONS | options), folder)
-    uri = _arrow_uri(folder)
+    uri = _arrow_uri(spark, folder)
     return files if uri is None else files.drop("content").withColumn("folder", F.lit(uri))
 
 
@@ -145,10 +144,8 @@ def _binary_files(spark: SparkSession, reader: Reader, folder: str) -> DataFrame
     )
 
 
-def _arrow_uri(folder: str) -> str | None:
-    scheme, separator, rest = folder.rstrip("/").partition("://")
-    if not separator:
-        return Path(folder.removeprefix("file:")).resolve().as_uri()
+def _arrow_uri(spark: SparkSession, folder: str) -> str | None:
+    scheme, _, rest = full_path(spark.sparkContext, folder).partition(":")
     if scheme not in _ARROW_SCHEMES:
         return None
-    return f"{_ARROW_SCHEMES[scheme]}://{quote(rest, safe='/:@')}"
+    return f"{_ARROW_SCHEMES[scheme]}://{quote(rest.removeprefix('//'), safe='/:@')}"

@@ -1,7 +1,8 @@
 """Parquet tables whose changes show up together, and only once their run has succeeded.
 
-A run writes to folders of its own, `<table>/<run id>.<mode>/part=<part>`. Readers take only the
-folders of runs that the run log lists as successful, so a run that fails or is killed needs no
+Spark can't commit two Parquet writes at once, yet a file's rows and its ledger entry must not part.
+So a run writes to folders of its own, `<table>/<run id>.<mode>/part=<part>`, and readers take only
+the folders of runs that the run log lists as successful. A run that fails or is killed needs no
 undoing, and nothing is ever overwritten or deleted.
 """
 

@@ -51,7 +51,7 @@ def test_a_folder_is_listed_at_any_depth_and_with_exact_names(
     spark, warehouse, folder, monkeypatch, through_hadoop
 ):
     if through_hadoop:
-        monkeypatch.setattr(report_files, "_arrow_uri", lambda _folder: None)
+        monkeypatch.setattr(report_files, "_ARROW_SCHEMES", {})
     names = ["top.csv.gz", "a b/c+d%20[1]*.csv.gz", "1/2/3/4/5/é.csv.gz", "day=1/x.csv.gz"]
     # The hour that the session's zone goes through twice.
     modified = datetime(2024, 11, 3, 6, 30, 0, 123000)

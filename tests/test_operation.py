@@ -47,7 +47,7 @@ class Site:
 
     def land(self, files: list[dict], items: list[dict]) -> None:
         write_folder(self._folder / "reports", files)
-        lines = "\n".join(json.dumps(row, default=lambda time: time.isoformat()) for row in items)
+        lines = "\n".join(json.dumps(row, default="{:%FT%T.000Z}".format) for row in items)
         page = listed(f"{items[0]['listed_at']:%H}/page.json", lines.encode())
         write_folder(self._folder / "listings", [page])
 

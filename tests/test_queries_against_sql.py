@@ -1,5 +1,8 @@
 """Every query that has a SQL statement returns that statement's columns, types and rows."""
 
+from concurrent.futures import ThreadPoolExecutor
+
+import pyarrow as pa
 import pytest
 
 from spendmill.queries import named_queries, sql
@@ -14,9 +17,23 @@ CASES = [
 ]
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, extracts):
+    """The selected cases, run several at a time because each alone leaves most cores idle."""
+
+    def run(extract: str, name: str) -> pa.Table:
+        return named_queries()[name](spark, extracts[extract]).toArrow()
+
+    tests = (test for test in request.session.items if test.module is request.module)
+    cases = [(test.callspec.params["extract"], test.callspec.params["name"]) for test in tests]
+    threads = ThreadPoolExecutor(4)
+    yield {case: threads.submit(run, *case) for case in cases}
+    threads.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize(("extract", "name"), CASES)
-def test_query_matches_its_statement(spark, extracts, extract, name):
-    found = named_queries()[name](spark, extracts[extract]).toArrow()
+def test_query_matches_its_statement(results, extracts, extract, name):
+    found = results[extract, name].result()
     expected = run_sql(extracts[extract], sql.statement(name))
 
     assert found.column_names == expected.column_names
