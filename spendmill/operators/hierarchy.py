@@ -2,7 +2,7 @@
 
 The tree is whatever reaches the root by following `parent_id`, through rows of any state. The
 root's own parent is ignored. Depth has no limit, and rows on or below a cycle are unreachable.
-Every function returns `compartment_id`, `parent_id` and `hierarchy_level`, which is 0 at the root.
+Each `with_` function gives at least `compartment_id`, `parent_id` and `hierarchy_level` (root: 0).
 """
 
 from collections.abc import Sequence
@@ -75,6 +75,11 @@ def with_last_place(compartments: DataFrame, trees: DataFrame, root_id: str) ->
     )
 
 
+def with_places(compartments: DataFrame, root_id: str) -> DataFrame:
+    """The table with all its columns, and the level and path set wherever the root is reached."""
+    return with_last_place(compartments, compartments.withColumn("tree_no", F.lit(0)), root_id)
+
+
 def path_lookup(placed: DataFrame) -> DataFrame:
     """`compartmentid` and `compartmentpath`, for joining to charges. One row per id."""
     return placed.where(F.col("hierarchy_path").isNotNull()).select(

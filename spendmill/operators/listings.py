@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spendmill.functions.times import moment
-from spendmill.operators.hierarchy import PLACE, with_last_place
+from spendmill.operators.hierarchy import PLACE, with_last_place, with_places
 from spendmill.settings import Tenancy
 from spendmill.sources.parquet import one_row
 from spendmill.sources.scratch import materialize
@@ -100,8 +100,7 @@ def with_root(stored: DataFrame, tenancy: Tenancy, now: datetime) -> DataFrame:
     """The table with the root written and paths derived: a refresh before any listing landed."""
     root = _as_rows(_root_items(stored.sparkSession, tenancy, F.array(moment(now))), tenancy)
     others = stored.where(F.col("compartment_id") != tenancy.root_id)
-    rows = _union(others, root.drop("listed_at"))
-    return with_last_place(rows, rows.withColumn("tree_no", F.lit(0)), tenancy.root_id)
+    return with_places(_union(others, root.drop("listed_at")), tenancy.root_id)
 
 
 def _placed(rows: DataFrame, trees: DataFrame, tenancy: Tenancy, has_paths: bool) -> DataFrame:

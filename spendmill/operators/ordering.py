@@ -12,19 +12,25 @@ from spendmill.sources.scratch import materialize
 _ROW_BITS = 33
 
 
-def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
-    """Add a column that numbers all rows from 1. `order` should end in a unique column.
+def in_ranges(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Cut an order into ranges of about equal size. `order` should end in a unique column.
 
-    Each range of the order is sorted and numbered by a task of its own, then shifted by the sizes
-    of the ranges before it. The ranges are sampled, so they are written down before being counted.
+    Each row gets its `range_no` and its `range_offset`, from 0. A task sorts one range only. The
+    bounds are sampled, so the result is written down before anything relies on them.
     """
-    in_ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    slots = materialize(in_ranges.withColumn(name, F.monotonically_increasing_id()), "ordered")
-    range_no = F.shiftright(name, _ROW_BITS).cast("int")
-    sizes = dict(slots.groupBy(range_no).count().collect())
+    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    offset = F.monotonically_increasing_id() % (1 << _ROW_BITS)
+    places = {"range_no": F.spark_partition_id(), "range_offset": offset}
+    return materialize(ordered.withColumns(places), "ordered")
+
+
+def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
+    """Add a column that numbers all rows from 1: each range starts after those before it."""
+    ranged = in_ranges(rows, order)
+    sizes = dict(ranged.groupBy("range_no").count().collect())
     starts = accumulate((sizes.get(no, 0) for no in range(max(sizes, default=0))), initial=1)
-    range_start = F.expr(f"array({', '.join(f'{start}L' for start in starts)})")[range_no]
-    return slots.withColumn(name, range_start + F.col(name) % (1 << _ROW_BITS))
+    range_start = F.expr(f"array({', '.join(f'{start}L' for start in starts)})[range_no]")
+    return ranged.select(*rows.columns, (range_start + F.col("range_offset")).alias(name))
 
 
 def first_rows(rows: DataFrame, greatest: Sequence[Column | str], count: int) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from spendmill.functions.times import moment
+from spendmill.operators.hierarchy import with_places
 from spendmill.operators.listings import apply_listings, listing_sizes, with_root
 from spendmill.settings import COMPARTMENT_JOB, Tenancy, utc_now
 from spendmill.sources.warehouse import Audit, Run, View, Warehouse
@@ -68,7 +69,10 @@ def catch_up_compartments(
                 _apply(runs, sizes, listings, tenancy, min_items)
             applied = sizes[-1]["listed_at"]
         if len(sizes) < listings_per_write:
-            return warehouse.read(COMPARTMENTS)
+            break
+    tables = warehouse.view()
+    stored = tables.read(COMPARTMENTS)
+    return stored if has_paths(tables) else with_places(stored, tenancy.root_id)
 
 
 def has_paths(tables: View) -> bool:

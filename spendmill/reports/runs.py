@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendmill.functions.times import moment, seconds_between
-from spendmill.operators.ordering import first_rows
+from spendmill.operators.ordering import first_rows, in_ranges
 from spendmill.settings import DAILY_COST_JOB, SCHEDULE
 from spendmill.sources.parquet import one_row
 from spendmill.sources.run_log import SUCCEEDED, SUCCESS
@@ -107,18 +107,18 @@ def job_reliability(job_runs: DataFrame) -> DataFrame:
 
 
 def _with_successes_before(runs: DataFrame) -> DataFrame:
-    """Count each run's earlier successes day by day, so no task gets a job's whole history."""
-    runs = runs.withColumn("day", F.col("log_date").cast("date"))
-    by_day = Window.partitionBy("job_name").orderBy("day")
-    earlier_days = (
-        runs.groupBy("job_name", "day")
-        .agg(F.count_if(_succeeded()).alias("that_day"))
-        .withColumn("earlier_days", F.sum("that_day").over(by_day) - F.col("that_day"))
+    """Count each run's earlier successes range by range, so no task gets a job's whole history."""
+    runs = in_ranges(runs.drop("additional_info"), ["job_name", "log_date", "log_id"])
+    by_range = Window.partitionBy("job_name").orderBy("range_no")
+    ranges = (
+        runs.groupBy("job_name", "range_no")
+        .agg(F.count_if(_succeeded()).alias("successes"))
+        .withColumn("earlier_ranges", F.sum("successes").over(by_range) - F.col("successes"))
     )
-    in_day = Window.partitionBy("job_name", "day").orderBy("log_date", "log_id")
-    same_day = F.count_if(_succeeded()).over(in_day.rowsBetween(Window.unboundedPreceding, -1))
-    return runs.join(earlier_days, ["job_name", "day"]).withColumn(
-        "successes_before", F.col("earlier_days") + same_day
+    in_range = Window.partitionBy("job_name", "range_no").orderBy("range_offset")
+    same_range = F.count_if(_succeeded()).over(in_range.rowsBetween(Window.unboundedPreceding, -1))
+    return runs.join(ranges, ["job_name", "range_no"]).withColumn(
+        "successes_before", F.col("earlier_ranges") + same_range
     )
 
 

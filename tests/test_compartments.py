@@ -96,6 +96,13 @@ def test_catching_up_equals_one_refresh_per_listing(spark, tmp_path, seed, listi
     ]
 
 
+def test_catching_up_on_nothing_still_gives_an_adopted_table_its_paths(spark, tmp_path):
+    data = Extract(spark, write_extract(tmp_path, compartments=map(compartment, [ROOT, "a"])))
+    warehouse = trial_warehouse(data, COMPARTMENTS)
+    table = catch_up_compartments(warehouse, data.read(COMPARTMENT_LISTINGS), TENANCY)
+    assert rows_of(table, "hierarchy_level") == [(0,), (1,)] and warehouse.runs().isEmpty()
+
+
 def test_depth_has_no_limit(spark):
     chain = [compartment(str(n), str(n - 1) if n > 1 else ROOT) for n in range(1, 301)]
     tree = frame(spark, COMPARTMENTS, [compartment(ROOT, "300"), *chain])

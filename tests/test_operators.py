@@ -11,9 +11,8 @@ from spendmill.operators import joins
 from spendmill.operators.chains import Gather, follow_links
 from spendmill.operators.joins import lookup, sift, with_group_totals
 from spendmill.operators.ordering import first_rows, number_rows
-from tests.support import NO_BROADCASTS, final_plan, rows_of, session_settings
+from tests.support import NO_BROADCASTS, NO_COALESCING, final_plan, rows_of, session_settings
 
-NO_COALESCING = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 TINY_PARTITIONS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",

@@ -11,6 +11,7 @@ from spendmill.sources.locations import Extract
 from spendmill.tables import COMPARTMENTS, COST_ROWS
 from tests.support import (
     NO_BROADCASTS,
+    NO_COALESCING,
     ROOT,
     assert_same_rows,
     final_plan,
@@ -69,11 +70,14 @@ def test_top_resources_are_limited_before_the_shuffle(spark, extracts):
         "rebuild_daily_cost",
         "duplicate_charges",
         "correction_chains",
+        "failed_loads",
+        "load_latency",
+        "job_reliability",
         "stream_daily_cost",
         "stream_unknown_compartments",
     ],
 )
-def test_results_hold_when_nothing_is_small_enough_to_broadcast(spark, extracts, name):
-    with session_settings(spark, NO_BROADCASTS):
+def test_results_hold_over_many_tasks_and_without_broadcasts(spark, extracts, name):
+    with session_settings(spark, NO_BROADCASTS | NO_COALESCING):
         found = rows_of(named_queries()[name](spark, extracts["awkward"]))
     assert_same_rows(found, rows_of(run_sql(extracts["awkward"], sql.statement(name))))

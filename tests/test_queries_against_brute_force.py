@@ -226,3 +226,13 @@ def test_rollback(case):
     assert max(run["run_id"] for run in case.tables["refresh_runs"]) < failed[1] < succeeded[1]
     assert failed[2:6] == ("FAILED", items, *sizes(before)) and failed[6]
     assert succeeded[2:] == ("SUCCESS", items, *sizes(after), None)
+
+
+@pytest.mark.parametrize("name", sorted(named_queries().keys() - set(sql.statement_names())))
+def test_empty_tables_give_only_the_rows_that_are_always_there(spark, extracts, name):
+    always = {
+        "load_rerun_idempotent": 3,
+        "refresh_compartments_rollback": 2,
+        "report_conversion_errors": 10,
+    }
+    assert len(named_queries()[name](spark, extracts["empty"]).collect()) == always.get(name, 0)
