@@ -18,6 +18,7 @@ from spendmill.operators.daily import (
 )
 from spendmill.operators.hierarchy import compartment_paths, path_lookup
 from spendmill.plans.compartments import has_paths
+from spendmill.session import shuffles_sized_for
 from spendmill.settings import DAILY_COST_JOB
 from spendmill.sources.scratch import materialize
 from spendmill.sources.warehouse import Audit, Run, View, Warehouse, parts_touched
@@ -60,7 +61,8 @@ def rebuild_daily_cost(
         else:
             _note_inputs(run)
         rows = _stamped(daily_cost(cost_rows, _paths(run.view, root_id)), run)
-        snapshot = run.replace(DAILY_COST, rows)
+        with shuffles_sized_for(cost_rows):
+            snapshot = run.replace(DAILY_COST, rows)
         _ensure_same_total(run, snapshot, expected=cost_rows.select("effectivecost"))
         if audit:
             audit(snapshot)
@@ -81,7 +83,8 @@ def merge_daily_cost(warehouse: Warehouse, root_id: str) -> DataFrame:
         built_from = run.view.notes(DAILY_COST)
         new_rows = run.view.appended(COST_ROWS, built_from[COST_ROWS.name])
         new_files = run.view.appended(LOADED_FILES, built_from[COST_ROWS.name])
-        added = materialize(_stamped(daily_sums(new_rows), run), "added")
+        with shuffles_sized_for(new_rows):
+            added = materialize(_stamped(daily_sums(new_rows), run), "added")
         paths = _paths(run.view, root_id)
 
         months = parts_touched(DAILY_COST, added)
@@ -90,7 +93,8 @@ def merge_daily_cost(warehouse: Warehouse, root_id: str) -> DataFrame:
             months |= parts_touched(DAILY_COST, moved)
         stored = run.view.read(DAILY_COST, months)
 
-        merged = run.replace_parts(DAILY_COST, add_daily_sums(stored, added, paths))
+        with shuffles_sized_for(stored):
+            merged = run.replace_parts(DAILY_COST, add_daily_sums(stored, added, paths))
         run.append(MERGED_FILES, new_files.withColumn("run_id", F.lit(run.id)))
         expected = stored.select("daily_effectivecost").union(new_rows.select("effectivecost"))
         _ensure_same_total(run, merged, expected)

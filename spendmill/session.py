@@ -1,9 +1,9 @@
 """Session settings that make the jobs faster. No result depends on any of them."""
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _AT_START = {
     "spark.ui.enabled": "false",
@@ -26,19 +26,22 @@ TUNING = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# Beyond this, the tiny blocks of a shuffle cost more than letting its partitions spill.
+_MOST_PARTITIONS = 20_000
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a tuned session. What the cluster or `settings` name wins over the tuning."""
     builder = SparkSession.builder.appName("spendmill")
     spark = builder.config(map={**_AT_START, **(settings or {})}).getOrCreate()
-    _set_where_unset(spark)
+    _set_where_unset(spark, TUNING)
     return spark
 
 
 @contextmanager
-def tuned(spark: SparkSession) -> Iterator[None]:
+def tuned(spark: SparkSession, settings: Mapping[str, str] = TUNING) -> Iterator[None]:
     """Tune a caller's session for the length of a job, and leave it as it was."""
-    added = _set_where_unset(spark)
+    added = _set_where_unset(spark, settings)
     try:
         yield
     finally:
@@ -46,8 +49,19 @@ def tuned(spark: SparkSession) -> Iterator[None]:
             spark.conf.unset(key)
 
 
-def _set_where_unset(spark: SparkSession) -> list[str]:
-    unset = [key for key in TUNING if spark.conf.get(key, None) is None]
+def shuffles_sized_for(table: DataFrame) -> AbstractContextManager[None]:
+    """Start the shuffles within the block with one partition per split of a stored table.
+
+    Partitions then keep their size as the table grows. Adaptive execution merges the small ones.
+    """
+    spark = table.sparkSession
+    splits = min(table.select().rdd.getNumPartitions(), _MOST_PARTITIONS)
+    partitions = str(max(splits, int(spark.conf.get("spark.sql.shuffle.partitions"))))
+    return tuned(spark, {"spark.sql.adaptive.coalescePartitions.initialPartitionNum": partitions})
+
+
+def _set_where_unset(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
     for key in unset:
-        spark.conf.set(key, TUNING[key])
+        spark.conf.set(key, settings[key])
     return unset

@@ -33,6 +33,9 @@ _LEAST_TASK_BYTES = 256 * 1024
 _MOST_TASK_BYTES = 64 * 1024 * 1024
 _MOST_TASK_FILES = 5000
 
+# Each task of a load writes a file, so a large cluster must not get a small task for every core.
+_MOST_SMALL_TASKS = 64
+
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -48,8 +51,8 @@ class Volume(NamedTuple):
         return Volume(self.files + other.files, self.total_bytes + other.total_bytes, largest)
 
     def tasks(self, spark: SparkSession) -> int:
-        """One task per core, but fewer for a small volume and more for a large one."""
-        worthwhile = self.total_bytes // _LEAST_TASK_BYTES
+        """As many tasks as full shares, or some more and smaller ones if cores would be idle."""
+        worthwhile = min(self.total_bytes // _LEAST_TASK_BYTES, _MOST_SMALL_TASKS)
         needed = max(self.total_bytes / _MOST_TASK_BYTES, self.files / _MOST_TASK_FILES, 1)
         return max(min(spark.sparkContext.defaultParallelism, worthwhile), math.ceil(needed))
 

@@ -4,6 +4,7 @@ from datetime import datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
 from random import Random
+from types import SimpleNamespace
 
 import pytest
 from pyspark import TaskContext
@@ -156,11 +157,13 @@ def test_one_large_file_is_shared_among_tasks(spark, warehouse, folder, monkeypa
     assert written_by.distinct().count() > 2
 
 
-def test_tasks_grow_with_the_volume(spark):
-    terabyte = 1024**4
-    assert Volume().tasks(spark) == Volume(10, 1000, 100).tasks(spark) == 1
-    assert Volume(10_000, terabyte, terabyte // 100).tasks(spark) == 16_384
-    assert Volume(10**8, 10**9, 10).tasks(spark) == 20_000
+def test_tasks_follow_the_volume_and_not_the_size_of_the_cluster():
+    cluster = SimpleNamespace(sparkContext=SimpleNamespace(defaultParallelism=4000))
+    gigabyte, terabyte = 1024**3, 1024**4
+    assert Volume().tasks(cluster) == Volume(10, 1000, 100).tasks(cluster) == 1
+    assert Volume(1000, gigabyte, gigabyte // 100).tasks(cluster) == 64
+    assert Volume(10_000, terabyte, terabyte // 100).tasks(cluster) == 16_384
+    assert Volume(10**8, 10**9, 10).tasks(cluster) == 20_000
 
 
 def test_rejected_records_are_left_out_and_can_be_quarantined(warehouse, folder):

@@ -7,6 +7,7 @@ import pytest
 from spendmill.operators.daily import daily_cost
 from spendmill.operators.hierarchy import compartment_paths
 from spendmill.queries import named_queries, sql
+from spendmill.session import shuffles_sized_for
 from spendmill.sources.locations import Extract
 from spendmill.tables import COMPARTMENTS, COST_ROWS
 from tests.support import (
@@ -44,6 +45,14 @@ def test_the_daily_cost_is_one_scan_and_one_shuffle_of_partial_sums(spark, extra
     assert [len(columns) for columns in columns_read(plan, "cost_rows")] == [22]
 
 
+def test_shuffles_grow_with_the_table(spark, extracts):
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "20k"}):
+        charges = Extract(spark, extracts["sample"]).read(COST_ROWS)
+        with shuffles_sized_for(charges):
+            plan = final_plan(charges.groupBy("region").count())
+    assert int(re.search(r"hashpartitioning\(region#\d+, (\d+)\)", plan)[1]) > 20
+
+
 @pytest.mark.parametrize("name", ["files_not_loaded", "failure_backlog"])
 def test_reports_on_the_listing_read_no_file_content(spark, extracts, name):
     plan = final_plan(named_queries()[name](spark, extracts["sample"]))
