@@ -22,6 +22,8 @@ from spendmill.sources.scratch import materialize
 from spendmill.sources.tasks import files as tasks
 from spendmill.tables import TIME
 
+THROUGH_HADOOP_SETTING = "spark.spendmill.readThroughHadoop"
+
 # URI schemes of the stores that tasks can stream from, with the name Arrow has for each.
 _ARROW_SCHEMES = {"file": "file", "hdfs": "hdfs", "gs": "gs", "s3": "s3", "s3a": "s3"}
 
@@ -60,8 +62,8 @@ class Volume(NamedTuple):
 def list_folder(spark: SparkSession, folder: str) -> DataFrame:
     """List a report folder, sub-folders included, on the executors and without opening a file.
 
-    Stores that only Hadoop can reach go through Spark's binary file source, which leaves out
-    empty files and reads up to 2 GB per file.
+    Stores that Arrow can't reach, and all if `THROUGH_HADOOP_SETTING` is true, go through Spark's
+    binary file source instead, which leaves out empty files and reads up to 2 GB per file.
     """
     uri = _arrow_uri(spark, folder)
     if uri is None:
@@ -136,9 +138,9 @@ def _binary_files(spark: SparkSession, reader: Reader, folder: str) -> DataFrame
         folder, format="binaryFile", schema=_BINARY_FILE_SCHEMA, recursiveFileLookup=True
     )
     prefix = Folder(spark.sparkContext, folder).qualified() + "/"
-    # Counted from the epoch: a cast would go by the session's zone, where an hour can repeat.
-    epoch = F.lit("1970-01-01").cast(TIME)
-    modified = F.timestamp_add("microsecond", F.unix_micros("modificationTime"), epoch)
+    # Filters on a metadata column skip files unopened. A cast would go by the session's zone.
+    since_epoch = F.unix_micros("_metadata.file_modification_time")
+    modified = F.timestamp_add("microsecond", since_epoch, F.lit("1970-01-01").cast(TIME))
     return files.select(
         F.substr("path", F.lit(len(prefix) + 1)).alias("object_name"),
         modified.alias("last_modified"),
@@ -149,6 +151,6 @@ def _binary_files(spark: SparkSession, reader: Reader, folder: str) -> DataFrame
 
 def _arrow_uri(spark: SparkSession, folder: str) -> str | None:
     scheme, _, rest = full_path(spark.sparkContext, folder).partition(":")
-    if scheme not in _ARROW_SCHEMES:
+    if scheme not in _ARROW_SCHEMES or spark.conf.get(THROUGH_HADOOP_SETTING, "false") == "true":
         return None
     return f"{_ARROW_SCHEMES[scheme]}://{quote(rest.removeprefix('//'), safe='/:@')}"

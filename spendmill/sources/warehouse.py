@@ -176,11 +176,12 @@ class View:
     def unused_folders(self, table: Table) -> list[str]:
         """The folders of the table's earlier runs that hold nothing of it any more.
 
-        An earlier run that is still open is included: it can no longer publish.
+        An earlier run that is still open is included, as it can no longer publish. The last one
+        that replaced the table is not, as its folder marks all before it as replaced.
         """
         in_use = {path.rpartition("/")[0] for path in self.paths(table)}
-        newest = max(self.version(table), self.last_reset)
-        earlier = (write for write in self._all_writes(table) if write.run_id < newest)
+        newest, start = max(self.version(table), self.last_reset), self.replaced_by(table)
+        earlier = (w for w in self._all_writes(table) if w.run_id < newest and w.run_id != start)
         paths = (f"{self._warehouse.root}/{write.folder}" for write in earlier)
         return [path for path in paths if path not in in_use]
 

@@ -14,7 +14,7 @@ from spendmill.queries.drills import Stopped
 from spendmill.reports.files import duplicate_report_files
 from spendmill.settings import REJECT_LIMIT
 from spendmill.sources import report_files
-from spendmill.sources.report_files import Volume, list_folder
+from spendmill.sources.report_files import THROUGH_HADOOP_SETTING, Volume, list_folder
 from spendmill.sources.report_records import LARGE_FILE_SETTING
 from spendmill.sources.tasks import files as file_tasks
 from spendmill.sources.warehouse import Warehouse
@@ -47,20 +47,29 @@ def raw_rows(warehouse: Warehouse) -> list[tuple]:
     return rows_of(warehouse.read(COST_ROWS).groupBy("object_name").count())
 
 
-@pytest.mark.parametrize("through_hadoop", [False, True])
+@pytest.mark.parametrize("through_hadoop", ["false", "true"])
 def test_a_folder_is_listed_at_any_depth_and_with_exact_names(
-    spark, warehouse, folder, monkeypatch, through_hadoop
+    spark, warehouse, folder, through_hadoop
 ):
-    if through_hadoop:
-        monkeypatch.setattr(report_files, "_ARROW_SCHEMES", {})
     names = ["top.csv.gz", "a b/c+d%20[1]*.csv.gz", "1/2/3/4/5/é.csv.gz", "day=1/x.csv.gz"]
     # The hour that the session's zone goes through twice.
     modified = datetime(2024, 11, 3, 6, 30, 0, 123000)
     write_folder(folder, [listed(name, ONE_CHARGE, modified) for name in names])
 
-    listing = rows_of(list_folder(spark, str(folder)), "object_name", "last_modified", "size_bytes")
-    assert listing == [(name, modified, len(ONE_CHARGE)) for name in sorted(names)]
-    assert load_reports(warehouse, str(folder), 1, modified).counts == (4, 0, 4)
+    with session_settings(spark, {THROUGH_HADOOP_SETTING: through_hadoop}):
+        listing = list_folder(spark, str(folder))
+
+    found = rows_of(listing, "object_name", "last_modified", "size_bytes")
+    assert found == [(name, modified, len(ONE_CHARGE)) for name in sorted(names)]
+    assert load_reports(warehouse, listing, 1, modified).counts == (4, 0, 4)
+
+
+def test_files_outside_the_window_are_not_opened_through_hadoop_either(spark, warehouse, folder):
+    files = [listed("new.csv.gz", ONE_CHARGE), listed("old.csv.gz", bytes(9000), hours_ago(25))]
+    # Opening the old file would fail the load, for its size.
+    settings = {THROUGH_HADOOP_SETTING: "true", "spark.sql.sources.binaryFile.maxLength": "5000"}
+    with session_settings(spark, settings):
+        assert load_reports(warehouse, write_folder(folder, files), 1, NOW).counts == (1, 0, 1)
 
 
 def test_only_reports_within_the_window_are_due(warehouse, folder):
