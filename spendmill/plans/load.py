@@ -91,7 +91,11 @@ def load_reports(
     now: datetime | None = None,
     options: LoadOptions = LoadOptions(),
 ) -> LoadResult:
-    """Load the reports that were modified in the last `days_back` days and aren't in the ledger."""
+    """Load the reports that were modified in the last `days_back` days and aren't in the ledger.
+
+    `reports` is a folder, which is listed with its sub-folders, or a listing. With one day this is
+    the hourly job, and with 90 the backfill. A file that fails is logged and spares all others.
+    """
     with warehouse.run(LOAD_JOB if days_back <= HOURLY_DAYS else BACKFILL_JOB) as run:
         recent = _listed(warehouse, reports).where(modified_within(days_back, now or utc_now()))
         counts = _load_in_batches(warehouse, recent, options)
@@ -106,7 +110,11 @@ def retry_failed_files(
     now: datetime | None = None,
     options: LoadOptions = LoadOptions(),
 ) -> DataFrame:
-    """Load again what has only ever failed, and tell the `outcome` for each such file."""
+    """Load again what has only ever failed, and tell the `outcome` for each such file.
+
+    It is LOADED now, has FAILED once more, has AGED_OUT of the last `days_back` days, or is
+    NOT_LISTED as a report any more. The failure log keeps all earlier attempts.
+    """
     in_reach = modified_within(days_back, now or utc_now())
     with warehouse.run(RETRY_JOB) as run:
         files = _listed(warehouse, reports)

@@ -10,7 +10,11 @@ from spendmill.tables import COMPARTMENT_LISTINGS, COMPARTMENTS, COST_ROWS
 
 
 def refresh_compartments(spark: SparkSession, path: str) -> DataFrame:
-    """Apply the latest listing; give the compartment table as written."""
+    """Apply the latest listing; give the compartment table as written.
+
+    Listed compartments are upserted and missing ones marked as deleted. None is removed, as old
+    charges still need its path.
+    """
     data = open_location(spark, path)
     warehouse = trial_warehouse(data, COMPARTMENTS)
     table = job.refresh_compartments(warehouse, data.read(COMPARTMENT_LISTINGS), data.tenancy)
@@ -18,7 +22,11 @@ def refresh_compartments(spark: SparkSession, path: str) -> DataFrame:
 
 
 def refresh_compartments_replay(spark: SparkSession, path: str) -> DataFrame:
-    """Apply all waiting listings in order; give each compartment's state and its deletions."""
+    """Apply all waiting listings in order; give each compartment's state and its deletions.
+
+    After an outage this gives what the missed refreshes would have, including the compartments that
+    came and went in between.
+    """
     data = open_location(spark, path)
     warehouse = trial_warehouse(data, COMPARTMENTS)
     table = job.catch_up_compartments(warehouse, data.read(COMPARTMENT_LISTINGS), data.tenancy)

@@ -9,21 +9,30 @@ from spendmill.tables import LOAD_FAILURES, LOADED_FILES, REPORT_FILES
 
 
 def load_reports_backfill(spark: SparkSession, path: str) -> DataFrame:
-    """Load the last 90 days of reports; give the rows added to the raw table."""
+    """Load the last 90 days of reports; give the rows added to the raw table.
+
+    This fills a new raw table. Each row names the file it came from; a failed file gives none.
+    """
     data = open_location(spark, path)
     warehouse = trial_warehouse(data, LOADED_FILES)
     return load_reports(warehouse, data.read(REPORT_FILES), BACKFILL_DAYS, data.now).rows()
 
 
 def load_reports_incremental(spark: SparkSession, path: str) -> DataFrame:
-    """Load the last 24 hours of reports; give the outcome for each file."""
+    """Load the last 24 hours of reports; give the outcome for each file.
+
+    This is the hourly job. A LOADED file has its row counts and cost, a FAILED one its error.
+    """
     data = open_location(spark, path)
     warehouse = trial_warehouse(data, LOADED_FILES)
     return load_reports(warehouse, data.read(REPORT_FILES), HOURLY_DAYS, data.now).outcomes()
 
 
 def load_retry_failed_files(spark: SparkSession, path: str) -> DataFrame:
-    """Try the files again that have only ever failed; give the outcome for each."""
+    """Try the files again that have only ever failed; give the outcome for each.
+
+    Once a file is over a day old, the hourly load no longer retries it. This looks back 90 days.
+    """
     data = open_location(spark, path)
     warehouse = trial_warehouse(data, LOADED_FILES, LOAD_FAILURES)
     return retry_failed_files(warehouse, data.read(REPORT_FILES), BACKFILL_DAYS, data.now)

@@ -25,14 +25,22 @@ _DAY_AND_PATH = ["cost_day", "compartmentpath", "billingcurrency"]
 
 
 def rebuild_daily_cost(spark: SparkSession, path: str) -> DataFrame:
-    """Rebuild the daily snapshot from the raw table; give it as published."""
+    """Rebuild the daily snapshot from the raw table; give it as published.
+
+    The snapshot spares dashboards the raw table: it has five sums per day, resource and other keys,
+    and the compartment's path.
+    """
     data = open_location(spark, path)
     warehouse = trial_warehouse(data, COST_ROWS, COMPARTMENTS)
     return daily.rebuild_daily_cost(warehouse, data.tenancy.root_id)
 
 
 def daily_cost_date_gate(spark: SparkSession, path: str) -> DataFrame:
-    """Rebuild the snapshot strictly; give the charge periods that stopped it, if any."""
+    """Rebuild the snapshot strictly; give the charge periods that stopped it, if any.
+
+    A charge without a valid day is on no daily chart, so this rebuild would rather keep the
+    previous snapshot. No rows means that it has published.
+    """
     data = open_location(spark, path)
     warehouse = trial_warehouse(data, COST_ROWS, COMPARTMENTS)
     try:
@@ -43,7 +51,10 @@ def daily_cost_date_gate(spark: SparkSession, path: str) -> DataFrame:
 
 
 def daily_cost_incremental_merge(spark: SparkSession, path: str) -> DataFrame:
-    """Build the snapshot, load the last day and merge it in; give the groups that changed."""
+    """Build the snapshot, load the last day and merge it in; give the groups that changed.
+
+    A merge gives what a rebuild would, without reading the old raw rows again.
+    """
     data = open_location(spark, path)
     warehouse = trial_warehouse(data, COST_ROWS, LOADED_FILES)
     daily.rebuild_daily_cost(warehouse, data.tenancy.root_id)
@@ -53,7 +64,10 @@ def daily_cost_incremental_merge(spark: SparkSession, path: str) -> DataFrame:
 
 
 def scheduled_cycle(spark: SparkSession, path: str) -> DataFrame:
-    """Run the three recurring jobs once; give the new snapshot's cost by day and path."""
+    """Run the three recurring jobs once; give the new snapshot's cost by day and path.
+
+    The snapshot is built last, so it has the new reports under the new paths.
+    """
     data = open_location(spark, path)
     warehouse = trial_warehouse(data, COST_ROWS, LOADED_FILES, COMPARTMENTS)
     inputs = map(data.read, (REPORT_FILES, COMPARTMENT_LISTINGS))
@@ -63,7 +77,11 @@ def scheduled_cycle(spark: SparkSession, path: str) -> DataFrame:
 
 
 def deploy_from_scratch(spark: SparkSession, path: str) -> DataFrame:
-    """Deploy from reports and listings alone; give the snapshot's cost by day and path."""
+    """Deploy from reports and listings alone; give the snapshot's cost by day and path.
+
+    The phases are compartments, a one-day test load, the backfill and the snapshot. The figures of
+    each are logged.
+    """
     data = open_location(spark, path)
     warehouse = trial_warehouse(data)
     inputs = map(data.read, (REPORT_FILES, COMPARTMENT_LISTINGS))

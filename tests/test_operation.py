@@ -1,6 +1,7 @@
 """A deployment from its setup to its recurring cycle. The reports and listings are made up."""
 
 import json
+import re
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -9,6 +10,7 @@ import pytest
 from spendmill import cli
 from spendmill.plans.cycle import run_cycle
 from spendmill.plans.deploy import deploy
+from spendmill.queries import named_queries
 from spendmill.settings import COMPARTMENT_JOB, DAILY_COST_JOB, LOAD_JOB
 from spendmill.tables import COMPARTMENT_LISTINGS, COST_ROWS, DAILY_COST, REPORT_FILES
 from tests.support import (
@@ -126,6 +128,15 @@ def test_streams_from_the_command_line(site, tmp_path):
     assert [run["status"] for run in site.result("sql", "TABLE runs")] == ["SUCCESS"] * 3
 
 
+def test_the_help_and_the_documentation_list_every_query(capsys):
+    with pytest.raises(SystemExit):
+        cli.main(["query", "--help"])
+    documented = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+
+    assert named_queries().keys() <= set(capsys.readouterr().out.split())
+    assert named_queries().keys() == set(re.findall(r"^\| `(\w+)`", documented, re.MULTILINE))
+
+
 def test_a_failed_job_does_not_hold_up_the_rest_of_a_cycle(spark, warehouse, tmp_path):
     store(warehouse, COST_ROWS, [charge(compartmentid="a")])
     listing = frame(spark, COMPARTMENT_LISTINGS, [item("a")])
