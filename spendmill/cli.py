@@ -4,6 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 from datetime import UTC, datetime
 from functools import partial
 
@@ -36,11 +37,13 @@ Arguments = argparse.Namespace
 _WATCHED_TABLES = ["live_daily_cost", "unknown_compartments", "distinct_charges", "hourly_failures"]
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Run a command in the given session, or in one of its own that is stopped afterwards."""
     arguments = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("spendmill").setLevel(logging.INFO)
-    arguments.command(build_session(), arguments)
+    with nullcontext(spark) if spark else build_session() as session:
+        arguments.command(session, arguments)
 
 
 def _init(spark: SparkSession, given: Arguments) -> None:

@@ -1,4 +1,5 @@
 import os
+from collections.abc import Iterator
 from pathlib import Path
 
 import pytest
@@ -13,7 +14,7 @@ _QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory) -> SparkSession:
+def spark(tmp_path_factory) -> Iterator[SparkSession]:
     """An untuned session that tries each task twice, as a cluster would.
 
     Its zone has daylight saving time, which no result may depend on.
@@ -33,7 +34,8 @@ def spark(tmp_path_factory) -> SparkSession:
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
-    return session
+    with session:
+        yield session
 
 
 @pytest.fixture

@@ -38,7 +38,8 @@ def report_file(name: str, cost: int, hours: int = 1) -> dict:
 class Site:
     """A deployment that is worked through the command line alone."""
 
-    def __init__(self, folder: Path):
+    def __init__(self, spark, folder: Path):
+        self._spark = spark
         self._folder = folder
         self._outputs = 0
 
@@ -54,7 +55,7 @@ class Site:
         write_folder(self._folder / "listings", [page])
 
     def run(self, command: str, *arguments: str) -> None:
-        cli.main([command, str(self._folder / "tables"), *arguments])
+        cli.main([command, str(self._folder / "tables"), *arguments], self._spark)
 
     def result(self, command: str, *arguments: str) -> list[dict]:
         self._outputs += 1
@@ -64,9 +65,8 @@ class Site:
 
 
 @pytest.fixture
-def site(spark, tmp_path, monkeypatch) -> Site:
-    monkeypatch.setattr(cli, "build_session", lambda: spark)
-    return Site(tmp_path)
+def site(spark, tmp_path) -> Site:
+    return Site(spark, tmp_path)
 
 
 def test_from_setup_to_dashboard(spark, site):
