@@ -64,6 +64,9 @@ class Folder:
             stream.close()
 
     def create_json(self, name: str, value: dict) -> None:
+        self.create(name, json.dumps(value).encode())
+
+    def create(self, name: str, content: bytes) -> None:
         """Write a new file; raise FileExistsError if somebody else has taken the name."""
         try:
             stream = self._fs.create(self._at(name), False)
@@ -72,7 +75,7 @@ class Folder:
                 raise FileExistsError(f"{self.path}/{name}") from error
             raise
         try:
-            stream.write(json.dumps(value).encode())
+            stream.write(content)
         finally:
             stream.close()
 
