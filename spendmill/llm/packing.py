@@ -9,6 +9,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,7 +38,7 @@ def power_of_two_sequences(
     """
     if max_length < 1 or max_length.bit_count() != 1:
         raise ValueError("max_length must be a power of two")
-    texts = docs.select(F.spark_partition_id().alias("part"), doc_id(), whole_text())
+    texts = docs.select(doc_id(), whole_text())
     cut = partial(_cut_pieces, tokenizer=tokenizer, end_id=end_id, max_length=max_length)
     pieces = materialize(map_batches(texts, cut, _PIECES), "pieces")
 
@@ -72,7 +73,7 @@ def _cut_pieces(
         lengths = sizes[bucket]
         yield pa.record_batch(
             {
-                "part": chunk["part"].take(doc),
+                "part": np.full(len(doc), TaskContext.get().partitionId(), np.int32),
                 "place": first_places[doc, bucket] + places_in(counts.ravel()),
                 "doc_id": chunk["doc_id"].take(doc),
                 "start": offsets_of(lengths)[:-1] - offsets_of(doc_tokens)[doc],
