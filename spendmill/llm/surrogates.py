@@ -119,15 +119,14 @@ class _Cast:
         return self._chosen[kind, value]
 
     def _draw(self, kind: str, value: str, attempt: int) -> str:
-        tweak = f"{kind}/{attempt}"
+        tweak, longer_by = f"{kind}/{attempt}", attempt // _DRAWS_PER_LENGTH
         scramble = partial(self._cipher.scramble, tweak=tweak)
         match kind:
             case "given_name":
                 return self._given_name(value, attempt)
             case "surname":
                 stem = _GENDER_ENDING.sub("", value)
-                padding = stem[-1] * (attempt // _DRAWS_PER_LENGTH)
-                return scramble(stem + padding) + value.removeprefix(stem)
+                return scramble(stem + stem[-1] * longer_by) + value.removeprefix(stem)
             case "email":
                 mailbox, dot, suffix = value.rpartition(".")
                 return _EMAIL_PART.sub(self._email_part, mailbox) + "0" * attempt + dot + suffix
@@ -140,7 +139,8 @@ class _Cast:
                 move = partial(self._address, tweak=tweak)
                 return _walk(plain, move, lambda address: _scope(IPv4Address(address)))
             case _:
-                return scramble(value, letters=HEX_LETTERS if _HEX.fullmatch(value) else "")
+                letters = HEX_LETTERS if _HEX.fullmatch(value) else ""
+                return scramble(value + "0" * longer_by, letters=letters)
 
     def _given_name(self, name: str, attempt: int) -> str:
         """The next name on a keyed ring of its script and gender; a double name once all are out."""
