@@ -5,7 +5,9 @@ is measured is read twice, so it should be a stored table.
 """
 
 from collections.abc import Sequence
+from functools import cache
 
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,7 +38,7 @@ def lookup(
     If the dimension fits the broadcast limit, the facts aren't shuffled at all. Otherwise the hot
     keys are salted. Where the facts are costly to compute, the keys are counted in `skewed_like`.
     """
-    if _fits_broadcast(dimension):
+    if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), key, how)
     if facts.isStreaming:
         salts = F.lit(_STREAM_SALTS)
@@ -57,7 +59,7 @@ def sift(facts: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> tuple[Data
     than was asked for: keys are compared by hash, and if they are too many, it holds all facts.
     """
     hashes = wanted.select(F.xxhash64(*keys).alias("_hash"))
-    if not _fits_broadcast(hashes):
+    if not fits_broadcast(hashes):
         return facts, facts.limit(0)
     hashes, matches = F.broadcast(hashes), F.xxhash64(*keys) == F.col("_hash")
     return facts.join(hashes, matches, "left_semi"), facts.join(hashes, matches, "left_anti")
@@ -81,6 +83,13 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], **totals: Column) ->
     return join_on(rows, groups, keys, "left")
 
 
+def lookup_group_totals(rows: DataFrame, keys: Sequence[str], **totals: Column) -> DataFrame:
+    """`with_group_totals` for a stored table, whose hot groups can be counted and salted."""
+    keyed = rows.withColumn("_group", F.struct(*keys))
+    groups = keyed.groupBy("_group").agg(*(value.alias(name) for name, value in totals.items()))
+    return lookup(keyed, materialize(groups, "group-totals"), "_group").drop("_group")
+
+
 def _hot_keys(rows: DataFrame, key: str) -> DataFrame:
     """The hottest keys, null included, each with the number of `_salts` that it needs."""
     hot = rows.groupBy(key).count().where(F.col("count") > _ROWS_PER_TASK)
@@ -89,9 +98,17 @@ def _hot_keys(rows: DataFrame, key: str) -> DataFrame:
     return materialize(hottest.select(key, salts.alias("_salts")), "hot-keys")
 
 
-def _fits_broadcast(rows: DataFrame) -> bool:
+def fits_broadcast(rows: DataFrame) -> bool:
     """Go by the size in memory. File sizes won't do: paths and ids shrink tenfold in Parquet."""
-    limit = rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT))
+    spark = rows.sparkSession
+    limit = spark.conf.get(BROADCAST_LIMIT_SETTING, None) or _default_limit(spark.sparkContext)
     lengths = [f"coalesce(octet_length(CAST({name} AS string)), 0)" for name in rows.columns]
     row_size = " + ".join([f"{_BYTES_PER_HASH_ENTRY}L", *lengths])
     return rows.selectExpr(f"coalesce(sum({row_size}), 0)").first()[0] <= int(limit)
+
+
+@cache
+def _default_limit(context: SparkContext) -> int:
+    """A broadcast is built in the application's own heap, in which it is held several times over."""
+    heap = context._jvm.java.lang.Runtime.getRuntime().maxMemory()
+    return min(_DEFAULT_BROADCAST_LIMIT, heap // 16)
