@@ -7,12 +7,15 @@ import numpy as np
 # The band is swept in tiles of this many columns, one bit each, so memory is linear in the input.
 _TILE = 2048
 
+# Keeps a product such as 0.8 * 15 from asking for one match more than it means.
+ROUNDING_SLACK = 1e-6
+
 
 def aligns(first: np.ndarray, second: np.ndarray, threshold: float) -> bool:
-    """Whether an alignment matches at least `threshold` of the longer sequence. This is exact."""
-    needed = ceil(round(threshold * max(len(first), len(second)), 6))
+    """Whether an alignment matches at least `threshold` of the longer of two non-empty arrays."""
+    needed = ceil(threshold * max(len(first), len(second)) - ROUNDING_SLACK)
     # Items that the other side lacks, and equal ends, don't change the best alignment.
-    first, second = first[np.isin(first, second)], second[np.isin(second, first)]
+    first, second = _also_in(first, second), _also_in(second, first)
     for _ in ("start", "end"):
         equal = _equal_start(first, second)
         first, second, needed = first[equal:][::-1], second[equal:][::-1], needed - equal
@@ -51,6 +54,11 @@ def matches_in_band(rows: list[int], columns: list[int], band: int, tile: int =
     return matches
 
 
+def _also_in(items: np.ndarray, others: np.ndarray) -> np.ndarray:
+    others = np.sort(others)
+    return items[others.take(np.searchsorted(others, items), mode="clip") == items]
+
+
 def _equal_start(first: np.ndarray, second: np.ndarray) -> int:
     length = min(len(first), len(second))
     differences = np.flatnonzero(first[:length] != second[:length])

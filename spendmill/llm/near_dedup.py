@@ -4,12 +4,13 @@ The classes are those that aligning every pair in every bucket would give, but a
 expanded into its pairs:
 
 1. Texts with the same words become one node.
-2. Each node is aligned with the least node that it shares a bucket with. That settles groups of
-   copies, however large, at one alignment per member.
-3. A bucket stays open while it holds several classes. A node leaves it if too few of its shingles
-   occur in other classes at all, which settles texts that merely share a common passage.
-4. A few nodes outside an open bucket's largest class are aligned with its other classes and leave
-   it. Steps 3 and 4 repeat until no bucket is open.
+2. Each node is aligned with the most central node that it shares a bucket with. That settles groups
+   of copies, however large, at one alignment per member.
+3. Buckets that still hold several classes give way to finer ones: two of their nodes can only align
+   if they share one of their rarest shingles (the prefix filter of Xiao et al., 2008). That settles
+   texts which merely have a common passage, or a common ancestor.
+4. In each finer bucket, a few nodes outside its largest class are aligned with its other classes
+   and then leave it, until no bucket holds two classes.
 """
 
 from collections.abc import Iterator
@@ -17,10 +18,10 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spendmill.llm.alignment import aligns
+from spendmill.llm.alignment import ROUNDING_SLACK, aligns
 from spendmill.llm.components import merge_components, no_components, with_root
 from spendmill.llm.documents import doc_key, whole_text
 from spendmill.llm.order_minhash import OrderMinHash
@@ -32,8 +33,8 @@ from spendmill.sources.scratch import materialize
 # About how many nodes leave each open bucket as pivots: in the first pass, and at most.
 _FIRST_PIVOTS, _MOST_PIVOTS = 16, 1024
 
-# The partners of one pivot are spread over up to this many tasks.
-_PIVOT_SALTS = 1024
+# The partners of a pivot are dealt to tasks in lots of this many.
+_PARTNERS_PER_LOT = 256
 
 
 def near_duplicates(
@@ -72,51 +73,52 @@ def _distinct_texts(sketched: DataFrame) -> DataFrame:
 
 
 def _bucket_members(nodes: DataFrame) -> DataFrame:
-    """Each `node` of every `bucket` that has several, with the bucket's least node as `leader`."""
+    """Each `node` of every `bucket` with several. The fuller its buckets, the more `central`."""
     entries = nodes.select("node", F.explode("buckets").alias("bucket"))
-    ends = entries.groupBy("bucket").agg(F.min("node").alias("leader"), F.max("node").alias("last"))
-    shared = materialize(ends.where("leader < last").drop("last"), "buckets")
-    return materialize(lookup(entries, shared, "bucket", "inner"), "members")
+    shared = materialize(entries.groupBy("bucket").count().where("count > 1"), "buckets")
+    central = F.sum("count").over(Window.partitionBy("node")).alias("central")
+    members = lookup(entries, shared, "bucket", "inner").select("bucket", "node", central)
+    return materialize(members, "members")
 
 
 def _member_texts(docs: DataFrame, nodes: DataFrame, members: DataFrame) -> DataFrame:
     """Set aside the texts of the candidates, so that later passes don't read the corpus."""
-    wanted = nodes.join(members.select("node").distinct(), "node").select("best.doc_key", "node")
-    texts = docs.select(doc_key(), whole_text())
-    found = lookup(texts, materialize(wanted, "candidates"), "doc_key", "inner")
-    return materialize(found.select("node", "text").dropDuplicates(["node"]), "texts")
+    wanted = nodes.join(members.select("node").distinct(), "node")
+    wanted = materialize(wanted.select("best.doc_key", "node", "buckets"), "candidates")
+    found = lookup(docs.select(doc_key(), whole_text()), wanted, "doc_key", "inner")
+    return materialize(found.drop("doc_key").dropDuplicates(["node"]), "texts")
 
 
 def _connect(
     members: DataFrame, texts: DataFrame, minhash: OrderMinHash, threshold: float
 ) -> DataFrame:
     links_among = partial(_links_among, texts=texts, minhash=minhash, threshold=threshold)
-    pairs = members.where("leader < node").groupBy("node").agg(F.min("leader").alias("pivot"))
-    classes = merge_components(no_components(texts.sparkSession), links_among(pairs))
+    classes = merge_components(no_components(texts.sparkSession), links_among(_to_centres(members)))
+    if (unsettled := _open_buckets(members, classes)).isEmpty():
+        return classes
 
-    passes = 0
+    members, passes = _by_rare_shingles(unsettled, texts, minhash, threshold), 0
     while not (members := _open_buckets(members, classes)).isEmpty():
-        hopeful = _able_to_link(members, texts, minhash, threshold)
-        members = _open_buckets(lookup(members, hopeful, "node", "left_semi"), classes)
-        if members.isEmpty():
-            break
-        members = lookup(members, hopeful, "node").withColumn("is_pivot", _is_pivot(passes))
-        classes = merge_components(classes, links_among(_pivot_pairs(members, threshold)))
-        members, passes = members.where("NOT is_pivot"), passes + 1
+        pairs = _pivot_pairs(members.withColumn("is_pivot", _is_pivot(passes)), threshold)
+        classes = merge_components(classes, links_among(pairs))
+        members = members.where(~_is_pivot(passes)).drop("root", "main", "outsiders")
+        passes += 1
     return classes
 
 
-def _is_pivot(passes: int) -> Column:
-    """A node has the same draw in all its buckets, so that they mostly propose the same pairs."""
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(passes), "node"), 11) / 2**53
-    wanted = min(_FIRST_PIVOTS * 4**passes, _MOST_PIVOTS)
-    return (F.col("root") != F.col("main")) & (draw * F.col("outsiders") < wanted)
+def _to_centres(members: DataFrame) -> DataFrame:
+    """Pair each `node` with the most central `pivot` of all its buckets."""
+    most_central = F.max(F.struct("central", "node")).alias("centre")
+    centres = materialize(members.groupBy("bucket").agg(most_central), "centres")
+    by_node = lookup(members, centres, "bucket").groupBy("node")
+    return by_node.agg(F.max("centre")["node"].alias("pivot")).where("pivot != node")
 
 
 def _open_buckets(members: DataFrame, classes: DataFrame) -> DataFrame:
     """The members of buckets with several classes, with the `main` one and how many are outside."""
-    placed = with_root(members.select("bucket", "node"), classes, "node", "root")
-    buckets = placed.groupBy("bucket", "root").count().groupBy("bucket").agg(
+    placed = with_root(members, classes, "node", "root")
+    per_class = placed.groupBy("bucket", "root").count()
+    buckets = per_class.groupBy("bucket").agg(
         F.max_by("root", "count").alias("main"),
         (F.sum("count") - F.max("count")).alias("outsiders"),
     )
@@ -124,52 +126,63 @@ def _open_buckets(members: DataFrame, classes: DataFrame) -> DataFrame:
     return materialize(lookup(placed, mixed, "bucket", "inner"), "members")
 
 
-def _able_to_link(
+def _by_rare_shingles(
     members: DataFrame, texts: DataFrame, minhash: OrderMinHash, threshold: float
 ) -> DataFrame:
-    """The nodes of which enough shingles occur in other classes: their `size`, and that `reach`.
+    """Put each node in a `bucket` per shingle that could be the rarest it shares with a partner.
 
-    An alignment with a text of another class can't match more than the reach, so no link is lost.
+    Only shingles that occur in several classes count. With a given one as the rarest, an alignment
+    matches at most `reach` of the node's `size` shingles: that one and the more frequent ones.
     """
     nodes = materialize(members.select("node", "root").distinct(), "open-nodes")
     shingles = of_text(texts.sparkSession, minhash.shingle_lists, "array<long>")
-    sets = lookup(texts, nodes, "node", "inner").select("node", "root", shingles.alias("shingles"))
-    entries = materialize(sets, "shingles").select(
-        "node", "root", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle")
+    lists = lookup(texts, nodes, "node", "inner").select("node", "root", shingles.alias("shingles"))
+    entries = materialize(lists, "shingles").select(
+        "node", "root", F.size("shingles").alias("size"), F.explode("shingles").alias("bucket")
     )
-    spread = entries.groupBy("shingle").agg((F.min("root") < F.max("root")).alias("crosses"))
-    crossing = materialize(spread.where("crosses").select("shingle"), "crossing")
-    reached = lookup(entries, crossing, "shingle", "left_semi").groupBy("node", "size")
-    reach = reached.agg(F.count("*").alias("reach"))
-    return materialize(reach.where(_suffices("reach", "size", threshold)), "hopeful")
+    crosses = (F.min("root") < F.max("root")).alias("crosses")
+    spread = entries.groupBy("bucket").agg(F.count("*").alias("count"), crosses)
+    crossing = materialize(spread.where("crosses").drop("crosses"), "crossing")
+    reach = F.count("*").over(Window.partitionBy("node").orderBy(F.desc("count"), "bucket"))
+    reaching = lookup(entries, crossing, "bucket", "inner").withColumn("reach", reach)
+    rarest = reaching.where(_suffices(F.col("reach"), F.col("size"), threshold))
+    return materialize(rarest.select("bucket", "node", "size", "reach").distinct(), "members")
+
+
+def _is_pivot(passes: int) -> Column:
+    """A node has the same draw in all its buckets, so that they mostly propose the same pairs."""
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(passes), "node"), 11) / 2**53
+    wanted = min(_FIRST_PIVOTS * 4**passes, _MOST_PIVOTS)
+    return (F.col("root") != F.col("main")) & (draw * F.col("outsiders") < wanted)
 
 
 def _pivot_pairs(members: DataFrame, threshold: float) -> DataFrame:
     """Each `pivot` with every `node` of its buckets that is of another class and within reach."""
+
+    def may_link(pivot: Column) -> Column:
+        reach, size = F.least("reach", pivot.reach), F.greatest("size", pivot.size)
+        is_first_meeting = ~F.col("is_pivot") | (pivot.node < F.col("node"))
+        return (pivot.root != F.col("root")) & is_first_meeting & _suffices(reach, size, threshold)
+
     listed = F.collect_list(F.struct("node", "root", "size", "reach")).alias("pivots")
     pivots = materialize(members.where("is_pivot").groupBy("bucket").agg(listed), "pivots")
-    pairs = lookup(members, pivots, "bucket", "inner").withColumn("other", F.explode("pivots"))
-    return (
-        pairs.where("other.root != root AND (NOT is_pivot OR other.node < node)")
-        .where(_suffices("least(reach, other.reach)", "greatest(size, other.size)", threshold))
-        .select("node", F.col("other.node").alias("pivot"))
-        .distinct()
-    )
+    partners = F.explode(F.filter("pivots", may_link)["node"]).alias("pivot")
+    return lookup(members, pivots, "bucket", "inner").select("node", partners).distinct()
 
 
-def _suffices(matches: str, size: str, threshold: float) -> Column:
-    return F.expr(matches) >= F.round(F.expr(size) * threshold, 6)
+def _suffices(matches: Column, size: Column, threshold: float) -> Column:
+    return matches >= size * threshold - ROUNDING_SLACK
 
 
 def _links_among(
     pairs: DataFrame, texts: DataFrame, minhash: OrderMinHash, threshold: float
 ) -> DataFrame:
-    """The pairs that align. A task sees a pivot's text and then, one by one, some partners'."""
-    salted = pairs.withColumn("salt", F.pmod(F.xxhash64("node"), F.lit(_PIVOT_SALTS)))
-    partners = materialize(salted, "pairs")
-    heads = partners.select("pivot", "salt").distinct().withColumn("node", F.col("pivot"))
-    rows = partners.unionByName(heads).join(texts, "node").repartition("pivot", "salt")
-    queued = rows.sortWithinPartitions("pivot", "salt", F.col("node") != F.col("pivot"))
+    """The pairs that share a sketch and align. A task sees a pivot's text, then its partners'."""
+    lot = F.expr(f"monotonically_increasing_id() DIV {_PARTNERS_PER_LOT}")
+    partners = materialize(pairs.sortWithinPartitions("pivot").withColumn("lot", lot), "pairs")
+    heads = partners.select("pivot", "lot").distinct().withColumn("node", F.col("pivot"))
+    rows = partners.unionByName(heads).join(texts, "node").repartition("pivot", "lot")
+    queued = rows.sortWithinPartitions("pivot", "lot", F.col("node") != F.col("pivot"))
     align = partial(_align_with_pivots, minhash=minhash, threshold=threshold)
     return map_batches(queued, align, "first long, second long")
 
@@ -177,15 +190,16 @@ def _links_among(
 def _align_with_pivots(
     batches: Batches, minhash: OrderMinHash, threshold: float
 ) -> Iterator[pa.RecordBatch]:
-    pivot_shingles = None
+    pivot_shingles = pivot_sketches = None
     for chunk in text_chunks(batches):
         shingles, counts = minhash.shingles(chunk["text"])
+        sketches = chunk["buckets"].flatten().to_numpy().reshape(-1, minhash.sketches)
         pivots, nodes = chunk["pivot"].to_numpy(), chunk["node"].to_numpy()
         linked = np.zeros(len(chunk), bool)
         for row, own in enumerate(np.split(shingles, np.cumsum(counts)[:-1])):
             if nodes[row] == pivots[row]:
-                pivot_shingles = own
-            else:
+                pivot_shingles, pivot_sketches = own, sketches[row]
+            elif (sketches[row] == pivot_sketches).any():
                 linked[row] = aligns(pivot_shingles, own, threshold)
         yield pa.record_batch({"first": pivots[linked], "second": nodes[linked]})
 
