@@ -1,4 +1,4 @@
-"""Connected components by hooking and pointer jumping, with every step written to shared storage."""
+"""Connected components by hooking and pointer jumping; every step is kept in shared storage."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -1,4 +1,4 @@
-"""Exact duplicates: grouped by a 128-bit hash, confirmed on the bytes. All in Spark SQL functions."""
+"""Exact duplicates: grouped by a 128-bit hash, confirmed on the bytes, in Spark SQL functions."""
 
 from collections.abc import Callable
 from string import ascii_lowercase, ascii_uppercase

@@ -72,7 +72,7 @@ def _shapes(vocabulary: pa.Array) -> np.ndarray:
 
 
 def _distance_bins(values: np.ndarray, owners: np.ndarray) -> np.ndarray:
-    """0 for a value that is new in its text, else the bit length of the distance to its last use."""
+    """0 for a value new to its text, else the bit length of the distance to its last use."""
     order, again = occurrences(values, owners)
     bins = np.zeros(len(values), np.int64)
     bins[order[1:]] = np.frexp(np.diff(order) * again)[1]

@@ -1,4 +1,4 @@
-"""A quality classifier that reads every passage of a document and weighs them by learnt attention."""
+"""A quality classifier that reads every passage of a document and weighs them by attention."""
 
 from functools import partial
 

@@ -63,7 +63,8 @@ def _alphabet_of(char: str) -> str:
     if not char.isalnum():
         return char
     first = ord(char) // 128 * 128
-    return "".join(near for near in map(chr, range(first, first + 128)) if _kind(near) == _kind(char))
+    block = map(chr, range(first, first + 128))
+    return "".join(other for other in block if _kind(other) == _kind(char))
 
 
 def _kind(char: str) -> tuple[str, str]:

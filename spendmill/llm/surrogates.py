@@ -143,7 +143,7 @@ class _Cast:
                 return scramble(value + "0" * longer_by, letters=letters)
 
     def _given_name(self, name: str, attempt: int) -> str:
-        """The next name on a keyed ring of its script and gender; a double name once all are out."""
+        """The next name on a keyed ring of its script and gender; a double name if all are out."""
         ring = sorted(map(str.lower, NAME_POOLS[name]), key=partial(self._cipher.stream, length=8))
         laps, steps = divmod(attempt + 1, len(ring))
         parts = [ring[(ring.index(name) + steps) % len(ring)]]

@@ -1,7 +1,6 @@
 from collections import Counter
 from itertools import accumulate
 
-import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -69,7 +68,8 @@ def test_documents_are_drawn_as_often_as_their_probabilities_say(spark, as_if_la
     mix = mix_sources(docs, weights, budget=0.5).drop("doc_key").toPandas()
 
     by_size = mix[mix.doc_id >= 0].groupby("size")[["inclusion", "copies"]].mean()
-    assert by_size.inclusion.tolist() == pytest.approx([*np.array([1, 2, 4]) * by_size.inclusion[1], 1])
+    least = by_size.inclusion[1]
+    assert by_size.inclusion.tolist() == pytest.approx([least, 2 * least, 4 * least, 1])
     assert by_size.copies.tolist() == pytest.approx(by_size.inclusion.tolist(), abs=0.02)
     assert (mix.inclusion * mix["size"]).sum() == pytest.approx(mix.target.max())
     assert abs(mix.taken.sum() - mix["size"].sum() / 2) <= 8
