@@ -11,7 +11,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from spendmill.plans import cycle, daily, deploy, load, upkeep
-from spendmill.plans.compartments import catch_up_compartments, refresh_compartments
+from spendmill.plans.compartments import catch_up_compartments, last_applied, refresh_compartments
+from spendmill.plans.reload import reload_rewritten_reports
 from spendmill.queries import named_queries
 from spendmill.session import build_session
 from spendmill.settings import BACKFILL_DAYS, HOURLY_DAYS, SCHEDULE, Tenancy
@@ -58,15 +59,21 @@ def _init(spark: SparkSession, given: Arguments) -> None:
 def _deploy(spark: SparkSession, given: Arguments) -> None:
     """Empty all tables, then fill them from the last 90 days of reports."""
     site = Deployment(spark, given.path)
-    listings = site.read(COMPARTMENT_LISTINGS)
-    deploy.deploy(site.warehouse, site.inputs.report_folder, listings, site.tenancy, given.now)
+    inputs = site.inputs.report_folder, site.latest_listings()
+    try:
+        deploy.deploy(
+            site.warehouse, *inputs, site.tenancy, given.now, allowed_percent=given.allowed_percent
+        )
+    except deploy.GateFailedError as error:
+        raise SystemExit(str(error)) from error
 
 
 def _cycle(spark: SparkSession, given: Arguments) -> None:
     """Run those of the recurring jobs that are enabled."""
     site = Deployment(spark, given.path)
-    reports, listings = site.inputs.report_folder, site.read(COMPARTMENT_LISTINGS)
-    cycle.run_cycle(site.warehouse, reports, listings, site.tenancy, given.now, given.only)
+    inputs = site.inputs.report_folder, site.latest_listings()
+    options = {"min_items": given.min_items, "strict": given.strict, "merge": given.merge}
+    cycle.run_cycle(site.warehouse, *inputs, site.tenancy, given.now, given.only, **options)
 
 
 def _switch(spark: SparkSession, given: Arguments) -> None:
@@ -89,6 +96,13 @@ def _retry(spark: SparkSession, given: Arguments) -> None:
     _put_out(load.retry_failed_files(site.warehouse, reports, given.days_back, given.now), given)
 
 
+def _reload(spark: SparkSession, given: Arguments) -> None:
+    """Replace the rows of reports that were rewritten after their load."""
+    site = Deployment(spark, given.path)
+    result = reload_rewritten_reports(site.warehouse, site.inputs.report_folder)
+    print("reloaded {} files, {} failed; they now have {} rows".format(*result.counts))
+
+
 def _quarantine(spark: SparkSession, given: Arguments) -> None:
     """Collect the rejected records of all reports in the quarantine table."""
     site = Deployment(spark, given.path)
@@ -100,18 +114,23 @@ def _refresh_compartments(spark: SparkSession, given: Arguments) -> None:
     """Apply the latest listing to the compartment table."""
     site = Deployment(spark, given.path)
     job = catch_up_compartments if given.catch_up else refresh_compartments
-    job(site.warehouse, site.read(COMPARTMENT_LISTINGS), site.tenancy, min_items=given.min_items)
+    applied = last_applied(site.warehouse, site.tenancy) or datetime.min
+    listings = site.latest_listings(after=applied if given.catch_up else None)
+    job(site.warehouse, listings, site.tenancy, min_items=given.min_items)
 
 
 def _refresh_daily_cost(spark: SparkSession, given: Arguments) -> None:
     """Publish a new daily snapshot."""
     site = Deployment(spark, given.path)
-    if given.merge:
-        daily.merge_daily_cost(site.warehouse, site.tenancy.root_id)
-    else:
-        daily.rebuild_daily_cost(site.warehouse, site.tenancy.root_id, strict=given.strict)
+    refresh = daily.merge_daily_cost if given.merge else daily.rebuild_daily_cost
+    refresh(site.warehouse, site.tenancy.root_id, strict=given.strict)
     if given.view:
-        catalog.publish_view(site.warehouse, DAILY_COST, given.view)
+        _publish(spark, given)
+
+
+def _publish(spark: SparkSession, given: Arguments) -> None:
+    """Give the daily snapshot a name in the metastore, which every refresh keeps current."""
+    Deployment(spark, given.path).warehouse.publish_view(DAILY_COST, given.view)
 
 
 def _stream(spark: SparkSession, given: Arguments) -> None:
@@ -151,8 +170,9 @@ def _sql(spark: SparkSession, given: Arguments) -> None:
 
 
 def _upkeep(spark: SparkSession, given: Arguments) -> None:
-    """Compact the file logs, and print the folders that are no longer in use."""
+    """Compact the raw table and the file logs, and print the folders no longer in use."""
     warehouse = Deployment(spark, given.path).warehouse
+    upkeep.compact_raw_cost(warehouse)
     upkeep.compact_logs(warehouse)
     for folder in upkeep.unused_folders(warehouse):
         print(folder)
@@ -173,6 +193,11 @@ def _parser() -> argparse.ArgumentParser:
     clock.add_argument("--now", type=_utc_time, help="look back from this time instead of now")
     trigger = argparse.ArgumentParser(add_help=False)
     trigger.add_argument("--every", help='keep running and look this often, such as "5 minutes"')
+    guard = argparse.ArgumentParser(add_help=False)
+    guard.add_argument("--min-items", type=int, default=0, help="refuse a smaller listing")
+    method = argparse.ArgumentParser(add_help=False)
+    method.add_argument("--merge", action="store_true", help="add only what is new to the snapshot")
+    method.add_argument("--strict", action="store_true", help="refuse periods that are no date")
     output = argparse.ArgumentParser(add_help=False)
     output.add_argument("--rows", type=int, default=50, help="how many rows to print")
     output.add_argument("--output", help="write all rows to this new folder instead of printing")
@@ -194,25 +219,25 @@ def _parser() -> argparse.ArgumentParser:
     init.add_argument("--region", required=True, help="the tenancy's home region")
     init.add_argument("--adopt", type=_adoption, nargs="+", metavar="TABLE=PATH")
 
-    add(_deploy, clock)
-    add(_cycle, clock).add_argument("--only", nargs="+", choices=SCHEDULE, default=list(SCHEDULE))
+    add(_deploy, clock).add_argument(
+        "--allowed-percent", type=float, help="stop after a phase with a greater share of faults"
+    )
+    jobs = add(_cycle, clock, guard, method)
+    jobs.add_argument("--only", nargs="+", choices=SCHEDULE, default=list(SCHEDULE))
     switch = add(_switch)
     switch.add_argument("state", choices=["on", "off"])
     switch.add_argument("jobs", nargs="+", choices=SCHEDULE)
 
     add(_load, clock).add_argument("--days-back", type=float, default=HOURLY_DAYS)
     add(_retry, clock, output).add_argument("--days-back", type=float, default=BACKFILL_DAYS)
+    add(_reload)
     add(_quarantine, output)
 
-    refresh = add(_refresh_compartments)
+    refresh = add(_refresh_compartments, guard)
     refresh.add_argument("--catch-up", action="store_true", help="apply all waiting listings")
-    refresh.add_argument("--min-items", type=int, default=0, help="refuse a smaller listing")
 
-    snapshot = add(_refresh_daily_cost)
-    snapshot.add_argument("--view", help="point this metastore view at the new snapshot")
-    method = snapshot.add_mutually_exclusive_group()
-    method.add_argument("--merge", action="store_true", help="add only what is new")
-    method.add_argument("--strict", action="store_true", help="refuse periods that are no date")
+    add(_refresh_daily_cost, method).add_argument("--view", help="also publish it by this name")
+    add(_publish).add_argument("view", help="the name, such as finops.daily_cost")
 
     add(_stream, trigger).add_argument("input", choices=["reports", "listings"])
     watch = add(_watch, trigger)

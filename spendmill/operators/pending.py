@@ -31,6 +31,19 @@ def due_reports(files: DataFrame, ledger: DataFrame, days_back: float, now: date
     return not_loaded(only_reports(files).where(modified_within(days_back, now)), ledger)
 
 
+def not_failed(files: DataFrame, failures: DataFrame) -> DataFrame:
+    """The files that have not failed since they were last modified."""
+    latest = failures.groupBy("filename").agg(F.max("error_time").alias("error_time"))
+    as_it_is = F.expr("object_name = filename AND error_time >= last_modified")
+    return files.join(latest, as_it_is, "left_anti")
+
+
+def rewritten_reports(files: DataFrame, ledger: DataFrame) -> DataFrame:
+    """The reports of any age that were modified after their load."""
+    is_newer = F.expr("object_name = filename AND last_modified > load_date")
+    return only_reports(files).join(ledger, is_newer, "left_semi")
+
+
 def with_ledger_entry(files: DataFrame, ledger: DataFrame) -> DataFrame:
     """Add whether each file `is_loaded`, and its `load_date`."""
     entries = ledger.select("filename", "load_date")

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from contextlib import ExitStack
+from datetime import datetime
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -58,8 +59,7 @@ def catch_up_compartments(
     The outcome and the log are those of one refresh per listing, but the table is written only
     once for every `listings_per_write` of them.
     """
-    root = warehouse.read(COMPARTMENTS).where(F.col("compartment_id") == tenancy.root_id).first()
-    applied = root["listed_at"] if root else None
+    applied = last_applied(warehouse, tenancy)
     while True:
         waiting = listings.where(F.col("listed_at") > moment(applied)) if applied else listings
         sizes = listing_sizes(waiting).orderBy("listed_at").take(listings_per_write)
@@ -75,6 +75,12 @@ def catch_up_compartments(
     return stored if has_paths(tables) else with_places(stored, tenancy.root_id)
 
 
+def last_applied(warehouse: Warehouse, tenancy: Tenancy) -> datetime | None:
+    """When the listing was fetched that the compartment table last took in."""
+    root = warehouse.read(COMPARTMENTS).where(F.col("compartment_id") == tenancy.root_id).first()
+    return root["listed_at"] if root else None
+
+
 def has_paths(tables: View) -> bool:
     """Whether the compartment table holds its levels and paths. Only an adopted one may not."""
     return bool(tables.version(COMPARTMENTS)) or not tables.paths(COMPARTMENTS)

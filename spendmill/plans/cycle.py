@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendmill.plans.compartments import refresh_compartments
-from spendmill.plans.daily import rebuild_daily_cost
+from spendmill.plans.daily import merge_daily_cost, rebuild_daily_cost
 from spendmill.plans.load import Reports, load_reports
 from spendmill.session import tuned
 from spendmill.settings import (
@@ -56,17 +56,25 @@ def run_cycle(
     tenancy: Tenancy,
     now: datetime | None = None,
     job_names: Collection[str] = tuple(SCHEDULE),
+    *,
+    min_items: int = 0,
+    strict: bool = False,
+    merge: bool = False,
 ) -> None:
-    """Load the last day's reports and refresh the compartments; then rebuild the daily snapshot.
+    """Load the last day's reports and refresh the compartments; then refresh the daily snapshot.
 
     Only the enabled ones of `job_names` run, and each logs its own run. A job that fails doesn't
     hold up the others, which go on from its last good table; the errors are raised together at the
-    end.
+    end. A listing with fewer than `min_items` live items is refused. The snapshot is rebuilt, or
+    with `merge` only added to, and with `strict` not published if a charge period is no date.
     """
+    refresh_snapshot = merge_daily_cost if merge else rebuild_daily_cost
     jobs = {
         LOAD_JOB: partial(load_reports, warehouse, reports, HOURLY_DAYS, now),
-        COMPARTMENT_JOB: partial(refresh_compartments, warehouse, listings, tenancy),
-        DAILY_COST_JOB: partial(rebuild_daily_cost, warehouse, tenancy.root_id),
+        COMPARTMENT_JOB: partial(
+            refresh_compartments, warehouse, listings, tenancy, min_items=min_items
+        ),
+        DAILY_COST_JOB: partial(refresh_snapshot, warehouse, tenancy.root_id, strict=strict),
     }
     wanted = set(job_names) - disabled_jobs(warehouse)
     in_thread = inheritable_thread_target(warehouse.spark)

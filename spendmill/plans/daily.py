@@ -21,7 +21,14 @@ from spendmill.plans.compartments import has_paths
 from spendmill.session import shuffles_sized_for
 from spendmill.settings import DAILY_COST_JOB
 from spendmill.sources.scratch import materialize
-from spendmill.sources.warehouse import Audit, Run, View, Warehouse, parts_touched
+from spendmill.sources.warehouse import (
+    Audit,
+    ConcurrentRunError,
+    Run,
+    View,
+    Warehouse,
+    parts_touched,
+)
 from spendmill.tables import COMPARTMENTS, COST_ROWS, DAILY_COST, LOADED_FILES, MERGED_FILES
 
 
@@ -57,7 +64,9 @@ def rebuild_daily_cost(
         if strict:
             _ensure_valid_days(cost_rows)
         if before:
-            cost_rows = cost_rows.where(charge_day() < F.lit(before))
+            months = {piece.part or "" for piece in run.view.pieces(COST_ROWS)}
+            earlier = run.view.pieces(COST_ROWS, [m for m in months if m <= f"{before:%Y-%m}"])
+            cost_rows = warehouse.read_pieces(COST_ROWS, earlier).where(charge_day() < before)
         else:
             _note_inputs(run)
         rows = _stamped(daily_cost(cost_rows, _paths(run.view, root_id)), run)
@@ -69,20 +78,25 @@ def rebuild_daily_cost(
     return snapshot.select(*DAILY_COLUMNS)
 
 
-def merge_daily_cost(warehouse: Warehouse, root_id: str) -> DataFrame:
+def merge_daily_cost(warehouse: Warehouse, root_id: str, *, strict: bool = False) -> DataFrame:
     """Add the files loaded since the snapshot was last written, and return the groups they touch.
 
     The outcome equals a rebuild, but older raw rows aren't read, and only months with new charges
     or changed paths are rewritten. Each returned row tells whether it `is_new`. Where there is
-    nothing to merge into, the snapshot is rebuilt.
+    nothing to merge into, the snapshot is rebuilt. `strict` refuses new periods that are no date.
     """
     if not _can_merge(warehouse.view()):
-        return rebuild_daily_cost(warehouse, root_id).withColumn("is_new", F.lit(True))
+        rebuilt = rebuild_daily_cost(warehouse, root_id, strict=strict)
+        return rebuilt.withColumn("is_new", F.lit(True))
     with warehouse.run(DAILY_COST_JOB) as run:
+        if not _can_merge(run.view):
+            raise ConcurrentRunError("the raw table was rewritten as the merge began")
         _note_inputs(run)
         built_from = run.view.notes(DAILY_COST)
         new_rows = run.view.appended(COST_ROWS, built_from[COST_ROWS.name])
         new_files = run.view.appended(LOADED_FILES, built_from[COST_ROWS.name])
+        if strict:
+            _ensure_valid_days(new_rows)
         with shuffles_sized_for(new_rows):
             added = materialize(_stamped(daily_sums(new_rows), run), "added")
         paths = _paths(run.view, root_id)
@@ -105,7 +119,8 @@ def merge_daily_cost(warehouse: Warehouse, root_id: str) -> DataFrame:
 def _can_merge(tables: View) -> bool:
     """True if the snapshot covered the whole raw table, which has only been appended to since."""
     built_from = tables.notes(DAILY_COST)
-    return bool(built_from) and tables.replaced_by(COST_ROWS) <= built_from[COST_ROWS.name]
+    rewritten = max(map(tables.rewritten, (COST_ROWS, LOADED_FILES)))
+    return bool(built_from) and rewritten <= built_from[COST_ROWS.name]
 
 
 def _paths(tables: View, root_id: str) -> DataFrame:

@@ -4,24 +4,45 @@ import logging
 from collections.abc import Callable
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from spendmill.plans.compartments import refresh_compartments
 from spendmill.plans.cycle import switch_jobs
 from spendmill.plans.daily import rebuild_daily_cost
-from spendmill.plans.load import Reports, load_reports
+from spendmill.plans.load import FAILED, Reports, load_reports
 from spendmill.reports.tree import hierarchy_summary
-from spendmill.reports.validation import load_quality, table_counts
+from spendmill.reports.validation import load_quality, table_counts, unplaced_rows
 from spendmill.settings import BACKFILL_DAYS, HOURLY_DAYS, SCHEDULE, Tenancy
 from spendmill.sources.warehouse import Warehouse
 from spendmill.tables import COST_ROWS, LOAD_FAILURES, LOADED_FILES, SCHEDULED_JOBS
 
 log = logging.getLogger(__name__)
 
+# The phases that end in a gate, and what each gate counts as bad.
+GATES = {
+    "compartments": "compartments lack a path",
+    "test_load": "rows lack a day or name an unknown compartment",
+    "backfill": "files failed",
+    "snapshot": "snapshot rows lack a path",
+}
+
+Phases = dict[str, dict]
+
 # Receives the name and the figures of a finished phase. Raising ends the deployment there.
 PhaseCheck = Callable[[str, dict], None]
 
 
+class GateFailedError(RuntimeError):
+    """The gate after `phase` stopped a deployment. `phases` has the figures up to there."""
+
+    def __init__(self, phase: str, phases: Phases):
+        counts = "{bad} of {checked}".format_map(phases[phase])
+        super().__init__(f"stopped after the phase {phase}: {counts} {GATES[phase]}")
+        self.phase = phase
+        self.phases = phases
+
+
 def deploy(
     warehouse: Warehouse,
     reports: Reports,
@@ -29,34 +50,55 @@ def deploy(
     tenancy: Tenancy,
     now: datetime | None = None,
     check: PhaseCheck | None = None,
-) -> dict[str, dict]:
+    allowed_percent: float | None = None,
+) -> Phases:
     """Empty the warehouse and fill it anew; return the figures of each phase. Safe to repeat.
 
-    One day is loaded ahead of the backfill, so that `check` can stop a deployment with shifted
-    columns or unknown compartments before 90 days of them are loaded.
+    Each of the `GATES` counts what it has `checked` in the written tables and what is `bad`. With
+    `allowed_percent`, a gate that finds nothing, or a greater share of bad, raises
+    `GateFailedError`. One day is loaded ahead of the backfill, so that shifted columns stop a
+    deployment before 90 days of them are loaded. The recurring jobs are enabled last.
     """
-    phases: dict[str, dict] = {}
+    phases: Phases = {}
 
-    def finish(phase: str, figures: DataFrame, **counts: int) -> None:
-        phases[phase] = figures.first().asDict() | counts
-        log.info("%s: %s", phase, phases[phase])
+    def finish(phase: str, *summaries: DataFrame, **counts: int) -> None:
+        figures = phases[phase] = counts
+        for summary in summaries:
+            figures |= summary.first().asDict()
+        log.info("%s: %s", phase, figures)
+        if phase in GATES and allowed_percent is not None:
+            checked, bad = figures["checked"], figures["bad"]
+            if not checked or 100 * bad > allowed_percent * checked:
+                raise GateFailedError(phase, phases)
         if check:
-            check(phase, phases[phase])
+            check(phase, figures)
+
+    def raw_quality() -> DataFrame:
+        return load_quality(warehouse.read(COST_ROWS), compartments, keys=[])
 
     warehouse.reset()
 
     compartments = refresh_compartments(warehouse, listings, tenancy)
-    finish("compartments", hierarchy_summary(compartments))
+    pathless = _gate_counts(compartments, F.isnull("hierarchy_path"))
+    finish("compartments", pathless, hierarchy_summary(compartments))
+
+    test = load_reports(warehouse, reports, HOURLY_DAYS, now)
+    unplaced = unplaced_rows(warehouse.read(COST_ROWS), compartments)
+    finish("test_load", unplaced, raw_quality(), **test.counts._asdict())
 
-    for phase, days_back in (("test_load", HOURLY_DAYS), ("backfill", BACKFILL_DAYS)):
-        counts = load_reports(warehouse, reports, days_back, now).counts
-        quality = load_quality(warehouse.read(COST_ROWS), compartments, keys=[])
-        finish(phase, quality, **counts._asdict())
+    backfill = load_reports(warehouse, reports, BACKFILL_DAYS, now)
+    failed = _gate_counts(backfill.attempts(), F.col("status") == FAILED)
+    finish("backfill", failed, raw_quality(), **backfill.counts._asdict())
 
-    # The rebuild publishes nothing unless the snapshot's total equals the raw table's.
+    # The rebuild raises, and publishes nothing, unless the snapshot's total equals the raw table's.
     snapshot = rebuild_daily_cost(warehouse, tenancy.root_id)
+    finish("snapshot", _gate_counts(snapshot, F.isnull("compartmentpath")))
 
     switch_jobs(warehouse, SCHEDULE, enabled=True)
     tables = map(warehouse.view().read, (COST_ROWS, LOADED_FILES, LOAD_FAILURES, SCHEDULED_JOBS))
     finish("final", table_counts(*tables, snapshot))
     return phases
+
+
+def _gate_counts(rows: DataFrame, is_bad: Column) -> DataFrame:
+    return rows.agg(F.count("*").alias("checked"), F.count_if(is_bad).alias("bad"))

@@ -5,8 +5,10 @@ leaves either both or neither. A failed file stays out of the ledger and is due
 """
 
 from collections.abc import Iterator
+from contextlib import suppress
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -16,6 +18,7 @@ from spendmill.functions.amounts import or_zero, tally
 from spendmill.functions.times import hour_start, moment
 from spendmill.operators.pending import (
     modified_within,
+    not_failed,
     not_loaded,
     only_reports,
     with_modified_time,
@@ -23,9 +26,15 @@ from spendmill.operators.pending import (
 from spendmill.reports.contents import rejected_records
 from spendmill.settings import BACKFILL_DAYS, HOURLY_DAYS, LOAD_JOB, REJECT_LIMIT, utc_now
 from spendmill.sources.report_files import Volume, list_folder, volume_measures
-from spendmill.sources.report_records import file_verdicts, is_charge, read_records, with_values
-from spendmill.sources.warehouse import Audit, View, Warehouse
-from spendmill.tables import COST_ROWS, LOAD_FAILURES, LOADED_FILES, QUARANTINE
+from spendmill.sources.report_records import (
+    file_verdicts,
+    is_charge,
+    stream_records,
+    with_values,
+    without_void_records,
+)
+from spendmill.sources.warehouse import Audit, ConcurrentRunError, Piece, Run, View, Warehouse
+from spendmill.tables import COST_ROWS, LOAD_FAILURES, LOADED_FILES, QUARANTINE, Table
 
 BACKFILL_JOB = "load_costs_backfill"
 RETRY_JOB = "load_costs_retry"
@@ -61,19 +70,27 @@ class LoadCounts(NamedTuple):
 
 @dataclass(frozen=True)
 class LoadResult:
-    """What one load did. The details are read from the tables that it wrote."""
+    """What one load did. The details are read from the pieces of the tables that it wrote."""
+
+    warehouse: Warehouse
+    counts: LoadCounts = LoadCounts()
+    written: tuple[tuple[Table, Piece], ...] = ()
+
+    def plus(self, other: "LoadResult") -> "LoadResult":
+        counts = LoadCounts(*map(sum, zip(self.counts, other.counts)))
+        return LoadResult(self.warehouse, counts, self.written + other.written)
 
-    counts: LoadCounts
-    run_id: int
-    tables: View
+    def rows(self, table: Table = COST_ROWS) -> DataFrame:
+        """The rows added to the raw table, or to another."""
+        pieces = (piece for owner, piece in self.written if owner is table)
+        return self.warehouse.read_pieces(table, pieces)
 
-    def rows(self) -> DataFrame:
-        """The rows added to the raw table."""
-        return self.tables.appended(COST_ROWS, self.run_id)
+    def attempts(self) -> DataFrame:
+        return file_outcomes(self.rows(LOADED_FILES), self.rows(LOAD_FAILURES))
 
     def outcomes(self) -> DataFrame:
         """One row per due file: its counts and cost if it loaded, its error if it failed."""
-        files = with_raw_totals(file_outcomes(self.tables, self.run_id), self.rows())
+        files = with_raw_totals(self.attempts(), self.rows())
         return files.select(
             "object_name",
             "status",
@@ -97,10 +114,22 @@ def load_reports(
     the hourly job, and with 90 the backfill. A file that fails is logged and spares all others.
     """
     with warehouse.run(LOAD_JOB if days_back <= HOURLY_DAYS else BACKFILL_JOB) as run:
-        recent = _listed(warehouse, reports).where(modified_within(days_back, now or utc_now()))
-        counts = _load_in_batches(warehouse, recent, options)
-        run.record.rows_loaded = counts.rows_added
-    return LoadResult(counts, run.id, warehouse.view())
+        in_reach = modified_within(days_back, now or utc_now())
+        recent = listed_reports(warehouse, reports).where(in_reach)
+        result = _load_in_batches(warehouse, recent, options)
+        run.record.rows_loaded = result.counts.rows_added
+    return result
+
+
+def load_arrivals(
+    warehouse: Warehouse, reports: Reports, options: LoadOptions = LoadOptions()
+) -> LoadResult:
+    """Load the reports of any age that are new, or have changed since they failed.
+
+    This is for frequent polling: it doesn't read a broken file again, and logs no idle run.
+    """
+    files = not_failed(listed_reports(warehouse, reports), warehouse.read(LOAD_FAILURES))
+    return _load_in_batches(warehouse, files, options)
 
 
 def retry_failed_files(
@@ -117,7 +146,7 @@ def retry_failed_files(
     """
     in_reach = modified_within(days_back, now or utc_now())
     with warehouse.run(RETRY_JOB) as run:
-        files = _listed(warehouse, reports)
+        files = listed_reports(warehouse, reports)
         backlog = (
             run.view.read(LOAD_FAILURES)
             .where(F.col("filename").isNotNull())
@@ -126,9 +155,9 @@ def retry_failed_files(
             .join(run.view.read(LOADED_FILES), "filename", "left_anti")
         )
         retried = files.join(backlog, F.col("object_name") == F.col("filename"), "left_semi")
-        counts = _load_in_batches(warehouse, retried.where(in_reach), options)
-        run.record.rows_loaded = counts.rows_added
-    attempts = file_outcomes(warehouse.view(), run.id).withColumnRenamed("object_name", "filename")
+        result = _load_in_batches(warehouse, retried.where(in_reach), options)
+        run.record.rows_loaded = result.counts.rows_added
+    attempts = result.attempts().withColumnRenamed("object_name", "filename")
     outcome = (
         F.when(F.col("last_modified").isNull(), "NOT_LISTED")
         .when(~in_reach, "AGED_OUT")
@@ -146,39 +175,62 @@ def load_batch(
     files: DataFrame,
     options: LoadOptions = LoadOptions(),
     volume: Volume | None = None,
-) -> LoadCounts:
+) -> LoadResult:
     """Load the listed files that the ledger lacks, and publish them together.
 
+    Other loads may publish meanwhile. If they took other files, this batch is published after them
+    as it is. If they took some of the same, it is done again with those that are still due.
+    """
+    while True:
+        with suppress(ConcurrentRunError):
+            with warehouse.run(BATCH_JOB) as run:
+                due = not_loaded(files, run.view.read(LOADED_FILES))
+                result = write_files(run, due, options, volume)
+                run.still_valid = partial(_none_loaded, run.appended(LOADED_FILES))
+            return result
+
+
+def write_files(
+    run: Run,
+    files: DataFrame,
+    options: LoadOptions,
+    volume: Volume | None = None,
+    load_date: datetime | None = None,
+) -> LoadResult:
+    """Read the listed files once, and append what they hold within a run.
+
     The raw table gets their accepted records, the ledger one row per loaded file, even an empty
     one, and the failure log one row per failed file. A known `volume` saves measuring the files.
     """
-    with warehouse.run(BATCH_JOB) as run:
-        due = not_loaded(files, run.view.read(LOADED_FILES))
-        records = with_values(read_records(due, options.reject_limit, volume))
-        verdicts = file_verdicts(run.append_with_remainder(COST_ROWS, records, is_charge()))
-        if options.audit:
-            options.audit(run.appended(COST_ROWS))
-
-        failed = F.col("error_message").isNotNull()
-        counts = LoadCounts(
-            *verdicts.agg(F.count_if(~failed), F.count_if(failed), tally("rows_loaded")).first()
-        )
-        now = moment(utc_now())
-        entries = verdicts.withColumns(
-            {"filename": F.col("object_name"), "load_date": now, "error_time": now}
-        )
-        if counts.files_loaded:
-            run.append(LOADED_FILES, entries.where(~failed).hint("rebalance"))
-        if counts.files_failed:
-            run.append(LOAD_FAILURES, entries.where(failed).hint("rebalance"))
-        run.record.rows_loaded = counts.rows_added
-    return counts
-
-
-def file_outcomes(tables: View, after_run: int = 0) -> DataFrame:
-    """One row per attempt to load a file since the given run, from ledger and failure log."""
-    loaded = tables.appended(LOADED_FILES, after_run).withColumn("status", F.lit(LOADED))
-    failed = tables.appended(LOAD_FAILURES, after_run).withColumn("status", F.lit(FAILED))
+    # A file that changes after this moment has not failed in its present state.
+    error_time = moment(utc_now())
+    records = with_values(stream_records(files, options.reject_limit, volume, store_may_fail=True))
+    verdicts = file_verdicts(run.append_with_remainder(COST_ROWS, records, is_charge()))
+    failed = F.col("error_message").isNotNull()
+    *figures, void_files = verdicts.agg(
+        F.count_if(~failed), F.count_if(failed), tally("rows_loaded"), F.count_if("void_records")
+    ).first()
+    counts = LoadCounts(*figures)
+    if void_files:
+        run.append(COST_ROWS, without_void_records(run.withdraw(COST_ROWS), verdicts))
+    if options.audit:
+        options.audit(run.appended(COST_ROWS))
+
+    times = {"load_date": moment(load_date or utc_now()), "error_time": error_time}
+    entries = verdicts.withColumns({"filename": F.col("object_name"), **times})
+    if counts.files_loaded:
+        run.append(LOADED_FILES, entries.where(~failed).hint("rebalance"))
+    if counts.files_failed:
+        run.append(LOAD_FAILURES, entries.where(failed).hint("rebalance"))
+    run.record.rows_loaded = counts.rows_added
+    written = tuple((table, piece) for table, pieces in run.added.items() for piece in pieces)
+    return LoadResult(run.view.warehouse, counts, written)
+
+
+def file_outcomes(ledger: DataFrame, failures: DataFrame) -> DataFrame:
+    """One row per attempt to load a file, from entries of the ledger and of the failure log."""
+    loaded = ledger.withColumn("status", F.lit(LOADED))
+    failed = failures.withColumn("status", F.lit(FAILED))
     return loaded.unionByName(failed, allowMissingColumns=True).select(
         F.col("filename").alias("object_name"),
         "status",
@@ -201,21 +253,23 @@ def with_raw_totals(files: DataFrame, cost_rows: DataFrame) -> DataFrame:
 def quarantine_rejects(warehouse: Warehouse, reports: Reports) -> DataFrame:
     """Rewrite the quarantine table with the rejected records of all reports, loaded or not."""
     with warehouse.run(QUARANTINE_JOB) as run:
-        return run.replace(QUARANTINE, rejected_records(_listed(warehouse, reports)))
+        return run.replace(QUARANTINE, rejected_records(listed_reports(warehouse, reports)))
 
 
-def _listed(warehouse: Warehouse, reports: Reports) -> DataFrame:
+def listed_reports(warehouse: Warehouse, reports: Reports) -> DataFrame:
     files = list_folder(warehouse.spark, reports) if isinstance(reports, str) else reports
     return only_reports(files)
 
 
-def _load_in_batches(warehouse: Warehouse, files: DataFrame, options: LoadOptions) -> LoadCounts:
-    due = not_loaded(files, warehouse.read(LOADED_FILES))
-    batches = [
-        load_batch(warehouse, files.where(span), options, volume)
-        for span, volume in _time_spans(due, options.batch_bytes)
-    ]
-    return LoadCounts(*map(sum, zip(*batches)))
+def _none_loaded(entries: DataFrame, tables: View) -> bool:
+    return tables.read(LOADED_FILES).join(entries, "filename", "left_semi").isEmpty()
+
+
+def _load_in_batches(warehouse: Warehouse, files: DataFrame, options: LoadOptions) -> LoadResult:
+    due, result = not_loaded(files, warehouse.read(LOADED_FILES)), LoadResult(warehouse)
+    for span, volume in _time_spans(due, options.batch_bytes):
+        result = result.plus(load_batch(warehouse, files.where(span), options, volume))
+    return result
 
 
 def _time_spans(due: DataFrame, bytes_per_span: int) -> Iterator[tuple[Column, Volume]]:

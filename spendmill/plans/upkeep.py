@@ -1,23 +1,70 @@
 """Upkeep of a warehouse that has been running for a while."""
 
-from spendmill.sources.warehouse import Warehouse
-from spendmill.tables import LOAD_FAILURES, LOADED_FILES, MERGED_FILES, STORED_TABLES
+from collections import Counter
+from datetime import timedelta
 
-COMPACT_JOB = "compact_logs"
+from spendmill.session import shuffles_sized_for
+from spendmill.settings import utc_now
+from spendmill.sources.warehouse import PART, Warehouse
+from spendmill.tables import (
+    COST_ROWS,
+    LOAD_FAILURES,
+    LOADED_FILES,
+    MERGED_FILES,
+    STORED_TABLES,
+    Table,
+)
+
+# A run that is still open after this long is taken for killed.
+LONGEST_RUN = timedelta(days=7)
+
+
+def compact_raw_cost(warehouse: Warehouse) -> None:
+    """Merge the pieces that loads have added to each charge month. No row changes.
+
+    A month that is in one piece already isn't read. Adopted files are sorted into months. Loads may
+    go on meanwhile, and after a stop the old pieces simply stay.
+    """
+    _compact(warehouse, "compact_raw_cost", COST_ROWS)
 
 
 def compact_logs(warehouse: Warehouse) -> None:
-    """Gather the many small files that hourly runs add to the file logs. No row changes."""
-    with warehouse.run(COMPACT_JOB) as run:
-        for table in (LOADED_FILES, LOAD_FAILURES, MERGED_FILES):
-            if len(run.view.paths(table)) > 1:
-                run.replace(table, run.view.read(table).hint("rebalance"))
+    """Do the same for the other tables to which every run appends a small file."""
+    _compact(warehouse, "compact_logs", LOADED_FILES, LOAD_FAILURES, MERGED_FILES)
 
 
 def unused_folders(warehouse: Warehouse) -> list[str]:
     """The folders that no new reader will open: old snapshots and the remains of failed runs.
 
-    Removing them is left to the operator, who knows how long readers stay on an old snapshot.
+    None is shown by a published name, or belongs to a run that may still publish. Removing them is
+    left to the operator, who knows how long readers stay on an old snapshot.
     """
+    since = utc_now() - LONGEST_RUN
+    settled = [
+        folder
+        for table in STORED_TABLES
+        for folder, run_id in warehouse.written_folders(table).items()
+        if not warehouse.log.is_open(run_id, since)
+    ]
     tables = warehouse.view()
-    return [folder for table in STORED_TABLES for folder in tables.unused_folders(table)]
+    warehouse.repoint_views()
+    in_use = {piece.folder for table in STORED_TABLES for piece in tables.pieces(table)}
+
+    unused = []
+    for folder in settled:
+        names = (name for name in warehouse.folder.names(folder) if name.startswith(f"{PART}="))
+        parts = {f"{folder}/{name}" for name in names}
+        unused += sorted(parts - in_use) if parts & in_use else [folder]
+    return [f"{warehouse.root}/{folder}" for folder in unused]
+
+
+def _compact(warehouse: Warehouse, job_name: str, *tables: Table) -> None:
+    with warehouse.run(job_name) as run:
+        for table in tables:
+            pieces = run.view.pieces(table)
+            per_part = Counter(piece.part for piece in pieces)
+            # Adopted files can hold rows of any part.
+            scattered = [piece for piece in pieces if None in per_part or per_part[piece.part] > 1]
+            if scattered:
+                with shuffles_sized_for(warehouse.read_pieces(table, scattered)):
+                    run.compact(table, scattered)

@@ -28,7 +28,8 @@ def stream_load_reports(spark: SparkSession, path: str) -> DataFrame:
     warehouse = trial_warehouse(data, LOADED_FILES)
     ingest.stream_reports(warehouse, data.stream(REPORT_FILES)).awaitTermination()
     tables = warehouse.view()
-    return with_raw_totals(file_outcomes(tables), tables.read(COST_ROWS)).select(
+    attempts = file_outcomes(tables.appended(LOADED_FILES), tables.appended(LOAD_FAILURES))
+    return with_raw_totals(attempts, tables.read(COST_ROWS)).select(
         "object_name", "status", F.col("raw_rows").alias("rows_loaded"), "effective_cost"
     )
 

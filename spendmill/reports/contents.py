@@ -89,7 +89,7 @@ def header_alignment(files: DataFrame) -> DataFrame:
     is_aligned = (F.col("header_fields") == len(REPORT_COLUMNS)) & (F.col("mismatches") == 0)
     return compared.select(
         "object_name",
-        F.size("fields").alias("header_fields"),
+        F.col("header_fields").try_cast("int").alias("header_fields"),
         F.size(F.array_remove(F.array_compact("differs"), False)).alias("mismatches"),
         F.nullif(F.array_position("differs", True), F.lit(0)).cast("int").alias("first_mismatch"),
     ).withColumn("aligned", is_aligned)

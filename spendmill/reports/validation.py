@@ -38,6 +38,19 @@ def table_counts(
     )
 
 
+def raw_table_layout(cost_rows: DataFrame) -> DataFrame:
+    """Per charge month of a stored raw table: control totals, and the files that hold it."""
+    placed = cost_rows.withColumns({"day": charge_day(), "file": F.input_file_name()})
+    return placed.groupBy(F.trunc("day", "month").alias("month")).agg(
+        F.count("*").alias("charge_rows"),
+        F.min("day").alias("first_day"),
+        F.max("day").alias("last_day"),
+        total("effectivecost").alias("effective_cost"),
+        total("billedcost").alias("billed_cost"),
+        F.count_distinct("file").alias("data_files"),
+    )
+
+
 def cost_crosscheck(cost_rows: DataFrame, snapshot: DataFrame) -> DataFrame:
     """The total effective cost of raw table and snapshot, over all currencies, to the cent.
 
@@ -91,6 +104,15 @@ def uncovered_cost_rows(cost_rows: DataFrame, compartments: DataFrame) -> DataFr
     )
 
 
+def unplaced_rows(cost_rows: DataFrame, compartments: DataFrame) -> DataFrame:
+    """One row: the charges `checked`, and the `bad` ones without a day or with an unknown id."""
+    counts = cost_rows.groupBy("compartmentid", charge_day().isNull().alias("undated")).count()
+    is_bad = F.col("undated") | ~F.col("is_covered")
+    return _with_coverage(counts, compartments).agg(
+        tally("count").alias("checked"), tally("count", is_bad).alias("bad")
+    )
+
+
 def daily_cost_missing_path(
     cost_rows: DataFrame, compartments: DataFrame, root_id: str
 ) -> DataFrame:

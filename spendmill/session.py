@@ -16,8 +16,8 @@ _AT_START = {
 TUNING = {
     # Split the hot keys of a join even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # A load writes charges and file verdicts side by side; open files for both spare it a sort.
-    "spark.sql.maxConcurrentOutputFileWriters": "3",
+    # A load writes a few months and the verdicts side by side; open files spare it a sort.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
     # No charge is ever too late, so streaming totals never expire: keep them off the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

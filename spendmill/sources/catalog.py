@@ -1,8 +1,7 @@
-"""Names for the tables, so that SQL and dashboards need not know how the warehouse is laid out."""
+"""Names for the tables, so that SQL need not know how the warehouse is laid out."""
 
 from spendmill.sources.locations import Deployment
-from spendmill.sources.warehouse import Warehouse
-from spendmill.tables import STORED_TABLES, Table
+from spendmill.tables import STORED_TABLES
 
 
 def create_session_views(deployment: Deployment) -> None:
@@ -10,16 +9,3 @@ def create_session_views(deployment: Deployment) -> None:
     deployment.warehouse.runs().createOrReplaceTempView("runs")
     for table in STORED_TABLES:
         deployment.read(table).createOrReplaceTempView(table.name)
-
-
-def publish_view(warehouse: Warehouse, table: Table, view_name: str) -> None:
-    """Point a catalog view at the table's current files. Call it again after each refresh."""
-    folders = [path.removeprefix(f"{warehouse.root}/") for path in warehouse.view().paths(table)]
-    if folders:
-        pattern = f"{warehouse.folder.qualified()}/{{{','.join(folders)}}}"
-        select = f"SELECT {', '.join(table.columns)} FROM parquet.`{pattern}`"
-        select += " WITH (recursiveFileLookup = 'true')"
-    else:
-        nulls = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in table.columns.items())
-        select = f"SELECT {', '.join(nulls)} WHERE false"
-    warehouse.spark.sql(f"CREATE OR REPLACE VIEW {view_name} AS {select}")

@@ -1,8 +1,10 @@
 """Small bookkeeping files on any file system that the Spark session can reach."""
 
 import json
+from bisect import bisect_left
 from collections.abc import Iterator
 from contextlib import contextmanager
+from pathlib import Path
 from uuid import uuid4
 
 from py4j.protocol import Py4JJavaError
@@ -63,30 +65,53 @@ class Folder:
         finally:
             stream.close()
 
-    def create_json(self, name: str, value: dict) -> None:
-        self.create(name, json.dumps(value).encode())
-
     def create(self, name: str, content: bytes) -> None:
-        """Write a new file; raise FileExistsError if somebody else has taken the name."""
-        try:
-            stream = self._fs.create(self._at(name), False)
-        except Py4JJavaError as error:
-            if self.exists(name):
-                raise FileExistsError(f"{self.path}/{name}") from error
-            raise
+        """Write a new file."""
+        stream = self._fs.create(self._at(name), False)
         try:
             stream.write(content)
         finally:
             stream.close()
 
     def publish_json(self, name: str, value: dict) -> None:
-        """Write a new file that readers see whole or not at all."""
-        if self.exists(name):
-            raise FileExistsError(f"{self.path}/{name}")
+        """Write a new file that readers see whole or not at all.
+
+        Of several writers of one name, all but one get a FileExistsError. That takes a store whose
+        rename refuses an existing name, as HDFS does. A local rename doesn't, but a link does.
+        """
         draft = f"_draft-{uuid4().hex}"
-        self.create_json(draft, value)
-        if not self._fs.rename(self._at(draft), self._at(name)):
-            raise OSError(f"could not publish {self.path}/{name}")
+        if self._fs.getUri().getScheme() == "file":
+            folder = Path(self._fs.makeQualified(self._at()).toUri().getPath())
+            (folder / name).parent.mkdir(parents=True, exist_ok=True)
+            (folder / draft).write_text(json.dumps(value))
+            try:
+                (folder / name).hardlink_to(folder / draft)
+            finally:
+                (folder / draft).unlink()
+            return
+        self.make(name.rpartition("/")[0])
+        self.create(draft, json.dumps(value).encode())
+        try:
+            if self.exists(name) or not self._fs.rename(self._at(draft), self._at(name)):
+                raise OSError(f"could not publish {self.path}/{name}")
+        except (OSError, Py4JJavaError) as error:
+            if self._fs.delete(self._at(draft), False) and self.exists(name):
+                raise FileExistsError(f"{self.path}/{name}") from error
+            raise
+
+    def last_number(self, pattern: str, known: int) -> int:
+        """The end of a gapless series of numbered files that goes on after `known`.
+
+        It is found by doubling and halving, so years of files cost a few dozen looks.
+        """
+
+        def is_missing(ahead: int) -> bool:
+            return not self.exists(pattern.format(known + ahead))
+
+        ahead = 1
+        while not is_missing(ahead):
+            ahead *= 2
+        return known + bisect_left(range(ahead), True, ahead // 2 + 1, key=is_missing) - 1
 
     def _at(self, name: str = ""):
         return self._hadoop_path(f"{self.path}/{name}")

@@ -1,12 +1,16 @@
 """The two kinds of place that a query can read: a live deployment or an extract of its tables."""
 
-from dataclasses import asdict, dataclass
+import os
+from collections.abc import Mapping, Sequence
+from dataclasses import asdict, dataclass, field, replace
 from datetime import datetime
 from typing import Self
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from spendmill.settings import Tenancy, utc_now
+from spendmill.settings import COMPARTMENT_JOB, Tenancy, utc_now
 from spendmill.sources.folders import Folder
 from spendmill.sources.parquet import STREAM_OPTIONS, Reader, scan, scan_stream
 from spendmill.sources.report_files import list_folder, watch_folder
@@ -15,8 +19,10 @@ from spendmill.sources.scratch import scratch_path
 from spendmill.sources.warehouse import Warehouse
 from spendmill.tables import (
     COMPARTMENT_LISTINGS,
+    COST_ROWS,
     DAILY_COST,
     JOB_RUNS,
+    LOADED_FILES,
     REFRESH_RUNS,
     REPORT_FILES,
     Table,
@@ -27,26 +33,39 @@ _DEPLOYMENT_FILE = "deployment.json"
 # Times in a JSON listing are UTC, whether or not they say so.
 _JSON_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]['Z']"
 
-# Session settings that describe an extract, with their defaults.
-_EXTRACT_SETTINGS = {
-    "spark.spendmill.extract.rootId": "tenancy.main",
-    "spark.spendmill.extract.region": "north-harbor-1",
-    "spark.spendmill.extract.takenAt": "2025-07-01T00:00",
-}
+# What an extract doesn't tell by itself: each fact's session setting and environment variable.
+_ROOT_ID = "spark.spendmill.extract.rootId", "SPENDMILL_EXTRACT_ROOT_ID"
+_REGION = "spark.spendmill.extract.region", "SPENDMILL_EXTRACT_REGION"
+_TAKEN_AT = "spark.spendmill.extract.takenAt", "SPENDMILL_EXTRACT_TAKEN_AT"
 
+# An extract's ledger with row counts, and the raw table that names each row's file.
+_TRACED_NAMES = {LOADED_FILES: "traced_files", COST_ROWS: "traced_cost_rows"}
 
+_LISTING_PREFIX = "listed_at="
+
+
+@dataclass(frozen=True)
 class Extract:
     """A read-only folder with one Parquet file or folder, `<table>.parquet`, per table."""
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
-        self._folder = folder.rstrip("/")
-        root_id, region, taken_at = (spark.conf.get(*item) for item in _EXTRACT_SETTINGS.items())
-        self.tenancy = Tenancy(root_id, region)
-        self.now = datetime.fromisoformat(taken_at)
+    spark: SparkSession
+    folder: str
+    other_names: Mapping[Table, str] = field(default_factory=dict)
+
+    @property
+    def tenancy(self) -> Tenancy:
+        return Tenancy(self._fact(*_ROOT_ID), self._fact(*_REGION))
+
+    @property
+    def now(self) -> datetime:
+        return datetime.fromisoformat(self._fact(*_TAKEN_AT))
+
+    def traced(self) -> Self:
+        """The extract with the ledger and raw table that tie each row to its file."""
+        return replace(self, other_names=_TRACED_NAMES)
 
     def paths(self, table: Table) -> list[str]:
-        return [f"{self._folder}/{table.name}.parquet"]
+        return [f"{self.folder.rstrip('/')}/{self.other_names.get(table, table.name)}.parquet"]
 
     def read(self, table: Table) -> DataFrame:
         return scan(self.spark, table, self.paths(table))
@@ -58,6 +77,15 @@ class Extract:
         """An extract holds no derived tables."""
         return None
 
+    def runs(self) -> DataFrame:
+        """The runs that are logged from their start, which here are the compartment refreshes."""
+        return _as_runs(self.read(REFRESH_RUNS))
+
+    def _fact(self, setting: str, variable: str) -> str:
+        if value := self.spark.conf.get(setting, None) or os.environ.get(variable):
+            return value
+        raise LookupError(f"to describe the extract {self.folder}, set {setting} or {variable}")
+
 
 @dataclass(frozen=True)
 class Inputs:
@@ -119,15 +147,43 @@ class Deployment:
         tables = self.warehouse.view()
         return tables.read(DAILY_COST) if tables.version(DAILY_COST) else None
 
-    def _listings(self, reader: Reader) -> DataFrame:
+    def traced(self) -> Self:
+        """A deployment's own tables tie each row to its file."""
+        return self
+
+    def runs(self) -> DataFrame:
+        """The runs of all jobs, open ones too, with the refreshes of an adopted log."""
+        return self.warehouse.runs().unionByName(_as_runs(self.warehouse.read(REFRESH_RUNS)))
+
+    def latest_listings(self, after: datetime | None = None) -> DataFrame:
+        """The latest listing and any others fetched `after` a time, without opening the rest.
+
+        That takes listings which land in sub-folders `listed_at=<time>`. Otherwise all are read.
+        """
+        if not (folders := self._listing_folders()):
+            return self.read(COMPARTMENT_LISTINGS)
+        newer = {name for name, time in folders.items() if after and time > after}
+        return self._listings(self.spark.read, sorted(newer | {max(folders, key=folders.get)}))
+
+    def _listing_folders(self) -> dict[str, datetime]:
+        names = Folder(self.spark.sparkContext, self.inputs.listing_folder).names()
+        visible = [name for name in names if not name.startswith(("_", "."))]
+        if not all(name.startswith(_LISTING_PREFIX) for name in visible):
+            return {}
+        times = (unquote(name.removeprefix(_LISTING_PREFIX)).rstrip("Z") for name in visible)
+        return dict(zip(visible, map(datetime.fromisoformat, times), strict=True))
+
+    def _listings(self, reader: Reader, sub_folders: Sequence[str] = ()) -> DataFrame:
+        folder = self.inputs.listing_folder
+        is_dated = sub_folders or self._listing_folders()
         # A page that is skipped as unreadable would get its compartments marked as deleted.
         return reader.load(
-            self.inputs.listing_folder,
+            [f"{folder}/{name}" for name in sub_folders] or folder,
             format=self.inputs.listing_format,
             schema=COMPARTMENT_LISTINGS.ddl,
-            recursiveFileLookup=True,
             mode="FAILFAST",
             timestampNTZFormat=_JSON_TIME_FORMAT,
+            **{"basePath": folder} if is_dated else {"recursiveFileLookup": True},
         )
 
 
@@ -145,3 +201,7 @@ def trial_warehouse(location: Location, *tables: Table) -> Warehouse:
     """A scratch warehouse that starts with some of a location's tables and never changes them."""
     existing = {table: location.paths(table) for table in tables}
     return Warehouse.adopt(location.spark, scratch_path(location.spark, "trial"), existing)
+
+
+def _as_runs(refresh_runs: DataFrame) -> DataFrame:
+    return refresh_runs.withColumn("job_name", F.lit(COMPARTMENT_JOB))

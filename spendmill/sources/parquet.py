@@ -20,8 +20,7 @@ def one_row(spark: SparkSession) -> DataFrame:
 
 def no_rows(spark: SparkSession, table: Table) -> DataFrame:
     """An empty table that the optimizer knows to be empty."""
-    nulls = [f"CAST(NULL AS {kind}) AS {name}" for name, kind in table.columns.items()]
-    return one_row(spark).selectExpr(*nulls).where("false")
+    return one_row(spark).selectExpr(*_nulls(table)).where("false")
 
 
 def conform(rows: DataFrame, table: Table) -> DataFrame:
@@ -37,9 +36,26 @@ def scan(spark: SparkSession, table: Table, paths: Sequence[str]) -> DataFrame:
     return spark.read.schema(table.ddl).parquet(*paths)
 
 
+def create_view(
+    spark: SparkSession, view_name: str, table: Table, root: str, folders: Sequence[str]
+) -> None:
+    """Point a catalog view, in one step, at some folders below a root."""
+    if folders:
+        select = f"SELECT {', '.join(table.columns)} FROM parquet.`{root}/{{{','.join(folders)}}}`"
+        select += " WITH (recursiveFileLookup = 'true')"
+    else:
+        select = f"SELECT {', '.join(_nulls(table))} WHERE false"
+    spark.sql(f"CREATE VIEW IF NOT EXISTS {view_name} AS {select}")
+    spark.sql(f"ALTER VIEW {view_name} AS {select}")
+
+
 def scan_stream(spark: SparkSession, table: Table, path: str, **options: str) -> DataFrame:
     """The rows of a Parquet file, or of the files arriving in a folder, as a stream."""
     # A stream takes folders and patterns only; a pattern of one name also matches a single file.
     parent, slash, name = path.rstrip("/").rpartition("/")
     reader = spark.readStream.schema(table.ddl).options(**STREAM_OPTIONS | options)
     return reader.parquet(f"{parent}{slash}{{{name}}}")
+
+
+def _nulls(table: Table) -> list[str]:
+    return [f"CAST(NULL AS {kind}) AS {name}" for name, kind in table.columns.items()]

@@ -16,16 +16,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from spendmill.sources.folders import Folder, full_path
-from spendmill.sources.parquet import STREAM_OPTIONS, Reader, one_row
+from spendmill.sources.folders import full_path
+from spendmill.sources.parquet import one_row
 from spendmill.sources.scratch import materialize
 from spendmill.sources.tasks import files as tasks
 from spendmill.tables import TIME
 
-THROUGH_HADOOP_SETTING = "spark.spendmill.readThroughHadoop"
-
-# URI schemes of the stores that tasks can stream from, with the name Arrow has for each.
-_ARROW_SCHEMES = {"file": "file", "hdfs": "hdfs", "gs": "gs", "s3": "s3", "s3a": "s3"}
+# Hadoop's names for stores that Arrow knows by another.
+_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 # Reports lie in year/month/day folders: each of these levels is spread over the cluster anew.
 _SPREAD_LEVELS = 3
@@ -38,8 +36,6 @@ _MOST_TASK_FILES = 5000
 # Each task of a load writes a file, so a large cluster must not get a small task for every core.
 _MOST_SMALL_TASKS = 64
 
-_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-
 
 class Volume(NamedTuple):
     """How many files a listing holds, their stored bytes, and those of the largest."""
@@ -62,12 +58,10 @@ class Volume(NamedTuple):
 def list_folder(spark: SparkSession, folder: str) -> DataFrame:
     """List a report folder, sub-folders included, on the executors and without opening a file.
 
-    Stores that Arrow can't reach, and all if `THROUGH_HADOOP_SETTING` is true, go through Spark's
-    binary file source instead, which leaves out empty files and reads up to 2 GB per file.
+    Every file is listed, whatever its name and size; Spark's file sources would skip empty ones
+    and those that start with `_` or `.`. A store that Arrow can't reach fails the listing.
     """
     uri = _arrow_uri(spark, folder)
-    if uri is None:
-        return _binary_files(spark, spark.read, folder)
     entries = one_row(spark).selectExpr(
         "'' AS object_name",
         f"CAST(NULL AS {TIME}) AS last_modified",
@@ -83,11 +77,13 @@ def list_folder(spark: SparkSession, folder: str) -> DataFrame:
     return files.withColumn("folder", F.lit(uri))
 
 
-def watch_folder(spark: SparkSession, folder: str, **options: str) -> DataFrame:
-    """The files arriving in a report folder, as a stream of listing rows."""
-    files = _binary_files(spark, spark.readStream.options(**STREAM_OPTIONS | options), folder)
-    uri = _arrow_uri(spark, folder)
-    return files if uri is None else files.drop("content").withColumn("folder", F.lit(uri))
+def watch_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """A stream that names the `watched_folder` once per trigger, for its sink to list.
+
+    Streams and batch loads thus find their files by one rule.
+    """
+    ticks = spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1)
+    return ticks.load().select(F.lit(folder).alias("watched_folder"))
 
 
 def stored_size(files: DataFrame) -> Column:
@@ -113,7 +109,11 @@ def map_files(
     """Deal the listed files out over the cluster and give the rows that `read` makes of each."""
     shares = (volume or measure(files)).tasks(files.sparkSession)
     source = "content" if "content" in files.columns else "folder"
-    dealt = files.select("object_name", "last_modified", source).repartition(shares)
+    # Dealt in turn from the largest down, the shares differ by about one file's bytes.
+    by_size = files.sortWithinPartitions(stored_size(files).desc(), "object_name")
+    turn = (F.monotonically_increasing_id() + F.hash(F.spark_partition_id())) % shares
+    turns = by_size.select("object_name", "last_modified", source, turn.cast("int").alias("turn"))
+    dealt = turns.repartitionById(shares, "turn").drop("turn")
     return _run(dealt, partial(tasks.read_each, read=read, schema=schema), schema)
 
 
@@ -133,24 +133,6 @@ def _run(rows: DataFrame, task: Callable, schema: pa.Schema) -> DataFrame:
     return rows.mapInArrow(task, from_arrow_schema(schema, prefer_timestamp_ntz=True))
 
 
-def _binary_files(spark: SparkSession, reader: Reader, folder: str) -> DataFrame:
-    files = reader.load(
-        folder, format="binaryFile", schema=_BINARY_FILE_SCHEMA, recursiveFileLookup=True
-    )
-    prefix = Folder(spark.sparkContext, folder).qualified() + "/"
-    # Filters on a metadata column skip files unopened. A cast would go by the session's zone.
-    since_epoch = F.unix_micros("_metadata.file_modification_time")
-    modified = F.timestamp_add("microsecond", since_epoch, F.lit("1970-01-01").cast(TIME))
-    return files.select(
-        F.substr("path", F.lit(len(prefix) + 1)).alias("object_name"),
-        modified.alias("last_modified"),
-        F.col("length").alias("size_bytes"),
-        "content",
-    )
-
-
-def _arrow_uri(spark: SparkSession, folder: str) -> str | None:
+def _arrow_uri(spark: SparkSession, folder: str) -> str:
     scheme, _, rest = full_path(spark.sparkContext, folder).partition(":")
-    if scheme not in _ARROW_SCHEMES or spark.conf.get(THROUGH_HADOOP_SETTING, "false") == "true":
-        return None
-    return f"{_ARROW_SCHEMES[scheme]}://{quote(rest.removeprefix('//'), safe='/:@')}"
+    return f"{_ARROW_SCHEMES.get(scheme, scheme)}://{quote(rest.removeprefix('//'), safe='/:@')}"

@@ -15,9 +15,12 @@ from pyspark.sql import functions as F
 
 from spendmill.functions.amounts import parse_amount
 from spendmill.functions.times import parse_billing_time
+from spendmill.operators.joins import lookup
 from spendmill.settings import REJECT_LIMIT, TAGS_LIMIT, TEXT_LIMIT
 from spendmill.sources.report_files import Volume, map_files, measure, stored_size
+from spendmill.sources.scratch import materialize
 from spendmill.sources.tasks import reports as tasks
+from spendmill.sources.tasks.files import FileReader
 from spendmill.tables import AMOUNT, REPORT_COLUMNS, TEXT, TIME
 
 FIELD_LIMITS = {name: TAGS_LIMIT if name == "tags" else TEXT_LIMIT for name in REPORT_COLUMNS}
@@ -30,19 +33,36 @@ _CSV_SCHEMA = ", ".join(f"{name} {TEXT}" for name in REPORT_COLUMNS)
 _CSV_OPTIONS = {"mode": "PERMISSIVE", "escape": '"', "charToEscapeQuoteEscaping": '"'}
 
 
-def read_records(
-    files: DataFrame, reject_limit: int = REJECT_LIMIT, volume: Volume | None = None
+def read_records(files: DataFrame, reject_limit: int = REJECT_LIMIT) -> DataFrame:
+    """One row per accepted record, with the report columns as text, and one `verdict` per file.
+
+    The unpacked records are staged until all verdicts are in, so none is of a failed file.
+    """
+    read = partial(tasks.read_blocks, limits=FIELD_LIMITS, reject_limit=reject_limit)
+    blocks = materialize(_read_blocks(files, read, measure(files)), "blocks")
+    records = without_void_records(blocks.where(is_charge()), file_verdicts(blocks))
+    return _parsed(records.unionByName(blocks.where(~is_charge())))
+
+
+def stream_records(
+    files: DataFrame,
+    reject_limit: int = REJECT_LIMIT,
+    volume: Volume | None = None,
+    store_may_fail: bool = False,
 ) -> DataFrame:
-    """One row per accepted record, with the report columns as text, and one `verdict` per file."""
-    file = ["object_name", "last_modified", "verdict"]
-    fields = F.from_csv(F.col("record").cast(TEXT), _CSV_SCHEMA, _CSV_OPTIONS)
-    # Behind `inline`, a record is parsed once: no later filter can copy the expression.
-    return (
-        _read_blocks(files, reject_limit, volume or measure(files))
-        .select(*file, F.explode_outer("records").alias("record"))
-        .select(*file, F.inline(F.array(fields)))
-        .selectExpr(*file, *(f"nullif(trim({name}), '') AS {name}" for name in REPORT_COLUMNS))
-    )
+    """`read_records` for callers that stage the rows themselves, and then drop the void ones.
+
+    With `store_may_fail`, an error of the store fails the file instead of the task.
+    """
+    rules = {"limits": FIELD_LIMITS, "reject_limit": reject_limit, "store_may_fail": store_may_fail}
+    read = partial(tasks.read_blocks, **rules)
+    return _parsed(_read_blocks(files, read, volume or measure(files)))
+
+
+def without_void_records(rows: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """Drop the rows that large files gave before they turned out to fail."""
+    void = verdicts.where("void_records").select("object_name")
+    return lookup(rows, void, "object_name", "left_anti")
 
 
 def read_charges(files: DataFrame) -> DataFrame:
@@ -58,12 +78,16 @@ def read_verdicts(files: DataFrame, reject_limit: int = REJECT_LIMIT) -> DataFra
 
 def read_rejects(files: DataFrame) -> DataFrame:
     """Each rejected `record`, with its number in the file and its first oversize field."""
-    return map_files(files, partial(tasks.read_rejects, limits=FIELD_LIMITS), tasks.REJECTS)
+    read = partial(tasks.read_rejects, limits=FIELD_LIMITS)
+    rows = materialize(map_files(files, read, tasks.REJECTS), "rejects")
+    totals = rows.where("file_rejects IS NOT NULL").select("object_name", "file_rejects")
+    rejects = rows.where("file_rejects IS NULL").drop("file_rejects")
+    return lookup(rejects, totals, "object_name", "inner")
 
 
 def read_headers(files: DataFrame) -> DataFrame:
-    """The header `fields` of each listed file that unpacks completely to some text."""
-    return map_files(files, tasks.read_header, tasks.HEADERS)
+    """`header_fields` and the `fields` that bind, of each file that unpacks completely to text."""
+    return map_files(files, partial(tasks.read_header, limits=FIELD_LIMITS), tasks.HEADERS)
 
 
 def is_charge() -> Column:
@@ -84,17 +108,28 @@ def file_verdicts(records: DataFrame) -> DataFrame:
         "verdict.rows_loaded",
         "verdict.rows_rejected",
         F.substring("verdict.error_message", 1, TEXT_LIMIT).alias("error_message"),
+        "verdict.void_records",
     )
 
 
-def _read_blocks(files: DataFrame, reject_limit: int, volume: Volume) -> DataFrame:
+def _parsed(blocks: DataFrame) -> DataFrame:
+    file = ["object_name", "last_modified", "verdict"]
+    fields = F.from_csv(F.col("record").cast(TEXT), _CSV_SCHEMA, _CSV_OPTIONS)
+    # Behind `inline`, a record is parsed once: no later filter can copy the expression.
+    return (
+        blocks.select(*file, F.explode_outer("records").alias("record"))
+        .select(*file, F.inline(F.array(fields)))
+        .selectExpr(*file, *(f"nullif(trim({name}), '') AS {name}" for name in REPORT_COLUMNS))
+    )
+
+
+def _read_blocks(files: DataFrame, read: FileReader, volume: Volume) -> DataFrame:
     """The verdicts and the blocks of records.
 
     Gzip can't be split, so each file is unpacked by one task, which as a rule goes on with its
     blocks. Only those of a large file with over twice a task's share are shuffled to all tasks.
     """
     spark = files.sparkSession
-    read = partial(tasks.read_blocks, limits=FIELD_LIMITS, reject_limit=reject_limit)
     unpack = partial(map_files, read=read, schema=tasks.BLOCKS, volume=volume)
 
     least_large = int(spark.conf.get(LARGE_FILE_SETTING, str(_DEFAULT_LARGE_FILE)))

@@ -1,8 +1,8 @@
 """The log of runs: one JSON record when a run starts and one when it ends."""
 
-import re
+from contextlib import suppress
 from dataclasses import asdict, dataclass, field
-from threading import Lock
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,10 +23,7 @@ SUCCEEDED = "SUCCEEDED"
 
 RUNS = Table("runs", {"job_name": TEXT, **REFRESH_RUNS.columns}, key=("run_id",))
 
-_RECORD_NAME = re.compile(r"(\d+)\.([A-Z]+)\.json")
-
-# Not every file system claims a name in one step, so the jobs of one application take turns.
-_CLAIMING_ID = Lock()
+_RECORD_NAME = "{:012d}.%s.json"
 
 
 @dataclass
@@ -44,32 +41,25 @@ class RunRecord:
 
 
 class RunLog:
-    """Records are named `<run id>.<status>.json`, so one listing tells which runs succeeded."""
+    """Records are named `<run id>.<status>.json`. Ids have no gaps, so no job lists the log."""
 
     def __init__(self, spark: SparkSession, path: str, ids_after: int = 0):
         self._spark = spark
         self._folder = Folder(spark.sparkContext, path)
-        self._ids_after = ids_after
-
-    def events(self) -> list[tuple[int, str]]:
-        """The run id and status of every record."""
-        matches = map(_RECORD_NAME.fullmatch, self._folder.names())
-        return [(int(match[1]), match[2]) for match in matches if match]
+        self._known_id = ids_after
 
     def last_id(self) -> int:
         """The greatest run id given out so far."""
-        return max([self._ids_after, *(run_id for run_id, _ in self.events())])
+        last = self._known_id = self._folder.last_number(_RECORD_NAME % RUNNING, self._known_id)
+        return last
 
     def open(self, job_name: str) -> RunRecord:
-        """Log a run as RUNNING under an id greater than every earlier one."""
-        record = RunRecord(self.last_id() + 1, job_name, utc_now().isoformat())
+        """Log a run as RUNNING under the next id."""
         while True:
-            try:
-                with _CLAIMING_ID:
-                    self._folder.create_json(_record_name(record.run_id, RUNNING), asdict(record))
+            record = RunRecord(self.last_id() + 1, job_name, utc_now().isoformat())
+            with suppress(FileExistsError):
+                self._folder.publish_json(_record_name(record.run_id, RUNNING), asdict(record))
                 return record
-            except FileExistsError:
-                record.run_id += 1
 
     def close(self, record: RunRecord, status: str, error: Exception | None = None) -> None:
         record.status = status
@@ -77,9 +67,12 @@ class RunLog:
         record.error_message = None if error is None else _describe(error)[:TEXT_LIMIT]
         self._folder.publish_json(_record_name(record.run_id, status), asdict(record))
 
-    def notes(self, run_id: int) -> dict:
-        """The notes that a successful run left."""
-        return self._folder.read_json(_record_name(run_id, SUCCESS))["notes"]
+    def is_open(self, run_id: int, since: datetime) -> bool:
+        """Whether a run has not ended, and began after the given time."""
+        if any(self._folder.exists(_record_name(run_id, end)) for end in (SUCCESS, FAILED)):
+            return False
+        start = self._folder.read_json(_record_name(run_id, RUNNING))["run_start_ts"]
+        return datetime.fromisoformat(start) > since
 
     def read(self) -> DataFrame:
         """One row per run. A run that was killed stays RUNNING."""
@@ -112,7 +105,7 @@ def as_job_runs(runs: DataFrame) -> DataFrame:
 
 
 def _record_name(run_id: int, status: str) -> str:
-    return f"{run_id:012d}.{status}.json"
+    return (_RECORD_NAME % status).format(run_id)
 
 
 def _describe(error: Exception) -> str:

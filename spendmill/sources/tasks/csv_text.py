@@ -8,6 +8,7 @@ a field are plain text.
 import codecs
 import csv
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 from itertools import pairwise
 from typing import BinaryIO
@@ -15,36 +16,45 @@ from typing import BinaryIO
 import numpy as np
 
 from spendmill.sources.tasks.files import READ_SIZE
+from spendmill.sources.tasks.long_records import LongRecord
 
-# A whole record, or else all that is left: the start of a record that goes on further.
 _FIELD = rb'(?: *+"(?:[^"]++|"")*+"|(?! *+"))[^,\n]*+'
-_RECORD_OR_REST = re.compile(rb"(%s(?:,%s)*+)\n|(.+)" % (_FIELD, _FIELD), re.DOTALL)
+_RECORD = re.compile(rb"(%s(?:,%s)*+)\n" % (_FIELD, _FIELD))
 
 # The field after a comma: what stands in quotes, and what follows them.
 _QUOTED_AND_PLAIN = re.compile(rb',(?: *+"((?:[^"]++|"")*+)"?)?([^,]*+)')
 
 # Outside quotes, `from_csv` takes this character for the end of the record.
-_SPARK_LINE_END = "\uffff".encode()
+_SPARK_LINE_END = re.compile("\uffff".encode())
 
-# An open quote would otherwise pull the rest of a file of any size into memory.
-_LONGEST_RECORD = 256 << 20
+_MAY_BORDER_A_QUOTE = np.isin(np.arange(256), list(b',\n"'))
 
+# A record that has not ended after this many bytes is scanned instead of held.
+_HELD_RECORD_BYTES = 16 << 20
 
-def cut_records(stream: BinaryIO) -> Iterator[list[bytes]]:
+
+def cut_records(stream: BinaryIO, fields: int) -> Iterator[list[bytes | LongRecord]]:
     """The stream's records, strictly quoted and without line ends, a list at a time.
 
-    Empty lines are kept. A stream that ends inside a quote raises `csv.Error`.
+    Of a record too long to hold, the first `fields` fields are given. Empty lines are kept. A
+    stream that ends inside a quote raises `csv.Error`.
     """
     rest, at_end = stream.read(len(codecs.BOM_UTF8)).removeprefix(codecs.BOM_UTF8), False
+    long = None
     while not at_end:
         more = stream.read(max(READ_SIZE, len(rest)))
         at_end = not more
-        if more or rest:
-            records, rest = _cut(rest + (more or b"\n"))
-            yield records
-        if len(rest) > _LONGEST_RECORD:
-            raise csv.Error(f"a record runs on for over {_LONGEST_RECORD} bytes")
-    if rest:
+        if not (more or rest or long):
+            break
+        data, rest = rest + (more or b"\n"), b""
+        if long:
+            if (data := long.feed(data)) is None:
+                continue
+            yield [long]
+        records, rest = _cut(data)
+        yield records
+        long = LongRecord(fields) if len(rest) > _HELD_RECORD_BYTES else None
+    if rest or long:
         raise csv.Error("the file ends inside a quoted field")
 
 
@@ -62,22 +72,40 @@ def join_record(fields: list[str]) -> bytes:
 
 
 def _cut(data: bytes) -> tuple[list[bytes], bytes]:
-    """The whole records that the data starts with, and what is left after them."""
+    """The whole records that the data starts with, and what is left after them.
+
+    While all quotes enclose whole fields, a line break is inside one after an odd number of them.
+    A record with any other quote is cut field by field and quoted anew, and counting starts again.
+    """
     # The added line feeds stand before the first byte as well as after the last.
     codes = np.frombuffer(data + b"\n\n", np.uint8)
     quotes, breaks = np.flatnonzero(codes == ord('"')), np.flatnonzero(codes[:-2] == ord("\n"))
-    before, after = quotes[::2] - 1, quotes[1::2] + 1
+    after = quotes + 1
     after += (codes[after] == ord("\r")) & (codes[after + 1] == ord("\n"))
-    if codes[np.append(before, after)].tobytes().strip(b',\n"') or _SPARK_LINE_END in data:
-        return _cut_untidy(data)
-    # All quotes enclose whole fields, so a line break is inside one after an odd number of them.
-    ends = [-1, *breaks[np.searchsorted(quotes, breaks) % 2 == 0].tolist()]
-    records = [data[last + 1 : end].removesuffix(b"\r") for last, end in pairwise(ends)]
-    return records, data[ends[-1] + 1 :]
-
-
-def _cut_untidy(data: bytes) -> tuple[list[bytes], bytes]:
-    """Cut field by field, and quote the records anew so that every parser reads them alike."""
-    found = _RECORD_OR_REST.findall(data)
-    records = (record.removesuffix(b"\r") for record, rest in found if not rest)
-    return [record and join_record(split_record(record)) for record in records], found[-1][1]
+    may_open, may_close = _MAY_BORDER_A_QUOTE[codes[quotes - 1]], _MAY_BORDER_A_QUOTE[codes[after]]
+    specials = [match.start() for match in _SPARK_LINE_END.finditer(data)]
+
+    # Both for an even and for an odd number of quotes before the place where counting starts.
+    quotes_before = np.searchsorted(quotes, breaks)
+    ends = [breaks[quotes_before % 2 == odd].tolist() for odd in (0, 1)]
+    faults = [
+        sorted(
+            quotes[odd::2][~may_open[odd::2]].tolist()
+            + quotes[1 - odd :: 2][~may_close[1 - odd :: 2]].tolist()
+            + [*specials, len(data)]
+        )
+        for odd in (0, 1)
+    ]
+
+    records, start = [], 0
+    while True:
+        odd = np.searchsorted(quotes, start) % 2
+        fault = faults[odd][bisect_left(faults[odd], start)]
+        first, stop = bisect_left(ends[odd], start), bisect_left(ends[odd], fault)
+        tidy = [start - 1, *ends[odd][first:stop]]
+        records += [data[last + 1 : end].removesuffix(b"\r") for last, end in pairwise(tidy)]
+        start = tidy[-1] + 1
+        if fault == len(data) or not (untidy := _RECORD.match(data, start)):
+            return records, data[start:]
+        records.append(join_record(split_record(untidy[1].removesuffix(b"\r"))))
+        start = untidy.end()

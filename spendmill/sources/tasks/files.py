@@ -4,6 +4,7 @@ import hashlib
 import io
 from collections.abc import Callable, Iterator
 from functools import cache, partial
+from itertools import batched
 from typing import BinaryIO
 
 import pyarrow as pa
@@ -24,6 +25,7 @@ READ_SIZE = 1 << 20
 
 # Rows go back to Spark in batches of this many. None holds much more than one read of a file.
 _BATCH_ROWS = 32
+_BATCH_ENTRIES = 10_000
 
 
 def list_entries(batches: Batches, folder: str, recursive: bool) -> Batches:
@@ -33,7 +35,7 @@ def list_entries(batches: Batches, folder: str, recursive: bool) -> Batches:
         yield batch.filter(batch["is_file"]).cast(ENTRIES)
         for name in batch["object_name"].filter(pc.invert(batch["is_file"])).to_pylist():
             below = FileSelector(f"{base}/{name}", allow_not_found=bool(name), recursive=recursive)
-            entries = [
+            entries = (
                 {
                     "object_name": info.path.removeprefix(f"{base}/"),
                     "last_modified": info.mtime,
@@ -41,8 +43,9 @@ def list_entries(batches: Batches, folder: str, recursive: bool) -> Batches:
                     "is_file": info.is_file,
                 }
                 for info in store.get_file_info(below)
-            ]
-            yield pa.RecordBatch.from_pylist(entries, ENTRIES)
+            )
+            for some in batched(entries, _BATCH_ENTRIES):
+                yield pa.RecordBatch.from_pylist(list(some), ENTRIES)
 
 
 def read_each(batches: Batches, read: FileReader, schema: pa.Schema) -> Batches:

@@ -1,40 +1,47 @@
 """Unpack report files and give each a verdict.
 
 Spark's CSV file reader can't tell which file was broken: it either fails the whole job or silently
-keeps the file's first rows. Here no record leaves before its file has been read to the end.
+keeps the file's first rows. Here each file is opened once, and its verdict follows its records.
 """
 
 import codecs
 import csv
 import gzip
-import re
 import zlib
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import suppress
 from typing import NamedTuple
 
 import pyarrow as pa
 
 from spendmill.sources.tasks.csv_text import cut_records, join_record, split_record
 from spendmill.sources.tasks.files import FILE, READ_SIZE, Opener
+from spendmill.sources.tasks.long_records import LongRecord
 
 # The report columns in file order, each with the most code points that its value may have.
 Limits = Mapping[str, int]
 
+# `void_records` is true for a file that failed after some of its records had been given out.
 _VERDICT = pa.struct(
-    [("rows_loaded", pa.int64()), ("rows_rejected", pa.int64()), ("error_message", pa.string())]
+    {
+        "rows_loaded": pa.int64(),
+        "rows_rejected": pa.int64(),
+        "error_message": pa.string(),
+        "void_records": pa.bool_(),
+    }
 )
 _REJECT = [("record_no", pa.int64()), ("column_name", pa.string()), ("field_length", pa.int64())]
 
 VERDICTS = pa.schema([*FILE, ("verdict", _VERDICT)])
 BLOCKS = pa.schema([*VERDICTS, ("block_no", pa.int64()), ("records", pa.list_(pa.binary()))])
 REJECTS = pa.schema([*FILE, *_REJECT, ("file_rejects", pa.int64()), ("record", pa.string())])
-HEADERS = pa.schema([*FILE, ("fields", pa.list_(pa.string()))])
+HEADERS = pa.schema([*FILE, ("header_fields", pa.int64()), ("fields", pa.list_(pa.string()))])
 
-_UNREADABLE = (OSError, EOFError, zlib.error, csv.Error)
+# What a second try wouldn't mend. Any other error of the store may pass.
+_GONE_OR_BROKEN = (FileNotFoundError, gzip.BadGzipFile, EOFError, zlib.error, csv.Error)
 
-# Up to this size, a file's records wait in memory for its verdict. A larger file is unpacked a
-# second time instead.
-_HELD_BYTES = 256 << 20
+# Records wait for their file's verdict up to this size, so that they rarely have to be taken back.
+_HELD_BYTES = 128 << 20
 
 
 class _Block(NamedTuple):
@@ -43,82 +50,86 @@ class _Block(NamedTuple):
     end: int
 
 
-class _Report(NamedTuple):
-    accepted: int
-    rejected: int
-    blocks: Iterable[_Block]
+def read_blocks(
+    opener: Opener, limits: Limits, reject_limit: int, store_may_fail: bool = False
+) -> Iterator[dict]:
+    """Give the file's accepted records in blocks, and then its verdict.
 
-
-def read_blocks(opener: Opener, limits: Limits, reject_limit: int) -> Iterator[dict]:
-    """Give the file's verdict and then, unless it fails, its accepted records in blocks."""
+    An error of the store fails the task, or just this file if `store_may_fail`.
+    """
+    held, accepted, rejected, given = [], 0, 0, False
     try:
-        accepted, rejected, blocks = _read_through(opener, limits)
-    except _UNREADABLE as error:
-        yield {"verdict": {"error_message": f"unreadable: {error}"}}
+        for block_no, block in enumerate(_blocks(opener, limits)):
+            accepted += len(block.accepted)
+            rejected += len(block.rejects)
+            if block.accepted:
+                held.append({"block_no": block_no, "records": block.accepted})
+            if block.end > _HELD_BYTES:
+                yield from held
+                held, given = [], True
+    except (*_GONE_OR_BROKEN, OSError) if store_may_fail else _GONE_OR_BROKEN as error:
+        yield {"verdict": {"error_message": f"unreadable: {error}", "void_records": given}}
         return
     if rejected > reject_limit:
-        yield {"verdict": {"error_message": f"{rejected} rejected records, over {reject_limit}"}}
+        message = f"{rejected} rejected records, over {reject_limit}"
+        yield {"verdict": {"error_message": message, "void_records": given}}
         return
+    yield from held
     yield {"verdict": {"rows_loaded": accepted, "rows_rejected": rejected}}
-    for block_no, block in enumerate(blocks):
-        if block.accepted:
-            yield {"block_no": block_no, "records": block.accepted}
 
 
 def read_verdict(opener: Opener, limits: Limits, reject_limit: int) -> Iterator[dict]:
     """Give the file's verdict alone."""
-    yield next(read_blocks(opener, limits, reject_limit))
+    return (row for row in read_blocks(opener, limits, reject_limit) if "verdict" in row)
 
 
 def read_rejects(opener: Opener, limits: Limits) -> Iterator[dict]:
-    """Give the file's rejected records, if it can be read to its end."""
-    try:
-        _, rejected, blocks = _read_through(opener, limits)
-    except _UNREADABLE:
-        return
-    for block in blocks if rejected else ():
-        yield from ({**reject, "file_rejects": rejected} for reject in block.rejects)
-
-
-def read_header(opener: Opener) -> Iterator[dict]:
-    """Give the fields of the file's first line, if it unpacks completely to some text."""
-    try:
-        with opener() as stored, gzip.open(stored) as unpacked:
-            line = unpacked.readline()
-            while unpacked.read(READ_SIZE):
-                pass
-    except _UNREADABLE:
-        return
-    if line:
-        header = re.sub(rb"\r?\n", b"", line.removeprefix(codecs.BOM_UTF8))
-        yield {"fields": split_record(header)}
-
-
-def _read_through(opener: Opener, limits: Limits) -> _Report:
-    held, accepted, rejected, fits = [], 0, 0, True
-    for block in _blocks(opener, limits):
-        accepted += len(block.accepted)
-        rejected += len(block.rejects)
-        if fits := block.end <= _HELD_BYTES:
-            held.append(block)
-    return _Report(accepted, rejected, held if fits else _blocks(opener, limits))
+    """Give the file's rejected records and then, if it can be read to its end, their number."""
+    rejected = 0
+    with suppress(*_GONE_OR_BROKEN):
+        for block in _blocks(opener, limits):
+            rejected += len(block.rejects)
+            yield from block.rejects
+        if rejected:
+            yield {"file_rejects": rejected}
+
+
+def read_header(opener: Opener, limits: Limits) -> Iterator[dict]:
+    """Give the first line's number of fields and those that bind, if the file unpacks to text."""
+    header = LongRecord(len(limits))
+    with suppress(*_GONE_OR_BROKEN), opener() as stored, gzip.open(stored) as unpacked:
+        piece = unpacked.readline(READ_SIZE).removeprefix(codecs.BOM_UTF8)
+        while not piece.endswith(b"\n") and (following := unpacked.readline(READ_SIZE)):
+            header.feed(piece[:-1])
+            piece = piece[-1:] + following
+        # The first line ends at its line break, even inside a quote.
+        header.feed(piece.removesuffix(b"\r\n").removesuffix(b"\n") + b" ")
+        while unpacked.read(READ_SIZE):
+            pass
+        if unpacked.tell():
+            yield {"header_fields": header.field_count, "fields": header.texts}
 
 
 def _blocks(opener: Opener, limits: Limits) -> Iterator[_Block]:
     """The records after the header, without empty lines. Only long ones are looked into."""
     earlier, at_header, least_limit = 0, True, min(limits.values())
     with opener() as stored, gzip.open(stored) as unpacked:
-        for lines in cut_records(unpacked):
+        for lines in cut_records(unpacked, len(limits)):
             if at_header and lines:
                 lines, at_header = lines[1:], False
             accepted, rejects = [], []
             for record_no, record in enumerate(filter(None, lines), start=earlier + 1):
-                if len(record) <= least_limit:
+                if isinstance(record, LongRecord):
+                    fields, lengths = record.texts, record.lengths
+                    record = join_record(fields)
+                elif len(record) > least_limit:
+                    # Extra fields are dropped here, as some 20,000 would fail Spark's parser.
+                    fields = split_record(record)[: len(limits)]
+                    lengths = [len(field.strip(" ")) for field in fields]
+                else:
                     accepted.append(record)
                     continue
-                # Extra fields are dropped here, as some 20,000 of them would fail Spark's parser.
-                fields = split_record(record)[: len(limits)]
-                if oversize := _first_oversize(fields, limits):
+                if oversize := _first_oversize(lengths, limits):
                     text = record.decode(errors="replace")
                     rejects.append({"record_no": record_no, **oversize, "record": text})
                 else:
@@ -127,8 +138,8 @@ def _blocks(opener: Opener, limits: Limits) -> Iterator[_Block]:
             yield _Block(accepted, rejects, unpacked.tell())
 
 
-def _first_oversize(fields: list[str], limits: Limits) -> dict | None:
-    for field, (name, limit) in zip(fields, limits.items()):
-        if (length := len(field.strip(" "))) > limit:
+def _first_oversize(lengths: list[int], limits: Limits) -> dict | None:
+    for length, (name, limit) in zip(lengths, limits.items()):
+        if length > limit:
             return {"column_name": name, "field_length": length}
     return None

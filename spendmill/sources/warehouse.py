@@ -1,35 +1,37 @@
 """Parquet tables whose changes show up together, and only once their run has succeeded.
 
 Spark can't commit two Parquet writes at once, yet a file's rows and its ledger entry must not part.
-So a run writes to folders of its own, `<table>/<run id>.<mode>/part=<part>`, and readers take only
-the folders of runs that the run log lists as successful. A run that fails or is killed needs no
-undoing, and nothing is ever overwritten or deleted.
+So a run writes to folders of its own, `<table>/<run id>.<write>/part=<part>`, and then publishes by
+creating `versions/<next number>.json`, which names the folders of every table. Only one run can
+create that file; the other looks again at what has changed. A run that fails or is killed needs no
+undoing, and no data is ever overwritten or deleted.
 """
 
 import re
-from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager, suppress
 from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spendmill.functions.times import charge_day
 from spendmill.session import tuned
 from spendmill.sources.folders import Folder
-from spendmill.sources.parquet import conform, scan
+from spendmill.sources.parquet import conform, create_view, scan
 from spendmill.sources.run_log import FAILED, RESET, SUCCESS, RunLog, RunRecord
-from spendmill.tables import JOB_RUNS, REFRESH_RUNS, Table
+from spendmill.tables import JOB_RUNS, REFRESH_RUNS, STORED_TABLES, TEXT, Table
 
 # A caller's check of rows that are written but not yet visible. Raising keeps them unpublished.
 Audit = Callable[[DataFrame], None]
 
-# The parts of a dated table are its months; any other table has the one part MAIN_PART.
+# The parts of a dated table are its months, such as 2025-06; any other has the one part MAIN_PART.
 PART = "part"
 MAIN_PART = "rows"
 _REMAINDER = "remainder"
 
-_APPEND, _REPLACE, _REPLACE_PARTS = "append", "replace", "parts"
-_WRITE_NAME = re.compile(rf"(\d+)\.({_APPEND}|{_REPLACE}|{_REPLACE_PARTS})")
+_WRITE_NAME = re.compile(r"(\d+)\.\d+")
+_VERSION_NAME = "versions/{:012d}.json"
 _ADOPTED = "adopted.json"
 
 
@@ -37,22 +39,36 @@ class ConcurrentRunError(RuntimeError):
     """Another run changed a table while this run was working on it."""
 
 
-class _Write(NamedTuple):
-    run_id: int
-    mode: str
+class Piece(NamedTuple):
+    """A folder of a table, below the root. An adopted one lies elsewhere and has no one `part`."""
+
     folder: str
+    part: str | None = None
+    version: int = 0
+
+
+class _TableState(NamedTuple):
+    pieces: Sequence[Piece] = ()
+    version: int = 0
+    rewritten: int = 0
+    notes: Mapping | None = None
+    view_names: Sequence[str] = ()
 
 
 class Warehouse:
-    """The tables under one root folder. Each table is meant to have one writer at a time."""
+    """The tables under one root folder."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.folder = Folder(spark.sparkContext, root)
         self.root = self.folder.path
         adopted = self.folder.read_json(_ADOPTED) if self.folder.exists(_ADOPTED) else {}
-        self.adopted_paths: dict[str, list[str]] = adopted.get("paths", {})
         self.log = RunLog(spark, f"{self.root}/runs", adopted.get("last_run_id", 0))
+        tables = {
+            name: _TableState([Piece(path) for path in paths])
+            for name, paths in adopted.get("paths", {}).items()
+        }
+        self._latest = View(self, 0, 0, tables)
 
     @classmethod
     def adopt(cls, spark: SparkSession, root: str, existing: Mapping[Table, Sequence[str]]) -> Self:
@@ -70,12 +86,26 @@ class Warehouse:
         return cls(spark, root)
 
     def view(self) -> "View":
-        """The tables as they are now."""
-        return View(self)
+        """The tables as they are now. No folder is listed for that."""
+        latest = self._latest
+        if (number := self.folder.last_number(_VERSION_NAME, latest.number)) > latest.number:
+            stored = self.folder.read_json(_VERSION_NAME.format(number))
+            tables = {
+                name: _TableState(**state | {"pieces": [Piece(*each) for each in state["pieces"]]})
+                for name, state in stored["tables"].items()
+            }
+            latest = self._latest = View(self, number, stored["last_reset"], tables)
+        return latest
 
     def read(self, table: Table) -> DataFrame:
         return self.view().read(table)
 
+    def read_pieces(self, table: Table, pieces: Iterable[Piece]) -> DataFrame:
+        return scan(self.spark, table, list(map(self.path_of, pieces)))
+
+    def path_of(self, piece: Piece) -> str:
+        return f"{self.root}/{piece.folder}" if piece.part else piece.folder
+
     def runs(self) -> DataFrame:
         """One row per run since the last reset."""
         return self.log.read().where(F.col("run_id") > self.view().last_reset)
@@ -88,194 +118,244 @@ class Warehouse:
             run = Run(self, record)
             with tuned(self.spark):
                 yield run
-            run.ensure_sole_writer()
+            if run.tables:
+                self._publish(run.applied_to)
         except Exception as error:
             self.log.close(record, FAILED, error)
             raise
         self.log.close(record, SUCCESS)
+        self.repoint_views(run.tables)
 
     def reset(self) -> None:
         """Drop all tables and start them empty. Their files stay, but are never read again."""
-        self.log.close(self.log.open("reset"), RESET)
+
+        def emptied(current: View) -> dict[Table, _TableState]:
+            return {t: _TableState(view_names=current.state(t).view_names) for t in STORED_TABLES}
+
+        record = self.log.open("reset")
+        self._publish(emptied, reset_by=record.run_id)
+        self.log.close(record, RESET)
+        self.repoint_views()
+
+    def publish_view(self, table: Table, view_name: str) -> None:
+        """Give a table a name in the catalog. Every later run that changes it repoints that."""
+
+        def named(current: View) -> dict[Table, _TableState]:
+            state = current.state(table)
+            return {table: state._replace(view_names=sorted({*state.view_names, view_name}))}
+
+        self._create_view(self.view(), table, view_name)
+        self._publish(named)
+        self.repoint_views([table])
+
+    def repoint_views(self, tables: Collection[Table] = STORED_TABLES) -> None:
+        """Make the names of the tables show their current folders, also if runs end meanwhile."""
+        shown = None
+        while (current := self.view()).number != shown:
+            for table in tables:
+                for view_name in current.state(table).view_names:
+                    self._create_view(current, table, view_name)
+            shown = current.number
 
     def checkpoint_path(self, stream_name: str) -> str:
         """Where a stream into this warehouse keeps its progress; a reset starts it over."""
         return f"{self.root}/checkpoints/{stream_name}/{self.view().last_reset}"
 
-    def part_paths(self, table: Table, folder: str) -> dict[str, str]:
-        """The path of each part that one write of the table holds."""
-        names = self.folder.names(folder) if table.dated_by else [f"{PART}={MAIN_PART}"]
-        return {
-            name.removeprefix(f"{PART}="): f"{self.root}/{folder}/{name}"
-            for name in names
-            if name.startswith(f"{PART}=")
-        }
-
+    def written_folders(self, table: Table) -> dict[str, int]:
+        """Every folder that a run has written for the table, published or not, with its run id."""
+        matches = filter(None, map(_WRITE_NAME.fullmatch, self.folder.names(table.name)))
+        return {f"{table.name}/{match[0]}": int(match[1]) for match in matches}
+
+    def _publish(
+        self, change: Callable[["View"], Mapping[Table, _TableState]], reset_by: int = 0
+    ) -> None:
+        while True:
+            current = self.view()
+            tables = current.states | {table.name: new for table, new in change(current).items()}
+            version = {
+                "last_reset": reset_by or current.last_reset,
+                "tables": {name: state._asdict() for name, state in tables.items()},
+            }
+            with suppress(FileExistsError):
+                return self.folder.publish_json(_VERSION_NAME.format(current.number + 1), version)
+
+    def _create_view(self, tables: "View", table: Table, view_name: str) -> None:
+        pieces = tables.pieces(table)
+        if not all(piece.part for piece in pieces):
+            raise ValueError(f"{table.name} still has adopted files: compact it first")
+        folders = [piece.folder for piece in pieces]
+        create_view(self.spark, view_name, table, self.folder.qualified(), folders)
+
+
+class View(NamedTuple):
+    """All tables of a warehouse in the version `number`. Runs that end later don't change it."""
+
+    warehouse: Warehouse
+    number: int
+    last_reset: int
+    states: dict[str, _TableState]
+
+    def state(self, table: Table) -> _TableState:
+        return self.states.get(table.name, _TableState())
+
+    def pieces(self, table: Table, parts: Collection[str] | None = None) -> list[Piece]:
+        """The table's pieces, or those that can hold rows of the given parts."""
+        pieces = self.state(table).pieces
+        return [piece for piece in pieces if parts is None or piece.part in (None, *parts)]
 
-class View:
-    """All tables of a warehouse at one moment. Runs that finish later don't change it."""
-
-    def __init__(self, warehouse: Warehouse):
-        self._warehouse = warehouse
-        self._listed: dict[Table, list[_Write]] = {}
-        events = warehouse.log.events()
-        self.last_reset = max((run_id for run_id, status in events if status == RESET), default=0)
-        self._published = {
-            run_id for run_id, status in events if status == SUCCESS and run_id > self.last_reset
-        }
+    def paths(self, table: Table, parts: Collection[str] | None = None) -> list[str]:
+        """The folders that make up the table; any Parquet reader can be pointed at them."""
+        return list(map(self.warehouse.path_of, self.pieces(table, parts)))
 
     def read(self, table: Table, parts: Collection[str] | None = None) -> DataFrame:
-        """The table, or only the given parts of it."""
-        return scan(self._warehouse.spark, table, self.paths(table, parts))
+        """The table, or only the given parts of it, for which no other part is opened."""
+        pieces = self.pieces(table, parts)
+        rows = self.warehouse.read_pieces(table, pieces)
+        is_exact = parts is None or all(piece.part for piece in pieces)
+        return rows if is_exact else rows.where(part_of(table).isin(*parts))
 
     def read_around(self, table: Table, rows: DataFrame) -> DataFrame:
         """The parts of the table in which the given rows would fall."""
         narrows = table.dated_by and self.version(table)
         return self.read(table, parts_touched(table, rows) if narrows else None)
 
-    def appended(self, table: Table, after_run: int) -> DataFrame:
-        """The rows appended by runs later than the given one. No other file is opened."""
-        paths = [
-            path
-            for write in self._writes(table)
-            if write.run_id > after_run and write.mode == _APPEND
-            for path in self._warehouse.part_paths(table, write.folder).values()
-        ]
-        return scan(self._warehouse.spark, table, paths)
-
-    def paths(self, table: Table, parts: Collection[str] | None = None) -> list[str]:
-        """The folders that make up the table; any Parquet reader can be pointed at them."""
-        start = self.replaced_by(table)
-        by_part: dict[str, list[str]] = {}
-        if not start and not self.last_reset:
-            by_part[MAIN_PART] = list(self._warehouse.adopted_paths.get(table.name, []))
-        for write in self._writes(table):
-            if write.run_id < start:
-                continue
-            for part, path in self._warehouse.part_paths(table, write.folder).items():
-                if write.mode == _APPEND:
-                    by_part.setdefault(part, []).append(path)
-                else:
-                    by_part[part] = [path]
-        wanted = by_part if parts is None else parts
-        return [path for part in wanted for path in by_part.get(part, [])]
+    def appended(self, table: Table, after_version: int = 0) -> DataFrame:
+        """The rows appended since a version, which must not be older than `rewritten`."""
+        later = (piece for piece in self.pieces(table) if piece.version > after_version)
+        return self.warehouse.read_pieces(table, later)
 
     def version(self, table: Table) -> int:
-        """The last run that changed the table; 0 if none has."""
-        return max((write.run_id for write in self._writes(table)), default=0)
+        """The last version in which the table's rows changed; 0 if they never have."""
+        return self.state(table).version
 
-    def replaced_by(self, table: Table) -> int:
-        """The last run that replaced the whole table; 0 if none has."""
-        return max((w.run_id for w in self._writes(table) if w.mode == _REPLACE), default=0)
+    def rewritten(self, table: Table) -> int:
+        """The version since which the table has only been appended to."""
+        return self.state(table).rewritten
 
-    def notes(self, table: Table) -> dict:
-        """The notes of the last run that changed the table."""
-        version = self.version(table)
-        return self._warehouse.log.notes(version) if version else {}
-
-    def unused_folders(self, table: Table) -> list[str]:
-        """The folders of the table's earlier runs that hold nothing of it any more.
-
-        An earlier run that is still open is included, as it can no longer publish. The last one
-        that replaced the table is not, as its folder marks all before it as replaced.
-        """
-        in_use = {path.rpartition("/")[0] for path in self.paths(table)}
-        newest, start = max(self.version(table), self.last_reset), self.replaced_by(table)
-        earlier = (w for w in self._all_writes(table) if w.run_id < newest and w.run_id != start)
-        paths = (f"{self._warehouse.root}/{write.folder}" for write in earlier)
-        return [path for path in paths if path not in in_use]
-
-    def _writes(self, table: Table) -> list[_Write]:
-        return [write for write in self._all_writes(table) if write.run_id in self._published]
-
-    def _all_writes(self, table: Table) -> list[_Write]:
-        if table not in self._listed:
-            matches = map(_WRITE_NAME.fullmatch, self._warehouse.folder.names(table.name))
-            self._listed[table] = sorted(
-                _Write(int(match[1]), match[2], f"{table.name}/{match[0]}")
-                for match in matches
-                if match
-            )
-        return self._listed[table]
+    def notes(self, table: Table) -> Mapping:
+        """The notes of the last run that changed the table's rows."""
+        return self.state(table).notes or {}
 
 
 class Run:
-    """One unit of work. It reads `view`, the tables at its start, and writes each table once.
+    """One unit of work. It reads `view`, the tables at its start.
 
     Every write returns the rows as read back from their files, so they can be checked before the
-    run ends and publishes them.
+    run ends and publishes them. If another run has changed one of the same tables by then, this one
+    fails, unless its `still_valid` accepts the newer tables.
     """
 
     def __init__(self, warehouse: Warehouse, record: RunRecord):
         self.id = record.run_id
         self.record = record
         self.view = warehouse.view()
+        self.still_valid: Callable[[View], bool] = lambda _newer: False
+        self.added: dict[Table, list[Piece]] = {}
         self._warehouse = warehouse
-        self._tables: list[Table] = []
+        self._removed: dict[Table, set[Piece]] = {}
+        self._compacted: set[Table] = set()
+        self._writes = 0
+
+    @property
+    def tables(self) -> list[Table]:
+        """The tables that this run changes."""
+        return [table for table in self.added if self.added[table] or table in self._removed]
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
-        return self._write(table, rows, _APPEND)
+        return self._warehouse.read_pieces(table, self._write(table, rows))
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
-        return self._write(table, rows, _REPLACE)
+        return self.rewrite(table, self.view.pieces(table), rows)
 
     def replace_parts(self, table: Table, rows: DataFrame) -> DataFrame:
         """Replace the parts in which the rows fall and leave the others as they are."""
-        return self._write(table, rows, _REPLACE_PARTS)
+        written = self._write(table, rows)
+        self._remove(table, self.view.pieces(table, [piece.part for piece in written]))
+        return self._warehouse.read_pieces(table, written)
+
+    def rewrite(self, table: Table, pieces: Collection[Piece], rows: DataFrame) -> DataFrame:
+        """Put rows in the place of some of the table's pieces."""
+        self._remove(table, pieces)
+        return self.append(table, rows)
+
+    def compact(self, table: Table, pieces: Collection[Piece]) -> None:
+        """Store the rows of some pieces in few files. Other runs may append meanwhile."""
+        rows = self._warehouse.read_pieces(table, pieces)
+        self.rewrite(table, pieces, rows if table.dated_by else rows.hint("rebalance"))
+        self._compacted.add(table)
 
     def append_with_remainder(self, table: Table, rows: DataFrame, belongs: Column) -> DataFrame:
-        """Append the rows that `belongs` picks to an undated table, and return all others.
+        """Append the rows that `belongs` picks, without a shuffle, and return all others.
 
         Both kinds are written in one pass, so costly input is computed only once.
         """
-        folder = self._claim(table, _APPEND)
-        path = f"{self._warehouse.root}/{folder}"
-        part = F.when(belongs, MAIN_PART).otherwise(_REMAINDER)
-        rows.withColumn(PART, part).write.parquet(path, partitionBy=PART)
-        for name in (MAIN_PART, _REMAINDER):
-            self._warehouse.folder.make(f"{folder}/{PART}={name}")
-        return self._warehouse.spark.read.schema(rows.schema).parquet(f"{path}/{PART}={_REMAINDER}")
+        part = F.when(belongs, part_of(table)).otherwise(_REMAINDER)
+        written = self._store(table, rows.withColumn(PART, part))
+        self.added[table] += [piece for piece in written if piece.part != _REMAINDER]
+        others = [self._warehouse.path_of(piece) for piece in written if piece.part == _REMAINDER]
+        return self._warehouse.spark.read.schema(rows.schema).parquet(*others)
 
     def appended(self, table: Table) -> DataFrame:
-        """The rows that this run has appended to the table."""
-        return self._read_back(table, self._folder(table, _APPEND))
-
-    def ensure_sole_writer(self) -> None:
-        """Refuse to publish work that rests on tables which have changed since the start."""
-        current = self._warehouse.view()
-        for table in self._tables:
-            overtaken = max(current.last_reset, current.version(table)) > self.id
-            if overtaken or current.version(table) != self.view.version(table):
-                raise ConcurrentRunError(f"another run changed {table.name} during run {self.id}")
-
-    def _write(self, table: Table, rows: DataFrame, mode: str) -> DataFrame:
-        folder = self._claim(table, mode)
-        path = f"{self._warehouse.root}/{folder}"
-        rows = conform(rows, table)
-        if table.dated_by:
-            parted = rows.withColumn(PART, part_of(table))
-            parted.sortWithinPartitions(PART, table.dated_by).write.parquet(path, partitionBy=PART)
+        """The rows that this run has written to the table."""
+        return self._warehouse.read_pieces(table, self.added.get(table, []))
+
+    def withdraw(self, table: Table) -> DataFrame:
+        """Take back what this run has written to the table, and return it."""
+        return self._warehouse.read_pieces(table, self.added.pop(table))
+
+    def applied_to(self, current: View) -> dict[Table, _TableState]:
+        """The written tables in the version after `current`, unless the work is out of date."""
+        changed = [t.name for t in self.tables if current.version(t) != self.view.version(t)]
+        lost = [t.name for t, pieces in self._removed.items() if pieces - set(current.pieces(t))]
+        if current.last_reset != self.view.last_reset:
+            raise ConcurrentRunError(f"the tables were reset during run {self.id}")
+        if lost or (changed and not self._compacted and not self.still_valid(current)):
+            names = ", ".join(lost or changed)
+            raise ConcurrentRunError(f"another run changed {names} during run {self.id}")
+        return {table: self._next_state(table, current) for table in self.tables}
+
+    def _next_state(self, table: Table, current: View) -> _TableState:
+        state, removed = current.state(table), self._removed.get(table, set())
+        if table in self._compacted:
+            version = max(piece.version for piece in removed)
         else:
-            rows.write.parquet(f"{path}/{PART}={MAIN_PART}")
-        return self._read_back(table, folder)
-
-    def _claim(self, table: Table, mode: str) -> str:
-        self._tables.append(table)
-        return self._folder(table, mode)
-
-    def _folder(self, table: Table, mode: str) -> str:
-        return f"{table.name}/{self.id:012d}.{mode}"
-
-    def _read_back(self, table: Table, folder: str) -> DataFrame:
-        paths = self._warehouse.part_paths(table, folder).values()
-        return scan(self._warehouse.spark, table, list(paths))
+            version = current.number + 1
+            state = state._replace(version=version, notes=self.record.notes)
+        pieces = [piece for piece in state.pieces if piece not in removed]
+        pieces += [piece._replace(version=version) for piece in self.added[table]]
+        rewritten = max(state.rewritten, version if removed else 0)
+        return state._replace(pieces=pieces, rewritten=rewritten)
+
+    def _remove(self, table: Table, pieces: Iterable[Piece]) -> None:
+        self._removed.setdefault(table, set()).update(pieces)
+
+    def _write(self, table: Table, rows: DataFrame) -> list[Piece]:
+        rows = conform(rows, table).withColumn(PART, part_of(table))
+        if table.dated_by:
+            # Each task gets few months, and a large month many tasks: files follow the data's size.
+            rows = rows.hint("rebalance", PART).sortWithinPartitions(PART, table.dated_by)
+        written = self._store(table, rows)
+        self.added[table] += written
+        return written
+
+    def _store(self, table: Table, rows: DataFrame) -> list[Piece]:
+        self.added.setdefault(table, [])
+        self._writes += 1
+        folder = f"{table.name}/{self.id:012d}.{self._writes}"
+        rows.write.parquet(f"{self._warehouse.root}/{folder}", partitionBy=PART)
+        return [
+            Piece(f"{folder}/{name}", name.removeprefix(f"{PART}="))
+            for name in self._warehouse.folder.names(folder)
+            if name.startswith(f"{PART}=")
+        ]
 
 
 def part_of(table: Table) -> Column:
     """The part of the table in which a row is stored."""
-    if not table.dated_by:
+    if not (column := table.dated_by):
         return F.lit(MAIN_PART)
-    return F.coalesce(F.substring(F.col(table.dated_by).cast("string"), 1, 7), F.lit("undated"))
+    time = charge_day(column) if table.columns[column] == TEXT else F.col(column)
+    return F.coalesce(F.substring(time.cast("string"), 1, 7), F.lit("undated"))
 
 
 def parts_touched(table: Table, rows: DataFrame) -> set[str]:

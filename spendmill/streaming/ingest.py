@@ -8,7 +8,7 @@ from spendmill.functions.fingerprints import charge_fingerprint
 from spendmill.operators.listings import merge_items
 from spendmill.operators.pending import only_reports
 from spendmill.plans.compartments import has_paths
-from spendmill.plans.load import LoadOptions, load_batch
+from spendmill.plans.load import LoadOptions, load_arrivals, load_batch
 from spendmill.settings import Tenancy
 from spendmill.sources.tasks.repeats import is_first_in_batch
 from spendmill.sources.warehouse import Warehouse
@@ -24,14 +24,18 @@ def stream_reports(
 ) -> StreamingQuery:
     """Load reports of any age as they are listed. A failed file is logged and the stream goes on.
 
-    The ledger decides what is new, so stream and batch loads can take turns, and even a lost
-    checkpoint loads no file twice.
+    `files` is a stream of listing rows, or a `watch_folder`. The ledger decides what is new, so
+    batch loads can run beside the stream, and even a lost checkpoint loads no file twice.
     """
 
     def write_batch(batch: DataFrame, _batch_id: int) -> None:
-        load_batch(warehouse, batch, options)
+        if "watched_folder" in batch.columns:
+            for (folder,) in batch.take(1):
+                load_arrivals(warehouse, folder, options)
+        else:
+            load_batch(warehouse, only_reports(batch), options)
 
-    return start_stream(only_reports(files), warehouse, "stream_reports", write_batch, every)
+    return start_stream(files, warehouse, "stream_reports", write_batch, every)
 
 
 def stream_compartments(

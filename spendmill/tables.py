@@ -14,7 +14,7 @@ class Table:
     """A table's name and column types.
 
     `key` names the columns that identify a row, where there are such. The files of a table with
-    a `dated_by` column are grouped by that column's month and sorted by it.
+    a `dated_by` column are grouped by that column's month.
     """
 
     name: str
@@ -105,7 +105,9 @@ COMPARTMENT_LISTINGS = Table(
 
 # What a load writes.
 
-COST_ROWS = Table("cost_rows", {"object_name": TEXT, **REPORT_COLUMNS})
+COST_ROWS = Table(
+    "cost_rows", {"object_name": TEXT, **REPORT_COLUMNS}, dated_by="chargeperiodstart"
+)
 
 LOADED_FILES = Table(
     "loaded_files",

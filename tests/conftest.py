@@ -7,12 +7,22 @@ from pyspark.sql import SparkSession
 
 from spendmill.sources.warehouse import Warehouse
 from tests import awkward
-from tests.support import write_extract
+from tests.support import NOW, TENANCY, write_extract
 
 # On inputs this small, the JVM's optimizing compiler costs more time than it saves.
 _QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
 
 
+@pytest.fixture(scope="session", autouse=True)
+def extract_facts() -> Iterator[None]:
+    """All extracts of the tests are of one tenancy and time."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setenv("SPENDMILL_EXTRACT_ROOT_ID", TENANCY.root_id)
+        patch.setenv("SPENDMILL_EXTRACT_REGION", TENANCY.region)
+        patch.setenv("SPENDMILL_EXTRACT_TAKEN_AT", NOW.isoformat())
+        yield
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
     """An untuned session that tries each task twice, as a cluster would.

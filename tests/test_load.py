@@ -8,19 +8,27 @@ from types import SimpleNamespace
 
 import pytest
 from pyspark import TaskContext
+from pyspark.sql import functions as F
 
+from spendmill.plans.daily import merge_daily_cost
 from spendmill.plans.load import LoadOptions, load_reports, quarantine_rejects, retry_failed_files
+from spendmill.plans.reload import reload_rewritten_reports
 from spendmill.queries.drills import Stopped
 from spendmill.reports.files import duplicate_report_files
-from spendmill.settings import REJECT_LIMIT
+from spendmill.settings import REJECT_LIMIT, utc_now
 from spendmill.sources import report_files
-from spendmill.sources.report_files import THROUGH_HADOOP_SETTING, Volume, list_folder
-from spendmill.sources.report_records import LARGE_FILE_SETTING
+from spendmill.sources.report_files import Volume, list_folder, watch_folder
+from spendmill.sources.report_records import LARGE_FILE_SETTING, read_charges, stream_records
 from spendmill.sources.tasks import files as file_tasks
+from spendmill.sources.tasks import reports as report_tasks
 from spendmill.sources.warehouse import Warehouse
-from spendmill.tables import COST_ROWS, LOAD_FAILURES, LOADED_FILES
+from spendmill.streaming.ingest import stream_reports
+from spendmill.tables import COST_ROWS, DAILY_COST, LOAD_FAILURES, LOADED_FILES, REPORT_FILES
 from tests.support import (
     NOW,
+    ROOT,
+    charge,
+    frame,
     hours_ago,
     listed,
     record,
@@ -47,29 +55,73 @@ def raw_rows(warehouse: Warehouse) -> list[tuple]:
     return rows_of(warehouse.read(COST_ROWS).groupBy("object_name").count())
 
 
-@pytest.mark.parametrize("through_hadoop", ["false", "true"])
-def test_a_folder_is_listed_at_any_depth_and_with_exact_names(
-    spark, warehouse, folder, through_hadoop
-):
+def test_a_folder_is_listed_at_any_depth_and_with_exact_names(spark, warehouse, folder):
     names = ["top.csv.gz", "a b/c+d%20[1]*.csv.gz", "1/2/3/4/5/é.csv.gz", "day=1/x.csv.gz"]
     # The hour that the session's zone goes through twice.
     modified = datetime(2024, 11, 3, 6, 30, 0, 123000)
     write_folder(folder, [listed(name, ONE_CHARGE, modified) for name in names])
 
-    with session_settings(spark, {THROUGH_HADOOP_SETTING: through_hadoop}):
-        listing = list_folder(spark, str(folder))
+    listing = list_folder(spark, str(folder))
 
     found = rows_of(listing, "object_name", "last_modified", "size_bytes")
     assert found == [(name, modified, len(ONE_CHARGE)) for name in sorted(names)]
     assert load_reports(warehouse, listing, 1, modified).counts == (4, 0, 4)
 
 
-def test_files_outside_the_window_are_not_opened_through_hadoop_either(spark, warehouse, folder):
-    files = [listed("new.csv.gz", ONE_CHARGE), listed("old.csv.gz", bytes(9000), hours_ago(25))]
-    # Opening the old file would fail the load, for its size.
-    settings = {THROUGH_HADOOP_SETTING: "true", "spark.sql.sources.binaryFile.maxLength": "5000"}
-    with session_settings(spark, settings):
-        assert load_reports(warehouse, write_folder(folder, files), 1, NOW).counts == (1, 0, 1)
+@pytest.mark.parametrize("route", ["batch", "stream"])
+def test_no_file_is_left_out_for_its_name_or_size(spark, warehouse, folder, route):
+    rows = {".d.csv.gz": 1, "_b.csv.gz": 1, "_late/c.csv.gz": 1, "a.csv.gz": 1, "empty.csv.gz": 0}
+    reports = write_folder(folder, [listed(name, ONE_CHARGE * n) for name, n in rows.items()])
+    with session_settings(spark, {"spark.sql.sources.binaryFile.maxLength": "1"}):
+        if route == "batch":
+            load_reports(warehouse, reports, 1, NOW)
+        else:
+            stream_reports(warehouse, watch_folder(spark, reports)).awaitTermination()
+    assert ledger(warehouse) == list(rows.items())
+
+
+def test_a_store_that_cannot_be_listed_in_full_is_refused(spark):
+    with pytest.raises(Exception, match="unheard-of"):
+        list_folder(spark, "unheard-of://store/reports")
+
+
+def test_files_are_dealt_to_tasks_by_their_bytes(spark, folder, monkeypatch):
+    monkeypatch.setattr(report_files, "_MOST_TASK_BYTES", 10_100)
+    sizes = Random(1).sample([10_000] * 6 + [1] * 60, 66)
+    write_folder(folder, [listed(f"{n}.csv.gz", bytes(size)) for n, size in enumerate(sizes)])
+    read = report_files.file_digests(list_folder(spark, str(folder)).coalesce(1))
+    shares = read.groupBy(F.spark_partition_id()).sum("size_bytes")
+    assert [size for _, size in rows_of(shares)] == [10_010] * 6
+
+
+def test_rows_of_a_large_file_that_fails_at_its_end_are_taken_back(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(report_tasks, "_HELD_BYTES", 0)
+    large = report(*[record(effectivecost=2, tags="x" * 1000)] * 3000)
+    reports = [listed("cut.csv.gz", large[:-5]), listed("good.csv.gz", ONE_CHARGE)]
+    files = frame(spark, REPORT_FILES, reports)
+
+    assert stream_records(files).count() > 2000 and read_charges(files).count() == 1
+    assert load_reports(warehouse, files, 1, NOW).counts == (1, 1, 1)
+    assert ledger(warehouse) == raw_rows(warehouse) == [("good.csv.gz", 1)]
+
+
+def test_a_reload_rewrites_only_its_months_and_only_once(warehouse, folder):
+    may, june, july = (report(record(**charge(n, f"2025-0{n}-01"))) for n in (5, 6, 7))
+    reports = write_folder(folder, [listed("a.csv.gz", may), listed("b.csv.gz", june)])
+    load_reports(warehouse, reports, 1, NOW)
+    merge_daily_cost(warehouse, ROOT)
+    untouched = warehouse.view().paths(COST_ROWS, ["2025-05"])
+    write_folder(folder, [listed("b.csv.gz", july, utc_now())])
+
+    assert reload_rewritten_reports(warehouse, reports).counts == (1, 0, 1)
+    version = warehouse.view().version(COST_ROWS)
+    assert reload_rewritten_reports(warehouse, reports).counts == (0, 0, 0)
+
+    assert warehouse.view().version(COST_ROWS) == version
+    assert warehouse.view().paths(COST_ROWS, ["2025-05", "2025-06"]) == untouched
+    assert ledger(warehouse) == raw_rows(warehouse) == [("a.csv.gz", 1), ("b.csv.gz", 1)]
+    merge_daily_cost(warehouse, ROOT)
+    assert rows_of(warehouse.read(DAILY_COST), "daily_effectivecost") == [(5,), (7,)]
 
 
 def test_only_reports_within_the_window_are_due(warehouse, folder):

@@ -6,8 +6,9 @@ All reports are made up for the tests, and the broken ones are broken on purpose
 import csv
 import gzip
 import io
+import tracemalloc
 from random import Random
-from unittest.mock import patch
+from unittest.mock import Mock, patch
 
 import pytest
 from hypothesis import given, settings
@@ -25,6 +26,8 @@ OVERSIZE = gzip.compress(
     f'a,b,c\n{FITTING}\n\n"two\nrows",{"x" * 9},{"x" * 13}\n,,{"x" * 13}'.encode()
 )
 
+BYTE_PIECES = [b" ", b",", b'"', b"\n", b"\r", b"\r\n", b"xxxxx", b"     ", b"\xc3\xa9", b"\xc3"]
+
 # The text after the header, and the first three fields of its records.
 EDGE_CASES = {
     b"1,2,3": [("1", "2", "3")],
@@ -52,9 +55,9 @@ def assert_parsed(spark, cases: dict[bytes, list[tuple]]) -> None:
 
 
 def unpack(content: bytes, reject_limit: int = 100) -> tuple[dict, list[bytes]]:
-    """The file's verdict and its accepted records, without Spark."""
-    first, *blocks = reports.read_blocks(lambda: io.BytesIO(content), LIMITS, reject_limit)
-    return first["verdict"], [record for block in blocks for record in block["records"]]
+    """The file's verdict and its accepted records, without Spark. It can be opened once."""
+    *blocks, last = reports.read_blocks([io.BytesIO(content)].pop, LIMITS, reject_limit)
+    return last["verdict"], [record for block in blocks for record in block["records"]]
 
 
 def test_fields_bind_to_columns_by_position(spark):
@@ -104,17 +107,58 @@ def test_a_broken_file_gives_not_even_its_first_records(content):
 
 
 def test_an_open_quote_cannot_fill_the_memory():
-    with patch.multiple(csv_text, READ_SIZE=16, _LONGEST_RECORD=100):
-        verdict, _ = unpack(gzip.compress(b'a\n"' + b"x\n" * 1000))
-    assert "runs on" in verdict["error_message"]
+    content = gzip.compress(b'a\n"' + b"x\n" * 5_000_000)
+    with patch.multiple(csv_text, READ_SIZE=1 << 12, _HELD_RECORD_BYTES=1 << 12):
+        tracemalloc.start()
+        verdict, _ = unpack(content)
+        _, peak = tracemalloc.get_traced_memory()
+        tracemalloc.stop()
+    assert "inside a quoted field" in verdict["error_message"] and peak < 1_000_000
+
+
+@settings(deadline=None, database=None, derandomize=True, max_examples=2000)
+@given(st.lists(st.sampled_from(BYTE_PIECES), max_size=25).map(b"".join), st.integers(1, 6))
+def test_a_record_too_long_to_hold_fares_like_any_other(data, size):
+    def parsed() -> tuple:
+        verdict, records = unpack(content)
+        rejects = reports.read_rejects(lambda: io.BytesIO(content), LIMITS)
+        fields = [[field.strip(" ") for field in csv_text.split_record(each)] for each in records]
+        padded = [[*record, "", ""][:3] for record in fields]
+        return verdict, padded, [reject | {"record": None} for reject in rejects]
+
+    content = gzip.compress(b"header\n" + data)
+    held = parsed()
+    with patch.multiple(csv_text, READ_SIZE=size, _HELD_RECORD_BYTES=size):
+        assert parsed() == held
+
+
+def test_only_the_record_with_a_stray_quote_is_quoted_anew():
+    tidy = [b'1,"\n",3'] * 500
+    _, records = unpack(gzip.compress(b"\n".join([b"a,b,c", *tidy, b'5" disk,2', *tidy])))
+    assert records == [*tidy, b'"5"" disk","2"', *tidy]
+
+
+@pytest.mark.parametrize("read", [reports.read_rejects, reports.read_header])
+def test_a_passing_error_of_the_store_does_not_shorten_a_report(read):
+    with pytest.raises(ConnectionResetError):
+        list(read(Mock(side_effect=ConnectionResetError), LIMITS))
+    assert list(read(Mock(side_effect=FileNotFoundError), LIMITS)) == []
+
+
+def test_a_header_without_a_line_end_is_counted_but_not_held():
+    content = gzip.compress(b'a, "b,",c' + b",x" * 1000 + b"\r")
+    with patch.object(reports, "READ_SIZE", 7):
+        [header] = reports.read_header(lambda: io.BytesIO(content), LIMITS)
+    assert header == {"header_fields": 1003, "fields": ["a", "b,", "c"]}
 
 
 def test_oversize_fields_are_measured_in_trimmed_code_points():
     with patch.object(csv_text, "READ_SIZE", 16):
-        rejects = list(reports.read_rejects(lambda: io.BytesIO(OVERSIZE), LIMITS))
+        *rejects, total = reports.read_rejects(lambda: io.BytesIO(OVERSIZE), LIMITS)
 
-    facts = ["record_no", "column_name", "field_length", "file_rejects"]
-    assert [[row[name] for name in facts] for row in rejects] == [[2, "b", 9, 2], [3, "c", 13, 2]]
+    facts = ["record_no", "column_name", "field_length"]
+    assert [[row[name] for name in facts] for row in rejects] == [[2, "b", 9], [3, "c", 13]]
+    assert total == {"file_rejects": 2}
     [fitting] = unpack(OVERSIZE)[1]
     assert csv_text.split_record(fitting) == FITTING.split(",")[:3]
 
@@ -126,7 +170,11 @@ def test_a_file_fails_only_beyond_the_reject_limit():
 
 
 @pytest.mark.parametrize("content", [GOOD, OVERSIZE, GOOD[:-1]], ids=len)
-def test_a_file_too_large_to_hold_is_read_again(content):
-    expected = unpack(content)
+def test_a_file_too_large_to_hold_is_still_read_once(content):
+    verdict, records = unpack(content)
     with patch.object(reports, "_HELD_BYTES", 40), patch.object(csv_text, "READ_SIZE", 16):
-        assert unpack(content) == expected
+        found = unpack(content)
+    if "error_message" in verdict:
+        assert found[0] == verdict | {"void_records": True}
+    else:
+        assert found == (verdict, records)

@@ -11,11 +11,20 @@ from pyspark.sql import functions as F
 from spendmill.plans.upkeep import compact_logs, unused_folders
 from spendmill.queries.drills import Stopped
 from spendmill.session import TUNING
-from spendmill.sources.catalog import publish_view
+from spendmill.sources.folders import Folder
 from spendmill.sources.scratch import materialize, shared_folder, short_lived_scratch
 from spendmill.sources.warehouse import ConcurrentRunError, Run, Warehouse
-from spendmill.tables import LIVE_DAILY_COST, LOAD_FAILURES, LOADED_FILES, REFRESH_RUNS
-from tests.support import NOW, frame, rows_of, store, write_extract
+from spendmill.tables import COST_ROWS, LIVE_DAILY_COST, LOAD_FAILURES, LOADED_FILES, REFRESH_RUNS
+from tests.support import (
+    NO_COALESCING,
+    NOW,
+    charge,
+    frame,
+    rows_of,
+    session_settings,
+    store,
+    write_extract,
+)
 
 
 def names(tables) -> list[str]:
@@ -90,10 +99,52 @@ def test_replacing_parts_leaves_the_other_months_untouched(spark, warehouse):
     assert rows_of(warehouse.read(LIVE_DAILY_COST), "charge_rows") == [(1,), (4,), (5,), (6,)]
     assert warehouse.view().paths(LIVE_DAILY_COST, ["2025-05"]) == may
 
-    publish_view(warehouse, LIVE_DAILY_COST, "published_totals")
+    warehouse.publish_view(LIVE_DAILY_COST, "published_totals")
     assert rows_of(spark.table("published_totals")) == rows_of(warehouse.read(LIVE_DAILY_COST))
 
 
+def test_a_month_is_one_file_however_many_tasks_bring_it_and_is_read_alone(spark, warehouse):
+    days = ["2025-05-01", "2025-06-01", "2025-06-31"]
+    charges = frame(spark, COST_ROWS, [charge(day=day) for day in days * 64]).repartition(16)
+    with session_settings(spark, NO_COALESCING), warehouse.run("job") as run:
+        assert len(run.append(COST_ROWS, charges).inputFiles()) == 3
+
+    june = warehouse.view().read(COST_ROWS, ["2025-06"])
+    assert len(june.inputFiles()) == 1 and june.count() == 64
+
+
+def test_a_run_looks_at_few_files_however_long_the_history(spark, warehouse, monkeypatch):
+    store(warehouse, LOADED_FILES, [{"filename": "a"}])
+    for folder in ("runs", "versions"):
+        for first in list(Path(warehouse.root, folder).iterdir()):
+            for number in range(2, 5001):
+                first.with_name(f"{number:012d}{first.name[12:]}").hardlink_to(first)
+    looks = []
+    for method in (Folder.exists, Folder.names):
+
+        def noted(folder: Folder, name: str = "", method=method):
+            looks.append((method.__name__, name))
+            return method(folder, name)
+
+        monkeypatch.setattr(Folder, method.__name__, noted)
+
+    store(Warehouse(spark, warehouse.root), LOADED_FILES, [{"filename": "b"}])
+
+    assert [name for method, name in looks if method == "names"] == ["loaded_files/000000005001.1"]
+    assert len(looks) < 70 and names(warehouse) == ["a", "b"]
+
+
+def test_a_name_is_published_once_on_a_store_that_only_hadoop_reaches(spark, tmp_path):
+    mounts = spark.sparkContext._jsc.hadoopConfiguration()
+    mounts.set("fs.viewfs.mounttable.test.link./tables", tmp_path.as_uri())
+    folder = Folder(spark.sparkContext, "viewfs://test/tables/root")
+
+    folder.publish_json("versions/1.json", {"by": "first"})
+    with pytest.raises(FileExistsError):
+        folder.publish_json("versions/1.json", {"by": "second"})
+    assert folder.read_json("versions/1.json") == {"by": "first"} and folder.names() == ["versions"]
+
+
 def test_adopted_tables_are_carried_on_until_a_reset(spark, tmp_path):
     old_runs = [{"run_id": 70, "run_start_ts": NOW, "status": "SUCCESS"}]
     extract = write_extract(tmp_path, loaded_files=[{"filename": "old"}], refresh_runs=old_runs)
