@@ -2,20 +2,27 @@
 
 A recursive query takes one pass per level and never leaves a cycle. Here each pass joins the
 stretches found so far end to end (pointer jumping), so the passes grow with the logarithm of the
-depth, every row stays one row, and cycles are recognised.
+depth, every row stays one row, and cycles are recognised. A walk that has ended is not written
+again, and a row that a large share of the others point at is salted.
 """
 
-from collections.abc import Callable, Mapping, Sequence
-from itertools import pairwise
-from typing import NamedTuple
+from collections.abc import Callable, Collection, Mapping, Sequence
+from dataclasses import dataclass, replace
+from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spendmill.operators.joins import fits_broadcast, lookup
 from spendmill.sources.scratch import materialize
 
-# Two passes then cover 23 levels, and three cover 123.
-_STRETCHES_PER_PASS = 5
+# Without a shuffle, a pass can afford several joins: two passes then cover 23 levels.
+_BROADCAST_HOPS = 4
+
+# Up to this many rows, a walk gathers its values before it is known to end.
+_SHALLOW_REACH = 16
+
+_ENDED = "onward IS NULL"
 
 
 class Gather(NamedTuple):
@@ -53,57 +60,95 @@ def follow_links(
     - `onward`: null, unless the walk runs into a cycle and so never ends.
 
     With `around_cycles`, endless walks are continued until each has gone all the way around its
-    cycle. Their `onward` values are then exactly the nodes that lie on a cycle.
+    cycle. Their `onward` values are then exactly the nodes that lie on a cycle. Otherwise nothing
+    is gathered for them.
     """
-    values = {
+    position = {
         "end": Gather(F.coalesce(link, node), farthest),
         "steps": Gather(link.isNotNull().cast("bigint"), _sum),
         "dangling": Gather(link.isNotNull(), farthest),
         "onward": Gather(link, lambda links: F.col(links[-1])),
-        **(gather or {}),
     }
-    stretches = rows.withColumns({name: value.own for name, value in values.items()})
-    # Links pack so tightly that a scan would give few tasks a lot to do.
-    walks, reach = stretches.repartition(node), 1
-    while True:
-        walks = stretches = materialize(_lengthen(walks, stretches, node, within, values), "walks")
-        reach *= _STRETCHES_PER_PASS
+    gather = gather or {}
+    values = position | gather
+    first = rows.withColumns({name: value.own for name, value in values.items()})
+    walks = _Walks(node, within, values, first.where(_ENDED), first.where(f"NOT {_ENDED}"))
+
+    walks = walks.lengthened()
+    while walks.may_yet_end() and (around_cycles or not gather or walks.reach < _SHALLOW_REACH):
+        walks = walks.lengthened()
+    while around_cycles and walks.reach < walks.open_count:
+        walks = walks.lengthened()
+    endless = walks.open
+    if walks.may_yet_end():
+        # The graph is deep. Links alone tell which walks end, and only those gather any further.
+        scouts = walks.without(gather).to_their_ends()
+        endless = walks.open.join(scouts.open, [node, *within], "left_semi")
+        ending = walks.open.join(scouts.open, [node, *within], "left_anti")
+        walks = replace(walks, open=materialize(ending, "walks")).to_their_ends()
+    ungathered = endless if around_cycles else endless.drop(*gather)
+    return walks.ended.unionByName(ungathered, allowMissingColumns=True)
+
+
+@dataclass(frozen=True)
+class _Walks:
+    """The walks that have `ended`, and the `open` ones, which have passed `reach` rows each."""
+
+    node: str
+    within: Sequence[str]
+    values: Mapping[str, Gather]
+    ended: DataFrame
+    open: DataFrame
+    reach: int = 1
+    open_count: int = 0
+    longest_ended: int = 0
+
+    def may_yet_end(self) -> bool:
+        """A longer chain that ends would have a tail of `reach - 1` links among the ended."""
+        return bool(self.open_count) and self.longest_ended >= self.reach - 1
+
+    def to_their_ends(self) -> Self:
+        return self.lengthened().to_their_ends() if self.may_yet_end() else self
+
+    def without(self, names: Collection[str]) -> Self:
+        values = {name: value for name, value in self.values.items() if name not in names}
+        ended, still_open = self.ended.drop(*names), self.open.drop(*names)
+        return replace(self, values=values, ended=ended, open=still_open)
+
+    def lengthened(self) -> Self:
+        """One pass: continue each open walk with the walk that starts where it points."""
+        stretches = self.ended.unionByName(self.open).select(
+            self._key(self.node), F.struct(*self.values).alias("next")
+        )
+        if fits_broadcast(stretches):
+            hops, join, stretches = _BROADCAST_HOPS, DataFrame.join, F.broadcast(stretches)
+        else:
+            hops, join = 1, lookup
+
+        joined = self.open.withColumn("stretch0", F.struct(*self.values))
+        for hop in range(hops):
+            keyed = joined.withColumn("key", self._key(f"stretch{hop}.onward"))
+            joined = join(keyed, stretches, "key", "left")
+            joined = joined.withColumnRenamed("next", f"stretch{hop + 1}")
+        combined = {
+            name: value.combine([f"stretch{hop}.{name}" for hop in range(hops + 1)])
+            for name, value in self.values.items()
+        }
+        walks = materialize(joined.withColumns(combined).select(*self.ended.columns), "walks")
         ended_steps = F.when(F.isnull("onward"), F.col("steps"))
-        still_open, longest = walks.agg(F.count("onward"), F.max(ended_steps)).first()
-        # A longer chain that ends would have a tail of `reach - 1` links. Without such a tail,
-        # every open walk is endless.
-        all_ends_found = longest is None or longest < reach - 1
-        if not still_open or (all_ends_found and (not around_cycles or reach >= still_open)):
-            return walks
-
-
-def _lengthen(
-    walks: DataFrame,
-    stretches: DataFrame,
-    node: str,
-    within: Sequence[str],
-    values: Mapping[str, Gather],
-) -> DataFrame:
-    """Continue each open walk with the stretch that starts where it points, several times over."""
-    aliases = [f"stretch{number}" for number in range(_STRETCHES_PER_PASS)]
-    start = aliases[0]
-    stretches = stretches.select(node, *within, *values)
-    joined = walks.alias(start)
-    for near, far in pairwise(aliases):
-        # An ended walk is keyed by its own node, so that no task receives all the null keys.
-        meets = [
-            f"{near}.onward IS NOT NULL",
-            f"coalesce({near}.onward, {start}.{node}) = {far}.{node}",
-            *(f"{start}.{name} = {far}.{name}" for name in within),
-        ]
-        joined = joined.join(stretches.alias(far), F.expr(" AND ".join(meets)), "left")
-    return joined.select(
-        *(f"{start}.{name}" for name in walks.columns if name not in values),
-        *(
-            value.combine([f"{alias}.{name}" for alias in aliases]).alias(name)
-            for name, value in values.items()
-        ),
-    )
+        open_count, longest = walks.agg(F.count("onward"), F.max(ended_steps)).first()
+        return replace(
+            self,
+            ended=self.ended.unionByName(walks.where(_ENDED)),
+            open=walks.where(f"NOT {_ENDED}"),
+            reach=self.reach * (hops + 1),
+            open_count=open_count,
+            longest_ended=longest or 0,
+        )
+
+    def _key(self, node: str) -> Column:
+        key = F.struct(F.col(node).alias("node"), *self.within) if self.within else F.col(node)
+        return key.alias("key")
 
 
 def _sum(counts: Sequence[str]) -> Column:

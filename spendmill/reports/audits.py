@@ -7,7 +7,7 @@ from spendmill.functions.amounts import difference, total
 from spendmill.functions.fingerprints import charge_fingerprint
 from spendmill.functions.times import charge_day
 from spendmill.operators.chains import follow_links
-from spendmill.operators.joins import join_on, lookup, sift
+from spendmill.operators.joins import lookup, sift
 from spendmill.operators.listings import DELETED
 from spendmill.settings import TEXT_LIMIT
 from spendmill.sources.scratch import materialize
@@ -81,7 +81,7 @@ def correction_chains(cost_rows: DataFrame) -> DataFrame:
         .when(F.col("origin_is_charged"), "RESOLVED")
         .otherwise("DANGLING")
     )
-    return join_on(chains, totals, ["origin"], "left").select(
+    return lookup(chains, materialize(totals, "chain-totals"), "origin").select(
         _NUMBER, status.alias("status"), "origin", "depth", "chain_net_cost"
     )
 

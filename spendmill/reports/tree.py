@@ -11,7 +11,7 @@ from spendmill.operators.hierarchy import (
     with_levels,
     with_paths,
 )
-from spendmill.operators.joins import with_group_totals
+from spendmill.operators.joins import lookup, lookup_group_totals
 from spendmill.operators.ordering import number_rows
 from spendmill.sources.scratch import materialize
 
@@ -75,7 +75,7 @@ def unreachable_compartments(compartments: DataFrame, root_id: str) -> DataFrame
     least = {"least_id": Gather(F.col("compartment_id"), lambda ids: F.least(*ids))}
     walks = follow_links(nodes, "compartment_id", parent_link(root_id), least, around_cycles=True)
     cut_off = materialize(_at_dead_ends(walks, root_id).unionByName(_at_cycles(walks)), "cut-off")
-    return with_group_totals(cut_off, ["cut_id"], affected=F.count("*"))
+    return lookup_group_totals(cut_off, ["cut_id"], affected=F.count("*"))
 
 
 def _at_dead_ends(walks: DataFrame, root_id: str) -> DataFrame:
@@ -94,7 +94,7 @@ def _at_cycles(walks: DataFrame) -> DataFrame:
     members = endless.selectExpr("onward AS compartment_id", "true AS is_member").distinct()
     cause = F.when(F.col("is_member"), "ON_CYCLE").otherwise("BELOW_CYCLE")
     return (
-        endless.join(cuts, "onward")
+        lookup(endless, cuts, "onward", "inner")
         .join(members, "compartment_id", "left")
         .select("compartment_id", cause.alias("cause"), "cut_id")
     )

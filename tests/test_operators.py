@@ -7,10 +7,11 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from spendmill.operators import joins
+from spendmill.operators import chains, joins
 from spendmill.operators.chains import Gather, follow_links
 from spendmill.operators.joins import lookup, sift, with_group_totals
 from spendmill.operators.ordering import first_rows, number_rows
+from spendmill.sources.scratch import materialize
 from tests.support import NO_BROADCASTS, NO_COALESCING, final_plan, rows_of, session_settings
 
 TINY_PARTITIONS = {
@@ -49,11 +50,13 @@ def assert_walks(spark, links: dict[int, int | None]) -> None:
     assert found == {node: walk(links, node) for node in links}
 
 
-def test_links_of_a_random_graph(spark):
+@pytest.mark.parametrize("settings", [{}, NO_BROADCASTS])
+def test_links_of_a_random_graph(spark, settings):
     random = Random(3)
     nearby = {node: node - random.randint(1, 3) for node in range(300)}
     anywhere = {node: random.choice([None, node, node + 2]) for node in range(0, 300, 23)}
-    assert_walks(spark, nearby | anywhere)
+    with session_settings(spark, settings):
+        assert_walks(spark, nearby | anywhere)
 
 
 @pytest.mark.parametrize("last_link", [None, -1])
@@ -70,6 +73,37 @@ def test_endless_walks_end_up_on_their_cycle(spark):
     assert {row.onward for row in walks} == {*cycle, 200}
 
 
+@pytest.fixture
+def passes(monkeypatch) -> list:
+    """What each pass of a walk wrote."""
+    written = []
+
+    def noted(rows, label):
+        written.append(materialize(rows, label))
+        return written[-1]
+
+    monkeypatch.setattr(chains, "materialize", noted)
+    return written
+
+
+def test_ended_walks_leave_the_loop_and_cycles_stop_gathering(spark, passes):
+    chain = {0: None} | {node: node - 1 for node in range(1, 200)}
+    assert_walks(spark, chain | {1000: 1001, 1001: 1000})
+
+    rows = [row for written in passes if "route" in written.columns for row in written.collect()]
+    assert sum(row.node == 1 for row in rows) == 1
+    assert max(len(row.route.split()) for row in rows if row.node == 1000) <= 25
+
+
+def test_the_children_of_a_hot_parent_are_spread_over_tasks(spark, passes, monkeypatch):
+    monkeypatch.setattr(joins, "_ROWS_PER_TASK", 200)
+    link = F.expr("CASE WHEN id % 3 = 1 THEN 0 END")
+    with session_settings(spark, NO_BROADCASTS | NO_COALESCING):
+        walks = follow_links(spark.range(3000, numPartitions=6), "id", link)
+    assert walks.where("end = 0 AND steps = 1").count() == 1000
+    assert passes[0].select(F.input_file_name()).distinct().count() > 2
+
+
 @pytest.fixture
 def facts(spark):
     """A third of the rows has key 0 and another third has none."""
