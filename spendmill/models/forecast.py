@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from spendmill.functions.amounts import or_zero
 from spendmill.functions.times import charge_day
+from spendmill.sources.scratch import materialize
 
-_PATTERN_DAYS = 56
+_HALF_LIFE_DAYS = 28
 _LEVEL_DAYS = 14
 
 
@@ -18,34 +19,37 @@ def forecast_service_cost(
     """Predict `days` days from `first_day` on, beside whatever has been charged for them.
 
     Only earlier days are learned from, and a service needs charges on `least_history` of them.
-    The prediction is the weekday's median over eight weeks, moved by the median distance of the
-    last two weeks from that pattern. Medians keep spikes and monthly lump sums out of it.
+    The prediction is the weekday's median over all of them, in which recent weeks weigh most, moved
+    by the median distance of the last two weeks from that pattern. Medians keep spikes and monthly
+    lump sums out of it.
     """
     series = ["servicename", "billingcurrency"]
     day, cost = F.col("cost_day"), F.col("actual_cost").cast("double")
-    span = [F.lit(first_day + timedelta(days=offset)) for offset in (-_PATTERN_DAYS, days - 1)]
-    is_past = day < F.lit(first_day)
-    is_recent = is_past & (day >= F.lit(first_day - timedelta(days=_LEVEL_DAYS)))
+    age, last_day = F.datediff(F.lit(first_day), day), F.lit(first_day + timedelta(days=days - 1))
+    is_past = age > 0
 
-    charged_days = (
+    charged_days = materialize(
         cost_rows.where(F.col("chargecategory") == "Usage")
-        .where(F.col("servicename").isNotNull() & F.col("billingcurrency").isNotNull())
+        .dropna(subset=series)
         .groupBy(*series, charge_day().alias("cost_day"))
-        .agg(F.sum("effectivecost").alias("cost"))
+        .agg(F.sum("effectivecost").alias("cost")),
+        "charged-days",
     )
-    in_span = F.collect_list(F.when(day.between(*span), F.struct(day, "cost")))
     every_day = (
         charged_days.groupBy(*series)
-        .agg(F.count_if(is_past).alias("history"), F.map_from_entries(in_span).alias("costs"))
+        .agg(F.count_if(is_past).alias("history"), F.min(day).alias("since"))
         .where(F.col("history") >= least_history)
-        .withColumn("cost_day", F.explode(F.sequence(*span)))
-        .select(*series, day, or_zero(F.try_element_at("costs", day)).alias("actual_cost"))
+        .select(*series, F.explode(F.sequence("since", last_day)).alias("cost_day"))
+        .join(charged_days, [*series, "cost_day"], "left")
+        .select(*series, day, or_zero("cost").alias("actual_cost"))
     )
 
-    same_weekday = Window.partitionBy(*series, F.weekday(day))
-    shift = F.median(F.when(is_recent, cost - F.col("pattern"))).over(Window.partitionBy(*series))
+    weight = F.floor(F.pow(2.0, 30 - age / _HALF_LIFE_DAYS)) + 1
+    typical = F.percentile(cost, 0.5, F.when(is_past, weight).otherwise(0))
+    recent_distance = F.when(age.between(1, _LEVEL_DAYS), cost - F.col("pattern"))
+    shift = F.median(recent_distance).over(Window.partitionBy(*series))
     return (
-        every_day.withColumn("pattern", F.median(F.when(is_past, cost)).over(same_weekday))
+        every_day.withColumn("pattern", typical.over(Window.partitionBy(*series, F.weekday(day))))
         .withColumn("predicted_cost", F.col("pattern") + shift)
         .where(~is_past)
         .drop("pattern")

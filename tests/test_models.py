@@ -119,6 +119,18 @@ def test_the_forecast_follows_the_week_and_ignores_spikes_and_the_future(spark):
     assert [predicted for *_, predicted in found] == [10, 10, 10, 10, 10, 0, 0]
 
 
+def test_the_forecast_also_learns_from_days_long_ago(spark):
+    def next_monday(long_ago: int) -> float:
+        mondays = [long_ago] * 8 + [10, 30] * 4
+        costs = [mondays[day_no // 7] if day_no % 7 == 0 else 1 for day_no in range(112)]
+        series = {"servicename": "service", "billingcurrency": "USD"}
+        charges = frame(spark, COST_ROWS, [usage(c, n, **series) for n, c in enumerate(costs)])
+        [day] = forecast_service_cost(charges, MONDAY + timedelta(days=112), 1).collect()
+        return day.predicted_cost
+
+    assert (next_monday(10), next_monday(30)) == (10, 30)
+
+
 def test_clusters_fit_better_than_quartiles_and_ignore_the_layout_of_rows(spark, large):
     share = "coalesce(sum(cost) FILTER (isodow(cost_day) = {}), 0)::DOUBLE / sum(cost)"
     profiles = exact(
@@ -160,7 +172,24 @@ def test_fewer_profiles_than_clusters(spark, resources):
 def test_proposed_cost_centers_are_mostly_right_on_held_out_resources(spark, large):
     held_out = estimates.predict_cost_center(spark, large).toPandas().dropna()
     assert len(held_out) > 100
-    assert (held_out.actual_cost_center == held_out.predicted_cost_center).mean() > 0.8
+    accuracy = (held_out.actual_cost_center == held_out.predicted_cost_center).mean()
+    assert accuracy > 0.8
+
+    by_account = exact(
+        large,
+        """
+        SELECT resourceid,
+               mode(label) FILTER (right(resourceid, 1) NOT BETWEEN '0' AND '3')
+                   OVER (PARTITION BY account) AS usual
+        FROM (
+            SELECT resourceid, mode(subaccountid) AS account,
+                   mode(nullif(regexp_extract(tags, '"cost_center": ?"([^"]*)"', 1), '')) AS label
+            FROM charges GROUP BY ALL
+        )
+        """,
+    )
+    both = held_out.merge(by_account)
+    assert accuracy > (both.actual_cost_center == both.usual).mean() > 0.5
 
 
 def test_cost_centers_are_learned_from_training_resources_alone(spark):
