@@ -109,6 +109,6 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 @cache
 def _default_limit(context: SparkContext) -> int:
-    """A broadcast is built in the application's own heap, in which it is held several times over."""
+    """A broadcast is built in the application's own heap, which holds it several times over."""
     heap = context._jvm.java.lang.Runtime.getRuntime().maxMemory()
     return min(_DEFAULT_BROADCAST_LIMIT, heap // 16)

@@ -94,3 +94,8 @@ def untagged_cost(spark: SparkSession, path: str) -> DataFrame:
 def resource_compartment_history(spark: SparkSession, path: str) -> DataFrame:
     """Which compartment each resource was in, from when to when."""
     return allocation.resource_compartment_history(open_location(spark, path).read(COST_ROWS))
+
+
+def allocate_shared_cost(spark: SparkSession, path: str) -> DataFrame:
+    """Each compartment's monthly direct cost and its part of taxes, credits and the like."""
+    return allocation.allocate_shared_cost(open_location(spark, path).read(COST_ROWS))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from spendmill.plans.load import quarantine_rejects
-from spendmill.reports import contents, files
+from spendmill.reports import contents, files, ledger
 from spendmill.sources.locations import open_location, trial_warehouse
 from spendmill.tables import COMPARTMENTS, COST_ROWS, LOAD_FAILURES, LOADED_FILES, REPORT_FILES
 
@@ -84,3 +84,15 @@ def late_charge_impact(spark: SparkSession, path: str) -> DataFrame:
     data = open_location(spark, path)
     tables = map(data.read, (REPORT_FILES, LOADED_FILES, COST_ROWS))
     return contents.late_charge_impact(*tables, data.now)
+
+
+def ledger_reconciliation(spark: SparkSession, path: str) -> DataFrame:
+    """Whether the raw table holds as many rows of each file as the ledger recorded."""
+    data = open_location(spark, path).traced()
+    return ledger.ledger_reconciliation(data.read(LOADED_FILES), data.read(COST_ROWS))
+
+
+def rewritten_report_impact(spark: SparkSession, path: str) -> DataFrame:
+    """The rows and cost by which rewritten reports differ from what was loaded of them."""
+    data = open_location(spark, path).traced()
+    return ledger.rewritten_report_impact(*map(data.read, (REPORT_FILES, LOADED_FILES, COST_ROWS)))

@@ -1,11 +1,14 @@
-"""Trial runs of the load."""
+"""Trial runs of the jobs that write the raw table."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from spendmill.plans.load import load_reports, retry_failed_files
+from spendmill.plans import reload, upkeep
+from spendmill.plans.load import LOADED, load_reports, retry_failed_files, with_raw_totals
+from spendmill.reports.validation import raw_table_layout
 from spendmill.settings import BACKFILL_DAYS, HOURLY_DAYS
 from spendmill.sources.locations import open_location, trial_warehouse
-from spendmill.tables import LOAD_FAILURES, LOADED_FILES, REPORT_FILES
+from spendmill.tables import COST_ROWS, LOAD_FAILURES, LOADED_FILES, REPORT_FILES
 
 
 def load_reports_backfill(spark: SparkSession, path: str) -> DataFrame:
@@ -36,3 +39,31 @@ def load_retry_failed_files(spark: SparkSession, path: str) -> DataFrame:
     data = open_location(spark, path)
     warehouse = trial_warehouse(data, LOADED_FILES, LOAD_FAILURES)
     return retry_failed_files(warehouse, data.read(REPORT_FILES), BACKFILL_DAYS, data.now)
+
+
+def reload_rewritten_reports(spark: SparkSession, path: str) -> DataFrame:
+    """Reload the reports that changed after their load; give the ledger and its rows afterwards.
+
+    A file was RELOADED, has FAILED and kept its old rows, or was KEPT because it hadn't changed.
+    """
+    data = open_location(spark, path).traced()
+    warehouse = trial_warehouse(data, COST_ROWS, LOADED_FILES)
+    result = reload.reload_rewritten_reports(warehouse, data.read(REPORT_FILES), data.now)
+    ledger = warehouse.read(LOADED_FILES).withColumn("object_name", F.col("filename"))
+    tried = ledger.join(result.attempts().select("object_name", "status"), "object_name", "left")
+    outcome = F.when(F.col("status") == LOADED, "RELOADED").otherwise(F.col("status"))
+    return with_raw_totals(tried, warehouse.read(COST_ROWS)).select(
+        "filename",
+        F.coalesce(outcome, F.lit("KEPT")).alias("outcome"),
+        "load_date",
+        "rows_loaded",
+        "raw_rows",
+        "effective_cost",
+    )
+
+
+def compact_raw_cost(spark: SparkSession, path: str) -> DataFrame:
+    """Compact the raw table by charge month; give each month's control totals and files."""
+    warehouse = trial_warehouse(open_location(spark, path), COST_ROWS)
+    upkeep.compact_raw_cost(warehouse)
+    return raw_table_layout(warehouse.read(COST_ROWS))

@@ -32,3 +32,9 @@ def daily_cost_freshness(spark: SparkSession, path: str) -> DataFrame:
     """Whether files or compartments have changed since the snapshot was built."""
     data = open_location(spark, path)
     return runs.daily_cost_freshness(*map(data.read, (JOB_RUNS, LOADED_FILES, REFRESH_RUNS)))
+
+
+def unfinished_runs(spark: SparkSession, path: str) -> DataFrame:
+    """The runs left open: still at work, hung, or abandoned and overtaken by a later one."""
+    data = open_location(spark, path)
+    return runs.unfinished_runs(data.runs(), data.now)

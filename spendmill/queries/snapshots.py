@@ -1,15 +1,18 @@
 """Trial runs of the jobs that end in the daily snapshot, and checks of that snapshot."""
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from spendmill.functions.amounts import total
 from spendmill.operators.daily import DAILY_KEYS, DAILY_SUMS, invalid_charge_days
 from spendmill.plans import daily
 from spendmill.plans.cycle import run_cycle
-from spendmill.plans.deploy import deploy
+from spendmill.plans.deploy import GATES, GateFailedError, deploy
 from spendmill.plans.load import load_reports
 from spendmill.reports import validation
-from spendmill.settings import HOURLY_DAYS
+from spendmill.settings import HOURLY_DAYS, SCHEDULE
 from spendmill.sources.locations import open_location, trial_warehouse
 from spendmill.sources.parquet import no_rows
 from spendmill.tables import (
@@ -19,9 +22,14 @@ from spendmill.tables import (
     DAILY_COST,
     LOADED_FILES,
     REPORT_FILES,
+    SCHEDULED_JOBS,
 )
 
 _DAY_AND_PATH = ["cost_day", "compartmentpath", "billingcurrency"]
+_GATE_COLUMNS = (
+    "allowed_percent int, gate_no int, checked bigint, bad bigint, status string, "
+    "jobs_enabled boolean"
+)
 
 
 def rebuild_daily_cost(spark: SparkSession, path: str) -> DataFrame:
@@ -93,6 +101,61 @@ def deploy_from_scratch(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def deployment_gates(spark: SparkSession, path: str) -> DataFrame:
+    """Deploy with no faults allowed and with 25 percent; give the verdict of each gate.
+
+    The first gate that has FAILED ends its deployment: later ones are SKIPPED, and the recurring
+    jobs stay off.
+    """
+    data, gates = open_location(spark, path), []
+    for allowed_percent in (0, 25):
+        warehouse, failed_phase = trial_warehouse(data), None
+        inputs = *map(data.read, (REPORT_FILES, COMPARTMENT_LISTINGS)), data.tenancy, data.now
+        try:
+            phases = deploy(warehouse, *inputs, allowed_percent=allowed_percent)
+        except GateFailedError as error:
+            phases, failed_phase = error.phases, error.phase
+        is_enabled = warehouse.read(SCHEDULED_JOBS).where("enabled").count() == len(SCHEDULE)
+        for gate_no, phase in enumerate(GATES, start=1):
+            figures = phases.get(phase, {})
+            status = "FAILED" if phase == failed_phase else "PASSED" if figures else "SKIPPED"
+            counts = figures.get("checked"), figures.get("bad")
+            gates.append((allowed_percent, gate_no, *counts, status, is_enabled))
+    return spark.createDataFrame(gates, _GATE_COLUMNS)
+
+
+def publish_dashboard_table(spark: SparkSession, path: str) -> DataFrame:
+    """Name the snapshot once, load, and run a cycle; give what the name shows at each stage.
+
+    It agrees with the raw table after stage 1, falls behind with the load of stage 2, and has
+    caught up after the cycle of stage 3, which was never told the name.
+    """
+    data = open_location(spark, path)
+    warehouse = trial_warehouse(data, COST_ROWS, LOADED_FILES, COMPARTMENTS)
+    reports, listings = map(data.read, (REPORT_FILES, COMPARTMENT_LISTINGS))
+    name = f"trial_daily_cost_{uuid4().hex}"
+
+    def amounts(stage: int) -> DataFrame:
+        raw = warehouse.read(COST_ROWS).select("billingcurrency", "effectivecost")
+        shown = spark.table(name).select("billingcurrency", "daily_effectivecost")
+        return raw.unionByName(shown, allowMissingColumns=True).withColumn("stage", F.lit(stage))
+
+    daily.rebuild_daily_cost(warehouse, data.tenancy.root_id)
+    warehouse.publish_view(DAILY_COST, name)
+    try:
+        stages = amounts(1)
+        load_reports(warehouse, reports, HOURLY_DAYS, data.now)
+        stages = stages.unionByName(amounts(2))
+        run_cycle(warehouse, reports, listings, data.tenancy, data.now)
+        stages = stages.unionByName(amounts(3))
+    finally:
+        spark.sql(f"DROP VIEW {name}")
+    return stages.groupBy("stage", "billingcurrency").agg(
+        total("effectivecost").alias("raw_cost"),
+        total("daily_effectivecost").alias("dashboard_cost"),
+    )
+
+
 def cost_crosscheck(spark: SparkSession, path: str) -> DataFrame:
     """The total cost of the raw table beside that of the snapshot, built if there is none."""
     data = open_location(spark, path)

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spendmill.functions.amounts import ratio, tally, total
+from spendmill.functions.amounts import or_zero, ratio, tally, total
 from spendmill.functions.tags import cost_center, parse_tags
 from spendmill.functions.times import charge_day, charge_month
 from spendmill.operators.hierarchy import with_ancestors, with_top_level
-from spendmill.operators.joins import with_group_totals
+from spendmill.operators.joins import lookup_group_totals, with_group_totals
+from spendmill.sources.scratch import materialize
 
 _PERIOD = ["month", "billingcurrency"]
 
@@ -59,6 +60,34 @@ def top_level_showback(cost_rows: DataFrame, compartments: DataFrame, root_id: s
     )
 
 
+def allocate_shared_cost(cost_rows: DataFrame) -> DataFrame:
+    """Monthly chargeback: each compartment's direct cost and its part of the shared cost.
+
+    Shared is what lacks a resource or a compartment, such as tax, credits and idle commitments. It
+    is spread within its month, sub-account and currency, in proportion to positive direct cost.
+    Where there is none, it stays on a row without a compartment, so no cost is lost.
+    """
+    pool = ["month", "subaccountid", "billingcurrency"]
+    owner = F.when(F.isnotnull("resourceid"), F.col("compartmentid")).alias("compartmentid")
+    per_owner = cost_rows.withColumn("month", charge_month()).groupBy(*pool, owner)
+    costs = materialize(per_owner.agg(total("effectivecost").alias("cost")), "owners")
+
+    is_shared = F.isnull("compartmentid")
+    carries = ~is_shared & (F.col("cost") > 0)
+    totals = {"shared": total("cost", is_shared), "base": total("cost", carries)}
+    share = F.when(is_shared, 1.0).when(carries, ratio("cost", "base"))
+    return (
+        lookup_group_totals(costs, pool, **totals)
+        .where(~is_shared | (F.col("base") == 0))
+        .select(
+            *pool,
+            "compartmentid",
+            or_zero(F.when(~is_shared, F.col("cost"))).alias("direct_cost"),
+            F.coalesce(share * F.col("shared"), F.lit(0.0)).alias("allocated_cost"),
+        )
+    )
+
+
 def cost_by_tag(cost_rows: DataFrame) -> DataFrame:
     """Monthly cost and resources per tag key and value, for allocation to teams and applications.
 

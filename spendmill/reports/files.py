@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendmill.functions.times import seconds_between
-from spendmill.operators.joins import with_group_totals
+from spendmill.operators.joins import lookup_group_totals
 from spendmill.operators.ordering import number_rows
 from spendmill.operators.pending import (
     due_reports,
@@ -21,6 +21,18 @@ from spendmill.sources.report_files import file_digests
 from spendmill.sources.scratch import materialize
 from spendmill.tables import LOAD_FAILURES
 
+# What differs between errors of one kind, in the order in which it is masked.
+_CAUSE_MASKS = [
+    (r"""[^\s'"]*(?:/[^\s'"]*|\.csv\.gz)""", "<file>"),
+    (r"(?i)\b(?:0x[0-9a-f]+|(?=[0-9-]*[a-f])(?=[a-f-]*[0-9])[0-9a-f-]{12,})\b", "<hex>"),
+    (r"""\bb(?:'.*'|".*")""", "<bytes>"),
+    (r"(?i)(?<![a-z]-|(?:http|status|code|answered|errno):? )\b[0-9]+", "#"),
+]
+_PASSING_FAULT = (
+    r"(?i)timed? ?out|connection|slow down|throttl|unavailable|temporar|try again|aborted"
+    r"|no (?:room|space) left|could not be renewed|\b(?:408|429|5[0-9][0-9])\b"
+)
+
 
 def list_pending_files(files: DataFrame, ledger: DataFrame, now: datetime) -> DataFrame:
     """The reports that a backfill would take, oldest first, and whether the hourly load would."""
@@ -49,7 +61,7 @@ def failed_loads(failures: DataFrame) -> DataFrame:
     # The extra column lets a burst of equal times be split over several tasks.
     attempts = failures.withColumn("attempt", F.monotonically_increasing_id())
     numbered = number_rows(attempts, [F.desc_nulls_first("error_time"), "attempt"], "row_no")
-    ranked = with_group_totals(numbered, ["error_time"], position=F.min("row_no"))
+    ranked = lookup_group_totals(numbered, ["error_time"], position=F.min("row_no"))
     return ranked.select("position", *LOAD_FAILURES.columns)
 
 
@@ -88,12 +100,13 @@ def failure_backlog(
 def failure_causes(failures: DataFrame, ledger: DataFrame) -> DataFrame:
     """The failure log by kind of error, to tell a passing outage from files that stay broken.
 
-    The `cause` is the first line of the message, without the file's name and free-standing numbers.
+    The `cause` is the whole message with its paths, hexadecimal values and numbers masked; error
+    and status codes stay. It `is_passing` if it speaks of what a later try may not meet again.
     `files_not_loaded` counts the affected files that the ledger still lacks.
     """
-    first_line = F.substring_index("error_message", "\n", 1)
-    nameless = F.replace(first_line, F.coalesce("filename", F.lit("")), F.lit("<file>"))
-    cause = F.regexp_replace(nameless, "(^| )[0-9]+", "$1#")
+    cause = F.replace("error_message", F.coalesce("filename", F.lit("")), F.lit("<file>"))
+    for pattern, mask in _CAUSE_MASKS:
+        cause = F.regexp_replace(cause, pattern, mask)
     per_file = failures.groupBy(cause.alias("cause"), F.col("filename").alias("object_name")).agg(
         F.count("*").alias("attempts"), F.max("error_time").alias("last_error")
     )
@@ -102,6 +115,7 @@ def failure_causes(failures: DataFrame, ledger: DataFrame) -> DataFrame:
         with_ledger_entry(per_file, ledger)
         .groupBy("cause")
         .agg(
+            F.col("cause").rlike(_PASSING_FAULT).alias("is_passing"),
             F.sum("attempts").alias("attempts"),
             F.count("object_name").alias("files"),
             F.count_if(is_missing).alias("files_not_loaded"),
@@ -127,7 +141,7 @@ def load_latency(files: DataFrame, ledger: DataFrame) -> DataFrame:
     middle = (F.min(F.when(waited, row_no)) + F.max(F.when(waited, row_no))) / 2
     middle_wait = F.when(F.abs(row_no - F.col("middle")) < 1, F.col("wait"))
     return (
-        with_group_totals(numbered, ["modified_day"], middle=middle)
+        lookup_group_totals(numbered, ["modified_day"], middle=middle)
         .groupBy("modified_day")
         .agg(
             F.count("*").alias("files"),
@@ -146,7 +160,7 @@ def duplicate_report_files(files: DataFrame, ledger: DataFrame) -> DataFrame:
     copies of each other.
     """
     digests = file_digests(only_reports(files)).where(F.col("size_bytes") > 0)
-    in_sets = with_group_totals(
+    in_sets = lookup_group_totals(
         materialize(digests, "digests"),
         ["digest"],
         copies=F.count("*"),

@@ -1,6 +1,6 @@
 """Landed listings of the account tree, and what a refresh from the latest one would change."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendmill.functions.amounts import total
@@ -23,23 +23,28 @@ _NODE = ["compartment_id", "parent_id", "name"]
 def listing_summary(listings: DataFrame) -> DataFrame:
     """Per landed listing: its pages, and how many items a refresh would count, keep or skip.
 
-    A listing that is much smaller than the others was probably cut off. Applying it would mark
-    everything it lacks as deleted.
+    A listing with fewer `pages` or live items than the one before was probably cut off, and
+    applying it would mark all it lacks as deleted. Page numbers have gaps, so `last_page` can't
+    show that.
     """
-    per_id = listings.groupBy("listed_at", "compartment_id").agg(
+    per_id = listings.groupBy("listed_at", "page", "compartment_id").agg(
         F.count("*").alias("items"),
         F.count_if(is_live()).alias("live"),
         F.count_if(~F.col("lifecycle_state").eqNullSafe(ACTIVE)).alias("inactive"),
-        F.max("page").alias("last_page"),
     )
-    return per_id.groupBy("listed_at").agg(
-        F.max("last_page").alias("last_page"),
+    live_id = F.when(F.col("live") > 0, F.col("compartment_id"))
+    per_listing = per_id.groupBy("listed_at").agg(
+        F.count_distinct("page").alias("pages"),
+        F.max("page").alias("last_page"),
         F.sum("items").alias("items"),
         F.sum("inactive").alias("inactive_items"),
         F.sum(F.col("items") - F.col("inactive") - F.col("live")).alias("inaccessible_items"),
         F.sum("live").alias("live_items"),
-        F.count_if(F.col("live") > 0).alias("live_compartments"),
+        F.count_distinct(live_id).alias("live_compartments"),
     )
+    in_time = Window.orderBy("listed_at")
+    changes = {f"{n}_change": F.col(n) - F.lag(n).over(in_time) for n in ("pages", "live_items")}
+    return per_listing.withColumns(changes)
 
 
 def compartment_changes(compartments: DataFrame, listings: DataFrame, root_id: str) -> DataFrame:

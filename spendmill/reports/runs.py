@@ -1,5 +1,7 @@
 """How the recurring jobs have been doing."""
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -7,7 +9,7 @@ from spendmill.functions.times import moment, seconds_between
 from spendmill.operators.ordering import first_rows, in_ranges
 from spendmill.settings import DAILY_COST_JOB, SCHEDULE
 from spendmill.sources.parquet import one_row
-from spendmill.sources.run_log import SUCCEEDED, SUCCESS
+from spendmill.sources.run_log import FAILED, RUNNING, SUCCEEDED, SUCCESS
 
 
 def recent_refresh_runs(refresh_runs: DataFrame, count: int = 10) -> DataFrame:
@@ -106,6 +108,44 @@ def job_reliability(job_runs: DataFrame) -> DataFrame:
     )
 
 
+def unfinished_runs(runs: DataFrame, now: datetime) -> DataFrame:
+    """The runs that are still RUNNING in the log, with what has become of each.
+
+    It is ABANDONED if a later run of its job has ended, HUNG if it has outlasted the job's
+    interval, and else RUNNING. `recovered_at` is the end of the job's next successful run.
+    """
+    status = F.col("status")
+    ranged = in_ranges(runs.drop("error_message"), ["job_name", "run_id"]).withColumns(
+        {
+            "ended": status.isin(SUCCESS, FAILED),
+            "success": F.when(status == SUCCESS, F.struct("run_id", "run_end_ts")),
+        }
+    )
+
+    def look_ahead(rows: DataFrame, keys: list[str], order: str) -> DataFrame:
+        later = Window.partitionBy(*keys).orderBy(F.desc_nulls_first(order))
+        later = later.rowsBetween(Window.unboundedPreceding, -1)
+        return rows.withColumns({name: value.over(later) for name, value in outlook.items()})
+
+    # Each range ends in one extra row for all later ranges, so no task gets a whole history.
+    part, outlook = ["job_name", "range_no"], {"ended": F.max("ended"), "success": F.min("success")}
+    ranges = ranged.groupBy(*part).agg(*(value.alias(name) for name, value in outlook.items()))
+    carried = look_ahead(ranges, ["job_name"], "range_no")
+    seen = look_ahead(ranged.unionByName(carried, allowMissingColumns=True), part, "range_offset")
+
+    seconds = seconds_between(F.col("run_start_ts"), moment(now))
+    interval = F.when(F.col("job_name") == DAILY_COST_JOB, 24 * 3600).otherwise(3600)
+    state = F.when(F.col("ended"), "ABANDONED").when(seconds > interval, "HUNG").otherwise(RUNNING)
+    return seen.where(status == RUNNING).select(
+        "job_name",
+        "run_id",
+        "run_start_ts",
+        seconds.cast("double").alias("open_seconds"),
+        state.alias("state"),
+        F.col("success.run_end_ts").alias("recovered_at"),
+    )
+
+
 def _with_successes_before(runs: DataFrame) -> DataFrame:
     """Count each run's earlier successes range by range, so no task gets a job's whole history."""
     runs = in_ranges(runs.drop("additional_info"), ["job_name", "log_date", "log_id"])

@@ -78,6 +78,17 @@ def tables(seed: int) -> dict[str, list[dict]]:
             {"job_name": name, "enabled": random.choice([True, True, False, None])}
             for name in [*SCHEDULE, "other"]
         ],
+        "traced_files": [
+            {
+                "filename": name,
+                "load_date": random.choice(_LOAD_DATES),
+                "rows_loaded": random.choice([None, 0, 1, 2]),
+            }
+            for name in random.sample(names, 2 * len(names) // 3)
+        ],
+        "traced_cost_rows": [
+            _charge(random) | {"object_name": random.choice([None, *names])} for _ in range(250)
+        ],
     }
 
 

@@ -55,6 +55,8 @@ _EXTRACT_TABLES = {
     tables.REFRESH_RUNS: set(),
     tables.JOB_RUNS: set(),
     tables.SCHEDULED_JOBS: set(),
+    Table("traced_files", tables.LOADED_FILES.columns): {"rows_rejected"},
+    Table("traced_cost_rows", tables.COST_ROWS.columns): set(),
 }
 
 

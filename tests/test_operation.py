@@ -12,6 +12,7 @@ from spendmill.plans.cycle import run_cycle
 from spendmill.plans.deploy import deploy
 from spendmill.queries import named_queries
 from spendmill.settings import COMPARTMENT_JOB, DAILY_COST_JOB, LOAD_JOB
+from spendmill.sources.warehouse import Warehouse
 from spendmill.tables import COMPARTMENT_LISTINGS, COST_ROWS, DAILY_COST, REPORT_FILES
 from tests.support import (
     NOW,
@@ -94,6 +95,71 @@ def test_from_setup_to_dashboard(spark, site):
     assert len(site.result("query", "recent_refresh_runs")) == 2
 
 
+def test_the_cycle_keeps_a_published_name_current_and_takes_its_guards(spark, site, capsys):
+    def shown() -> list[tuple]:
+        return rows_of(spark.table("named_cost"), "compartmentpath", "daily_effectivecost")
+
+    cycle = ["cycle", f"--now={NOW}", "--merge", "--strict", "--min-items=2"]
+    site.init()
+    site.run("publish", "named_cost")
+    assert shown() == []
+    for cost in (1, 2):
+        site.land([report_file(f"{cost}.csv.gz", cost)], [item("a"), item("b")])
+        site.run(*cycle)
+    assert shown() == [("TENANCY_ROOT / A", 3)]
+
+    undated = listed("3.csv.gz", report(record(**charge(4, day="no date"))))
+    site.land([undated], [item("b", listed_at=hours_ago(-1))])
+    with pytest.raises(ExceptionGroup, match=f"{COMPARTMENT_JOB}, {DAILY_COST_JOB}"):
+        site.run(*cycle)
+    site.run("upkeep")
+
+    unused = capsys.readouterr().out.split()
+    assert any("daily_cost" in folder for folder in unused)
+    assert not any(f in file for f in unused for file in spark.table("named_cost").inputFiles())
+    assert shown() == [("TENANCY_ROOT / A", 3)]
+
+
+def test_a_gate_stops_a_deployment_before_the_backfill(site):
+    site.init()
+    site.land([report_file("1.csv.gz", 1), report_file("2.csv.gz", 2, hours=99)], [item("b")])
+    with pytest.raises(SystemExit, match="test_load: 1 of 1 rows"):
+        site.run("deploy", f"--now={NOW}", "--allowed-percent=50")
+    [counts] = site.result("query", "final_sanity_check")
+    assert counts["target_rows"] == 1 and not counts["jobs_enabled"]
+
+
+def test_a_refresh_opens_only_the_listings_that_it_needs(site, tmp_path):
+    def land(hour: int, page: str) -> None:
+        name = f"listed_at=2025-07-01T{hour:02d}%3A00/page.json"
+        write_folder(tmp_path / "listings", [listed(name, page.encode())])
+
+    site.init()
+    page = json.dumps(item("a") | {"listed_at": None})
+    land(1, "broken on purpose")
+    land(2, page)
+    site.run("refresh-compartments")
+    land(2, "broken on purpose")
+    for hour in (3, 4):
+        land(hour, page)
+    site.run("refresh-compartments", "--catch-up")
+
+    assert [run["rows_loaded"] for run in site.result("query", "recent_refresh_runs")] == [1] * 3
+
+
+def test_a_killed_load_shows_among_the_unfinished_runs(spark, site, tmp_path):
+    site.init()
+    Warehouse(spark, str(tmp_path / "tables")).log.open(LOAD_JOB)
+    [run] = site.result("query", "unfinished_runs")
+    assert (run["job_name"], run["state"]) == (LOAD_JOB, "RUNNING")
+
+
+def test_an_extract_must_be_told_its_tenancy(spark, extracts, monkeypatch):
+    monkeypatch.delenv("SPENDMILL_EXTRACT_ROOT_ID")
+    with pytest.raises(LookupError, match="rootId"):
+        named_queries()["tree_report"](spark, extracts["empty"])
+
+
 def test_single_jobs_on_adopted_tables(site, tmp_path, capsys):
     earlier = write_extract(tmp_path, loaded_files=[{"filename": "1.csv.gz"}])
     site.init(f"--adopt=loaded_files={earlier}/loaded_files.parquet")

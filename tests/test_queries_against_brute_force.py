@@ -2,6 +2,7 @@
 
 from collections import Counter
 from functools import cached_property
+from operator import itemgetter
 
 import pytest
 
@@ -10,7 +11,15 @@ from spendmill.queries import named_queries, sql
 from spendmill.tables import REPORT_COLUMNS, TEXT
 from tests import brute_force
 from tests.brute_force import day, grouped, loaded_rows, total
-from tests.support import assert_same_rows, hours_ago, read_extract, rows_of, run_sql, write_extract
+from tests.support import (
+    NOW,
+    assert_same_rows,
+    hours_ago,
+    read_extract,
+    rows_of,
+    run_sql,
+    write_extract,
+)
 
 
 class Case:
@@ -32,6 +41,14 @@ class Case:
     def due(self, days_back: int) -> dict:
         return brute_force.load(self.files, self.ledger, days_back)
 
+    def rewritten(self) -> dict:
+        loaded = {entry["filename"]: entry["load_date"] for entry in self.tables["traced_files"]}
+        changed = (name for name in self.reports if loaded.get(name))
+        return {name: self.reports[name] for name in changed if self.modified[name] > loaded[name]}
+
+    def traced_rows(self, name: str) -> list[dict]:
+        return [row for row in self.tables["traced_cost_rows"] if row["object_name"] == name]
+
     def run(self, name: str) -> list[tuple]:
         return rows_of(named_queries()[name](self._spark, self._folder))
 
@@ -49,6 +66,15 @@ def by_day_and_path(rows: list[dict], compartments: dict[str, dict]) -> dict:
     return grouped(rows, key)
 
 
+def daily_key(row: dict) -> tuple:
+    values = row | {
+        "cost_day": day(row["chargeperiodstart"]),
+        "cost_end_day": day(row["chargeperiodend"]),
+        "tags": row["tags"] and row["tags"][:4000],
+    }
+    return tuple(values[name] for name in DAILY_KEYS)
+
+
 def test_backfill(case):
     expected = [tuple(row.values()) for row in loaded_rows(case.due(90))]
     assert_same_rows(case.run("load_reports_backfill"), expected)
@@ -173,21 +199,13 @@ def test_late_charge_impact(case):
 
 
 def test_incremental_merge(case):
-    def key(row: dict) -> tuple:
-        values = row | {
-            "cost_day": day(row["chargeperiodstart"]),
-            "cost_end_day": day(row["chargeperiodend"]),
-            "tags": row["tags"] and row["tags"][:4000],
-        }
-        return tuple(values[name] for name in DAILY_KEYS)
-
     def sums(rows: list[dict]) -> list:
         return [total(rows, column) for column in DAILY_SUMS.values()]
 
-    old = grouped(case.tables["cost_rows"], key)
+    old = grouped(case.tables["cost_rows"], daily_key)
     expected = [
         (*group, group not in old, *sums(rows + old.get(group, [])))
-        for group, rows in grouped(loaded_rows(case.due(1)), key).items()
+        for group, rows in grouped(loaded_rows(case.due(1)), daily_key).items()
     ]
     assert_same_rows(case.run("daily_cost_incremental_merge"), expected)
 
@@ -206,6 +224,80 @@ def test_deployment(case):
     assert_same_rows(case.run("deploy_from_scratch"), expected)
 
 
+def test_deployment_gates(case):
+    tree = brute_force.refresh([], case.items, case.times[-1:])
+    paths = {key: row.get("hierarchy_path") for key, row in tree.items()}
+    test_load = brute_force.load(case.files, days_back=1)
+    backfill = brute_force.load(case.files, {name for name in test_load if test_load[name]}, 90)
+    groups = grouped(loaded_rows(test_load | backfill), daily_key).values()
+    gates = [
+        [path is None for path in paths.values()],
+        [
+            not day(row["chargeperiodstart"]) or row["compartmentid"] not in {None, *tree}
+            for row in loaded_rows(test_load)
+        ],
+        [not report for report in backfill.values()],
+        [paths.get(rows[0]["compartmentid"]) is None for rows in groups],
+    ]
+    expected = []
+    for percent in (0, 25):
+        passed = [bool(bad) and 100 * sum(bad) <= percent * len(bad) for bad in gates]
+        for at, bad in enumerate(gates):
+            verdict = len(bad), sum(bad), "PASSED" if passed[at] else "FAILED"
+            verdict = verdict if all(passed[:at]) else (None, None, "SKIPPED")
+            expected.append((percent, at + 1, *verdict, all(passed)))
+    assert_same_rows(case.run("deployment_gates"), expected)
+
+
+def test_published_name(case):
+    before = case.tables["cost_rows"]
+    after = before + loaded_rows(case.due(1))
+    expected = [
+        (stage, *key, total(rows), total(row for row in shown if row["billingcurrency"] == key[0]))
+        for stage, raw, shown in [(1, before, before), (2, after, before), (3, after, after)]
+        for key, rows in grouped(raw, lambda row: (row["billingcurrency"],)).items()
+    ]
+    assert_same_rows(case.run("publish_dashboard_table"), expected)
+
+
+def test_reload(case):
+    rewritten, expected = case.rewritten(), []
+    for name, *entry in (row.values() for row in case.tables["traced_files"]):
+        if report := rewritten.get(name):
+            outcome, entry, rows = "RELOADED", (NOW, len(report.rows)), report.rows
+        else:
+            outcome, rows = "FAILED" if name in rewritten else "KEPT", case.traced_rows(name)
+        expected.append((name, outcome, *entry, len(rows), total(rows)))
+    assert rewritten
+    assert_same_rows(case.run("reload_rewritten_reports"), expected)
+
+
+def test_impact_of_rewrites(case):
+    expected = []
+    for name, report in case.rewritten().items():
+        sides = case.traced_rows(name), report.rows if report else []
+        for currency in {row["billingcurrency"] for side in sides for row in side} or {None}:
+            old, new = ([r for r in side if r["billingcurrency"] == currency] for side in sides)
+            was, now = (Counter(map(itemgetter(*REPORT_COLUMNS), side)) for side in (old, new))
+            counts = (len(new), (was - now).total(), (now - was).total()) if report else [None] * 3
+            costs = (total(new), total(new) - total(old)) if report else [None] * 2
+            expected.append((name, currency, bool(report), len(old), *counts, total(old), *costs))
+    assert_same_rows(case.run("rewritten_report_impact"), expected)
+
+
+def test_compaction(case):
+    def month(row: dict) -> tuple:
+        start = day(row["chargeperiodstart"])
+        return (start and start.replace(day=1),)
+
+    expected = []
+    for key, rows in grouped(case.tables["cost_rows"], month).items():
+        days = {day(row["chargeperiodstart"]) for row in rows}
+        totals = total(rows), total(rows, "billedcost")
+        expected.append((*key, len(rows), min(days), max(days), *totals, 1))
+    assert_same_rows(case.run("compact_raw_cost"), expected)
+
+
 def test_replay(case):
     table = brute_force.refresh(case.tables["compartments"], case.items, case.times)
     columns = ["compartment_id", "parent_id", "name", "lifecycle_state", "hierarchy_level"]
@@ -231,6 +323,7 @@ def test_rollback(case):
 @pytest.mark.parametrize("name", sorted(named_queries().keys() - set(sql.statement_names())))
 def test_empty_tables_give_only_the_rows_that_are_always_there(spark, extracts, name):
     always = {
+        "deployment_gates": 8,
         "load_rerun_idempotent": 3,
         "refresh_compartments_rollback": 2,
         "report_conversion_errors": 10,
