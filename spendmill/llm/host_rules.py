@@ -1,4 +1,4 @@
-"""Quality rules judged per host: a host whose documents mostly fail loses the others as well.
+"""Quality rules judged per host: the worse a host's record, the less its documents get away with.
 
 Three failures out of three say little, and 3,000 out of 4,000 a lot. So each host's rate is shrunk
 towards a beta prior that is fitted to the rates of all hosts.
@@ -21,17 +21,19 @@ from spendmill.sources.scratch import materialize
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines"]
 
 # Each rule is the condition under which a document fails it. A base rule drops the document by
-# itself; the others only count against its host.
+# itself; the others do so only on a host that isn't trusted.
 BASE_RULES = {
     "too_short": "n_words < 50",
     "repetitive": "100 * n_repeat_words > 50 * n_words",
 }
 RULES = BASE_RULES | {
     "many_symbols": "100 * n_symbols > 10 * n_words",
-    "repeated_lines": "100 * n_dup_lines > 30 * n_lines",
+    "repeated_lines": "100 * n_dup_lines > 50 * n_lines",
     "odd_word_length": "word_chars NOT BETWEEN 3 * n_words AND 10 * n_words",
 }
 
+TRUSTED, WATCHED, BLOCKED = "TRUSTED", "WATCHED", "BLOCKED"
+
 _SYMBOL_PATTERN = r"[#*$%&|<>]"
 
 # How many documents the prior may count for. The upper bound lets a large host speak for itself
@@ -50,29 +52,35 @@ class BetaPrior:
         return (failures + self.mean * self.strength) / (documents + self.strength)
 
 
-def judge_by_host(docs: DataFrame, host: Column, most_failing: float = 0.5) -> DataFrame:
-    """One row per input row, with its `MEASURES` and the verdicts on it and on its host.
+def judge_by_host(
+    docs: DataFrame, host: Column, watch_above: float = 0.1, block_above: float = 0.5
+) -> DataFrame:
+    """One row per input row, with its `MEASURES`, its host's verdict and whether it is `kept`.
+
+    By its shrunk `host_failure_rate`, a host is TRUSTED and loses only what is `base_failed`, is
+    WATCHED and loses what fails any rule, or is BLOCKED and loses everything.
 
-    A document is `kept` unless it is `base_failed`, or `host_blocked` because its host's shrunk
-    `host_failure_rate` is above `most_failing`. An empty text is too short. Repeated rows all
-    count, and ids are only passed on. A document without a host stands alone: its rate is null.
+    A null or empty text is too short, and a long one is measured whole. A document without a host
+    has no rate and is watched. Repeated rows all count, ids are only passed on, other columns are
+    ignored, and no rows give no rows.
     """
     kind = f"struct<{', '.join(f'{name}: long' for name in MEASURES)}>"
     measures = of_text(docs.sparkSession, measure_texts, kind).alias("measures")
     rows = docs.select(doc_id(), host.cast("string").alias("host"), measures)
     measured = materialize(rows.select("doc_id", "host", "measures.*"), "measures")
 
-    verdicts = host_verdicts(measured, most_failing)
-    judged = lookup(measured, verdicts.select("host", "failure_rate", "blocked"), "host")
-    base_failed, blocked = _fails_any(BASE_RULES), F.coalesce("blocked", F.lit(False))
-    return judged.select(
+    hosts = host_failure_rates(measured).select("host", "host_failure_rate")
+    rate, base_failed = F.col("host_failure_rate"), _fails_any(BASE_RULES)
+    verdict = F.when(rate > block_above, BLOCKED).when(rate <= watch_above, TRUSTED)
+    kept = F.when(rate > block_above, False).when(rate <= watch_above, ~base_failed)
+    return lookup(measured, hosts, "host").select(
         "doc_id",
         *MEASURES,
         base_failed.alias("base_failed"),
-        (~base_failed & ~blocked).alias("kept"),
+        kept.otherwise(~_fails_any(RULES)).alias("kept"),
         "host",
-        F.col("failure_rate").alias("host_failure_rate"),
-        blocked.alias("host_blocked"),
+        rate,
+        verdict.otherwise(WATCHED).alias("host_verdict"),
     )
 
 
@@ -81,9 +89,10 @@ def host_of(url: Column) -> Column:
     return F.regexp_replace(F.lower(F.try_parse_url(url, F.lit("HOST"))), r"^(www|m)\.|\.$", "")
 
 
-def host_verdicts(measured: DataFrame, most_failing: float) -> DataFrame:
-    """Per host: `documents`, `failures` in all and by rule, shrunk `failure_rate`, `blocked`."""
-    counts = measured.where("host IS NOT NULL").groupBy("host").agg(
+def host_failure_rates(measured: DataFrame) -> DataFrame:
+    """Per host: its `documents`, its `failures` in all and by rule, and the shrunk rate."""
+    hosted = measured.where("host IS NOT NULL")
+    counts = hosted.groupBy("host").agg(
         F.count("*").alias("documents"),
         F.count_if(_fails_any(RULES)).alias("failures"),
         *(F.count_if(F.expr(condition)).alias(name) for name, condition in RULES.items()),
@@ -91,7 +100,7 @@ def host_verdicts(measured: DataFrame, most_failing: float) -> DataFrame:
     hosts = materialize(counts, "hosts")
     # Rounded, so that the order in which the prior's sums were added up decides nothing.
     rate = F.round(fit_prior(hosts).shrink(F.col("failures"), F.col("documents")), 9)
-    return hosts.withColumns({"failure_rate": rate, "blocked": rate > most_failing})
+    return hosts.withColumn("host_failure_rate", rate)
 
 
 def fit_prior(hosts: DataFrame) -> BetaPrior:

@@ -56,7 +56,7 @@ def host_rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Measure every document and judge it together with its host, which is its source."""
     judged = judge_by_host(read_table(spark, folder, "documents"), F.col("source"))
     measures = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    verdicts = ["base_failed", "kept", "host", "host_failure_rate", "host_blocked"]
+    verdicts = ["base_failed", "kept", "host", "host_failure_rate", "host_verdict"]
     return judged.select("doc_id", *measures, *verdicts)
 
 

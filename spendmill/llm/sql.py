@@ -41,7 +41,7 @@ WITH texts AS (
     FROM texts LEFT JOIN covered USING (doc_id)
 ), ruled AS (
     SELECT *, n_words < 50 OR 2 * n_repeat_words > n_words AS base_failed,
-           base_failed OR 10 * n_symbols > n_words OR 10 * n_dup_lines > 3 * n_lines
+           base_failed OR 10 * n_symbols > n_words OR 2 * n_dup_lines > n_lines
                OR word_chars < 3 * n_words OR word_chars > 10 * n_words AS failed
     FROM measured
 ), hosts AS (
@@ -57,7 +57,9 @@ WITH texts AS (
     SELECT host, round((rate * n + mean * strength) / (n + strength), 9) AS rate FROM hosts, prior
 )
 SELECT doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed,
-       NOT base_failed AND coalesce(rate <= 0.5, true) AS kept, host, rate AS host_failure_rate,
-       coalesce(rate > 0.5, false) AS host_blocked
+       NOT CASE WHEN rate > 0.5 THEN true WHEN rate <= 0.1 THEN base_failed ELSE failed END AS kept,
+       host, rate AS host_failure_rate,
+       CASE WHEN rate > 0.5 THEN 'BLOCKED' WHEN rate <= 0.1 THEN 'TRUSTED' ELSE 'WATCHED' END
+           AS host_verdict
 FROM ruled LEFT JOIN shrunk USING (host)
 """

@@ -35,19 +35,26 @@ def test_every_row_is_measured(spark, rows):
     assert_same_rows(found, [(doc_id, *measures(text)) for doc_id, text, _ in rows])
 
 
-def test_a_host_is_blocked_on_much_evidence_but_not_on_little(spark, as_if_large):
-    good_and_bad = {f"fine{n}": (18, n % 4) for n in range(20)}
-    good_and_bad |= {"spam": (10, 30), "unlucky": (1, 2), None: (1, 9)}
+def test_a_host_is_judged_on_much_evidence_but_not_on_little(spark, as_if_large):
+    good, short, doubtful = prose(1, 60), "too short", prose(1, 60).replace(" ", " #")
+    good_and_bad = {f"usual{n}": (18, n % 4) for n in range(20)}
+    good_and_bad |= {"spam": (10, 30), "unlucky": (1, 1), "fine": (99, 1), None: (1, 9)}
     texts = [
         (text, host)
-        for host, (good, bad) in good_and_bad.items()
-        for text in [prose(1, 60)] * good + ["too short"] * bad
+        for host, (goods, bads) in good_and_bad.items()
+        for text in [good] * goods + [short] * bads + [doubtful]
     ]
     docs = documents(spark, [(number, *row) for number, row in enumerate(texts)])
-    found = rows_of(judge_by_host(docs, F.col("source")), "host", "base_failed", "kept")
+    found = rows_of(judge_by_host(docs, F.col("source")), "doc_id", "host_verdict", "kept")
+
+    def outcome(host: str | None) -> tuple[set, set]:
+        own = [(texts[number][0], *rest) for number, *rest in found if texts[number][1] == host]
+        return {verdict for _, verdict, _ in own}, {text for text, _, kept in own if kept}
 
-    assert all(kept == (not failed and host != "spam") for host, failed, kept in found)
     assert len(found) == len(texts)
+    assert outcome("spam") == ({"BLOCKED"}, set())
+    assert outcome("unlucky") == outcome(None) == ({"WATCHED"}, {good})
+    assert outcome("fine") == ({"TRUSTED"}, {good, doubtful})
 
 
 def test_the_prior_recovers_the_distribution_of_the_hosts(spark):
