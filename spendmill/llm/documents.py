@@ -41,9 +41,11 @@ def _repeat(docs: DataFrame, verdicts: DataFrame, copies: Column) -> DataFrame:
     changes = materialize(per_key.where("copies != 1 OR rows > 1"), "changes")
     keyed = docs.select(doc_key(), F.struct("*").alias("row"))
 
-    single = lookup(keyed, changes, "doc_key").where("rows IS NULL OR rows = 1")
+    marked = lookup(keyed, changes, "doc_key", skewed_like=verdicts)
+    single = marked.where("rows IS NULL OR rows = 1")
     counted = single.select("row", F.coalesce("copies", F.lit(1)).alias("copies"))
-    if not (repeats := changes.where("rows > 1")).isEmpty():
-        repeated = lookup(keyed, repeats, "doc_key", "inner").groupBy("doc_key", "copies")
-        counted = counted.unionByName(repeated.agg(F.min("row").alias("row")).drop("doc_key"))
+    if not changes.where("rows > 1").isEmpty():
+        repeated = marked.where("rows > 1").groupBy("doc_key", "copies")
+        least = F.min_by("row", F.col("row").cast("string")).alias("row")
+        counted = counted.unionByName(repeated.agg(least).drop("doc_key"))
     return counted.select("row", F.explode(F.array_repeat(F.lit(0), "copies"))).select("row.*")

@@ -30,8 +30,9 @@ def power_of_two_sequences(
     """One row per sequence: `sequence_id`, `length`, `ids`, `doc_id`, `start` and `doc_tokens`.
 
     Each document, ended by `end_id`, is cut into pieces of `max_length` and then one piece per bit
-    of the remainder, longest first. An empty text is one sequence of the end id. Every row is
-    packed on its own, also if it repeats another or has no id.
+    of the remainder, longest first. A null or empty text is one sequence of the end id. Every row
+    is packed on its own, also if it repeats another or has no id. Other columns are ignored, and no
+    rows give no sequences.
 
     Sequences are numbered from 0 without gaps, bucket after bucket from the longest, and within a
     bucket in the order of the input. Only counts are shuffled for that, no ids.
@@ -43,11 +44,12 @@ def power_of_two_sequences(
     pieces = materialize(map_batches(texts, cut, _PIECES), "pieces")
 
     # The pieces of one length that one task made get consecutive numbers.
-    pieces = pieces.withColumn("run", F.struct((-F.col("length")).alias("bucket"), "part"))
-    runs = materialize(pieces.groupBy("run").count(), "runs")
-    firsts = prefix_sums(runs, [], ["run"], F.col("count"), "first_id").drop("count")
-    numbered = lookup(pieces, materialize(firsts, "first-ids"), "run")
-    sequence_id = (F.col("first_id") + F.col("place")).alias("sequence_id")
+    runs = materialize(pieces.groupBy("length", "part").count(), "runs")
+    firsts = prefix_sums(runs, [], [F.desc("length"), "part"], F.col("count"), "first_id")
+    by_length = F.map_from_entries(F.collect_list(F.struct("length", "first_id")))
+    parts = materialize(firsts.groupBy("part").agg(by_length.alias("first_ids")), "first-ids")
+    numbered = lookup(pieces, parts, "part")
+    sequence_id = F.expr("first_ids[length] + place AS sequence_id")
     return numbered.select(sequence_id, "length", "ids", "doc_id", "start", "doc_tokens")
 
 
