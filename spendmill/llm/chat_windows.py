@@ -66,7 +66,7 @@ def chat_windows(
     Turns go by `turn` with nulls last, then by role and text. Repeated rows are all turns, a null
     role or text is empty, and the rows without a `conv_id` are one conversation. The system turn is
     a first turn of role `system`. No turn is cut: one that doesn't fit beside the system turn gets
-    a window that is marked `over_budget`.
+    a window that is marked `over_budget`. Other columns are ignored, and no turns give no windows.
     """
     budget = budget or WindowBudget()
     conversation = F.struct(F.col("conv_id").cast("long").alias("conv_id")).alias("conversation")

@@ -27,6 +27,7 @@ def exact_duplicates(
     Texts are equal if their bytes are, after `normalize`. Of equal texts the smallest id stays, or
     the one that the aggregate `keep` picks. Empty and null texts form one group. Repeated rows all
     count and share their verdict. A row without an id is kept only if no row of its group has one.
+    Long texts are compared whole, other columns are ignored, and no rows give no rows.
 
     The content hash is the first `hash_bytes` of the SHA-256. Only texts that share it are
     compared, by an aggregate that each task applies before the shuffle, so a text with a billion

@@ -36,8 +36,10 @@ def mix_sources(
     document is cut, so a source misses its target by at most half of its largest document.
 
     Returns `doc_id`, `size`, `source_size`, `target`, `taken` (words), `copies`, `inclusion` and
-    `doc_key` for every input row. Empty texts get only the certain copies. Repeated rows each
-    count. Draws are hashes of id, text and seed, so reruns agree and ids may be null.
+    `doc_key` for every input row. Null and empty texts get only the certain copies, and long ones
+    are counted whole. Draws are hashes of id, text and seed, so reruns agree and ids may be null.
+    Repeated rows each count and are drawn one after the other. Other columns are ignored, and no
+    rows give no rows.
     """
     size = F.regexp_count(whole_text(), F.lit(WORD_PATTERN)).cast("long").alias("size")
     sized = materialize(docs.select(doc_key(), _pool(), size), "sizes")

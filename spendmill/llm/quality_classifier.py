@@ -29,7 +29,8 @@ def fit_quality_model(
     hash of the id: at most `max_documents`, with at most `max_passages` of `FEATURES` bytes each.
 
     Labels that are null or match no document are ignored, and several for one id are averaged. An
-    id with several rows counts once. Without a bad example, the model scores everything 1.
+    id with several rows counts once. Without a bad example, as from empty tables, the model scores
+    everything 1.
     """
     known = labels.where("quality IN (0, 1)").groupBy(doc_id()).agg(F.avg("quality").alias("label"))
     order = [F.xxhash64(F.lit(seed), "doc_id"), "doc_id"]
@@ -51,7 +52,10 @@ def fit_quality_model(
 
 
 def quality_score(spark: SparkSession, model: AttentionModel) -> Column:
-    """The probability that a row's whole `text` is good. A null text scores as an empty one."""
+    """The probability that a row's `text` is good, from all of it and from no other column.
+
+    A null or empty text is scored as one passage without words. Equal texts get equal scores.
+    """
     return of_text(spark, partial(_scores, model=model), "double")
 
 

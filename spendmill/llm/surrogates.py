@@ -43,15 +43,20 @@ def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
 
     Replaced are names, e-mail and IP addresses, phone, card, bank account and social security
     numbers, and secrets. Names keep their gender and script, and numbers their layout and whether
-    their check digits hold. All other text stays as it is; a null text becomes empty. Each row is
-    treated alone, so repeated rows and null ids pass through. Whoever has `key` can undo this.
+    their check digits hold. Whoever has `key` can undo this.
+
+    All other text stays as it is, null and empty too, and long texts are searched whole. Each row
+    is treated alone, so repeated rows and null ids pass through. Other columns are ignored, and no
+    rows give no rows.
     """
     if not key:
         raise ValueError("the key must not be empty")
     replace = partial(_replace_in_texts, cipher=ShapeCipher(key))
-    rows = docs.select(doc_id(), of_text(docs.sparkSession, replace, _RESULT).alias("new"))
+    new = of_text(docs.sparkSession, replace, _RESULT).alias("new")
+    rows = docs.select(doc_id(), F.isnotnull("text").alias("has_text"), new)
+    text = F.when(F.col("has_text"), F.col("new.text")).alias("text")
     n_entities = F.size("new.entities").cast("long").alias("n_entities")
-    return rows.select("doc_id", "new.text", n_entities, "new.entities")
+    return rows.select("doc_id", text, n_entities, "new.entities")
 
 
 def replace_in_text(text: str, cipher: ShapeCipher) -> tuple[str, list[Entity]]:

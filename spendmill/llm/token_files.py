@@ -43,8 +43,9 @@ def write_token_files(
     """Tokenize the documents, end each with `end_id`, and write them to a new folder.
 
     A block closes with the first document that brings it to `block_tokens`, so a very long document
-    makes a larger block. An empty text is just its end id. Repeated rows are all written, rows of
-    equal id in the order of their texts, and rows without an id last.
+    makes a larger block. A null or empty text is just its end id. Repeated rows are all written,
+    rows of equal id in the order of their texts, and rows without an id last. Other columns are
+    ignored, and no rows make a corpus that reads back empty.
     """
     spark = docs.sparkSession
     order = F.asc_nulls_last("doc_id")

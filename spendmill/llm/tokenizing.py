@@ -64,7 +64,7 @@ class _Encoder:
         if self._memo is None:
             return _unpack(pa.array(self._packed_ids(texts.to_pylist()), pa.large_binary()))
         words = Words.split(texts)
-        per_entry = pa.array(self._memo(words.spellings()), pa.large_binary())
+        per_entry = pa.array(self._memo(words.vocabulary), pa.large_binary())
         ids, per_word = _unpack(per_entry.take(words.codes))
         return ids, words.total(per_word)
 

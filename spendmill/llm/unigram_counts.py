@@ -51,7 +51,11 @@ class UnigramVocabulary:
 
 
 def count_tokens(docs: DataFrame, vocabulary: UnigramVocabulary) -> DataFrame:
-    """`doc_id` and `n_tokens` of every input row, repeated or without id. An empty text has 0."""
+    """`doc_id` and `n_tokens` of every input row, also if it is repeated or has no id.
+
+    A null or empty text has 0, and texts and words of any length are counted whole. Other columns
+    are ignored, and no rows give no rows.
+    """
     count = of_text(docs.sparkSession, partial(count_in_texts, vocabulary=vocabulary), "long")
     return docs.select(doc_id(), count.alias("n_tokens"))
 
@@ -63,7 +67,7 @@ def count_in_texts(texts: pa.Array, vocabulary: UnigramVocabulary) -> pa.Array:
     spaced = pc.if_else(unmarked, pc.utf8_replace_slice(spaced, 0, 0, " "), spaced)
     marked = pc.replace_substring(spaced, " ", f" {SPACE_MARK}")
     words = Words.of_lists(pc.split_pattern(marked, " "))
-    per_entry = np.array(_word_counts(vocabulary)(words.spellings()), np.int64)
+    per_entry = np.array(_word_counts(vocabulary)(words.vocabulary), np.int64)
     return pa.array(words.total(per_entry[words.codes]))
 
 

@@ -46,9 +46,6 @@ class Words:
         """The number of words in each text."""
         return np.diff(self.offsets)
 
-    def spellings(self) -> list[str]:
-        return self.vocabulary.to_numpy(zero_copy_only=False).tolist()
-
     def hashes(self) -> np.ndarray:
         """A 64-bit hash for each entry of the vocabulary, the same in every task."""
         spellings = self.vocabulary.cast(pa.binary()).to_numpy(zero_copy_only=False)
@@ -72,7 +69,8 @@ class WordMemo:
         self._compute = compute
         self._known = {}
 
-    def __call__(self, words: list[str]) -> list:
+    def __call__(self, vocabulary: pa.Array) -> list:
+        words = vocabulary.to_numpy(zero_copy_only=False).tolist()
         if len(self._known) > self._CAPACITY:
             self._known = dict(islice(self._known.items(), self._CAPACITY // 2))
         results = list(map(self._known.get, words))

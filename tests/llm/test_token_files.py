@@ -17,13 +17,13 @@ from spendmill.llm.words import WordMemo
 from tests.llm.corpora import documents, library_ids, prose, tokenizer_file, unpacked
 from tests.support import rows_of
 
-PIECES = [*" \t\n\r\v\f\x1c\x85  aZé'sΣİ1.<語😀́", "<|endoftext|>", "'ll"]
+PIECES = [*" \t\n\r\v\f\x1c\x85\xa0\u2003aZJé'sΣİ1.,<~語😀\u0301\u030c", "<|endoftext|>", "'ll"]
 TEXTS = st.lists(st.sampled_from(PIECES), max_size=20).map("".join) | st.text(max_size=20)
 TOKENIZERS = {name: tokenizer_file(name) for name in ("word_bpe_49k.json", "byte_bpe_50k.json")}
 
 
 @pytest.mark.parametrize("name", TOKENIZERS)
-@settings(deadline=None, database=None, derandomize=True, max_examples=200)
+@settings(deadline=None, database=None, derandomize=True, max_examples=500)
 @given(st.lists(TEXTS, max_size=4))
 def test_ids_are_those_of_the_whole_text(name, texts):
     ids, lengths = TOKENIZERS[name].encode(pa.array(texts, pa.string()), end_id=1)
@@ -35,7 +35,8 @@ def test_a_full_memo_still_gives_every_result(monkeypatch):
     monkeypatch.setattr(WordMemo, "_CAPACITY", 4)
     memo = WordMemo(lambda words: [len(word) for word in words])
     for first in range(0, 60, 5):
-        assert memo(["x" * n for n in range(first, first + 9)]) == list(range(first, first + 9))
+        lengths = list(range(first, first + 9))
+        assert memo(pa.array(["x" * length for length in lengths])) == lengths
 
 
 @settings(deadline=None, database=None, derandomize=True, max_examples=40)
