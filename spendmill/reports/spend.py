@@ -6,9 +6,11 @@ from pyspark.sql import functions as F
 from spendmill.functions.amounts import difference, ratio, total, with_headroom
 from spendmill.functions.times import charge_day, charge_month
 from spendmill.operators.hierarchy import compartment_paths
-from spendmill.operators.joins import lookup
+from spendmill.operators.joins import join_on, lookup, sift
 from spendmill.sources.scratch import materialize
 
+_RESOURCE_MONTH = ["month", "billingcurrency", "resourceid"]
+
 
 def cost_by_day_and_service(
     cost_rows: DataFrame, compartments: DataFrame, root_id: str
@@ -18,14 +20,19 @@ def cost_by_day_and_service(
     This is the main dashboard dataset. Compartments with the same path fall together, and cost
     outside the tree has a null path, so the totals equal the raw table's.
     """
-    placed = lookup(cost_rows, compartment_paths(compartments, root_id), "compartmentid")
-    keys = ["servicename", "region", "compartmentpath", "chargecategory", "billingcurrency"]
-    return placed.groupBy(charge_day().alias("cost_day"), *keys).agg(
+    # A path can be long, so a digest stands in for it until the groups are summed.
+    digest = F.unhex(F.md5("compartmentpath"))
+    paths = compartment_paths(compartments, root_id).withColumn("path_id", digest)
+    placed = lookup(cost_rows, paths.drop("compartmentpath"), "compartmentid")
+    keys = ["servicename", "region", "path_id", "chargecategory", "billingcurrency"]
+    groups = placed.groupBy(charge_day().alias("cost_day"), *keys).agg(
         total("effectivecost").alias("effective_cost"),
         total("billedcost").alias("billed_cost"),
         total("listcost").alias("list_cost"),
         F.count_distinct("resourceid").alias("resources"),
     )
+    named = lookup(groups, paths.drop("compartmentid").distinct(), "path_id", skewed_like=placed)
+    return named.select(*(name.replace("path_id", "compartmentpath") for name in groups.columns))
 
 
 def monthly_cost_subtotals(cost_rows: DataFrame) -> DataFrame:
@@ -55,23 +62,29 @@ def top_resources(cost_rows: DataFrame, count: int = 20) -> DataFrame:
 
     Name and compartment are those on the resource's last charge of the month.
     """
-    keys = ["month", "billingcurrency", "resourceid"]
+    winners = materialize(dearest_resources(cost_rows, count), "dearest")
+    # Finding a last charge takes a sort, which only the winners' charges go through.
+    charges, _ = sift(cost_rows.withColumn("month", charge_month()), winners, _RESOURCE_MONTH)
+    last_charge = F.max(F.struct("chargeperiodstart", "resourcename", "compartmentid"))
+    latest = charges.groupBy(*_RESOURCE_MONTH).agg(last_charge.alias("latest"))
+    return join_on(winners, latest, _RESOURCE_MONTH, "inner").select(
+        *winners.columns, "latest.resourcename", "latest.compartmentid"
+    )
+
+
+def dearest_resources(cost_rows: DataFrame, count: int) -> DataFrame:
+    """`top_resources` without name and compartment."""
     per_resource = (
         cost_rows.withColumn("month", charge_month())
         .dropna(subset=["month", "resourceid"])
-        .groupBy(*keys)
-        .agg(
-            total("effectivecost").alias("effective_cost"),
-            F.max(F.struct("chargeperiodstart", "resourcename", "compartmentid")).alias("latest"),
-        )
+        .groupBy(*_RESOURCE_MONTH)
+        .agg(total("effectivecost").alias("effective_cost"))
     )
     # Spark applies the limit in every task before the shuffle, so no task sorts a whole month.
-    by_cost = Window.partitionBy(*keys[:2]).orderBy(F.desc("effective_cost"), "resourceid")
-    return (
-        per_resource.withColumn("position", F.row_number().over(by_cost))
-        .where(F.col("position") <= count)
-        .select(*keys, "position", "effective_cost", "latest.resourcename", "latest.compartmentid")
-    )
+    period = Window.partitionBy("month", "billingcurrency")
+    position = F.row_number().over(period.orderBy(F.desc("effective_cost"), "resourceid"))
+    ranked = per_resource.select(*_RESOURCE_MONTH, position.alias("position"), "effective_cost")
+    return ranked.where(F.col("position") <= count)
 
 
 def month_over_month(cost_rows: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Names for the tables, so that SQL need not know how the warehouse is laid out."""
+"""Names for the tables, so that SQL statements need not know how the warehouse is laid out."""
 
 from spendmill.sources.locations import Deployment
 from spendmill.tables import STORED_TABLES

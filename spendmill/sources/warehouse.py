@@ -151,7 +151,7 @@ class Warehouse:
     def repoint_views(self, tables: Collection[Table] = STORED_TABLES) -> None:
         """Make the names of the tables show their current folders, also if runs end meanwhile."""
         shown = None
-        while (current := self.view()).number != shown:
+        while tables and (current := self.view()).number != shown:
             for table in tables:
                 for view_name in current.state(table).view_names:
                     self._create_view(current, table, view_name)

@@ -7,6 +7,7 @@ import pytest
 from spendmill.operators.daily import daily_cost
 from spendmill.operators.hierarchy import compartment_paths
 from spendmill.queries import named_queries, sql
+from spendmill.reports.spend import dearest_resources
 from spendmill.session import shuffles_sized_for
 from spendmill.sources.locations import Extract
 from spendmill.tables import COMPARTMENTS, COST_ROWS
@@ -69,7 +70,8 @@ def test_the_raw_table_is_scanned_once_and_narrowly(spark, extracts, name, colum
 
 
 def test_top_resources_are_limited_before_the_shuffle(spark, extracts):
-    plan = final_plan(named_queries()["top_resources"](spark, extracts["sample"]))
+    plan = final_plan(dearest_resources(Extract(spark, extracts["sample"]).read(COST_ROWS), 20))
+    assert "SortAggregate" not in plan
     assert re.search(r"Exchange hashpartitioning.*\n.*WindowGroupLimit.*Partial", plan)
 
 
