@@ -73,7 +73,7 @@ def read_charges(files: DataFrame) -> DataFrame:
 def read_verdicts(files: DataFrame, reject_limit: int = REJECT_LIMIT) -> DataFrame:
     """`file_verdicts` of the listed files, without parsing their records."""
     read = partial(tasks.read_verdict, limits=FIELD_LIMITS, reject_limit=reject_limit)
-    return file_verdicts(map_files(files, read, tasks.VERDICTS))
+    return file_verdicts(map_files(files, read, tasks.VERDICTS)).drop("void_records")
 
 
 def read_rejects(files: DataFrame) -> DataFrame:
