@@ -29,7 +29,7 @@ _CAUSE_MASKS = [
     (r"(?i)(?<![a-z]-|(?:http|status|code|answered|errno):? )\b[0-9]+", "#"),
 ]
 _PASSING_FAULT = (
-    r"(?i)timed? ?out|connection|slow down|throttl|unavailable|temporar|try again|aborted"
+    r"(?i)timed? ?out|connection|slow down|throttl|unavailable|temporar|try again"
     r"|no (?:room|space) left|could not be renewed|\b(?:408|429|5[0-9][0-9])\b"
 )
 
