@@ -8,12 +8,13 @@ again, and a row that a large share of the others point at is salted.
 
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
 from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendmill.operators.joins import fits_broadcast, lookup
+from spendmill.operators.joins import fits_broadcast, lookup, measure_bytes, size_in_memory
 from spendmill.sources.scratch import materialize
 
 # Without a shuffle, a pass can afford several joins: two passes then cover 23 levels.
@@ -72,37 +73,39 @@ def follow_links(
     gather = gather or {}
     values = position | gather
     first = rows.withColumns({name: value.own for name, value in values.items()})
-    walks = _Walks(node, within, values, first.where(_ENDED), first.where(f"NOT {_ENDED}"))
+    n_bytes = measure_bytes(first.select(node, *within, *values))
+    walks = _Walks(node, within, values, first, n_bytes).lengthened()
 
-    walks = walks.lengthened()
     while walks.may_yet_end() and (around_cycles or not gather or walks.reach < _SHALLOW_REACH):
         walks = walks.lengthened()
-    while around_cycles and walks.reach < walks.open_count:
-        walks = walks.lengthened()
-    endless = walks.open
-    if walks.may_yet_end():
-        # The graph is deep. Links alone tell which walks end, and only those gather any further.
-        scouts = walks.without(gather).to_their_ends()
-        endless = walks.open.join(scouts.open, [node, *within], "left_semi")
-        ending = walks.open.join(scouts.open, [node, *within], "left_anti")
-        walks = replace(walks, open=materialize(ending, "walks")).to_their_ends()
-    ungathered = endless if around_cycles else endless.drop(*gather)
-    return walks.ended.unionByName(ungathered, allowMissingColumns=True)
+    if around_cycles:
+        while walks.reach < walks.open_count:
+            walks = walks.lengthened()
+        return walks.all()
+    found = _gather_where_ending(walks, gather) if walks.may_yet_end() else walks.all()
+    return found.withColumns({name: F.expr(f"IF({_ENDED}, {name}, NULL)") for name in gather})
 
 
 @dataclass(frozen=True)
 class _Walks:
-    """The walks that have `ended`, and the `open` ones, which have passed `reach` rows each."""
+    """The walks of the `latest` pass, and those that `ended` in earlier ones.
+
+    The open ones have passed `reach` rows each. All together take up at most `n_bytes`.
+    """
 
     node: str
     within: Sequence[str]
     values: Mapping[str, Gather]
-    ended: DataFrame
-    open: DataFrame
+    latest: DataFrame
+    n_bytes: int
+    ended: Sequence[DataFrame] = ()
     reach: int = 1
     open_count: int = 0
     longest_ended: int = 0
 
+    def all(self) -> DataFrame:
+        return reduce(DataFrame.unionByName, self.ended, self.latest)
+
     def may_yet_end(self) -> bool:
         """A longer chain that ends would have a tail of `reach - 1` links among the ended."""
         return bool(self.open_count) and self.longest_ended >= self.reach - 1
@@ -110,45 +113,48 @@ class _Walks:
     def to_their_ends(self) -> Self:
         return self.lengthened().to_their_ends() if self.may_yet_end() else self
 
-    def without(self, names: Collection[str]) -> Self:
-        values = {name: value for name, value in self.values.items() if name not in names}
-        ended, still_open = self.ended.drop(*names), self.open.drop(*names)
-        return replace(self, values=values, ended=ended, open=still_open)
-
     def lengthened(self) -> Self:
         """One pass: continue each open walk with the walk that starts where it points."""
-        stretches = self.ended.unionByName(self.open).select(
-            self._key(self.node), F.struct(*self.values).alias("next")
-        )
-        if fits_broadcast(stretches):
-            hops, join, stretches = _BROADCAST_HOPS, DataFrame.join, F.broadcast(stretches)
-        else:
-            hops, join = 1, lookup
-
-        joined = self.open.withColumn("stretch0", F.struct(*self.values))
+        walks, ended = self.latest, self.ended
+        if self.reach > 1:
+            walks, ended = walks.where(f"NOT {_ENDED}"), [*ended, walks.where(_ENDED)]
+        stretch = f"struct({', '.join(self.values)})"
+        stretches = self.all().selectExpr(self._key(self.node), f"{stretch} AS next")
+        hops = _BROADCAST_HOPS if fits_broadcast(stretches, self.n_bytes) else 1
+
+        others = [name for name in walks.columns if name not in self.values]
+        joined, passed = walks.selectExpr(*others, f"{stretch} AS next"), []
         for hop in range(hops):
-            keyed = joined.withColumn("key", self._key(f"stretch{hop}.onward"))
-            joined = join(keyed, stretches, "key", "left")
-            joined = joined.withColumnRenamed("next", f"stretch{hop + 1}")
-        combined = {
-            name: value.combine([f"stretch{hop}.{name}" for hop in range(hops + 1)])
+            onward = f"next AS stretch{hop}", self._key("next.onward")
+            keyed = joined.selectExpr(*others, *passed, *onward)
+            joined = lookup(keyed, stretches, "key", n_bytes=self.n_bytes)
+            passed.append(f"stretch{hop}")
+        combined = (
+            value.combine([f"{stretch}.{name}" for stretch in [*passed, "next"]]).alias(name)
             for name, value in self.values.items()
-        }
-        walks = materialize(joined.withColumns(combined).select(*self.ended.columns), "walks")
-        ended_steps = F.when(F.isnull("onward"), F.col("steps"))
-        open_count, longest = walks.agg(F.count("onward"), F.max(ended_steps)).first()
-        return replace(
-            self,
-            ended=self.ended.unionByName(walks.where(_ENDED)),
-            open=walks.where(f"NOT {_ENDED}"),
-            reach=self.reach * (hops + 1),
-            open_count=open_count,
-            longest_ended=longest or 0,
         )
-
-    def _key(self, node: str) -> Column:
-        key = F.struct(F.col(node).alias("node"), *self.within) if self.within else F.col(node)
-        return key.alias("key")
+        latest = materialize(joined.select(*others, *combined), "walks")
+
+        longest = F.expr(f"coalesce(max(steps) FILTER (WHERE {_ENDED}), 0)")
+        size = size_in_memory([self.node, *self.within, *self.values])
+        n_bytes, *progress = latest.agg(size, F.count("onward"), longest).first()
+        graph, reach = (self.node, self.within, self.values), self.reach * (hops + 1)
+        return _Walks(*graph, latest, self.n_bytes + n_bytes, ended, reach, *progress)
+
+    def _key(self, node: str) -> str:
+        key = f"struct({node} AS node, {', '.join(self.within)})" if self.within else node
+        return f"{key} AS key"
+
+
+def _gather_where_ending(walks: _Walks, gather: Collection[str]) -> DataFrame:
+    """In a deep graph, links alone tell which walks end, and only those gather any further."""
+    position = {name: value for name, value in walks.values.items() if name not in gather}
+    scouts = replace(walks, values=position, latest=walks.all().drop(*gather), ended=())
+    endless = scouts.to_their_ends().latest.where(f"NOT {_ENDED}")
+    key = [walks.node, *walks.within]
+    ending = materialize(walks.latest.join(endless, key, "left_anti"), "walks")
+    ended = replace(walks, latest=ending).to_their_ends().all()
+    return ended.unionByName(walks.latest.join(endless, key, "left_semi"))
 
 
 def _sum(counts: Sequence[str]) -> Column:

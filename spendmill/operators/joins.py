@@ -4,7 +4,7 @@ No input is broadcast unless it has been measured and found to fit `BROADCAST_LI
 is measured is read twice, so it should be a stored table.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from functools import cache
 
 from pyspark import SparkContext
@@ -32,13 +32,15 @@ def lookup(
     key: str,
     how: str = "left",
     skewed_like: DataFrame | None = None,
+    n_bytes: int | None = None,
 ) -> DataFrame:
     """Join many facts, batch or stream, to a dimension that has one row per key.
 
     If the dimension fits the broadcast limit, the facts aren't shuffled at all. Otherwise the hot
     keys are salted. Where the facts are costly to compute, the keys are counted in `skewed_like`.
+    `n_bytes`, a known bound on the dimension's size, saves measuring it.
     """
-    if fits_broadcast(dimension):
+    if fits_broadcast(dimension, n_bytes):
         return facts.join(F.broadcast(dimension), key, how)
     if facts.isStreaming:
         salts = F.lit(_STREAM_SALTS)
@@ -98,13 +100,21 @@ def _hot_keys(rows: DataFrame, key: str) -> DataFrame:
     return materialize(hottest.select(key, salts.alias("_salts")), "hot-keys")
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Go by the size in memory. File sizes won't do: paths and ids shrink tenfold in Parquet."""
+def size_in_memory(columns: Iterable[str]) -> Column:
+    """Aggregate: the bytes of a broadcast. File sizes won't do: paths shrink tenfold in Parquet."""
+    lengths = [f"coalesce(octet_length(CAST({name} AS string)), 0)" for name in columns]
+    return F.expr(f"coalesce(sum({' + '.join([f'{_BYTES_PER_HASH_ENTRY}L', *lengths])}), 0)")
+
+
+def measure_bytes(rows: DataFrame) -> int:
+    return rows.select(size_in_memory(rows.columns)).first()[0]
+
+
+def fits_broadcast(rows: DataFrame, n_bytes: int | None = None) -> bool:
+    """Whether the rows are within the limit, by `n_bytes` if that much is known."""
     spark = rows.sparkSession
     limit = spark.conf.get(BROADCAST_LIMIT_SETTING, None) or _default_limit(spark.sparkContext)
-    lengths = [f"coalesce(octet_length(CAST({name} AS string)), 0)" for name in rows.columns]
-    row_size = " + ".join([f"{_BYTES_PER_HASH_ENTRY}L", *lengths])
-    return rows.selectExpr(f"coalesce(sum({row_size}), 0)").first()[0] <= int(limit)
+    return (measure_bytes(rows) if n_bytes is None else n_bytes) <= int(limit)
 
 
 @cache

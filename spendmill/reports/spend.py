@@ -1,12 +1,14 @@
 """Where the money goes: the datasets behind the cost dashboards."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendmill.functions.amounts import difference, ratio, total, with_headroom
 from spendmill.functions.times import charge_day, charge_month
 from spendmill.operators.hierarchy import compartment_paths
-from spendmill.operators.joins import join_on, lookup, sift
+from spendmill.operators.joins import join_on, lookup, measure_bytes, sift
 from spendmill.sources.scratch import materialize
 
 _RESOURCE_MONTH = ["month", "billingcurrency", "resourceid"]
@@ -23,7 +25,8 @@ def cost_by_day_and_service(
     # A path can be long, so a digest stands in for it until the groups are summed.
     digest = F.unhex(F.md5("compartmentpath"))
     paths = compartment_paths(compartments, root_id).withColumn("path_id", digest)
-    placed = lookup(cost_rows, paths.drop("compartmentpath"), "compartmentid")
+    join = partial(lookup, n_bytes=measure_bytes(paths))
+    placed = join(cost_rows, paths.drop("compartmentpath"), "compartmentid")
     keys = ["servicename", "region", "path_id", "chargecategory", "billingcurrency"]
     groups = placed.groupBy(charge_day().alias("cost_day"), *keys).agg(
         total("effectivecost").alias("effective_cost"),
@@ -31,7 +34,7 @@ def cost_by_day_and_service(
         total("listcost").alias("list_cost"),
         F.count_distinct("resourceid").alias("resources"),
     )
-    named = lookup(groups, paths.drop("compartmentid").distinct(), "path_id", skewed_like=placed)
+    named = join(groups, paths.drop("compartmentid").distinct(), "path_id", skewed_like=placed)
     return named.select(*(name.replace("path_id", "compartmentpath") for name in groups.columns))
 
 
