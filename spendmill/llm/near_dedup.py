@@ -6,11 +6,11 @@ expanded into its pairs:
 1. Texts with the same words become one node.
 2. Each node is aligned with the most central node that it shares a bucket with. That settles groups
    of copies, however large, at one alignment per member.
-3. Buckets that still hold several classes give way to finer ones: two of their nodes can only align
-   if they share one of their rarest shingles (the prefix filter of Xiao et al., 2008). That settles
+3. Large buckets that still hold several classes give way to finer ones: two nodes can only align if
+   they share one of their rarest shingles (the prefix filter of Xiao et al., 2008). That settles
    texts which merely have a common passage, or a common ancestor.
-4. In each finer bucket, a few nodes outside its largest class are aligned with its other classes
-   and then leave it, until no bucket holds two classes.
+4. In each bucket, a few nodes outside its largest class are aligned with its other classes and then
+   leave it, until no bucket holds two classes.
 """
 
 from collections.abc import Iterator
@@ -33,6 +33,9 @@ from spendmill.sources.scratch import materialize
 # About how many nodes leave each open bucket as pivots: in the first pass, and at most.
 _FIRST_PIVOTS, _MOST_PIVOTS = 16, 1024
 
+# Up to this many members, aligning them costs less than counting their shingles.
+_SMALL_BUCKET = 4
+
 # The partners of a pivot are dealt to tasks in lots of this many.
 _PARTNERS_PER_LOT = 256
 
@@ -44,10 +47,11 @@ def near_duplicates(
 
     Two texts are linked if an alignment of their word shingles matches at least `threshold` of the
     longer one's. Case and white space don't matter, and order does. Texts shorter than a shingle,
-    empty ones too, are linked only to equal ones. A class is all that links connect.
+    null and empty ones too, are linked only to equal ones. A class is all that links connect.
 
     The row of least id is kept and names its class; a row without an id only if the class has no
-    other. Repeated rows all count and share their verdict.
+    other. Repeated rows all count and share their verdict. Long texts are aligned whole, other
+    columns are ignored, and no rows give no rows.
     """
     spark, minhash = docs.sparkSession, minhash or OrderMinHash()
     sketch = of_text(spark, minhash.sketch, "struct<fingerprint: binary, buckets: array<long>>")
@@ -94,14 +98,18 @@ def _connect(
 ) -> DataFrame:
     links_among = partial(_links_among, texts=texts, minhash=minhash, threshold=threshold)
     classes = merge_components(no_components(texts.sparkSession), links_among(_to_centres(members)))
-    if (unsettled := _open_buckets(members, classes)).isEmpty():
-        return classes
 
-    members, passes = _by_rare_shingles(unsettled, texts, minhash, threshold), 0
+    unsettled, is_small = _open_buckets(members, classes), F.col("members") <= _SMALL_BUCKET
+    # Nothing is known of the nodes of a small bucket, so each counts as within reach of all.
+    members = unsettled.where(is_small).selectExpr("bucket", "node", "1 AS size", "1L AS reach")
+    if not (large := unsettled.where(~is_small)).isEmpty():
+        members = members.unionByName(_by_rare_shingles(large, texts, minhash, threshold))
+
+    passes = 0
     while not (members := _open_buckets(members, classes)).isEmpty():
         pairs = _pivot_pairs(members.withColumn("is_pivot", _is_pivot(passes)), threshold)
         classes = merge_components(classes, links_among(pairs))
-        members = members.where(~_is_pivot(passes)).drop("root", "main", "outsiders")
+        members = members.where(~_is_pivot(passes)).drop("root", "main", "members", "outsiders")
         passes += 1
     return classes
 
@@ -120,6 +128,7 @@ def _open_buckets(members: DataFrame, classes: DataFrame) -> DataFrame:
     per_class = placed.groupBy("bucket", "root").count()
     buckets = per_class.groupBy("bucket").agg(
         F.max_by("root", "count").alias("main"),
+        F.sum("count").alias("members"),
         (F.sum("count") - F.max("count")).alias("outsiders"),
     )
     mixed = materialize(buckets.where("outsiders > 0"), "open-buckets")
