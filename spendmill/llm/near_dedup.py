@@ -99,13 +99,7 @@ def _connect(
     links_among = partial(_links_among, texts=texts, minhash=minhash, threshold=threshold)
     classes = merge_components(no_components(texts.sparkSession), links_among(_to_centres(members)))
 
-    unsettled, is_small = _open_buckets(members, classes), F.col("members") <= _SMALL_BUCKET
-    # Nothing is known of the nodes of a small bucket, so each counts as within reach of all.
-    members = unsettled.where(is_small).selectExpr("bucket", "node", "1 AS size", "1L AS reach")
-    if not (large := unsettled.where(~is_small)).isEmpty():
-        members = members.unionByName(_by_rare_shingles(large, texts, minhash, threshold))
-
-    passes = 0
+    members, passes = _refined(_open_buckets(members, classes), texts, minhash, threshold), 0
     while not (members := _open_buckets(members, classes)).isEmpty():
         pairs = _pivot_pairs(members.withColumn("is_pivot", _is_pivot(passes)), threshold)
         classes = merge_components(classes, links_among(pairs))
@@ -135,15 +129,30 @@ def _open_buckets(members: DataFrame, classes: DataFrame) -> DataFrame:
     return materialize(lookup(placed, mixed, "bucket", "inner"), "members")
 
 
-def _by_rare_shingles(
+def _refined(
     members: DataFrame, texts: DataFrame, minhash: OrderMinHash, threshold: float
+) -> DataFrame:
+    """Finer buckets for the nodes of large ones, and the small buckets that hold any other node."""
+    is_small = F.col("members") <= _SMALL_BUCKET
+    # Nothing is known of the nodes of a small bucket, so each counts as within reach of all.
+    small, unbounded = members.where(is_small), ["bucket", "node", "1 AS size", "1L AS reach"]
+    nodes = materialize(members.where(~is_small).select("node", "root").distinct(), "open-nodes")
+    if nodes.isEmpty():
+        return small.selectExpr(*unbounded)
+    marked = lookup(small, nodes.selectExpr("node", "true AS is_covered"), "node")
+    covered = F.count("is_covered").over(Window.partitionBy("bucket"))
+    needed = marked.withColumn("covered", covered).where("covered < members").selectExpr(*unbounded)
+    return needed.unionByName(_by_rare_shingles(nodes, texts, minhash, threshold))
+
+
+def _by_rare_shingles(
+    nodes: DataFrame, texts: DataFrame, minhash: OrderMinHash, threshold: float
 ) -> DataFrame:
     """Put each node in a `bucket` per shingle that could be the rarest it shares with a partner.
 
     Only shingles that occur in several classes count. With a given one as the rarest, an alignment
     matches at most `reach` of the node's `size` shingles: that one and the more frequent ones.
     """
-    nodes = materialize(members.select("node", "root").distinct(), "open-nodes")
     shingles = of_text(texts.sparkSession, minhash.shingle_lists, "array<long>")
     lists = lookup(texts, nodes, "node", "inner").select("node", "root", shingles.alias("shingles"))
     entries = materialize(lists, "shingles").select(
