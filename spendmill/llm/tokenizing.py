@@ -20,7 +20,9 @@ from spendmill.llm.words import WordMemo, Words, offsets_of
 
 ID_TYPE = np.dtype("<u4")
 
-_WORDS_PER_CALL = 512
+_WORDS_PER_CALL = 256
+_SEPARATOR = "~"
+_PROBE_WORDS = """Of THE it's it 's 12 3,4 e.g., a...b no.1 (so.) e \u0301 É 語 x,y end.""".split()
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -54,39 +56,61 @@ def id_values(ids: np.ndarray, lengths: np.ndarray) -> pa.Array:
 
 
 class _Encoder:
-    """Tokenizes each distinct word only once, if the tokenizer takes no notice of white space."""
+    """Tokenizes each distinct word only once, if that gives the tokenizer's own ids on a probe.
+
+    It does for tokenizers that ignore white space and case, and part words from punctuation.
+    """
 
     def __init__(self, tokenizer: Tokenizer):
         self._tokenizer = tokenizer
-        self._memo = WordMemo(self._packed_word_ids) if self._drops_white_space() else None
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        if self._memo is None:
-            return _unpack(pa.array(self._packed_ids(texts.to_pylist()), pa.large_binary()))
-        words = Words.split(texts)
-        per_entry = pa.array(self._memo(words.vocabulary), pa.large_binary())
+        self._memo = WordMemo(self._packed_word_ids)
+        self._separator_ids = self._ids(_SEPARATOR)
+
+        added = (token.content for token in tokenizer.get_added_tokens_decoder().values())
+        words, gaps = [*_PROBE_WORDS, *added], [*" \t\n\v\f\r", "  ", "\n\n"]
+        probe = pa.array([edge + gap.join(words) + edge for gap in gaps for edge in ("", gap)])
+        agrees = all(map(np.array_equal, self._by_words(probe), self._by_texts(probe)))
+        self.encode = self._by_words if agrees else self._by_texts
+
+    def _by_texts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        packed = [self._ids(text).tobytes() for text in texts.to_pylist()]
+        return _unpack(pa.array(packed, pa.large_binary()))
+
+    def _by_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        words = Words.split(_with_marks_apart(texts))
+        vocabulary = words.vocabulary
+        folded = pc.if_else(pc.ascii_is_alpha(vocabulary), pc.ascii_lower(vocabulary), vocabulary)
+        per_entry = pa.array(self._memo(folded), pa.large_binary())
         ids, per_word = _unpack(per_entry.take(words.codes))
         return ids, words.total(per_word)
 
-    def _packed_ids(self, texts: list[str]) -> list[bytes]:
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [array("I", encoding.ids).tobytes() for encoding in encodings]
-
     def _packed_word_ids(self, words: list[str]) -> list[bytes]:
-        """The same for short texts, of which the tokenizer takes many at once as one sentence."""
+        """A call costs more than a word, so many words go in at once, with a separator between."""
         packed = []
         for group in batched(words, _WORDS_PER_CALL):
-            encoding = self._tokenizer.encode(group, is_pretokenized=True, add_special_tokens=False)
-            ids = array("I", encoding.ids).tobytes()
-            ends = np.searchsorted(encoding.word_ids, np.arange(len(group) + 1)) * ID_TYPE.itemsize
-            packed += [ids[start:end] for start, end in pairwise(ends.tolist())]
+            ids = self._ids(f" {_SEPARATOR} ".join(group))
+            cuts = np.flatnonzero(np.isin(ids, self._separator_ids, kind="sort")) * ids.itemsize
+            if len(cuts) == len(group) - 1:
+                data, borders = ids.tobytes(), [-ids.itemsize, *cuts.tolist(), None]
+                packed += [data[cut + ids.itemsize : end] for cut, end in pairwise(borders)]
+            else:
+                packed += [self._ids(word).tobytes() for word in group]
         return packed
 
-    def _drops_white_space(self) -> bool:
-        words = ["Of", "the", "it", "'s", "12", "3", ",", "...", "e", "\u0301", "語", "end."]
-        gaps = [*" \t\n\v\f\r", "  ", "\n\n"]
-        texts = [edge + gap.join(words) + edge for gap in gaps for edge in ("", gap)]
-        return set(self._packed_ids(texts)) == {b"".join(self._packed_ids(words))}
+    def _ids(self, text: str) -> array:
+        [encoding] = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return array("I", encoding.ids)
+
+
+def _with_marks_apart(texts: pa.Array) -> pa.Array:
+    """Put a space before each period or comma that follows a letter from a to z."""
+    texts = pa.concat_arrays([texts.cast(pa.large_string())])
+    offsets = offsets_of(pc.binary_length(texts).to_numpy())
+    data = np.frombuffer(texts.buffers()[2], np.uint8, offsets[-1])
+    marks = np.flatnonzero((data == ord(".")) | (data == ord(",")))
+    marks = marks[(data[marks - 1] >= ord("a")) & (data[marks - 1] <= ord("z"))]
+    spaced = offsets + np.searchsorted(marks, offsets), np.insert(data, marks, ord(" "))
+    return pa.LargeStringArray.from_buffers(len(texts), *map(pa.py_buffer, spaced))
 
 
 def _unpack(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
