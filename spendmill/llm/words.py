@@ -62,7 +62,7 @@ class WordMemo:
     When full, it forgets the newer half: the words that came first are mostly the frequent ones.
     """
 
-    _CAPACITY = 1 << 20
+    _CAPACITY = 1 << 19
     _LONGEST_KEPT = 32
 
     def __init__(self, compute: Callable[[list[str]], Sequence]):

@@ -36,7 +36,9 @@ def of_text(spark: SparkSession, function: Callable[[pa.Array], pa.Array], kind:
     _ship_package(spark)
 
     def by_chunks(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(texts[rows]) for rows in _chunk_bounds(texts)])
+        values = pa.concat_arrays([function(texts[rows]) for rows in _chunk_bounds(texts)])
+        pa.default_memory_pool().release_unused()
+        return values
 
     return F.arrow_udf(by_chunks, kind)(whole_text())
 
@@ -45,6 +47,7 @@ def text_chunks(batches: Batches) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of about `CHUNK_BYTES` of `text`. No text is cut."""
     for batch in batches:
         yield from (batch[rows] for rows in _chunk_bounds(batch["text"]))
+        pa.default_memory_pool().release_unused()
 
 
 def _chunk_bounds(texts: pa.Array) -> list[slice]:
