@@ -137,7 +137,8 @@ class _Follower:
         right, vacant = self.guess == symbol, self.confidence == 0
         votes = self.confidence + 2 * (right | vacant).view(np.int8) - 1
         self._votes[self._context] = np.minimum(votes, _CONFIDENCE_LEVELS - 1)
-        self._symbols[self._context] = np.where(vacant, symbol, self.guess)
+        follower = self.guess + vacant * (symbol - self.guess)
+        self._symbols[self._context] = follower.astype(np.int32)
         return right
 
 
