@@ -50,7 +50,7 @@ class OrderMinHash:
         offsets = offsets_of(lengths)
         padded = np.zeros(offsets[-1], np.uint64)
         places = np.repeat(offsets[:-1], words.counts) + places_in(words.counts)
-        padded[places] = words.hashes()[words.codes]
+        padded[places] = words.hashes()
 
         counts = lengths - self.shingle_words + 1
         starts = np.repeat(offsets[:-1], counts) + places_in(counts)

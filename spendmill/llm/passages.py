@@ -51,7 +51,7 @@ def passage_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _bins_of_words(words: Words, owners: np.ndarray) -> list[np.ndarray]:
-    hashes = words.hashes()[words.codes]
+    hashes = words.hashes()
     triples, places = np.zeros(len(hashes), np.uint64), places_in(words.counts)
     for back in range(3):
         triples = fold_hash(triples, np.roll(hashes, back) * (places >= back))

@@ -5,6 +5,7 @@ Ids travel through Spark as binary values of little-endian unsigned 32-bit integ
 
 import os
 from array import array
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
 from itertools import batched, pairwise
@@ -15,8 +16,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import WhitespaceSplit
 
-from spendmill.llm.words import WordMemo, Words, offsets_of
+from spendmill.llm.word_memo import WordMemo
+from spendmill.llm.words import Words, offsets_of
 
 ID_TYPE = np.dtype("<u4")
 
@@ -63,8 +66,10 @@ class _Encoder:
 
     def __init__(self, tokenizer: Tokenizer):
         self._tokenizer = tokenizer
-        self._memo = WordMemo(self._packed_word_ids)
-        self._separator_ids = self._ids(_SEPARATOR)
+        # Words of a to z need no normalizing or splitting, which cost more than the model itself.
+        self._bare_model = Tokenizer(tokenizer.model)
+        self._bare_model.pre_tokenizer = WhitespaceSplit()
+        self._memo = WordMemo(self._new_word_ids)
 
         added = (token.content for token in tokenizer.get_added_tokens_decoder().values())
         words, gaps = [*_PROBE_WORDS, *added], [*" \t\n\v\f\r", "  ", "\n\n"]
@@ -73,33 +78,40 @@ class _Encoder:
         self.encode = self._by_words if agrees else self._by_texts
 
     def _by_texts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        packed = [self._ids(text).tobytes() for text in texts.to_pylist()]
+        packed = [_ids(self._tokenizer, text).tobytes() for text in texts.to_pylist()]
         return _unpack(pa.array(packed, pa.large_binary()))
 
     def _by_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words = Words.split(_with_marks_apart(texts))
         vocabulary = words.vocabulary
         folded = pc.if_else(pc.ascii_is_alpha(vocabulary), pc.ascii_lower(vocabulary), vocabulary)
-        per_entry = pa.array(self._memo(folded), pa.large_binary())
-        ids, per_word = _unpack(per_entry.take(words.codes))
+        ids, per_word = _unpack(self._memo(folded).take(words.codes))
         return ids, words.total(per_word)
 
-    def _packed_word_ids(self, words: list[str]) -> list[bytes]:
-        """A call costs more than a word, so many words go in at once, with a separator between."""
-        packed = []
-        for group in batched(words, _WORDS_PER_CALL):
-            ids = self._ids(f" {_SEPARATOR} ".join(group))
-            cuts = np.flatnonzero(np.isin(ids, self._separator_ids, kind="sort")) * ids.itemsize
-            if len(cuts) == len(group) - 1:
-                data, borders = ids.tobytes(), [-ids.itemsize, *cuts.tolist(), None]
-                packed += [data[cut + ids.itemsize : end] for cut, end in pairwise(borders)]
-            else:
-                packed += [self._ids(word).tobytes() for word in group]
-        return packed
-
-    def _ids(self, text: str) -> array:
-        [encoding] = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
-        return array("I", encoding.ids)
+    def _new_word_ids(self, words: pa.Array) -> pa.Array:
+        is_plain = pc.ascii_is_alpha(words).to_numpy(zero_copy_only=False)
+        spellings, packed = words.to_numpy(zero_copy_only=False), np.empty(len(words), object)
+        for chosen, tokenizer in (is_plain, self._bare_model), (~is_plain, self._tokenizer):
+            packed[chosen] = np.fromiter(_packed_word_ids(tokenizer, spellings[chosen]), object)
+        return pa.array(packed, pa.large_binary())
+
+
+def _packed_word_ids(tokenizer: Tokenizer, words: Iterable[str]) -> Iterator[bytes]:
+    """A call costs more than a word, so many words go in at once, with a separator between."""
+    separator = _ids(tokenizer, _SEPARATOR)
+    for group in batched(words, _WORDS_PER_CALL):
+        ids = _ids(tokenizer, f" {_SEPARATOR} ".join(group))
+        cuts = np.flatnonzero(np.isin(ids, separator, kind="sort")) * ids.itemsize
+        if len(cuts) == len(group) - 1:
+            data, borders = ids.tobytes(), [-ids.itemsize, *cuts.tolist(), None]
+            yield from (data[cut + ids.itemsize : end] for cut, end in pairwise(borders))
+        else:
+            yield from (_ids(tokenizer, word).tobytes() for word in group)
+
+
+def _ids(tokenizer: Tokenizer, text: str) -> array:
+    [encoding] = tokenizer.encode_batch_fast([text], add_special_tokens=False)
+    return array("I", encoding.ids)
 
 
 def _with_marks_apart(texts: pa.Array) -> pa.Array:

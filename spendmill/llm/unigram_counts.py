@@ -19,7 +19,8 @@ from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
 from spendmill.llm.documents import doc_id
-from spendmill.llm.words import WordMemo, Words
+from spendmill.llm.word_memo import WordMemo
+from spendmill.llm.words import Words
 from spendmill.llm.workers import of_text
 
 SPACE_MARK = "▁"
@@ -67,8 +68,8 @@ def count_in_texts(texts: pa.Array, vocabulary: UnigramVocabulary) -> pa.Array:
     spaced = pc.if_else(unmarked, pc.utf8_replace_slice(spaced, 0, 0, " "), spaced)
     marked = pc.replace_substring(spaced, " ", f" {SPACE_MARK}")
     words = Words.of_lists(pc.split_pattern(marked, " "))
-    per_entry = np.array(_word_counts(vocabulary)(words.vocabulary), np.int64)
-    return pa.array(words.total(per_entry[words.codes]))
+    per_entry = _word_counts(vocabulary)(words.vocabulary).cast(pa.string()).cast(pa.int64())
+    return pa.array(words.total(per_entry.to_numpy()[words.codes]))
 
 
 class _Viterbi:
@@ -112,5 +113,6 @@ class _Viterbi:
 
 @lru_cache(maxsize=2)
 def _word_counts(vocabulary: UnigramVocabulary) -> WordMemo:
+    """Each word's count, in decimal digits."""
     count = _Viterbi(vocabulary).count
-    return WordMemo(lambda words: list(map(count, words)))
+    return WordMemo(lambda words: pa.array([str(count(word)) for word in words.to_pylist()]))

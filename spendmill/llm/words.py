@@ -1,8 +1,6 @@
 """The words of many texts at once, as integer codes that numpy can count, sort and hash."""
 
-from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from itertools import islice
 from typing import Self
 
 import numpy as np
@@ -47,39 +45,18 @@ class Words:
         return np.diff(self.offsets)
 
     def hashes(self) -> np.ndarray:
-        """A 64-bit hash for each entry of the vocabulary, the same in every task."""
-        spellings = self.vocabulary.cast(pa.binary()).to_numpy(zero_copy_only=False)
-        return np.fromiter(map(xxh3_64_intdigest, spellings), np.uint64, len(spellings))
+        """The hash of each word of the texts."""
+        return hashes_of(self.vocabulary)[self.codes]
 
     def total(self, per_word: np.ndarray) -> np.ndarray:
         """Sum a value over the words of each text."""
         return np.diff(offsets_of(per_word)[self.offsets])
 
 
-class WordMemo:
-    """Remembers a costly result per word, in bounded memory.
-
-    When full, it forgets the newer half: the words that came first are mostly the frequent ones.
-    """
-
-    _CAPACITY = 1 << 19
-    _LONGEST_KEPT = 32
-
-    def __init__(self, compute: Callable[[list[str]], Sequence]):
-        self._compute = compute
-        self._known = {}
-
-    def __call__(self, vocabulary: pa.Array) -> list:
-        words = vocabulary.to_numpy(zero_copy_only=False).tolist()
-        if len(self._known) > self._CAPACITY:
-            self._known = dict(islice(self._known.items(), self._CAPACITY // 2))
-        results = list(map(self._known.get, words))
-        new = [place for place, result in enumerate(results) if result is None]
-        for place, result in zip(new, self._compute([words[place] for place in new]), strict=True):
-            results[place] = result
-            if len(words[place]) <= self._LONGEST_KEPT:
-                self._known[words[place]] = result
-        return results
+def hashes_of(words: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each word, the same in every task."""
+    spellings = words.cast(pa.binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxh3_64_intdigest, spellings), np.uint64, len(spellings))
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:

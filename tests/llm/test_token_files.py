@@ -13,7 +13,6 @@ from hypothesis import strategies as st
 from spendmill.llm.queries import token_file_round_trip
 from spendmill.llm.range_coder import ID_LIMIT, CorruptBlockError, decode_block, encode_block
 from spendmill.llm.token_files import read_token_files, write_token_files
-from spendmill.llm.words import WordMemo
 from tests.llm.corpora import documents, library_ids, prose, tokenizer_file, unpacked
 from tests.support import rows_of
 
@@ -31,14 +30,6 @@ def test_ids_are_those_of_the_whole_text(name, texts):
     assert ids.tolist() == sum(expected, []) and lengths.tolist() == list(map(len, expected))
 
 
-def test_a_full_memo_still_gives_every_result(monkeypatch):
-    monkeypatch.setattr(WordMemo, "_CAPACITY", 4)
-    memo = WordMemo(lambda words: [len(word) for word in words])
-    for first in range(0, 60, 5):
-        lengths = list(range(first, first + 9))
-        assert memo(pa.array(["x" * length for length in lengths])) == lengths
-
-
 @settings(deadline=None, database=None, derandomize=True, max_examples=40)
 @given(st.sampled_from([0, 1, 2, 511, 512, 513, 5000]), st.sampled_from([1, 2, 300, ID_LIMIT]))
 def test_blocks_decode_to_their_ids(count, limit):
