@@ -16,24 +16,28 @@ from pyspark.sql import functions as F
 
 import spendmill
 from spendmill.llm.documents import whole_text
+from spendmill.llm.words import offsets_of
 from spendmill.sources.folders import Folder
 from spendmill.sources.scratch import shared_folder
 
 # Work arrays are several times the size of their text; at this size they stay in the CPU's cache.
 CHUNK_BYTES = 1 << 20
 
+# Spark's default is 64 MiB, which an executor and its worker each hold twice outside any heap.
+_BATCH_BYTES_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 * CHUNK_BYTES
+
 Batches = Iterable[pa.RecordBatch]
 
 
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """`mapInArrow` with a function of this package."""
-    _ship_package(rows.sparkSession)
+    _prepare_workers(rows.sparkSession)
     return rows.mapInArrow(function, schema)
 
 
 def of_text(spark: SparkSession, function: Callable[[pa.Array], pa.Array], kind: str) -> Column:
     """A column computed from `text`, by a function that maps an array of texts to one of values."""
-    _ship_package(spark)
+    _prepare_workers(spark)
 
     def by_chunks(texts: pa.Array) -> pa.Array:
         values = pa.concat_arrays([function(texts[rows]) for rows in _chunk_bounds(texts)])
@@ -51,12 +55,15 @@ def text_chunks(batches: Batches) -> Iterator[pa.RecordBatch]:
 
 
 def _chunk_bounds(texts: pa.Array) -> list[slice]:
-    chunk = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // CHUNK_BYTES
+    chunk = offsets_of(pc.binary_length(texts).to_numpy())[:-1] // CHUNK_BYTES
     cuts = (np.flatnonzero(np.diff(chunk)) + 1).tolist()
     return [slice(start, stop) for start, stop in pairwise([0, *cuts, len(texts)])]
 
 
-def _ship_package(spark: SparkSession) -> None:
+def _prepare_workers(spark: SparkSession) -> None:
+    """Plans run later, so the batch size stays set. One that the session names is left alone."""
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
     _add_archive(spark.sparkContext, shared_folder(spark))
 
 
