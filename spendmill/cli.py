@@ -14,11 +14,11 @@ from spendmill.plans import cycle, daily, deploy, load, upkeep
 from spendmill.plans.compartments import catch_up_compartments, last_applied, refresh_compartments
 from spendmill.plans.reload import reload_rewritten_reports
 from spendmill.queries import named_queries
-from spendmill.session import build_session
+from spendmill.session import build_session, shuffles_sized_for
 from spendmill.settings import BACKFILL_DAYS, HOURLY_DAYS, SCHEDULE, Tenancy
 from spendmill.sources import catalog
 from spendmill.sources.folders import full_path
-from spendmill.sources.locations import Deployment, Inputs
+from spendmill.sources.locations import Deployment, Inputs, open_location
 from spendmill.sources.parquet import scan_stream
 from spendmill.sources.warehouse import Warehouse
 from spendmill.streaming import ingest, monitors
@@ -160,13 +160,19 @@ def _watch(spark: SparkSession, given: Arguments) -> None:
 
 def _query(spark: SparkSession, given: Arguments) -> None:
     """Run a named query on a deployment or an extract."""
-    _put_out(named_queries()[given.name](spark, given.path), given)
+    data = open_location(spark, given.path)
+    # An extract may hold only the tables that its queries need.
+    has_raw_cost = isinstance(data, Deployment)
+    with shuffles_sized_for(data.read(COST_ROWS)) if has_raw_cost else nullcontext():
+        _put_out(named_queries()[given.name](spark, given.path), given)
 
 
 def _sql(spark: SparkSession, given: Arguments) -> None:
     """Run Spark SQL on the tables of a deployment."""
-    catalog.create_session_views(Deployment(spark, given.path))
-    _put_out(spark.sql(given.statement), given)
+    deployment = Deployment(spark, given.path)
+    catalog.create_session_views(deployment)
+    with shuffles_sized_for(deployment.read(COST_ROWS)):
+        _put_out(spark.sql(given.statement), given)
 
 
 def _upkeep(spark: SparkSession, given: Arguments) -> None:
