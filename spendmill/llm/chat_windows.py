@@ -6,10 +6,10 @@ new assistant turns are under the loss mask, so each answer is learnt from exact
 
 import hashlib
 from bisect import bisect_left, bisect_right
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import accumulate, groupby, islice
+from itertools import accumulate, batched, groupby, islice
 from operator import itemgetter
 
 import pyarrow as pa
@@ -28,7 +28,8 @@ from spendmill.sources.scratch import materialize
 
 _WINDOWS = (
     "conv_id long, first_turn long, repeated_turns long, new_turns long, n_tokens long, "
-    "over_budget boolean, text string, loss_spans array<struct<start: long, end: long>>"
+    "over_budget boolean, is_last boolean, text string, "
+    "loss_spans array<struct<start: long, end: long>>"
 )
 _DIGESTS = (
     "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, "
@@ -61,7 +62,8 @@ def chat_windows(
     """Format rows of `conv_id`, `turn`, `role` and `text`, with one result row per window.
 
     A window's `text` holds `repeated_turns` and then `new_turns`, of which the first is number
-    `first_turn` of the conversation, from 0. `loss_spans` are code point ranges of `text`.
+    `first_turn` of the conversation, from 0. `loss_spans` are code point ranges of `text`. The
+    window that ends its conversation `is_last`.
 
     Turns go by `turn` with nulls last, then by role and text. Repeated rows are all turns, a null
     role or text is empty, and the rows without a `conv_id` are one conversation. The system turn is
@@ -72,7 +74,7 @@ def chat_windows(
     conversation = F.struct(F.col("conv_id").cast("long").alias("conv_id")).alias("conversation")
     role = F.coalesce(F.col("role").cast("string"), F.lit("")).alias("role")
     segments = _in_segments(turns.select(conversation, "turn", role, whole_text()), budget)
-    rows = segments.select("conversation.conv_id", "segment", "position", "turn", "role", "text")
+    rows = segments.select("conversation.conv_id", "*").drop("conversation")
     key = ["conv_id", "segment"]
     ordered = rows.repartition(*key).sortWithinPartitions(*key, "position", *_turn_order())
     cut = partial(_cut_windows, tokenizer=tokenizer, budget=budget, schema=_arrow(_WINDOWS))
@@ -84,8 +86,13 @@ def conversation_digests(windows: DataFrame) -> DataFrame:
 
     `turns_sha256` covers `role\\ntext\\n` of each new turn, and `loss_sha256` the unescaped text
     under the loss mask. A digest is sequential, so the windows stream through it one at a time.
+
+    Windows may come in any order. A conversation that a task finds whole and in order is digested
+    there, so of what `chat_windows` gives, only the text of very long ones is shuffled again.
     """
-    rows = windows.select("conv_id", "first_turn", "repeated_turns", "text", "loss_spans")
+    columns = f"{_WINDOWS}, digest struct<{_DIGESTS}>"
+    digest_early = partial(_digest_whole_conversations, schema=_arrow(columns))
+    rows = map_batches(windows.select(_arrow(_WINDOWS).names), digest_early, columns)
     ordered = rows.repartition("conv_id").sortWithinPartitions("conv_id", "first_turn")
     return map_batches(ordered, partial(_digest_windows, schema=_arrow(_DIGESTS)), _DIGESTS)
 
@@ -95,11 +102,12 @@ def _turn_order() -> list[Column | str]:
 
 
 def _in_segments(turns: DataFrame, budget: WindowBudget) -> DataFrame:
-    """Each turn once per `segment` that needs it. Only long conversations need a `position`."""
+    """Each turn once per `segment` that needs it. Only long conversations are numbered."""
     size = budget.segment_turns
     counts = turns.groupBy("conversation").count()
     long = materialize(counts.where(F.col("count") > size), "long-conversations")
-    alone = {"segment": F.lit(0).cast("long"), "position": F.lit(None).cast("long")}
+    unknown = F.lit(None).cast("long")
+    alone = {"segment": F.lit(0).cast("long"), "position": unknown, "count": unknown}
     if long.isEmpty():
         return turns.withColumns(alone)
 
@@ -111,7 +119,7 @@ def _in_segments(turns: DataFrame, budget: WindowBudget) -> DataFrame:
     )
     segment = F.explode(F.sequence(F.expr(f"position DIV {size}"), last_use))
     few = lookup(turns, long, "conversation", "left_anti").withColumns(alone)
-    return few.unionByName(numbered.withColumn("segment", segment).drop("count"))
+    return few.unionByName(numbered.withColumn("segment", segment))
 
 
 def _cut_windows(
@@ -137,6 +145,7 @@ def _windows(turns: list[dict], budget: WindowBudget) -> Iterator[dict]:
     borrowed = sum((turn["position"] or 0) < first_position for turn in turns)
     pinned = int(turns[0]["role"] == "system" and not turns[0]["position"])
     before = list(accumulate((turn["tokens"] for turn in turns), initial=0))
+    has_end = turns[-1]["count"] is None or turns[-1]["position"] == turns[-1]["count"] - 1
 
     start = borrowed
     while start < len(turns):
@@ -151,6 +160,7 @@ def _windows(turns: list[dict], budget: WindowBudget) -> Iterator[dict]:
         yield window | {
             "first_turn": first_position + start - borrowed,
             "over_budget": window["n_tokens"] > budget.tokens,
+            "is_last": has_end and stop == len(turns),
         }
         start = stop
 
@@ -174,16 +184,42 @@ def _render(repeated: list[dict], new: list[dict]) -> dict:
     }
 
 
-def _digest_windows(batches: Batches, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+def _by_conversation(batches: Batches) -> Iterator[tuple[int | None, Iterator[dict]]]:
     windows = (window for chunk in text_chunks(batches) for window in chunk.to_pylist())
-    conversations = groupby(windows, itemgetter("conv_id"))
-    return _in_batches((_digest(*conversation) for conversation in conversations), schema)
+    return groupby(windows, itemgetter("conv_id"))
+
+
+def _digest_whole_conversations(batches: Batches, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """Replace the windows of a whole conversation by one row with its `digest`; pass others on."""
+
+    def rows() -> Iterator[dict]:
+        for conv_id, adjacent in _by_conversation(batches):
+            for windows in batched(adjacent, _ROWS_PER_BATCH):
+                if _is_whole(windows):
+                    yield {"conv_id": conv_id, "text": "", "digest": _digest(conv_id, windows)}
+                else:
+                    yield from windows
+
+    return _in_batches(rows(), schema)
+
+
+def _is_whole(windows: Sequence[dict]) -> bool:
+    starts = accumulate((window["new_turns"] for window in windows), initial=0)
+    is_gapless = all(window["first_turn"] == start for window, start in zip(windows, starts))
+    return is_gapless and windows[-1]["is_last"]
+
+
+def _digest_windows(batches: Batches, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    digests = (_digest(*conversation) for conversation in _by_conversation(batches))
+    return _in_batches(digests, schema)
 
 
 def _digest(conv_id: int | None, windows: Iterable[dict]) -> dict:
     turns, loss = hashlib.sha256(), hashlib.sha256()
     row = {"conv_id": conv_id, "n_turns": 0, "loss_chars": 0, "formatted_chars": 0, "n_windows": 0}
     for window in windows:
+        if finished := window.get("digest"):
+            return finished
         for role, text in template.parse_turns(window["text"])[window["repeated_turns"] :]:
             turns.update(f"{role}\n{text}\n".encode())
             row["n_turns"] += 1

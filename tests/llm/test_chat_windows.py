@@ -79,6 +79,7 @@ def test_windows_fit_the_budget_and_read_back_as_the_turns(spark, segment_turns,
         assert not window.over_budget or turns == system + [talk[start]]
         is_full = window.n_tokens + tokens(talk[stop : stop + 1]) > 200
         assert is_full or stop == len(talk) or stop % segment_turns == 0
+        assert window.is_last == (stop == len(talk))
         histories.add(len(history))
     assert histories == {0, 1, 2}
 
@@ -89,7 +90,9 @@ def test_windows_fit_the_budget_and_read_back_as_the_turns(spark, segment_turns,
         digests = (sha256(text.encode()).hexdigest() for text in (whole, loss))
         expected.append((conv_id, len(talk), len(loss), *digests))
     columns = ["conv_id", "n_turns", "loss_chars", "turns_sha256", "loss_sha256"]
-    assert_same_rows(rows_of(conversation_digests(windows), *columns), expected)
+    backwards = windows.coalesce(1).sortWithinPartitions("conv_id", F.desc("first_turn"))
+    for arranged in (windows, windows.repartition(2, "first_turn"), backwards):
+        assert_same_rows(rows_of(conversation_digests(arranged), *columns), expected)
 
 
 def test_no_turns_give_no_windows(spark):
