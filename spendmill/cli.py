@@ -14,12 +14,13 @@ from spendmill.plans import cycle, daily, deploy, load, upkeep
 from spendmill.plans.compartments import catch_up_compartments, last_applied, refresh_compartments
 from spendmill.plans.reload import reload_rewritten_reports
 from spendmill.queries import named_queries
-from spendmill.session import build_session, shuffles_sized_for
+from spendmill.session import build_session, shuffles_sized_for, state_sized_for
 from spendmill.settings import BACKFILL_DAYS, HOURLY_DAYS, SCHEDULE, Tenancy
 from spendmill.sources import catalog
 from spendmill.sources.folders import full_path
+from spendmill.sources.folders import Folder
 from spendmill.sources.locations import Deployment, Inputs, open_location
-from spendmill.sources.parquet import scan_stream
+from spendmill.sources.parquet import scan, scan_stream
 from spendmill.sources.warehouse import Warehouse
 from spendmill.streaming import ingest, monitors
 from spendmill.tables import (
@@ -155,14 +156,18 @@ def _watch(spark: SparkSession, given: Arguments) -> None:
         "hourly_failures": (monitors.stream_hourly_failures, LOAD_FAILURES),
     }[given.table]
     rows = scan_stream(spark, source, given.source)
-    start(site.warehouse, rows, *settings, every=given.every).awaitTermination()
+    # The other streams keep one row per group, however many charges there are.
+    keeps_every_row = start is ingest.stream_distinct_charges
+    has_backlog = keeps_every_row and Folder(spark.sparkContext, given.source).exists()
+    with state_sized_for(scan(spark, source, [given.source])) if has_backlog else nullcontext():
+        stream = start(site.warehouse, rows, *settings, every=given.every)
+    stream.awaitTermination()
 
 
 def _query(spark: SparkSession, given: Arguments) -> None:
     """Run a named query on a deployment or an extract."""
     data = open_location(spark, given.path)
-    # An extract may hold only the tables that its queries need.
-    has_raw_cost = isinstance(data, Deployment)
+    has_raw_cost = isinstance(data, Deployment) or data.holds(COST_ROWS)
     with shuffles_sized_for(data.read(COST_ROWS)) if has_raw_cost else nullcontext():
         _put_out(named_queries()[given.name](spark, given.path), given)
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from spendmill.functions.amounts import total
 from spendmill.functions.times import charge_day
 from spendmill.plans.load import file_outcomes, with_raw_totals
+from spendmill.session import state_sized_for
 from spendmill.sources.locations import open_location, trial_warehouse
 from spendmill.streaming import ingest, monitors
 from spendmill.tables import (
@@ -55,7 +56,8 @@ def stream_dedupe_charges(spark: SparkSession, path: str) -> DataFrame:
     """Drop repeats from a stream of charges; give what is kept by day and currency."""
     data = open_location(spark, path)
     warehouse = trial_warehouse(data)
-    ingest.stream_distinct_charges(warehouse, data.stream(COST_ROWS)).awaitTermination()
+    with state_sized_for(data.read(COST_ROWS)):
+        ingest.stream_distinct_charges(warehouse, data.stream(COST_ROWS)).awaitTermination()
     kept = warehouse.read(DISTINCT_CHARGES)
     days = kept.groupBy(charge_day().alias("cost_day"), "billingcurrency")
     return days.agg(F.count("*").alias("kept_rows"), total("effectivecost").alias("effective_cost"))

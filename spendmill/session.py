@@ -54,10 +54,22 @@ def shuffles_sized_for(table: DataFrame) -> AbstractContextManager[None]:
 
     Partitions then keep their size as the table grows. Adaptive execution merges the small ones.
     """
+    return _sized_for(table, "spark.sql.adaptive.coalescePartitions.initialPartitionNum")
+
+
+def state_sized_for(backlog: DataFrame) -> AbstractContextManager[None]:
+    """Give a stream started within the block one state partition per split of its backlog.
+
+    A stream keeps the number of its first start for good. One that the session names wins.
+    """
+    return _sized_for(backlog, "spark.sql.shuffle.partitions")
+
+
+def _sized_for(table: DataFrame, setting: str) -> AbstractContextManager[None]:
     spark = table.sparkSession
     splits = min(table.select().rdd.getNumPartitions(), _MOST_PARTITIONS)
     partitions = str(max(splits, int(spark.conf.get("spark.sql.shuffle.partitions"))))
-    return tuned(spark, {"spark.sql.adaptive.coalescePartitions.initialPartitionNum": partitions})
+    return tuned(spark, {setting: partitions})
 
 
 def _set_where_unset(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:

@@ -65,7 +65,11 @@ class Extract:
         return replace(self, other_names=_TRACED_NAMES)
 
     def paths(self, table: Table) -> list[str]:
-        return [f"{self.folder.rstrip('/')}/{self.other_names.get(table, table.name)}.parquet"]
+        return [f"{self.folder.rstrip('/')}/{self._file_name(table)}"]
+
+    def holds(self, table: Table) -> bool:
+        """An extract may hold only the tables that its queries need."""
+        return Folder(self.spark.sparkContext, self.folder).exists(self._file_name(table))
 
     def read(self, table: Table) -> DataFrame:
         return scan(self.spark, table, self.paths(table))
@@ -81,6 +85,9 @@ class Extract:
         """The runs that are logged from their start, which here are the compartment refreshes."""
         return _as_runs(self.read(REFRESH_RUNS))
 
+    def _file_name(self, table: Table) -> str:
+        return f"{self.other_names.get(table, table.name)}.parquet"
+
     def _fact(self, setting: str, variable: str) -> str:
         if value := self.spark.conf.get(setting, None) or os.environ.get(variable):
             return value

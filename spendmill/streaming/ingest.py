@@ -62,20 +62,19 @@ def stream_distinct_charges(
     """Append charges to `distinct_charges`, dropping exact repeats of those with a charge number.
 
     Rows without a number, or that differ in any column, are all kept. A repeat may come at any
-    time, so the stream's state keeps a 32-byte fingerprint of every charge for good. Each task
-    drops the repeats it sees itself first, so that a flood of copies doesn't meet in one task.
+    time, so the stream's state keeps up to 32 bytes for every charge for good. Each task drops the
+    repeats it sees itself first, so that a flood of copies doesn't meet in one task.
     """
-    charges = charges.select(*REPORT_COLUMNS)
-    has_number = F.col("referencenumber").isNotNull()
+    # A key of its own lets an unnumbered row through, where a second branch would scan all again.
+    own_key = F.expr("CAST(uuid() AS binary)")
+    key = F.when(F.isnull("referencenumber"), own_key).otherwise(charge_fingerprint())
     is_first_here = F.pandas_udf(is_first_in_batch, "boolean").asNondeterministic()
     # As one struct, a charge passes each step in a single copy instead of 49.
-    distinct = (
-        charges.where(has_number)
-        .select(F.struct("*").alias("charge"), charge_fingerprint().alias("fingerprint"))
+    kept = (
+        charges.select(F.struct(*REPORT_COLUMNS).alias("charge"), key.alias("fingerprint"))
         .withColumn("is_first_here", is_first_here("fingerprint"))
         .where("is_first_here")
         .dropDuplicates(["fingerprint"])
         .select("charge.*")
     )
-    kept = distinct.unionByName(charges.where(~has_number))
     return append_once(kept, warehouse, DISTINCT_CHARGES, every)

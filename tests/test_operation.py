@@ -194,6 +194,26 @@ def test_streams_from_the_command_line(site, tmp_path):
     assert [run["status"] for run in site.result("sql", "TABLE runs")] == ["SUCCESS"] * 3
 
 
+def test_charges_can_be_watched_before_the_first_arrives(site, tmp_path):
+    arguments = "distinct_charges", f"{tmp_path}/cost_rows.parquet"
+    site.init()
+    site.run("watch", *arguments)
+
+    charges = [charge(referencenumber="1"), charge(referencenumber=None)]
+    write_extract(tmp_path, cost_rows=charges * 2)
+    site.run("watch", *arguments)
+    kept = site.result("sql", "SELECT referencenumber FROM distinct_charges")
+    assert sorted(row["referencenumber"] or "" for row in kept) == ["", "", "1"]
+
+
+@pytest.mark.parametrize("tables", [["load_failures"], ["load_failures", "cost_rows"]])
+def test_an_extract_can_be_queried_with_or_without_raw_cost(spark, extracts, tmp_path, tables):
+    for table in tables:
+        (tmp_path / f"{table}.parquet").symlink_to(f"{extracts['sample']}/{table}.parquet")
+    cli.main(["query", str(tmp_path), "failed_loads", f"--output={tmp_path / 'output'}"], spark)
+    assert pq.read_table(tmp_path / "output").num_rows
+
+
 def test_the_help_and_the_documentation_list_every_query(capsys):
     with pytest.raises(SystemExit):
         cli.main(["query", "--help"])

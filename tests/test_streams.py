@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from spendmill.plans.load import load_reports
 from spendmill.queries import sql
+from spendmill.session import state_sized_for
 from spendmill.sources.locations import Extract
 from spendmill.sources.parquet import scan_stream
 from spendmill.sources.report_files import watch_folder
@@ -114,6 +115,26 @@ def test_distinct_charges(feed, warehouse, extract):
     assert_same_rows(rows_of(warehouse.read(DISTINCT_CHARGES)), [*numbered, *others])
 
 
+def test_distinct_charges_are_scanned_once(spark, warehouse, extract):
+    data = Extract(spark, extract)
+    stream = ingest.stream_distinct_charges(warehouse, data.stream(COST_ROWS))
+    stream.awaitTermination()
+    scanned = sum(batch.numInputRows for batch in stream.recentProgress)
+    assert scanned == data.read(COST_ROWS).count()
+
+
+def test_state_grows_with_the_backlog_unless_the_session_sizes_it(spark):
+    setting, session = "spark.sql.shuffle.partitions", spark.newSession()
+    backlog = session.range(1000, numPartitions=500)
+    with state_sized_for(backlog):
+        assert session.conf.get(setting) == "8"
+
+    session.conf.unset(setting)
+    with state_sized_for(backlog):
+        assert session.conf.get(setting) == "500"
+    assert session.conf.get(setting, None) is None
+
+
 def test_compartments(feed, warehouse, extract, compartments):
     with warehouse.run("test") as run:
         run.replace(COMPARTMENTS, compartments)
