@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
-from tokenizers.pre_tokenizers import WhitespaceSplit
+from tokenizers.pre_tokenizers import ByteLevel, WhitespaceSplit
 
 from spendmill.llm.word_memo import WordMemo
 from spendmill.llm.words import Words, offsets_of
@@ -96,6 +96,42 @@ class _Encoder:
         return pa.array(packed, pa.large_binary())
 
 
+class _ByteLevelEncoder:
+    """Tokenizes each distinct word, with the white space before it, only once.
+
+    The byte-level pattern never runs on from a visible character into a space and never looks back,
+    so a text that is cut there keeps its ids.
+    """
+
+    def __init__(self, tokenizer: Tokenizer):
+        self._tokenizer = tokenizer
+        self._memo = WordMemo(self._new_word_ids)
+
+    @staticmethod
+    def suits(tokenizer: Tokenizer) -> bool:
+        splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
+        return (
+            isinstance(splitter, ByteLevel)
+            and splitter.use_regex
+            and not splitter.add_prefix_space
+            and tokenizer.normalizer is None
+            and not any(token.rstrip or " " in token.content for token in added)
+        )
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        words = Words.of_lists(_cut_before_spaces(texts))
+        ids, per_word = _unpack(self._memo(words.vocabulary).take(words.codes))
+        return ids, words.total(per_word)
+
+    def _new_word_ids(self, words: pa.Array) -> pa.Array:
+        packed = [
+            array("I", encoding.ids).tobytes()
+            for group in batched(words.to_pylist(), _WORDS_PER_CALL)
+            for encoding in self._tokenizer.encode_batch_fast(group, add_special_tokens=False)
+        ]
+        return pa.array(packed, pa.large_binary())
+
+
 def _packed_word_ids(tokenizer: Tokenizer, words: Iterable[str]) -> Iterator[bytes]:
     """A call costs more than a word, so many words go in at once, with a separator between."""
     separator = _ids(tokenizer, _SEPARATOR)
@@ -116,25 +152,41 @@ def _ids(tokenizer: Tokenizer, text: str) -> array:
 
 def _with_marks_apart(texts: pa.Array) -> pa.Array:
     """Put a space before each period or comma that follows a letter from a to z."""
-    texts = pa.concat_arrays([texts.cast(pa.large_string())])
-    offsets = offsets_of(pc.binary_length(texts).to_numpy())
-    data = np.frombuffer(texts.buffers()[2], np.uint8, offsets[-1])
+    offsets, data = _utf8_bytes(texts)
     marks = np.flatnonzero((data == ord(".")) | (data == ord(",")))
     marks = marks[(data[marks - 1] >= ord("a")) & (data[marks - 1] <= ord("z"))]
     spaced = offsets + np.searchsorted(marks, offsets), np.insert(data, marks, ord(" "))
     return pa.LargeStringArray.from_buffers(len(texts), *map(pa.py_buffer, spaced))
 
 
+def _cut_before_spaces(texts: pa.Array) -> pa.LargeListArray:
+    """Cut each text before every space that follows a visible ASCII character."""
+    offsets, data = _utf8_bytes(texts)
+    spaces = np.flatnonzero(data == ord(" "))
+    spaces = spaces[(data[spaces - 1] >= ord("!")) & (data[spaces - 1] <= ord("~"))]
+    cuts = np.sort(np.concatenate([offsets, spaces]))
+    words = pa.LargeStringArray.from_buffers(len(cuts) - 1, *map(pa.py_buffer, (cuts, data)))
+    return pa.LargeListArray.from_arrays(np.searchsorted(cuts, offsets), words)
+
+
+def _utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The offsets of the texts, and their bytes in a row."""
+    texts = pa.concat_arrays([texts.cast(pa.large_string())])
+    offsets = offsets_of(pc.binary_length(texts).to_numpy())
+    return offsets, np.frombuffer(texts.buffers()[2], np.uint8, offsets[-1])
+
+
 def _unpack(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     lengths = pc.binary_length(values).to_numpy() // ID_TYPE.itemsize
     return np.frombuffer(values.buffers()[2], np.uint32, lengths.sum()), lengths
 
 
 @lru_cache(maxsize=2)
-def _encoder(definition: str) -> _Encoder:
+def _encoder(definition: str) -> _Encoder | _ByteLevelEncoder:
     # A task has one core; threads of the tokenizer's own would take it from other tasks.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    return _Encoder(tokenizer)
+    kind = _ByteLevelEncoder if _ByteLevelEncoder.suits(tokenizer) else _Encoder
+    return kind(tokenizer)
