@@ -29,6 +29,9 @@ TUNING = {
 # Beyond this, the tiny blocks of a shuffle cost more than letting its partitions spill.
 _MOST_PARTITIONS = 20_000
 
+# Beyond this, opening tiny files one after another keeps a task busy for too long.
+_MOST_FILES_PER_SPLIT = 256
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a tuned session. What the cluster or `settings` name wins over the tuning."""
@@ -49,6 +52,31 @@ def tuned(spark: SparkSession, settings: Mapping[str, str] = TUNING) -> Iterator
             spark.conf.unset(key)
 
 
+@contextmanager
+def splits_of(spark: SparkSession, size: int) -> Iterator[None]:
+    """Read files within the block in full splits of `size` bytes, however many cores are idle.
+
+    This bounds what a task holds at once, so it wins over the session's settings for that time.
+    """
+    settings = {
+        "spark.sql.files.maxPartitionBytes": str(size),
+        "spark.sql.files.minPartitionNum": "1",
+        "spark.sql.files.openCostInBytes": str(size // _MOST_FILES_PER_SPLIT),
+        # A union of inputs that have one partition each would otherwise run as a single task.
+        "spark.sql.unionOutputPartitioning": "false",
+    }
+    named = {key: value for key in settings if (value := spark.conf.get(key, None)) is not None}
+    for key in named:
+        spark.conf.set(key, settings[key])
+    try:
+        with tuned(spark, settings):
+            yield
+    finally:
+        # An equal value may be that of a block in another thread, which will take it back itself.
+        for key, value in named.items() - settings.items():
+            spark.conf.set(key, value)
+
+
 def shuffles_sized_for(table: DataFrame) -> AbstractContextManager[None]:
     """Start the shuffles within the block with one partition per split of a stored table.
 

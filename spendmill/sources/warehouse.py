@@ -9,17 +9,21 @@ undoing, and no data is ever overwritten or deleted.
 
 import re
 from collections.abc import Callable, Collection, Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager, suppress
+from contextlib import contextmanager, nullcontext, suppress
+from functools import reduce
+from itertools import batched
+from math import ceil
 from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendmill.functions.times import charge_day
-from spendmill.session import tuned
+from spendmill.session import splits_of, tuned
 from spendmill.sources.folders import Folder
 from spendmill.sources.parquet import conform, create_view, scan
 from spendmill.sources.run_log import FAILED, RESET, SUCCESS, RunLog, RunRecord
+from spendmill.sources.scratch import scratch_path, short_lived_scratch
 from spendmill.tables import JOB_RUNS, REFRESH_RUNS, STORED_TABLES, TEXT, Table
 
 # A caller's check of rows that are written but not yet visible. Raising keeps them unpublished.
@@ -34,6 +38,12 @@ _WRITE_NAME = re.compile(r"(\d+)\.\d+")
 _VERSION_NAME = "versions/{:012d}.json"
 _ADOPTED = "adopted.json"
 
+# A wide table is sorted this much Parquet at a time, which as rows takes about 16 times the space.
+_SPLIT_BYTES = 16 * 2**20
+_SPLITS_PER_COMPACTED_FILE = 8
+# Each month is a scan of its own, so this bounds the size of a plan.
+_MONTHS_PER_WRITE = 48
+
 
 class ConcurrentRunError(RuntimeError):
     """Another run changed a table while this run was working on it."""
@@ -280,8 +290,11 @@ class Run:
 
     def compact(self, table: Table, pieces: Collection[Piece]) -> None:
         """Store the rows of some pieces in few files. Other runs may append meanwhile."""
-        rows = self._warehouse.read_pieces(table, pieces)
-        self.rewrite(table, pieces, rows if table.dated_by else rows.hint("rebalance"))
+        if table.wide:
+            self._compact_months(table, pieces)
+        else:
+            rows = self._warehouse.read_pieces(table, pieces)
+            self.rewrite(table, pieces, rows if table.dated_by else rows.hint("rebalance"))
         self._compacted.add(table)
 
     def append_with_remainder(self, table: Table, rows: DataFrame, belongs: Column) -> DataFrame:
@@ -329,7 +342,40 @@ class Run:
     def _remove(self, table: Table, pieces: Iterable[Piece]) -> None:
         self._removed.setdefault(table, set()).update(pieces)
 
+    def _compact_months(self, table: Table, pieces: Collection[Piece]) -> None:
+        adopted = [piece for piece in pieces if not piece.part]
+        unplaced = self._warehouse.read_pieces(table, adopted)
+        with _staged_by_month(table, unplaced) if adopted else nullcontext({}) as folders:
+            for piece in pieces:
+                if piece.part:
+                    folders.setdefault(piece.part, []).append(self._warehouse.path_of(piece))
+            self._merge(table, folders, _SPLITS_PER_COMPACTED_FILE)
+        self._remove(table, pieces)
+
+    def _merge(
+        self, table: Table, folders: Mapping[str, Sequence[str]], splits_per_file: int
+    ) -> list[Piece]:
+        """Copy each month's folders into few files. No task reads two months, so no row moves."""
+        spark = self._warehouse.spark
+
+        def month(part: str) -> DataFrame:
+            rows = scan(spark, table, folders[part])
+            files = ceil(rows.select().rdd.getNumPartitions() / splits_per_file)
+            # Sorted below the coalesce, a task holds one of its splits at a time.
+            rows = rows.sortWithinPartitions(table.dated_by).coalesce(files)
+            return rows.withColumn(PART, F.lit(part))
+
+        written = []
+        with splits_of(spark, _SPLIT_BYTES):
+            for parts in batched(sorted(folders), _MONTHS_PER_WRITE):
+                written += self._store(table, reduce(DataFrame.union, map(month, parts)))
+        self.added.setdefault(table, []).extend(written)
+        return written
+
     def _write(self, table: Table, rows: DataFrame) -> list[Piece]:
+        if table.wide:
+            with _staged_by_month(table, conform(rows, table)) as folders:
+                return self._merge(table, folders, splits_per_file=1)
         rows = conform(rows, table).withColumn(PART, part_of(table))
         if table.dated_by:
             # Each task gets few months, and a large month many tasks: files follow the data's size.
@@ -342,12 +388,8 @@ class Run:
         self.added.setdefault(table, [])
         self._writes += 1
         folder = f"{table.name}/{self.id:012d}.{self._writes}"
-        rows.write.parquet(f"{self._warehouse.root}/{folder}", partitionBy=PART)
-        return [
-            Piece(f"{folder}/{name}", name.removeprefix(f"{PART}="))
-            for name in self._warehouse.folder.names(folder)
-            if name.startswith(f"{PART}=")
-        ]
+        parts = _write_parts(table, rows, self._warehouse.folder, folder)
+        return [Piece(f"{folder}/{PART}={part}", part) for part in parts]
 
 
 def part_of(table: Table) -> Column:
@@ -361,3 +403,24 @@ def part_of(table: Table) -> Column:
 def parts_touched(table: Table, rows: DataFrame) -> set[str]:
     """The parts in which the rows fall: at most one name per calendar month."""
     return {part for (part,) in rows.select(part_of(table)).distinct().collect()}
+
+
+@contextmanager
+def _staged_by_month(table: Table, rows: DataFrame) -> Iterator[dict[str, list[str]]]:
+    """The rows in one scratch folder per month, a file from each task, until the block ends."""
+    spark = rows.sparkSession
+    with short_lived_scratch(spark):
+        root = Folder(spark.sparkContext, scratch_path(spark, "staged"))
+        # A task that meets more months than it keeps files open sorts the rest of its split.
+        with splits_of(spark, _SPLIT_BYTES):
+            parts = _write_parts(table, rows.withColumn(PART, part_of(table)), root, table.name)
+        yield {part: [f"{root.path}/{table.name}/{PART}={part}"] for part in parts}
+
+
+def _write_parts(table: Table, rows: DataFrame, root: Folder, folder: str) -> list[str]:
+    """Write the rows to a new folder with a sub-folder per part, and return the parts."""
+    # No split can be smaller than a row group.
+    options = {"parquet.block.size": _SPLIT_BYTES} if table.wide else {}
+    rows.write.options(**options).parquet(f"{root.path}/{folder}", partitionBy=PART)
+    names = root.names(folder)
+    return [name.removeprefix(f"{PART}=") for name in names if name.startswith(f"{PART}=")]

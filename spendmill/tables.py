@@ -14,13 +14,15 @@ class Table:
     """A table's name and column types.
 
     `key` names the columns that identify a row, where there are such. The files of a table with
-    a `dated_by` column are grouped by that column's month.
+    a `dated_by` column are grouped by that column's month. Such a table is `wide` if its rows are
+    several times larger in a shuffle than in Parquet; its months are gathered through files.
     """
 
     name: str
     columns: Mapping[str, str]
     key: tuple[str, ...] = ()
     dated_by: str | None = None
+    wide: bool = False
 
     @property
     def ddl(self) -> str:
@@ -106,7 +108,7 @@ COMPARTMENT_LISTINGS = Table(
 # What a load writes.
 
 COST_ROWS = Table(
-    "cost_rows", {"object_name": TEXT, **REPORT_COLUMNS}, dated_by="chargeperiodstart"
+    "cost_rows", {"object_name": TEXT, **REPORT_COLUMNS}, dated_by="chargeperiodstart", wide=True
 )
 
 LOADED_FILES = Table(
